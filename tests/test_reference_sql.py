@@ -1,0 +1,48 @@
+"""Every query that has reference SQL returns what that SQL returns."""
+
+import pytest
+
+from tests.support import assert_matches_sql
+from trailmesh.plans import all_queries, reference_sql
+
+QUERIES = {name: query for name, query in all_queries().items() if reference_sql(query)}
+
+# Queries that switch to another plan once a side or a group outgrows the limits.
+WITH_LARGE_DATA_PLANS = [
+    "area_visits",
+    "cell_speed_profile",
+    "contact_spread",
+    "distance_join",
+    "frequent_routes",
+    "moving_convoys",
+    "nearest_poi",
+    "neighbor_count",
+    "poi_dwell_times",
+    "remove_gps_spikes",
+    "resample_paths",
+    "restaurants_near_trip_ends",
+    "segment_endpoints",
+    "similar_paths",
+    "stream_circle_crossings",
+    "trip_end_clusters",
+    "trip_summary",
+]
+
+
+def check(spark, name, folder):
+    assert_matches_sql(QUERIES[name](spark, folder), reference_sql(QUERIES[name]), folder)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_typical_tables(spark, data_dir, name):
+    check(spark, name, data_dir)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_awkward_tables(spark, awkward_dir, name):
+    check(spark, name, awkward_dir)
+
+
+@pytest.mark.parametrize("name", WITH_LARGE_DATA_PLANS)
+def test_with_the_plan_for_large_data(spark, awkward_dir, cramped, name):
+    check(spark, name, awkward_dir)

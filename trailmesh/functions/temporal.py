@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+EARLIEST = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 
 def is_weekday(ts: str = "ts") -> Column:
@@ -82,10 +83,10 @@ def interval(seconds: float) -> str:
 
 
 def time_slot(seconds: int, ts: str = "ts") -> Column:
-    """Number of the slot of `seconds` that holds a time, counted from 1970."""
-    return F.floor(seconds_between(EPOCH, ts) / seconds)
+    """Number of the slot of `seconds` that holds a time, counted from `EARLIEST`."""
+    return F.expr(f"({ts} - {EARLIEST}) DIV {interval(seconds)}")
 
 
 def slot_start(seconds: int, slot: str) -> Column:
     """The time at which a `time_slot` begins."""
-    return F.expr(f"{EPOCH} + ({slot}) * {interval(seconds)}")
+    return F.expr(f"{EARLIEST} + ({slot}) * {interval(seconds)}")

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 # Spark's casts alone are too generous: they take "1d" for a number and "2009" for a time.
 DECIMAL_NUMBER = r"^\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
-WALL_CLOCK_TIME = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+WALL_CLOCK_TIME = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\r?\z"
+
+
+def once(value: Column) -> Column:
+    """`value` as a one-row generator. Spark copies a plain expression into every filter that uses it."""
+    return F.explode(F.array(value))
 
 
 def parse_id(field: str) -> Column:
@@ -21,7 +26,7 @@ def parse_number(field: str) -> Column:
 
 
 def parse_time(field: str) -> Column:
-    """A real time written exactly as ``yyyy-MM-dd HH:mm:ss``."""
+    """A real time written exactly as ``yyyy-MM-dd HH:mm:ss``, perhaps before the CR of a line end."""
     return F.expr(f"CASE WHEN {field} RLIKE r'{WALL_CLOCK_TIME}' THEN try_cast({field} AS TIMESTAMP_NTZ) END")
 
 

@@ -15,8 +15,10 @@ from trailmesh.operators import skew
 from trailmesh.operators.contacts import sightings
 from trailmesh.operators.ranking import top_k_per_group, with_running_total
 
-# What one day spent in a POI's district multiplies its popularity by, on a logarithmic scale.
+# How much the logarithm of the days spent in a POI's district raises its score.
 FAMILIARITY_WEIGHT = 4.0
+# Locals have been to many of a district's leading POIs already, so its list is longer than an offer.
+LEADERS_PER_OFFER = 10
 
 
 def recommend_pois(
@@ -25,7 +27,7 @@ def recommend_pois(
     k: int = 10,
     training_end: date = study.TRAINING_END,
     radius: float = study.NEARBY_METRES,
-    district: float = 1000.0,
+    district: float = 16_000.0,
 ) -> DataFrame:
     """For each object with a visit before `training_end`: `k` ids that others visited, best ``place`` first.
 
@@ -41,7 +43,7 @@ def recommend_pois(
     visitors = visits.groupBy("oid").agg(F.count("*").alias("n_visited"))
 
     by_district = sites.withColumns(grid_cell(district)).select("cx", "cy", "id").distinct().join(popularity, "id")
-    leaders = top_k_per_group(by_district, ["cx", "cy"], [F.desc("visitors"), "id"], 3 * k).drop("place")
+    leaders = top_k_per_group(by_district, ["cx", "cy"], [F.desc("visitors"), "id"], LEADERS_PER_OFFER * k).drop("place")
     haunts = past.withColumns(grid_cell(district)).groupBy("oid", "cx", "cy").agg(F.count_distinct(day_of()).alias("days"))
     local = skew.join(haunts.join(visitors, "oid", "semi"), workspace.checkpoint(leaders), ["cx", "cy"])
     local = local.selectExpr("oid", "id", f"visitors * (1 + {FAMILIARITY_WEIGHT} * ln(1 + days)) AS score")

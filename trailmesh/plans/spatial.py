@@ -118,7 +118,7 @@ def spatial_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tile_mbrs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bounding boxes of 16 tiles over a tenth of the trajectory lines, without files in between."""
-    drawn = parse_fixes(sample_exact(read_table(spark, data_dir, "track_lines"), "line_no"))
+    drawn = parse_fixes(sample_exact(read_table(spark, data_dir, "track_lines"), "line_no"), parse_times=False)
     tiled = tiling.assign_tiles(workspace.stage(drawn.select("lon", "lat")))
     return tiling.bounding_boxes(tiled, ["tile_id"]).drop("n_points")
 

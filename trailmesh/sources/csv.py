@@ -7,14 +7,14 @@ with each line, and keep its text.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from trailmesh.functions.temporal import TIME_FORMAT
-from trailmesh.functions.text import is_blank, parse_id, parse_number, parse_time, without_trailing_cr
+from trailmesh.functions.text import is_blank, once, parse_id, parse_number, parse_time, without_trailing_cr
 from trailmesh.sources import schemas
 
 # Text with a comma or a quote stands in double quotes, with \" for a quote. The same dialect is
@@ -26,14 +26,14 @@ WRITE_OPTIONS = QUOTING | {
     "timestampNTZFormat": TIME_FORMAT,
 }
 # The parser fails the whole task on a junk line with more fields than `maxColumns`.
-READ_OPTIONS = QUOTING | {
-    "lineSep": "\n",
-    "maxColumns": "1000000",
-    "timestampNTZFormat": f"{TIME_FORMAT}['\r']",
-}
+READ_OPTIONS = QUOTING | {"lineSep": "\n", "maxColumns": "1000000", "timestampNTZFormat": TIME_FORMAT}
 # Fixes hold no text, so a stray quote must not swallow the commas after it.
 FIX_OPTIONS = READ_OPTIONS | {"quote": ""}
 
+# The CSV parser converts only the coordinates, so that a search can skip lines before their
+# times are parsed, which costs the most.
+FIX_FIELDS = "tid STRING, oid STRING, lon DOUBLE, lat DOUBLE, ts STRING"
+
 OK, FIELD_COUNT, BAD_VALUE = "ok", "field_count", "bad_value"
 
 
@@ -43,15 +43,18 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def read_fixes(spark: SparkSession, path: str, parse_times: bool = True) -> DataFrame:
     """Lines of ``tid,oid,lon,lat,ts``. Without `parse_times`, ``ts`` stays text."""
-    reader = spark.read.options(**FIX_OPTIONS)
-    if parse_times:
-        return reader.schema(schemas.FIX).csv(path)
-    return reader.schema(schemas.FIX_WITH_RAW_TIME).csv(path).withColumn("ts", _last_text_field("ts"))
+    return _typed_fixes(spark.read.schema(FIX_FIELDS).options(**FIX_OPTIONS).csv(path), parse_times)
 
 
-def parse_fixes(lines: DataFrame) -> DataFrame:
+def parse_fixes(lines: DataFrame, parse_times: bool = True) -> DataFrame:
     """`read_fixes` for lines that are already rows, in a ``raw_line`` column."""
-    return lines.select(F.inline(F.array(F.from_csv("raw_line", schemas.FIX, FIX_OPTIONS))))
+    records = lines.select(once(F.from_csv("raw_line", FIX_FIELDS, FIX_OPTIONS)).alias("record"))
+    return _typed_fixes(records.select("record.*"), parse_times)
+
+
+def _typed_fixes(fields: DataFrame, parse_times: bool) -> DataFrame:
+    ts = once(parse_time("ts")) if parse_times else _last_text_field("ts")
+    return fields.withColumns({"tid": parse_id("tid"), "oid": parse_id("oid"), "ts": ts})
 
 
 def read_pois(spark: SparkSession, path: str, escape: str = "\\") -> DataFrame:
@@ -74,10 +77,8 @@ def read_checked_fixes(reader: DataFrameReader | DataStreamReader, path: str) ->
         .csv(path)
     )
     line = F.coalesce("malformed", F.array_join(F.array(*schemas.FIX_COLUMNS), ",", ""))
-    fields = fields.withColumns({"raw_line": line, "ts": without_trailing_cr("ts")})
-    parsers = {"tid": parse_id, "oid": parse_id, "lon": parse_number, "lat": parse_number, "ts": parse_time}
-    values = {name: parse(name) for name, parse in parsers.items()}
-    return _with_status(fields.withColumns(values | {"raw_line": without_trailing_cr("raw_line")}), list(values))
+    fields = fields.withColumn("raw_line", line).withColumn("raw_line", without_trailing_cr("raw_line"))
+    return _checked(fields, tid=parse_id, oid=parse_id, lon=parse_number, lat=parse_number, ts=parse_time)
 
 
 def read_checked_pois(spark: SparkSession, path: str) -> DataFrame:
@@ -89,15 +90,17 @@ def read_checked_pois(spark: SparkSession, path: str) -> DataFrame:
         "id STRING, tags STRING, lon STRING, lat STRING, malformed STRING",
         READ_OPTIONS | {"columnNameOfCorruptRecord": "malformed"},
     )
-    fields = lines.where(~is_blank("raw_line")).select(F.inline(F.array(record)), "raw_line")
-    values = {"id": parse_id("id"), "lon": parse_number("lon"), "lat": parse_number("lat")}
-    return _with_status(fields.withColumns(values), list(values))
+    records = lines.where(~is_blank("raw_line")).withColumn("record", once(record))
+    return _checked(records.select("record.*", "raw_line"), id=parse_id, lon=parse_number, lat=parse_number)
 
 
-def _with_status(rows: DataFrame, required: Sequence[str]) -> DataFrame:
+def _checked(fields: DataFrame, **required: Callable[[str], Column]) -> DataFrame:
+    """Parse the `required` text fields, and turn ``malformed`` into a ``status``."""
+    parsed = fields.withColumn("parsed", once(F.struct(*[parse(name).alias(name) for name, parse in required.items()])))
+    rows = parsed.withColumns({name: F.col(f"parsed.{name}") for name in required})
     lacks_value = F.expr(" OR ".join(f"{name} IS NULL" for name in required))
     status = F.when(F.isnotnull("malformed"), FIELD_COUNT).when(lacks_value, BAD_VALUE).otherwise(OK)
-    return rows.withColumn("status", status).drop("malformed")
+    return rows.withColumn("status", status).drop("malformed", "parsed")
 
 
 def csv_record(*columns: str) -> Column:

@@ -2,7 +2,6 @@
 
 # One GPS fix: `tid` is its trajectory and `oid` the moving object.
 FIX = "tid BIGINT, oid BIGINT, lon DOUBLE, lat DOUBLE, ts TIMESTAMP_NTZ"
-FIX_WITH_RAW_TIME = "tid BIGINT, oid BIGINT, lon DOUBLE, lat DOUBLE, ts STRING"
 FIX_COLUMNS = ("tid", "oid", "lon", "lat", "ts")
 
 # A fix as a device sends it, with its time of arrival.

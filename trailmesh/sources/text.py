@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trailmesh import workspace
-from trailmesh.functions.text import parse_number
+from trailmesh.functions.text import once, parse_number
 from trailmesh.operators import skew
 
 
@@ -66,8 +66,7 @@ def read_points_and_boxes(spark: SparkSession, path: str) -> DataFrame:
     """
     fields = spark.read.text(path, lineSep="\n").select(F.split("value", ",", 5).alias("fields"))
     numbers = [parse_number(f"get(fields, {index})").alias(name) for index, name in enumerate("xywh")]
-    # Spark would copy a plain projection into the filter below, and parse every field twice.
-    shapes = fields.select(F.inline(F.array(F.struct(F.size("fields").alias("n"), *numbers))))
+    shapes = fields.select(once(F.struct(F.size("fields").alias("n"), *numbers)).alias("shape")).select("shape.*")
     return shapes.where(
         "x IS NOT NULL AND y IS NOT NULL AND (n = 2 OR (n = 4 AND w IS NOT NULL AND h IS NOT NULL))"
     ).selectExpr("IF(n = 2, 'point', 'box') AS kind", "x", "y", "w", "h")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmesh.functions.spatial import is_located
-from trailmesh.functions.temporal import EPOCH, at_most_apart, interval, seconds_between
+from trailmesh.functions.temporal import EARLIEST, at_most_apart, interval, time_slot
 
 # A message is on time if it arrives no earlier than its fix, and at most this much later.
 LATENESS_SECONDS = 3600
@@ -29,14 +29,15 @@ def rejection_reason() -> Column:
 def with_watermark(on_time: DataFrame, start: str = "ts", seconds: int = 1) -> DataFrame:
     """Add a watermarked ``event_time`` for periods that begin at `start` and last `seconds`.
 
-    A watermark needs a zoned time, so the wall clock is taken as UTC. It trails by the allowed
-    lateness plus one period, so state is dropped only when no on-time message can still need it.
+    A watermark needs a zoned time, and takes any up to 1970 for late, so the wall clock's seconds are
+    counted onto 1970. It trails by the allowed lateness plus one period, so state is dropped only
+    when no on-time message can still need it.
     """
-    event_time = F.timestamp_seconds(seconds_between(EPOCH, start))
+    event_time = F.timestamp_seconds(time_slot(1, start) + 1)
     return on_time.withColumn("event_time", event_time).withWatermark("event_time", f"{LATENESS_SECONDS + seconds} seconds")
 
 
 def horizon_after(batch: DataFrame) -> str:
     """A SQL literal for the earliest ``ts`` that an on-time message can have after this batch."""
     horizon = batch.selectExpr(f"string(max(received_ts) - {interval(LATENESS_SECONDS)})").first()[0]
-    return f"TIMESTAMP_NTZ '{horizon or '0001-01-01'}'"
+    return f"TIMESTAMP_NTZ '{horizon}'" if horizon else EARLIEST
