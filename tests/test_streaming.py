@@ -43,11 +43,6 @@ def play(spark, tmp_path):
     return run
 
 
-@pytest.fixture(autouse=True)
-def only_batches_with_data(configure):
-    configure("spark.sql.streaming.noDataMicroBatches.enabled", False)
-
-
 def test_files_are_loaded_once_across_runs(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     for name in ("a.csv", "b.csv"):

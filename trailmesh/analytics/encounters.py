@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmesh import study, workspace
-from trailmesh.functions.spatial import in_circle
+from trailmesh.functions.spatial import cell_index, cell_key, in_circle
 from trailmesh.functions.temporal import EPOCH, day_of, is_before, seconds_between, slot_start, time_slot
 from trailmesh.geometry import Circle
 from trailmesh.operators import skew
 from trailmesh.operators.components import chain_points, connected_components
 from trailmesh.operators.contacts import find_contacts, sightings
+from trailmesh.operators.distance_join import cell_size, in_reachable_cells
 from trailmesh.operators.reachability import earliest_arrivals
 
 
@@ -49,7 +50,7 @@ def trace_spread(
     time = seconds_between(EPOCH, "ts")
     exposed = seen.where(in_circle(origin) & ~is_before(since) & is_before(until))
     sources = workspace.checkpoint(exposed.groupBy(F.col("oid").alias("node")).agg(F.min(time).alias("time")))
-    contacts = find_contacts(seen).select("oid_a", "oid_b", time.alias("departs")).distinct()
+    contacts = find_contacts(seen).select("oid_a", "oid_b", "ts").distinct().withColumn("departs", time)
     links = contacts.selectExpr(
         "stack(2, oid_a, oid_b, oid_b, oid_a) AS (a, b)", "departs", "0D AS duration", "departs AS locality"
     )
@@ -69,7 +70,7 @@ def find_convoys(fixes: DataFrame, radius: float = 100.0, min_minutes: int = 5)
     """
     minutes = sightings(fixes).groupBy("oid", time_slot(60).alias("minute"))
     positions = minutes.agg(F.expr("min(struct(ts, lon, lat)) AS fix")).select("oid", "minute", "fix.lon", "fix.lat")
-    members = chain_points(workspace.stage(positions), radius, by=["minute"])
+    members = chain_points(workspace.stage(_in_company(workspace.stage(positions), radius)), radius, by=["minute"])
     members = workspace.stage(members.select("component", "minute", "oid"))
 
     groups = members.groupBy("component", "minute").agg(
@@ -87,3 +88,11 @@ def find_convoys(fixes: DataFrame, radius: float = 100.0, min_minutes: int = 5)
         .groupBy("first_oid", slot_start(60, "minute").alias("start_ts"), "n_minutes")
         .agg(F.sort_array(F.collect_list("oid")).alias("members"))
     )
+
+
+def _in_company(positions: DataFrame, radius: float) -> DataFrame:
+    """Leave out the many positions whose cell no other object can reach in that minute."""
+    size = cell_size(radius, 4)
+    busy = in_reachable_cells(positions, radius, size, "minute").groupBy("_cell").count().where("count > 1")
+    placed = positions.withColumn("_cell", cell_key(cell_index("lon", size), cell_index("lat", size), "minute"))
+    return skew.join(placed, workspace.checkpoint(busy.drop("count")), ["_cell"], "semi").drop("_cell")

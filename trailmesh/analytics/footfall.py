@@ -27,13 +27,13 @@ SITE = ("poi_lon", "poi_lat")
 
 
 def poi_sites(pois: DataFrame) -> DataFrame:
-    """The distinct ``id``, ``lon``, ``lat`` that have a position."""
-    return pois.where(is_located()).select("id", "lon", "lat").distinct()
+    """The distinct ``id``, ``lon``, ``lat`` that have a position, computed once for repeated use."""
+    return workspace.checkpoint(pois.where(is_located()).select("id", "lon", "lat").distinct())
 
 
-def near_pois(points: DataFrame, sites: DataFrame, radius: float, together: Sequence[str] | None = None) -> DataFrame:
+def near_pois(points: DataFrame, sites: DataFrame, radius: float, **join_options) -> DataFrame:
     """Each point with each of the `sites` in range, whose position becomes `SITE`."""
-    return distance_join(points, workspace.checkpoint(sites), radius, prefix="poi_", together=together)
+    return distance_join(points, sites, radius, prefix="poi_", **join_options)
 
 
 def weekday_positions(fixes: DataFrame) -> DataFrame:
@@ -51,7 +51,8 @@ def busiest_poi_months(
     """
     sites = pois.select(*POI_COLUMNS).distinct().groupBy("id", "lon", "lat").agg(F.count("*").alias("variants"))
     positions = weekday_positions(fixes.where(in_years(years))).select(*MONTH, "lon", "lat")
-    counts = near_pois(positions, sites, radius).groupBy(*MONTH, "id", *SITE).agg(F.sum("variants").alias("cnt"))
+    pairs = near_pois(positions, workspace.checkpoint(sites), radius, left_is_costly=True)
+    counts = pairs.groupBy(*MONTH, "id", *SITE).agg(F.sum("variants").alias("cnt"))
     ranked = top_k_per_group(counts, ["year"], [F.desc("cnt"), "id", "month", *SITE], k)
     return ranked.select("year", "place", "month", "id", "cnt")
 
@@ -59,11 +60,11 @@ def busiest_poi_months(
 def monthly_footfall(positions: DataFrame, pois: DataFrame, radius: float = study.NEARBY_METRES) -> DataFrame:
     """Per ``id`` and month, ``cnt``: the `weekday_positions` in range of any of the id's rows."""
     sites = poi_sites(pois)
-    sites = sites.join(sites.groupBy("id").agg(F.expr("count(*) > 1 AS has_twin")), "id")
-    # Only an id with several sites can meet a position twice, so only its pairs are told apart.
-    pairs = near_pois(positions, sites, radius).withColumn("position", F.expr("IF(has_twin, struct(tid, oid, lon, lat), NULL)"))
-    met = pairs.groupBy("id", *MONTH, "position").count()
-    return met.groupBy("id", *MONTH).agg(F.expr("sum(IF(position IS NULL, count, 1)) AS cnt"))
+    sites = workspace.checkpoint(sites.join(sites.groupBy("id").agg(F.expr("count(*) > 1 AS has_twin")), "id"))
+    # Only an id with several sites can meet a position twice, so only its pairs need to be told apart.
+    alone = near_pois(positions.drop("tid", "oid"), sites.where("NOT has_twin"), radius).select("id", *MONTH)
+    twins = near_pois(positions, sites.where("has_twin"), radius, radii_per_cell=4).select("id", *MONTHLY_POSITION)
+    return alone.union(twins.distinct().select("id", *MONTH)).groupBy("id", *MONTH).agg(F.count("*").alias("cnt"))
 
 
 def compare_years(
@@ -87,7 +88,7 @@ def compare_years(
 
 def sweep_radii(fixes: DataFrame, pois: DataFrame, radii: Sequence[int] = (25, 50, 100, 200)) -> DataFrame:
     """Fixes and distinct trajectories around every POI site at each radius, from one join at the widest."""
-    sites = workspace.checkpoint(poi_sites(pois))
+    sites = poi_sites(pois)
     pairs = near_pois(fixes.select("tid", "lon", "lat"), sites.drop("id").distinct(), max(radii), together=["tid"])
     per_trip = pairs.groupBy(*SITE, "tid").agg(*[F.count_if(within("", "poi_", r)).alias(f"within_{r}") for r in radii])
     per_site = per_trip.groupBy(*SITE).agg(
@@ -102,12 +103,12 @@ def sweep_radii(fixes: DataFrame, pois: DataFrame, radii: Sequence[int] = (25, 5
 
 def dwell_times(fixes: DataFrame, pois: DataFrame, radius: float = study.NEARBY_METRES, max_gap: float = 300) -> DataFrame:
     """Time spent near each POI site: the steps of up to `max_gap` seconds with both ends in range."""
-    sites = workspace.checkpoint(poi_sites(pois))
+    sites = poi_sites(pois)
     steps = steps_of(paths_of(fixes))
     steps = steps.where((F.col("seconds") <= max_gap) & (F.col("metres") <= with_rounding_margin(2 * radius)))
     steps = steps.select("tid", "lon", "lat", "next_lon", "next_lat", "seconds")
-    pairs = near_pois(steps, sites.drop("id").distinct(), radius, together=["tid"]).where(within("next_", "poi_", radius))
-    per_trip = pairs.groupBy(*SITE, "tid").agg(F.sum("seconds").alias("seconds"))
+    pairs = near_pois(steps, sites.drop("id").distinct(), radius, together=["tid"], left_is_costly=True)
+    per_trip = pairs.where(within("next_", "poi_", radius)).groupBy(*SITE, "tid").agg(F.sum("seconds").alias("seconds"))
     per_site = per_trip.groupBy(*SITE).agg(
         F.sum("seconds").alias("dwell_seconds"),
         F.count("*").alias("n_trajectories"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from trailmesh.operators.search import search_rectangle
 from trailmesh.sources.schemas import FIX_COLUMNS
 
 POSITIONS_PER_FETCH = 10_000
+HOT_SPOT = pa.schema({"place": pa.int32(), "lon": pa.float64(), "lat": pa.float64(), "n_points": pa.int64()})
 
 
 def densest_records(
@@ -49,8 +51,8 @@ def spaced_hot_spots(
                 remaining = remaining.where(squared_distance_to(spot.lon, spot.lat) > spacing * spacing)
         if len(head) < POSITIONS_PER_FETCH:
             break
-    ranked = [(place, *spot) for place, spot in enumerate(chosen, start=1)]
-    return fixes.sparkSession.createDataFrame(ranked, "place INT, lon DOUBLE, lat DOUBLE, n_points BIGINT")
+    ranked = [{"place": place} | spot.asDict() for place, spot in enumerate(chosen, start=1)]
+    return fixes.sparkSession.createDataFrame(pa.Table.from_pylist(ranked, HOT_SPOT))
 
 
 def _squared_distance(one: Row, other: Row) -> float:

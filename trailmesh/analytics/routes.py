@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailmesh import workspace
+from trailmesh import settings, workspace
 from trailmesh.functions.spatial import (
     bounds,
     cell_label,
@@ -64,7 +64,9 @@ def match_paths(fixes: DataFrame, limit: float = 300.0, min_straight: float = 10
         *[F.expr(f"{edge[:3]}({edge}) AS {edge}") for edge in BOX],
     )
     trips = workspace.checkpoint(trips.where(squared_distance("", "end_") >= min_straight * min_straight))
-    distances = _hausdorff(workspace.checkpoint(_alike_in_outline(trips, limit)), stretches.drop(*BOX))
+    # A pair is a few bytes but much work, so the pairs are dealt out by number rather than by size.
+    pairs = _alike_in_outline(trips, limit).repartition(settings.shuffle_partitions(trips), *PAIR)
+    distances = _hausdorff(workspace.checkpoint(pairs), stretches.drop(*BOX))
     return distances.where(F.col("hausdorff_m") <= limit)
 
 
@@ -113,21 +115,21 @@ def overlapping_footprints(
     to fit in one row. Recall falls for thresholds much below the default.
     """
     cells = fixes.where(is_located() & F.isnotnull("tid")).withColumns(grid_cell(size)).select("tid", "cx", "cy")
-    cells = workspace.stage(cells.distinct())
-    bands = ", ".join(
-        f"xxhash64({', '.join(f'min(xxhash64(cell, {band * HASHES_PER_BAND + row}))' for row in range(HASHES_PER_BAND))})"
-        for band in range(BANDS)
-    )
-    signatures = cells.withColumn("cell", F.xxhash64("cx", "cy")).groupBy("tid")
-    signatures = signatures.agg(F.count("*").alias("n"), F.expr(f"array({bands}) AS bands")).where(F.col("n") >= min_cells)
-    banded = workspace.checkpoint(signatures).selectExpr("explode(bands) AS band", "tid", "n")
+    blocks = cells.groupBy("tid", F.expr("shiftright(cx, 3) AS bx"), F.expr("shiftright(cy, 3) AS by"))
+    masks = blocks.agg(F.expr("bit_or(shiftleft(1L, int((cx & 7) * 8 + (cy & 7)))) AS mask"))
+    # Nearby blocks of a trajectory share a task, so that its hashes are reduced before they are shuffled.
+    masks = workspace.checkpoint(masks.repartition(settings.shuffle_partitions(masks), "tid", F.shiftright("bx", 6), F.shiftright("by", 6)))
 
-    proposed = skew.join(banded.toDF("band", "tid_a", "n_a"), banded.toDF("band", "tid_b", "n_b"), ["band"])
+    cells = masks.withColumn("bit", F.expr("explode(sequence(0, 63))")).where("getbit(mask, bit) = 1")
+    hashes = [f"min(xxhash64(band, {row}, bx, by, bit))" for row in range(HASHES_PER_BAND)]
+    bands = cells.withColumn("band", F.expr(f"explode(sequence(1, {BANDS}))")).groupBy("tid", "band")
+    bands = bands.agg(F.expr(f"xxhash64({', '.join(hashes)}) AS signature"), F.count("*").alias("n"))
+    banded = workspace.stage(bands.where(F.col("n") >= min_cells).select("signature", "tid", "n"))
+
+    proposed = skew.join(banded.toDF("signature", "tid_a", "n_a"), banded.toDF("signature", "tid_b", "n_b"), ["signature"])
     proposed = proposed.where(f"tid_a < tid_b AND least(n_a, n_b) / greatest(n_a, n_b) >= {double(min_similarity)}")
     pairs = workspace.stage(proposed.selectExpr(*PAIR, "n_a + n_b AS n_both").distinct())
 
-    blocks = cells.groupBy("tid", F.expr("shiftright(cx, 3) AS bx"), F.expr("shiftright(cy, 3) AS by"))
-    masks = workspace.checkpoint(blocks.agg(F.expr("bit_or(shiftleft(1L, int((cx & 7) * 8 + (cy & 7))))")))
     pairs = skew.join(pairs, masks.toDF("tid_a", "bx", "by", "mask_a"), ["tid_a"])
     pairs = skew.join(pairs, masks.toDF("tid_b", "bx", "by", "mask_b"), ["tid_b", "bx", "by"])
     shared = pairs.groupBy(*PAIR, "n_both").agg(F.expr("sum(bit_count(mask_a & mask_b)) AS n_shared"))

@@ -5,6 +5,8 @@ Borders are included and distance is Euclidean. Null, NaN and infinite coordinat
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -82,6 +84,18 @@ def cells_between(low: str, high: str, size: float | str) -> Column:
     return F.explode(F.sequence(cell_index(low, size), cell_index(high, size)))
 
 
+def cell_key(*indexes: Column | str) -> Column:
+    """The low bits of grid indexes in one integer, which Spark hashes and sorts fastest.
+
+    Only cells very far apart can share a key, so use it where an exact test follows.
+    """
+    bits = 64 // len(indexes)
+    return reduce(
+        lambda key, part: key.bitwiseOR(part),
+        [F.shiftrightunsigned(F.shiftleft(index, 64 - bits), place * bits) for place, index in enumerate(indexes)],
+    )
+
+
 def cell_label(prefix: str = "") -> Column:
     """A cell as text, such as ``-645:8926``."""
     return F.expr(f"concat({prefix}cx, ':', {prefix}cy)")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trailmesh import study
 from trailmesh.functions.temporal import check_months
-from trailmesh.functions.text import month_in_line, without_line_breaks
+from trailmesh.functions.text import month_in_line, once, without_line_breaks
 from trailmesh.jobs.arguments import check_paths
 from trailmesh.operators.sampling import sample_exact
 from trailmesh.sources import text
@@ -60,9 +60,9 @@ def write_months(lines: DataFrame, output: str, months: tuple[int, int] = study.
 def lines_of_months(lines: DataFrame, months: tuple[int, int] = study.SEASON) -> DataFrame:
     """The numbered lines whose month is in an inclusive range, without any CR or LF."""
     check_months(*months)
-    return _with_month(lines).where(F.col("month").isin(*range(months[0], months[1] + 1))).drop("month")
+    return _with_month(lines).where(F.col("month").between(*months)).drop("month")
 
 
 def _with_month(lines: DataFrame) -> DataFrame:
-    cleaned = lines.withColumn("raw_line", without_line_breaks("raw_line")).where("raw_line <> ''")
-    return cleaned.withColumn("month", month_in_line("raw_line"))
+    cleaned = lines.withColumn("raw_line", once(without_line_breaks("raw_line"))).where("raw_line <> ''")
+    return cleaned.withColumn("month", once(month_in_line("raw_line")))

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmesh import workspace
-from trailmesh.functions.spatial import cell_index, distance, is_located, within
+from trailmesh.functions.spatial import cell_index, cell_key, distance, is_located, within
 from trailmesh.functions.temporal import at_most_apart, interval, time_slot
 from trailmesh.operators import skew
-from trailmesh.operators.distance_join import CELL, cell_size, in_reachable_cells
+from trailmesh.operators.distance_join import cell_size, in_reachable_cells
 
 CONTACT_METRES = 50.0
 CONTACT_SECONDS = 60
@@ -33,19 +33,18 @@ def find_contacts(seen: DataFrame, metres: float = CONTACT_METRES, seconds: int
     with a single object are found by a pre-aggregated pass and left out before any pair is formed.
     """
     size, slot_seconds = cell_size(metres, RANGES_PER_CELL), max(RANGES_PER_CELL * seconds, 1)
-    cell = [*CELL, "_slot"]
-    slots_reached = F.sequence(time_slot(slot_seconds), time_slot(slot_seconds, f"(ts + {interval(seconds)})"))
-    copies = in_reachable_cells(seen.withColumn("_slot", F.explode(slots_reached)), metres, size)
-    shared = copies.groupBy(*cell).agg(F.expr("min(oid) < max(oid) AS is_shared")).where("is_shared").select(*cell)
-    copies = workspace.stage(skew.join(copies, workspace.checkpoint(shared), cell, "semi").distinct())
-
-    own_cell = F.array(cell_index("lon", size), cell_index("lat", size), time_slot(slot_seconds))
-    later = copies.where(F.array(*cell) == own_cell)
+    seen = seen.withColumn("until", F.expr(f"ts + {interval(seconds)}"))
+    in_slots = seen.withColumn("_slot", F.explode(F.sequence(time_slot(slot_seconds), time_slot(slot_seconds, "until"))))
+    copies = in_reachable_cells(in_slots, metres, size, "_slot")
+    shared = copies.groupBy("_cell").agg(F.expr("min(oid) < max(oid) AS is_shared")).where("is_shared").select("_cell")
+    copies = workspace.stage(skew.join(copies, workspace.checkpoint(shared), ["_cell"], "semi").distinct())
+
+    own_cell = cell_key(cell_index("lon", size), cell_index("lat", size), time_slot(slot_seconds))
     earlier = copies.withColumnsRenamed({name: f"other_{name}" for name in seen.columns})
-    contacts = skew.join(later, earlier, cell).where(
-        F.expr("oid <> other_oid AND other_ts <= ts") & within("", "other_", metres) & at_most_apart("other_ts", "ts", seconds)
+    contacts = skew.join(copies.where(F.col("_cell") == own_cell), earlier, ["_cell"]).where(
+        F.expr("oid <> other_oid AND other_ts <= ts AND ts <= other_until") & within("", "other_", metres)
     )
-    extra = [name for name in seen.columns if name not in ("oid", "ts", "lon", "lat")]
+    extra = [name for name in seen.columns if name not in ("oid", "ts", "lon", "lat", "until")]
     return contacts.select(
         F.expr("least(oid, other_oid) AS oid_a"),
         F.expr("greatest(oid, other_oid) AS oid_b"),

@@ -50,7 +50,7 @@ def count_within(queries: DataFrame, targets: DataFrame, radius: float) -> DataF
     In a crowd of n distinct positions the work grows like n * sqrt(n), where pairs grow like n * n.
     """
     radius = check_radius(radius)
-    return search_neighborhoods(queries, targets, _WeightWithin(radius), RADII_PER_BLOCK * max(radius, 100.0))
+    return search_neighborhoods(queries, targets, _WeightWithin(radius), radius, RADII_PER_BLOCK * max(radius, 100.0))
 
 
 def neighbor_counts(points: DataFrame, radius: float) -> DataFrame:
@@ -83,4 +83,4 @@ def approximate_densities(points: DataFrame, radius: float, tolerance: float) ->
     centres = cells.withColumns({"lon": (F.col("cx") + 0.5) * size, "lat": (F.col("cy") + 0.5) * size})
     counts = count_within(centres.drop("weight"), centres.select("lon", "lat", "weight"), radius)
     counts = workspace.stage(counts.select("cx", "cy", "n_points"))
-    return skew.join(located.distinct(), counts, ["cx", "cy"]).select("lon", "lat", "n_points")
+    return skew.join(located, counts, ["cx", "cy"]).select("lon", "lat", "n_points").distinct()

@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from trailmesh.functions.spatial import SMALLEST_CELL, cell_index, cells_between, double, is_located, within
+from trailmesh import workspace
+from trailmesh.functions.spatial import SMALLEST_CELL, cell_index, cell_key, cells_between, double, is_located, within
 from trailmesh.geometry import check_radius, with_rounding_margin
 from trailmesh.operators import skew
 
-CELL = ("_cx", "_cy")
-
 
 def distance_join(
     left: DataFrame,
@@ -22,21 +22,30 @@ def distance_join(
     by: Sequence[str] = (),
     radii_per_cell: float = 1.0,
     together: Sequence[str] | None = None,
+    left_is_costly: bool = False,
 ) -> DataFrame:
     """Every pair of a left and a right row at most `radius` apart and equal in the `by` columns.
 
     Right columns whose names clash, ``lon`` and ``lat`` among them, get the `prefix`. Repeated rows
-    multiply, and rows without a position never match.
+    multiply, and rows without a position never match. Pass the smaller side as `right`.
 
-    A left row stays in its own cell, and a right row is copied to each cell that it can reach, so
-    a pair meets exactly once; pass the smaller side as `right`. Larger cells mean fewer copies but
-    more distance tests. `together` is that of `skew.join`, which also splits crowded cells.
+    One side stays in its own cell and the other visits each cell that it can reach, so a pair meets
+    exactly once. Larger cells mean fewer visits but more distance tests. If `right` is small, it is
+    broadcast and the left rows look up their cells where they are. Otherwise copies of the right
+    rows do the visiting, in a `skew.salted_join`, for which a costly left side is staged first.
     """
     size = cell_size(radius, radii_per_cell)
-    clashing = set(left.columns) & set(right.columns) - set(by)
-    copies = in_reachable_cells(right, radius, size).withColumnsRenamed({name: prefix + name for name in clashing})
-    pairs = skew.join(in_own_cell(left, size), copies, [*by, *CELL], together=together)
-    return pairs.where(within("", prefix, radius)).drop(*CELL)
+    keys = [*by, "_cell"]
+    renamed = {name: prefix + name for name in set(left.columns) & set(right.columns) - set(by)}
+    if skew.fits_broadcast(right):
+        pairs = in_reachable_cells(left, radius, size).join(
+            F.broadcast(in_own_cell(right, size).withColumnsRenamed(renamed)), keys
+        )
+    else:
+        hosts = in_own_cell(workspace.stage(left) if left_is_costly else left, size)
+        visitors = in_reachable_cells(right, radius, size).withColumnsRenamed(renamed)
+        pairs = skew.salted_join(hosts, visitors, keys, together=together)
+    return pairs.where(within("", prefix, radius)).drop("_cell")
 
 
 def distance_self_join(points: DataFrame, radius: float, by: Sequence[str] = ()) -> DataFrame:
@@ -49,15 +58,20 @@ def cell_size(radius: float, radii_per_cell: float = 1.0) -> float:
 
 
 def in_own_cell(points: DataFrame, size: float) -> DataFrame:
-    """The located rows, with the `CELL` that holds each."""
-    return points.where(is_located()).withColumns({"_cx": cell_index("lon", size), "_cy": cell_index("lat", size)})
+    """The located rows, with the ``_cell`` that holds each."""
+    return points.where(is_located()).withColumn("_cell", cell_key(cell_index("lon", size), cell_index("lat", size)))
+
 
+def in_reachable_cells(points: DataFrame, radius: float, size: float, *more_indexes: str) -> DataFrame:
+    """The located rows, once for each ``_cell`` that may hold a point within `radius` of them.
 
-def in_reachable_cells(points: DataFrame, radius: float, size: float) -> DataFrame:
-    """The located rows, once for each `CELL` that may hold a point within `radius` of them."""
+    `more_indexes` name columns with further dimensions of the grid, which the key then replaces.
+    """
     reach = double(with_rounding_margin(radius))
     return (
         points.where(is_located())
         .withColumn("_cx", cells_between(f"lon - {reach}", f"lon + {reach}", size))
         .withColumn("_cy", cells_between(f"lat - {reach}", f"lat + {reach}", size))
+        .withColumn("_cell", cell_key("_cx", "_cy", *more_indexes))
+        .drop("_cx", "_cy", *more_indexes)
     )

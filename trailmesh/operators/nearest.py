@@ -9,12 +9,15 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from trailmesh import workspace
-from trailmesh.functions.spatial import is_located
+from trailmesh.functions.spatial import GRID_LIMIT, is_located
 from trailmesh.kernels.arrays import columns
 from trailmesh.kernels.proximity import nearest_ids
 from trailmesh.operators.neighborhoods import NeighborhoodSearch, search_neighborhoods
 from trailmesh.operators.ranking import top_k_per_group
 
+# The search starts on a coarse grid over everything, whose number of cells does not grow with the data.
+FIRST_CELLS_PER_AXIS = 32
+
 
 @dataclass(frozen=True)
 class _Nearest(NeighborhoodSearch):
@@ -29,7 +32,8 @@ class _Nearest(NeighborhoodSearch):
         )
 
     def is_crowded(self, capacity: int) -> Column:
-        return F.col("candidates") > 2 * capacity
+        """Too many targets for a task, or so many slices of queries that copying them costs more than dividing."""
+        return F.expr(f"candidates > {10 * capacity} OR (candidates > {capacity} AND q_rows > {20 * capacity})")
 
     def solve(self, queries: pa.Table, targets: pa.Table) -> pa.Table:
         if targets.num_rows:
@@ -61,7 +65,7 @@ def nearest_join(points: DataFrame, sites: DataFrame, k: int = 1) -> DataFrame:
     sites = workspace.stage(_contenders(sites, k))
     everything = points.select("lon", "lat").union(sites.select("lon", "lat"))
     span = everything.selectExpr("greatest(max(lon) - min(lon), max(lat) - min(lat), 0D)").first()[0]
-    return search_neighborhoods(points, sites, _Nearest(k), span)
+    return search_neighborhoods(points, sites, _Nearest(k), span, min(span, GRID_LIMIT) / FIRST_CELLS_PER_AXIS)
 
 
 def _contenders(sites: DataFrame, k: int) -> DataFrame:

@@ -65,19 +65,17 @@ class NeighborhoodSearch(ABC):
         """Combine the answers that a query got from several slices of its targets."""
 
 
-def search_neighborhoods(queries: DataFrame, targets: DataFrame, search: NeighborhoodSearch, span: float) -> DataFrame:
+def search_neighborhoods(
+    queries: DataFrame, targets: DataFrame, search: NeighborhoodSearch, span: float, size: float
+) -> DataFrame:
     """Run `search` for distinct, located `queries` over located `targets` that have a ``weight``.
 
-    No target beyond `span` on either axis may matter. Both inputs are read several times.
+    No target beyond `span` on either axis may matter, and the first cells are about `size` wide.
+    Both inputs are read several times.
     """
-    size = 2.0 ** math.ceil(math.log2(min(max(span, 1.0), 2 * GRID_LIMIT)))
-    links = (
-        _cells(queries, size, "q_")
-        .withColumn("t_cx", F.expr("explode(sequence(q_cx - 1, q_cx + 1))"))
-        .withColumn("t_cy", F.expr("explode(sequence(q_cy - 1, q_cy + 1))"))
-        .join(_cells(targets, size, "t_"), TARGET_CELL, "left")
-        .withColumn("credit", F.lit(0))
-    )
+    size_bits, span_bits = (math.ceil(math.log2(min(max(length, 1.0), 2 * GRID_LIMIT))) for length in (size, span))
+    size = 2.0**size_bits
+    links = _first_links(_cells(queries, size, "q_"), _cells(targets, size, "t_"), max(span_bits - size_bits, 0))
     levels, needs_merge = {}, False
     while True:
         links = workspace.checkpoint(_judge(links, search, size))
@@ -117,6 +115,15 @@ def _cells(points: DataFrame, size: float, side: str) -> DataFrame:
     return cells.agg(*bounds(side), F.count("*").alias(f"{side}rows"), *weight)
 
 
+def _first_links(query_cells: DataFrame, target_cells: DataFrame, bits: int) -> DataFrame:
+    """Link the cells of touching districts, each ``2**bits`` cells wide."""
+    for axis in "xy":
+        own, other = (f"shiftright({side}_c{axis}, {bits})" for side in "qt")
+        query_cells = query_cells.withColumn(f"_{axis}", F.expr(f"explode(sequence({own} - 1, {own} + 1))"))
+        target_cells = target_cells.withColumn(f"_{axis}", F.expr(other))
+    return query_cells.join(target_cells, ["_x", "_y"], "left").withColumn("credit", F.lit(0))
+
+
 def _judge(links: DataFrame, search: NeighborhoodSearch, size: float) -> DataFrame:
     """Keep the ``needed`` links, and one row per query cell (``is_head``) even if it needs none."""
     capacity = settings.group_rows(links)
@@ -133,7 +140,7 @@ def _judge(links: DataFrame, search: NeighborhoodSearch, size: float) -> DataFra
         }
     )
     # The more targets each slice of queries drags along, the larger the slices.
-    queries_per_slice = f"least(greatest(candidates / 8, {capacity} / 3), {capacity})"
+    queries_per_slice = f"least(greatest(candidates / 4, {capacity}), {2 * capacity})"
     return links.where("needed OR is_head").select(
         *QUERY_CELL,
         *TARGET_CELL,

@@ -20,22 +20,27 @@ MAX_HOT_KEYS = 100_000
 
 
 def join(
-    large: DataFrame,
-    other: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    together: Sequence[str] | None = None,
+    large: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", together: Sequence[str] | None = None
 ) -> DataFrame:
     """Join on `keys`; `how` is inner, left, semi or anti.
 
     `other` is measured first, so materialise it if it is expensive. If it is small it is broadcast
-    and `large` is not shuffled at all. Otherwise each hot key of `large` is cut into slices, and
-    the key's rows in `other` are copied to every slice. Neighbouring rows that agree in the
-    `together` columns share a slice, which helps a later aggregation by them.
+    and `large` is not shuffled at all. Otherwise this is a `salted_join`.
     """
-    keys = list(keys)
     if fits_broadcast(other):
-        return large.join(F.broadcast(other), keys, how)
+        return large.join(F.broadcast(other), list(keys), how)
+    return salted_join(large, other, keys, how, together)
+
+
+def salted_join(
+    large: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", together: Sequence[str] | None = None
+) -> DataFrame:
+    """A shuffle join that cuts each hot key of `large` into slices, and copies its rows in `other` to each.
+
+    `large` is read once more to find those keys. Neighbouring rows that agree in the `together`
+    columns share a slice, which helps a later aggregation by them.
+    """
+    keys = list(keys)
     hot = _hot_keys(large, keys)
     if hot is None:
         return large.join(other.hint("merge"), keys, how)

@@ -74,11 +74,11 @@ class PoiFootfall(SettlingJob):
 
     def __init__(self, spark: SparkSession, folder: str, pois: DataFrame, radius: float = study.NEARBY_METRES) -> None:
         super().__init__(spark, folder)
-        self.pois, self.radius = pois, radius
+        self.sites, self.radius = poi_sites(pois), radius
 
     def advance(self, carried: DataFrame, on_time: DataFrame, horizon: str) -> tuple[DataFrame, DataFrame]:
         fixes = usable_fixes(on_time).withColumn("day", day_of())
-        near = near_pois(fixes, poi_sites(self.pois), self.radius, together=["tid"])
+        near = near_pois(fixes, self.sites, self.radius, together=["tid"])
         visits = near.selectExpr("id", "day", "tid", "ts AS first_ts", "ts AS last_ts").unionByName(carried)
         visits = visits.groupBy("id", "day", "tid").agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
         visits = workspace.stage(visits)

@@ -59,7 +59,8 @@ def stage(rows: DataFrame) -> DataFrame:
     path = new_folder(rows.sparkSession, "stage")
     if (staged := _staged_in_scope.get()) is not None:
         staged.append(path)
-    rows.write.parquet(path)
+    # Coordinates and times hardly repeat, so building dictionaries for them is wasted work.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
