@@ -116,13 +116,15 @@ def test_medians_are_exact(spark, any_limits):
     assert rows_of(found) == [(key, len(group), statistics.median(group)) for key, group in enumerate(groups)]
 
 
-def test_sliced_timelines_equal_plain_windows(spark):
+def test_long_timelines_equal_plain_windows(spark):
     rng = random.Random(5)
     times = {(key, rng.choice([0, 3600, 90_000]) * rng.randrange(6) + rng.randrange(4)) for key in (1, 2) for _ in range(40)}
     times |= {(2, 7200 + second) for second in range(30)} | {(3, 0)}
     rows = spark.createDataFrame([(key, at(time), time) for key, time in times], "key INT, ts TIMESTAMP_NTZ, value INT")
-    plain, sliced = (Timelines(rows, ("key",), flag).numbered("n").shift(["value"], a=-2, b=1, c=5) for flag in (False, True))
-    assert rows_of(sliced.rows) == rows_of(plain.rows)
+    plain, hourly = (
+        Timelines(("key",), *parts).numbered("n").shift(["value"], a=-2, b=1, c=5) for parts in ([rows], [rows.limit(0), rows])
+    )
+    assert rows_of(hourly.rows) == rows_of(plain.rows)
 
 
 def test_running_totals_span_blocks(spark):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +14,9 @@ from trailmesh.geometry import check_radius
 from trailmesh.kernels.arrays import columns, expand_ranges
 from trailmesh.kernels.paths import stay_runs
 from trailmesh.operators.paths import paths_of
-from trailmesh.operators.timelines import Timelines
+from trailmesh.operators.timelines import map_timelines
 
+PIECE = ["tid", "piece"]
 POINTS = "tid BIGINT, piece BIGINT, ts TIMESTAMP_NTZ, lon DOUBLE, lat DOUBLE, weight BIGINT"
 STAY_PARTS = f"{POINTS}, leave_ts TIMESTAMP_NTZ"
 
@@ -30,11 +31,11 @@ def find_stays(fixes: DataFrame, radius: float = 100.0, seconds: int = 1200) ->
     if seconds <= 0:
         raise ValueError(f"a stay must last a positive time, got {seconds}")
     scan = _StayScan(check_radius(radius), round(seconds * 1e6))
-    paths = paths_of(fixes)
-    pieces = paths.in_pieces().with_columns({"weight": F.lit(1).cast("long")})
-    if paths.sliced:
-        pieces = _with_handovers(pieces, scan)
-    parts = pieces.map_batches(scan.stay_parts, STAY_PARTS)
+    paths = paths_of(fixes).with_columns({"weight": F.expr("1L")})
+    parts = map_timelines(paths.short.withColumn("piece", F.expr("0L")), ["tid"], scan.stay_parts, STAY_PARTS)
+    if paths.long is not None:
+        pieces = _with_handovers(paths.long_in_pieces(), scan)
+        parts = parts.union(map_timelines(pieces, PIECE, scan.stay_parts, STAY_PARTS))
     return parts.groupBy("tid", F.col("ts").alias("arrive_ts")).agg(
         F.max("leave_ts").alias("leave_ts"),
         F.expr("sum(lon) / sum(weight) AS lon"),
@@ -43,26 +44,25 @@ def find_stays(fixes: DataFrame, radius: float = 100.0, seconds: int = 1200) ->
     )
 
 
-def _with_handovers(pieces: Timelines, scan: _StayScan) -> Timelines:
+def _with_handovers(pieces: DataFrame, scan: _StayScan) -> DataFrame:
     """Put in front of each piece of a long path what the scan of the piece before leaves open.
 
     All pieces are scanned at once, first with nothing handed over. A piece is scanned again only
     if its handover changed. The scans agree again after the first departure from a spot, so two
     steps usually do; a single stay that fills several whole pieces takes a step for each.
     """
-    key = list(pieces.keys)
-    points = workspace.stage(pieces.rows)
+    points = workspace.stage(pieces)
     followed = workspace.checkpoint(points.where("piece > 0").selectExpr("tid", "piece - 1 AS piece").distinct())
     handed, stale = points.limit(0), followed
     while not stale.isEmpty():
-        rescanned = replace(pieces, rows=points.unionByName(handed).join(stale, key, "semi"))
-        fresh = workspace.stage(rescanned.map_batches(scan.handover, POINTS).select(points.columns))
+        rescanned = points.unionByName(handed).join(stale, PIECE, "semi")
+        fresh = workspace.stage(map_timelines(rescanned, PIECE, scan.handover, POINTS))
         receivers = stale.withColumn("piece", F.col("piece") + 1)
-        before = handed.join(receivers, key, "semi")
+        before = handed.join(receivers, PIECE, "semi")
         changed = fresh.unionByName(before).groupBy(points.columns).count().where("count = 1")
-        stale = workspace.stage(followed.join(changed, key, "semi"))
-        handed = workspace.stage(fresh.unionByName(handed.join(receivers, key, "anti")))
-    return replace(pieces, rows=points.unionByName(handed))
+        stale = workspace.stage(followed.join(changed, PIECE, "semi"))
+        handed = workspace.stage(fresh.unionByName(handed.join(receivers, PIECE, "anti")))
+    return points.unionByName(handed)
 
 
 @dataclass(frozen=True)

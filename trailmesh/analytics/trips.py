@@ -11,8 +11,8 @@ from trailmesh.functions.spatial import distance
 from trailmesh.functions.temporal import at_most_apart, seconds_between, slot_start, time_slot
 from trailmesh.kernels.arrays import columns
 from trailmesh.kernels.paths import douglas_peucker
-from trailmesh.operators.paths import POINT, paths_of, steps_of
-from trailmesh.operators.timelines import Timelines
+from trailmesh.operators.paths import PATH_POINT, POINT, paths_of, steps_of
+from trailmesh.operators.timelines import Timelines, map_timelines
 
 # Nothing in a town moves faster than this, in metres per second.
 TOP_SPEED = 50.0
@@ -71,7 +71,7 @@ def resample(fixes: DataFrame, period: int = 60, max_gap: float = 300) -> DataFr
     )
 
 
-def simplify(paths: Timelines, tolerance: float = 25.0) -> DataFrame:
+def simplify(paths: Timelines, tolerance: float = 25.0) -> Timelines:
     """The points that Douglas-Peucker keeps: every other lies within `tolerance` of the kept line.
 
     A very long path is simplified piece by piece, which also keeps the ends of its pieces.
@@ -81,4 +81,7 @@ def simplify(paths: Timelines, tolerance: float = 25.0) -> DataFrame:
         keep = douglas_peucker(*columns(points, "lon", "lat"), starts, tolerance)
         return points.select(["tid", *POINT]).filter(keep)
 
-    return paths.in_pieces().map_batches(keep_shape, "tid BIGINT, ts TIMESTAMP_NTZ, lon DOUBLE, lat DOUBLE")
+    short = map_timelines(paths.short, ["tid"], keep_shape, PATH_POINT)
+    if paths.long is None:
+        return Timelines(paths.keys, short)
+    return Timelines(paths.keys, short, map_timelines(paths.long_in_pieces(), ["tid", "piece"], keep_shape, PATH_POINT))

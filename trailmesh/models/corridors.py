@@ -14,7 +14,6 @@ from trailmesh.analytics.trips import TOP_SPEED, drop_spikes, simplify
 from trailmesh.operators import skew
 from trailmesh.operators.components import connected_components
 from trailmesh.operators.paths import paths_of, steps_of
-from trailmesh.operators.timelines import Timelines
 
 # Directions, with both senses alike. Each has a grid of its own, turned to lie along it.
 BEARINGS = 8
@@ -49,8 +48,7 @@ def find_corridors(fixes: DataFrame, width: float = 150.0, min_paths: int = 3, m
 
 def _passages(fixes: DataFrame, width: float) -> DataFrame:
     """One row per trajectory and `CELL` that a straight piece of it runs along, with its mean position."""
-    paths = drop_spikes(paths_of(fixes))
-    pieces = steps_of(Timelines(simplify(paths, width / 3), paths.keys, paths.sliced))
+    pieces = steps_of(simplify(drop_spikes(paths_of(fixes)), width / 3))
     pieces = pieces.where(f"metres >= {width} AND speed <= {TOP_SPEED} AND seconds <= {MAX_PIECE_SECONDS}")
     marks = pieces.withColumn("n", F.ceil(2 * F.col("metres") / width)).selectExpr("*", "explode(sequence(1, n)) AS mark")
     marks = marks.selectExpr(

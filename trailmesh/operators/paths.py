@@ -9,11 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trailmesh import settings, workspace
 from trailmesh.functions.spatial import distance, grid_cell, is_located
 from trailmesh.functions.temporal import seconds_between
-from trailmesh.operators.timelines import Timelines, has_long_key
+from trailmesh.operators import skew
+from trailmesh.operators.timelines import Timelines
 
 POINT = ("ts", "lon", "lat")
+PATH_POINT = "tid BIGINT, ts TIMESTAMP_NTZ, lon DOUBLE, lat DOUBLE"
 
 
 def usable_fixes(fixes: DataFrame) -> DataFrame:
@@ -22,14 +25,17 @@ def usable_fixes(fixes: DataFrame) -> DataFrame:
 
 def paths_of(fixes: DataFrame) -> Timelines:
     """``tid``, ``ts``, ``lon`` and ``lat`` of every path point."""
-    usable = usable_fixes(fixes)
-    if has_long_key(fixes.where("tid IS NOT NULL"), ["tid"]):
-        points = usable.groupBy("tid", "ts").agg(F.expr("min(struct(lon, lat)) AS position"))
-        return Timelines(points.select("tid", "ts", "position.*"), ("tid",), sliced=True)
-    # This window's shuffle and sort also serve every later step along the paths.
+    lengths = fixes.where("tid IS NOT NULL").groupBy("tid").count()
+    long_tids = workspace.checkpoint(lengths.where(F.col("count") > settings.group_rows(fixes)).select("tid"))
+    short, long = usable_fixes(fixes), None
+    if not long_tids.isEmpty():
+        short, long = (skew.join(short, long_tids, ["tid"], how) for how in ("anti", "semi"))
+        long = long.groupBy("tid", "ts").agg(F.expr("min(struct(lon, lat)) AS position"))
+        long = workspace.stage(long.select("tid", "ts", "position.*"))
+    # This window's shuffle and sort also serve every later step along the short paths.
     earlier = F.lag("ts").over(Window.partitionBy("tid").orderBy(*POINT))
-    points = usable.withColumn("_earlier", earlier).where("_earlier IS DISTINCT FROM ts").drop("_earlier")
-    return Timelines(points, ("tid",), sliced=False)
+    short = short.withColumn("_earlier", earlier).where("_earlier IS DISTINCT FROM ts").drop("_earlier")
+    return Timelines(("tid",), short, long)
 
 
 def path_ends(fixes: DataFrame) -> DataFrame:

@@ -1,14 +1,14 @@
 """Rows in time order per key, with neighbours and row numbers, however long one key's history is.
 
-A plain window hands a whole key to one task. That is the fastest plan while every key is short.
-Once one is long, the work is done per key and clock hour instead, and only the few rows at the
-ends of each hour pass through a window that spans the key.
+A plain window hands a whole key to one task, which is the fastest plan for short keys. Long keys
+are kept apart and worked on per clock hour; only the few rows at the ends of each hour pass
+through a window that spans the key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,32 +16,34 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trailmesh import settings, workspace
-
-CLOCK_HOUR = "unix_date(CAST(ts AS DATE)) * 24 + hour(ts)"
-
-
-def has_long_key(rows: DataFrame, keys: Sequence[str]) -> bool:
-    longest = rows.groupBy(*keys).count().agg(F.max("count")).first()[0]
-    return (longest or 0) > settings.group_rows(rows)
+from trailmesh.functions.temporal import time_slot
 
 
 @dataclass(frozen=True)
 class Timelines:
-    """`rows` that are unique in `keys` and ``ts``, none of them null; `sliced` if a key is long."""
+    """Rows that are unique in `keys` and ``ts``, none of them null, divided by the length of their key."""
 
-    rows: DataFrame
     keys: tuple[str, ...]
-    sliced: bool
+    short: DataFrame
+    long: DataFrame | None = None
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.short if self.long is None else self.short.unionByName(self.long)
+
+    def transform(self, step: Callable[[DataFrame], DataFrame], *more_keys: str) -> Timelines:
+        """Apply a `step` that treats each row on its own. If it copies rows, `more_keys` tell the copies apart."""
+        return Timelines((*self.keys, *more_keys), step(self.short), None if self.long is None else step(self.long))
 
     def where(self, condition: Column | str) -> Timelines:
-        return replace(self, rows=self.rows.where(condition))
+        return self.transform(lambda rows: rows.where(condition))
 
     def select(self, *columns: Column | str) -> Timelines:
         """Keep these columns besides the keys and ``ts``."""
-        return replace(self, rows=self.rows.select(*self.keys, "ts", *columns))
+        return self.transform(lambda rows: rows.select(*self.keys, "ts", *columns))
 
     def with_columns(self, columns: Mapping[str, Column]) -> Timelines:
-        return replace(self, rows=self.rows.withColumns(dict(columns)))
+        return self.transform(lambda rows: rows.withColumns(dict(columns)))
 
     def shift(self, columns: Sequence[str], **offsets: int) -> Timelines:
         """Add non-null `columns` of nearby rows: ``shift(["ts"], prev=-1)`` adds ``prev_ts``."""
@@ -53,64 +55,62 @@ class Timelines:
                 for column in columns
             }
 
-        if not self.sliced:
-            return self.with_columns(shifted(self._window()))
+        along_key = shifted(self._window())
+        short = self.short.withColumns(along_key)
+        if self.long is None:
+            return Timelines(self.keys, short)
 
         hourly = self._window("_hour")
         depth = max(map(abs, offsets.values()))
         near_an_end = F.lag("ts", depth).over(hourly).isNull() | F.lead("ts", depth).over(hourly).isNull()
-        rows = self.rows.withColumn("_hour", F.expr(CLOCK_HOUR))
-        rows = workspace.stage(rows.withColumns(shifted(hourly) | {"_end": near_an_end}).drop("_hour"))
+        long = self.long.withColumn("_hour", time_slot(3600))
+        long = workspace.stage(long.withColumns(shifted(hourly) | {"_end": near_an_end}).drop("_hour"))
         # A neighbour beyond the hour is near an end too, as is every row on the way to it.
-        stitched = rows.where("_end").withColumns(
-            {name: F.coalesce(name, across) for name, across in shifted(self._window()).items()}
-        )
-        return replace(self, rows=rows.where("NOT _end").unionByName(stitched).drop("_end"))
+        stitched = long.where("_end").withColumns({name: F.coalesce(name, value) for name, value in along_key.items()})
+        return Timelines(self.keys, short, long.where("NOT _end").unionByName(stitched).drop("_end"))
 
     def numbered(self, name: str) -> Timelines:
         """Number each key's rows from 1."""
-        if not self.sliced:
-            return self.with_columns({name: F.row_number().over(self._window()).cast("long")})
+        short = self.short.withColumn(name, F.row_number().over(self._window()).cast("long"))
+        if self.long is None:
+            return Timelines(self.keys, short)
 
-        rows = self.rows.withColumn("_hour", F.expr(CLOCK_HOUR))
+        long = self.long.withColumn("_hour", time_slot(3600))
         so_far = F.sum("count").over(Window.partitionBy(*self.keys).orderBy("_hour"))
-        hours = rows.groupBy(*self.keys, "_hour").count().withColumn(name, so_far - F.col("count")).drop("count")
-        rows = rows.join(hours.hint("merge"), [*self.keys, "_hour"])
+        hours = long.groupBy(*self.keys, "_hour").count().withColumn(name, so_far - F.col("count")).drop("count")
+        long = long.join(hours.hint("merge"), [*self.keys, "_hour"])
         number = F.col(name) + F.row_number().over(self._window("_hour"))
-        return replace(self, rows=rows.withColumn(name, number).drop("_hour"))
-
-    def in_pieces(self) -> Timelines:
-        """The same rows with a ``piece`` number from 0, which cuts long keys into short ones."""
-        if not self.sliced:
-            return self.with_columns({"piece": F.lit(0).cast("long")})
-        piece = F.expr(f"(piece - 1) DIV {settings.group_rows(self.rows)}")
-        rows = self.numbered("piece").rows.withColumn("piece", piece)
-        return Timelines(rows, (*self.keys, "piece"), sliced=False)
-
-    def map_batches(self, solve: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
-        """Call `solve` with batches of whole timelines and the row at which each of them starts.
-
-        One call covers many timelines, which is far cheaper than a call per group.
-        """
-        if self.sliced:
-            raise ValueError("a long timeline does not fit one batch; use in_pieces() first")
-        keys = self.keys
-
-        def solve_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            unfinished = None
-            for batch in batches:
-                if unfinished is not None:
-                    batch = pa.concat_batches([unfinished, batch])
-                values = [batch[key].to_numpy() for key in keys]
-                changes = np.any([value[1:] != value[:-1] for value in values], axis=0)
-                starts = np.flatnonzero(np.r_[True, changes])
-                if len(starts) > 1:
-                    yield solve(batch.slice(0, starts[-1]), starts[:-1])
-                unfinished = batch.slice(starts[-1])
-            if unfinished is not None:
-                yield solve(unfinished, np.zeros(1, dtype=np.int64))
+        return Timelines(self.keys, short, long.withColumn(name, number).drop("_hour"))
 
-        return self.rows.repartition(*keys).sortWithinPartitions(*keys, "ts").mapInArrow(solve_all, schema)
+    def long_in_pieces(self) -> DataFrame:
+        """The rows of the long keys, with a ``piece`` number from 0 that cuts them into short ones."""
+        piece = F.expr(f"(piece - 1) DIV {settings.group_rows(self.short)}")
+        return self.numbered("piece").long.withColumn("piece", piece)
 
     def _window(self, *more_keys: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, *more_keys).orderBy("ts")
+
+
+def map_timelines(
+    rows: DataFrame, keys: Sequence[str], solve: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """Call `solve` with batches of whole, short timelines and the row at which each of them starts.
+
+    One call covers many timelines, which is far cheaper than a call per group.
+    """
+
+    def solve_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = None
+        for batch in batches:
+            if unfinished is not None:
+                batch = pa.concat_batches([unfinished, batch])
+            values = [batch[key].to_numpy() for key in keys]
+            changes = np.any([value[1:] != value[:-1] for value in values], axis=0)
+            starts = np.flatnonzero(np.r_[True, changes])
+            if len(starts) > 1:
+                yield solve(batch.slice(0, starts[-1]), starts[:-1])
+            unfinished = batch.slice(starts[-1])
+        if unfinished is not None:
+            yield solve(unfinished, np.zeros(1, dtype=np.int64))
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys, "ts").mapInArrow(solve_all, schema)

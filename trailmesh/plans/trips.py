@@ -61,7 +61,7 @@ FROM ticks WHERE tick < next_ts
 
 def simplify_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few points of each trajectory that keep its shape within 25 m."""
-    return trips.simplify(paths_of(read_table(spark, data_dir, "track_points")))
+    return trips.simplify(paths_of(read_table(spark, data_dir, "track_points"))).rows
 
 
 def similar_paths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from trailmesh.functions.spatial import in_circle
 from trailmesh.functions.temporal import at_most_apart, slot_start, time_slot
 from trailmesh.geometry import Circle
 from trailmesh.operators.contacts import CONTACT_SECONDS, find_contacts, sightings
-from trailmesh.operators.paths import paths_of, usable_fixes
+from trailmesh.operators.paths import PATH_POINT, paths_of, usable_fixes
 from trailmesh.operators.timelines import Timelines
 from trailmesh.streaming.base import SettlingJob
 
@@ -22,7 +22,7 @@ class CircleCrossings(SettlingJob):
     """
 
     result_schema = "tid BIGINT, ts TIMESTAMP_NTZ, event STRING, lon DOUBLE, lat DOUBLE"
-    carried_schema = "tid BIGINT, ts TIMESTAMP_NTZ, lon DOUBLE, lat DOUBLE"
+    carried_schema = PATH_POINT
 
     def __init__(self, spark: SparkSession, folder: str, circle: Circle = study.CENTRE) -> None:
         super().__init__(spark, folder)
