@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.awkward import write_awkward_tables
-from trailmesh import settings, workspace
+from tests.support import CRAMPED
+from trailmesh import workspace
 from trailmesh.sources import schemas
 
 
@@ -19,12 +20,16 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        # Tests run many small plans once each, which never repays the optimising compiler.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # A zone with clock changes, to expose any step that passes wall-clock times through it.
         .config("spark.sql.session.timeZone", "America/New_York")
         .getOrCreate()
     )
     if not session.conf.get(workspace.CHECKPOINT_SETTING, None):
         session.conf.set(workspace.CHECKPOINT_SETTING, str(tmp_path_factory.mktemp("shared")))
+    workspace.shared_folder(session)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -63,10 +68,8 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def cramped(configure: Callable[[str, object], None]) -> None:
-    """Limits so low that small inputs take the plans meant for large and skewed ones."""
-    configure(settings.BROADCAST_BYTES, 0)
-    configure(settings.GROUP_ROWS, 12)
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    for setting, value in CRAMPED.items():
+        configure(setting, value)
 
 
 @pytest.fixture(params=["roomy", "cramped"])
@@ -83,5 +86,4 @@ def make_fixes(spark: SparkSession) -> Callable[[list[tuple]], DataFrame]:
         typed = [(tid, oid, *(None if v is None else float(v) for v in (lon, lat)), ts) for tid, oid, lon, lat, ts in rows]
         return spark.createDataFrame(typed, schemas.FIX).checkpoint()
 
-    workspace.shared_folder(spark)
     return make

@@ -9,10 +9,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from trailmesh import settings
 from trailmesh.sources.tables import SCHEMAS
 
 MONDAY = datetime(2009, 2, 2, 8)
 
+# Limits so low that small inputs take the plans meant for large and skewed ones.
+CRAMPED = {
+    settings.BROADCAST_BYTES: "0",
+    settings.GROUP_ROWS: "12",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
+}
+
 
 def at(seconds: float) -> datetime:
     """A time on a Monday morning in February."""

@@ -3,6 +3,7 @@
 import pytest
 
 from tests.support import ask, connect
+from trailmesh import settings
 from trailmesh.plans import estimates, sql
 from trailmesh.plans.areas import HOLDS
 
@@ -39,7 +40,9 @@ def test_speed_quantiles(spark, folder):
             assert below / n_steps <= share + 0.005 and at_or_below / n_steps >= share - 0.005
 
 
-def test_neighbor_counts(spark, folder):
+def test_neighbor_counts(spark, folder, configure):
+    # Low enough that the busier blocks count as crowded, and so are approximated.
+    configure(settings.GROUP_ROWS, 100)
     rows = ask(
         connect(folder, estimate=estimates.approx_neighbor_count(spark, folder)),
         f"""WITH exact AS (

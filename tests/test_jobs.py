@@ -4,10 +4,13 @@ All lines here, the broken ones too, are made up for the tests.
 """
 
 import json
+import zlib
 from pathlib import Path
 
+import numpy as np
 import pytest
 
+from tests.awkward import write_table
 from tests.support import at, rows_of
 from trailmesh.cli import main
 from trailmesh.sources import csv, schemas, text
@@ -156,6 +159,15 @@ def test_plot_raster_pads_each_axis_by_its_own_range(write, out):
     assert lines_in(out / "boxes") == ["-9.0,9.0,4.0,5.0"]
 
 
+def test_the_drawn_map_has_blue_points_and_red_boxes(write, out):
+    run("plot-raster", write("0,0", "100,100", "30,30,40,400"), out, "--width", 11, "--height", 11)
+    run("draw-map", out, out / "map.png")
+    png = (out / "map.png").read_bytes()
+    rows = np.frombuffer(zlib.decompress(png[png.index(b"IDAT") + 4 :]), np.uint8).reshape(11, -1)[:, 1:]
+    marks = ["".join("." if not a else "#" if r else "o" for r, _, _, a in row.reshape(11, 4)) for row in rows]
+    assert marks == ["...#...#..o", *["...#...#..."] * 6, "...#####...", *["." * 11] * 2, "o.........."]
+
+
 def test_an_overview_stage_can_be_rerun_alone(write, out):
     run("overview", write(*(f"1,1,{n},7,2009-02-02 08:00:00" for n in range(200))), out, "--n-tiles", 4)
     pixels = sorted(lines_in(out / "raster/pixels"))
@@ -188,6 +200,23 @@ def test_load_pois_accepts_missing_tags(spark, write, out):
     assert rows_of(quarantine) == [('2,"a",,3', "bad_value"), ("3,a,b,2,3", "field_count")]
 
 
+def test_loaded_tables_feed_the_maintenance_jobs(spark, write, out):
+    for name, tid in (("old", 1), ("late", 2)):
+        run("load-fixes", write(f"{tid},1,0,0,2009-02-02 08:00:00"), out / name, out / "quarantine")
+    run("load-pois", write("7,a,0,0"), out / "pois", out / "quarantine")
+    write_table(out, "poi_edits", [(1, at(0), False, 7, "b", 0.0, 0.0)])
+    run("merge-fixes", out / "old", out / "history", "--create")
+    run("merge-fixes", out / "late", out / "history")
+    run("cluster-fixes", out / "history", out / "clustered")
+    run("upsert-pois", out / "pois", out / "register", "--create")
+    run("upsert-pois", out / "poi_edits.parquet", out / "register")
+    for batch, name in enumerate(["old", "late"]):
+        run("refresh-footfall", out / name, out / "pois", out / "footfall", batch)
+    assert rows_of(spark.read.parquet(str(out / "clustered")).select("tid")) == [(1,), (2,)]
+    assert rows_of(spark.read.parquet(str(out / "register")).select("tags")) == [("b",)]
+    assert rows_of(spark.read.parquet(str(out / "footfall/counts")).select("cnt_before", "cnt_after")) == [(1, 2)]
+
+
 def test_any_tags_survive_a_csv_round_trip(spark, out):
     tags = ["a,b", 'a"b', '"', " outer ", "back\\slash", "ends,in\\", '\\"', "#hash", "咭剏🙂", "tab\there", None]
     pois = [(number, tag, 1e7 + 0.1, -1e-7) for number, tag in enumerate(tags)]
@@ -212,6 +241,9 @@ def test_a_named_query_is_saved_as_parquet(spark, data_dir, out):
         ("hourly-visitors {folder}/missing {out}", "input not found"),
         ("hourly-visitors {fixes} {folder}", "overlaps"),
         ("hourly-visitors {fixes} {folder}/notes.txt", "will not replace"),
+        ("hourly-visitors {folder}/* {out}", "overlaps"),
+        ("draw-map {folder} {folder}/notes.txt", ".png"),
+        ("merge-fixes {fixes} {out}", "create it first"),
         ("densest-points {fixes} nan {out}", "invalid radius"),
         ("tile-boxes 0 {fixes} {out}", "invalid count"),
         ("extract-months {fixes} {out} --months 6-2", "invalid month_range"),

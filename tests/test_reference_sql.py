@@ -1,8 +1,10 @@
 """Every query that has reference SQL returns what that SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import CRAMPED, assert_matches_sql
 from trailmesh.plans import all_queries, reference_sql
 
 QUERIES = {name: query for name, query in all_queries().items() if reference_sql(query)}
@@ -12,12 +14,14 @@ WITH_LARGE_DATA_PLANS = [
     "area_visits",
     "cell_speed_profile",
     "contact_spread",
+    "densest_points",
     "distance_join",
     "frequent_routes",
     "moving_convoys",
     "nearest_poi",
     "neighbor_count",
     "poi_dwell_times",
+    "popular_pois",
     "remove_gps_spikes",
     "resample_paths",
     "restaurants_near_trip_ends",
@@ -27,22 +31,30 @@ WITH_LARGE_DATA_PLANS = [
     "trip_end_clusters",
     "trip_summary",
 ]
+CASES = [
+    *((name, "typical") for name in QUERIES),
+    *((name, "awkward") for name in QUERIES),
+    *((name, "awkward and cramped") for name in WITH_LARGE_DATA_PLANS),
+]
 
 
-def check(spark, name, folder):
-    assert_matches_sql(QUERIES[name](spark, folder), reference_sql(QUERIES[name]), folder)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_typical_tables(spark, data_dir, name):
-    check(spark, name, data_dir)
+@pytest.fixture(scope="module")
+def checks(request, spark, data_dir, awkward_dir):
+    """The selected cases, running side by side: alone, such small queries leave most cores idle."""
 
+    def check(name, tables):
+        session, folder = spark.newSession(), data_dir if tables == "typical" else awkward_dir
+        if "cramped" in tables:
+            for setting, value in CRAMPED.items():
+                session.conf.set(setting, value)
+        assert_matches_sql(QUERIES[name](session, folder), reference_sql(QUERIES[name]), folder)
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {(case["name"], case["tables"]): pool.submit(check, **case) for case in reversed(selected)}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", WITH_LARGE_DATA_PLANS)
-def test_with_the_plan_for_large_data(spark, awkward_dir, cramped, name):
-    check(spark, name, awkward_dir)
+@pytest.mark.parametrize("name, tables", CASES)
+def test_query_matches_its_sql(checks, name, tables):
+    checks[name, tables].result()

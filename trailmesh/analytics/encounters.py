@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmesh import study, workspace
-from trailmesh.functions.spatial import cell_index, cell_key, in_circle
+from trailmesh.functions.spatial import in_circle
 from trailmesh.functions.temporal import EPOCH, day_of, is_before, seconds_between, slot_start, time_slot
 from trailmesh.geometry import Circle
 from trailmesh.operators import skew
 from trailmesh.operators.components import chain_points, connected_components
 from trailmesh.operators.contacts import find_contacts, sightings
-from trailmesh.operators.distance_join import cell_size, in_reachable_cells
+from trailmesh.operators.distance_join import cell_size, in_reachable_cells, own_cell
 from trailmesh.operators.reachability import earliest_arrivals
 
 
@@ -94,5 +94,5 @@ def _in_company(positions: DataFrame, radius: float) -> DataFrame:
     """Leave out the many positions whose cell no other object can reach in that minute."""
     size = cell_size(radius, 4)
     busy = in_reachable_cells(positions, radius, size, "minute").groupBy("_cell").count().where("count > 1")
-    placed = positions.withColumn("_cell", cell_key(cell_index("lon", size), cell_index("lat", size), "minute"))
+    placed = positions.withColumn("_cell", own_cell(size, "minute"))
     return skew.join(placed, workspace.checkpoint(busy.drop("count")), ["_cell"], "semi").drop("_cell")

@@ -1,22 +1,23 @@
 """How popular points of interest are, judged by the fixes near them.
 
-Every measure is a distance join whose pairs feed straight into a partial aggregation, so pairs
-are never shuffled.
+Where a measure needs the pairs of a distance join, they feed straight into a partial aggregation.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailmesh import study, workspace
+from trailmesh import settings, study, workspace
 from trailmesh.functions.spatial import is_located, within
 from trailmesh.functions.temporal import in_years, is_weekday, year_and_month
 from trailmesh.geometry import with_rounding_margin
 from trailmesh.operators import skew
-from trailmesh.operators.distance_join import distance_join
+from trailmesh.operators.density import count_within
+from trailmesh.operators.distance_join import cell_size, distance_join, in_own_cell, in_reachable_cells
 from trailmesh.operators.paths import paths_of, steps_of
 from trailmesh.operators.ranking import top_k_per_group, with_running_total
 from trailmesh.sources.schemas import POI_COLUMNS
@@ -50,21 +51,45 @@ def busiest_poi_months(
     in their tags each count.
     """
     sites = pois.select(*POI_COLUMNS).distinct().groupBy("id", "lon", "lat").agg(F.count("*").alias("variants"))
-    positions = weekday_positions(fixes.where(in_years(years))).select(*MONTH, "lon", "lat")
-    pairs = near_pois(positions, workspace.checkpoint(sites), radius, left_is_costly=True)
-    counts = pairs.groupBy(*MONTH, "id", *SITE).agg(F.sum("variants").alias("cnt"))
-    ranked = top_k_per_group(counts, ["year"], [F.desc("cnt"), "id", "month", *SITE], k)
+    positions = weekday_positions(fixes.where(in_years(years)))
+    counts = _monthly_counts(positions, workspace.checkpoint(sites), radius).withColumn("cnt", F.expr("variants * n_points"))
+    ranked = top_k_per_group(counts, ["year"], [F.desc("cnt"), "id", "month", "lon", "lat"], k)
     return ranked.select("year", "place", "month", "id", "cnt")
 
 
-def monthly_footfall(positions: DataFrame, pois: DataFrame, radius: float = study.NEARBY_METRES) -> DataFrame:
-    """Per ``id`` and month, ``cnt``: the `weekday_positions` in range of any of the id's rows."""
-    sites = poi_sites(pois)
+def monthly_footfall(positions: DataFrame, sites: DataFrame, radius: float = study.NEARBY_METRES) -> DataFrame:
+    """Per ``id`` and month, ``cnt``: the `weekday_positions` in range of any of its `poi_sites`."""
     sites = workspace.checkpoint(sites.join(sites.groupBy("id").agg(F.expr("count(*) > 1 AS has_twin")), "id"))
+    alone = _monthly_counts(positions, sites.where("NOT has_twin"), radius).select("id", *MONTH, "n_points")
     # Only an id with several sites can meet a position twice, so only its pairs need to be told apart.
-    alone = near_pois(positions.drop("tid", "oid"), sites.where("NOT has_twin"), radius).select("id", *MONTH)
     twins = near_pois(positions, sites.where("has_twin"), radius, radii_per_cell=4).select("id", *MONTHLY_POSITION)
-    return alone.union(twins.distinct().select("id", *MONTH)).groupBy("id", *MONTH).agg(F.count("*").alias("cnt"))
+    return alone.union(twins.distinct().groupBy("id", *MONTH).count()).withColumnRenamed("n_points", "cnt")
+
+
+def _monthly_counts(positions: DataFrame, sites: DataFrame, radius: float) -> DataFrame:
+    """Each distinct site with ``n_points``, for every month that has positions in range.
+
+    Pairs are formed only where sites are sparse, which bounds how many one position can meet.
+    Sites that are packed more tightly are counted without pairs.
+    """
+    size = cell_size(radius)
+    positions, placed = positions.select(*MONTH, "lon", "lat"), in_own_cell(sites, size)
+    packed = placed.groupBy("_cell").count().where(F.col("count") > math.isqrt(settings.group_rows(sites))).drop("count")
+
+    def by_pairs(points: DataFrame, some_sites: DataFrame, is_costly: bool) -> DataFrame:
+        pairs = near_pois(points, some_sites, radius, left_is_costly=is_costly).drop("lon", "lat")
+        pairs = pairs.withColumnsRenamed(dict(zip(SITE, ("lon", "lat"))))
+        return pairs.groupBy(*sites.columns, *MONTH).agg(F.count("*").alias("n_points"))
+
+    if packed.isEmpty():
+        return by_pairs(positions, sites, is_costly=True)
+    positions, packed = workspace.stage(positions), workspace.checkpoint(packed)
+    nearby = skew.join(in_reachable_cells(positions, radius, size), packed, ["_cell"], "semi")
+    nearby = workspace.stage(nearby.groupBy(nearby.columns).agg(F.count("*").alias("weight")))
+    site_months = skew.join(placed, nearby.select("_cell", *MONTH).distinct(), ["_cell"]).drop("_cell")
+    counted = count_within(workspace.stage(site_months), workspace.stage(nearby.drop("_cell").distinct()), radius, MONTH)
+    sparse = skew.join(placed, packed, ["_cell"], "anti").drop("_cell")
+    return by_pairs(positions, sparse, is_costly=False).unionByName(counted.where("n_points > 0"))
 
 
 def compare_years(

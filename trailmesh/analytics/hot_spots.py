@@ -10,41 +10,29 @@ from pyspark.sql import functions as F
 
 from trailmesh import study, workspace
 from trailmesh.functions.spatial import grid_cell, is_located, squared_distance_to
-from trailmesh.functions.temporal import in_months
 from trailmesh.geometry import Rectangle
-from trailmesh.operators.density import neighbor_counts, position_densities
+from trailmesh.operators.density import position_densities
 from trailmesh.operators.ranking import top_k
 from trailmesh.operators.search import search_rectangle
-from trailmesh.sources.schemas import FIX_COLUMNS
 
-POSITIONS_PER_FETCH = 10_000
+# Each task offers its own head of the ranking, so both numbers bound what a fetch gathers.
+POSITIONS_PER_FETCH = 5_000
+TASKS_PER_FETCH = 1_000
 HOT_SPOT = pa.schema({"place": pa.int32(), "lon": pa.float64(), "lat": pa.float64(), "n_points": pa.int64()})
 
 
-def densest_records(
-    fixes: DataFrame, radius: float = study.NEARBY_METRES, months: tuple[int, int] = study.SEASON, k: int = 20
-) -> DataFrame:
-    """The `k` records of a range of months with the highest `neighbor_counts`, best first."""
-    counts = neighbor_counts(fixes.where(in_months(*months)).select(*FIX_COLUMNS), radius)
-    return top_k(counts, [F.desc("cnt"), *FIX_COLUMNS], k)
-
-
 def spaced_hot_spots(
-    fixes: DataFrame,
-    radius: float = study.NEARBY_METRES,
-    spacing: float = 500.0,
-    months: tuple[int, int] = study.SEASON,
-    k: int = 20,
+    fixes: DataFrame, radius: float = study.NEARBY_METRES, spacing: float = 500.0, k: int = 20
 ) -> DataFrame:
     """The `k` densest positions, passing over any within `spacing` of one already chosen.
 
     Each step fetches only the head of the ranking and chooses what it can from that. Spark then
     strikes out the surroundings of the chosen spots, so there are at most `k` steps.
     """
-    remaining = workspace.stage(position_densities(fixes.where(in_months(*months)), radius))
+    remaining = workspace.stage(position_densities(fixes, radius))
     chosen: list[Row] = []
     while len(chosen) < k:
-        head = top_k(remaining, [F.desc("n_points"), "lon", "lat"], POSITIONS_PER_FETCH).collect()
+        head = top_k(remaining.coalesce(TASKS_PER_FETCH), [F.desc("n_points"), "lon", "lat"], POSITIONS_PER_FETCH).collect()
         for spot in head:
             if len(chosen) < k and all(_squared_distance(spot, other) > spacing * spacing for other in chosen):
                 chosen.append(spot)

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from trailmesh import study, workspace
 from trailmesh.functions.temporal import check_months
 from trailmesh.geometry import Circle, Rectangle, check_radius
-from trailmesh.jobs import adhoc, extracts, live, loading, maps, reports
+from trailmesh.jobs import adhoc, drawing, extracts, live, loading, maintenance, maps, reports
 from trailmesh.session import start_session
 
 
@@ -48,9 +48,14 @@ def build_parser() -> argparse.ArgumentParser:
     add("extract-months", extracts.extract_months, "source", "output", "--months")
     add("tile-boxes", maps.tile_file, "n_tiles", "fixes", "output")
     add("plot-raster", maps.rasterize_file, "shapes", "output", "--width", "--height")
+    add("draw-map", drawing.draw_map, "raster", "image")
     add("overview", maps.overview_file, "fixes", "output", "--n-tiles", "--seed")
     add("load-fixes", loading.load_fixes, "fixes", "table", "quarantine")
     add("load-pois", loading.load_pois, "pois", "table", "quarantine")
+    add("cluster-fixes", loading.cluster_fixes, "fix_table", "output", "--n-files")
+    add("merge-fixes", maintenance.merge_fixes, "fix_table", "stored", "--create")
+    add("upsert-pois", maintenance.upsert_pois, "poi_table", "stored", "--create")
+    add("refresh-footfall", maintenance.refresh_footfall, "fix_table", "poi_table", "stored", "batch")
     add("sql", adhoc.ask_sql, "fixes", "statement", "output", "--region", "--circle", "--view")
     add("query", adhoc.save_query, "query", "data_dir", "output")
     add("stream", live.follow, "stream", "inbox", "folder", "--poi-table", "--files-per-batch", "--once")
@@ -94,6 +99,14 @@ ARGUMENTS = {
     "pois": {"help": "CSV file or folder of id,tags,lon,lat lines"},
     "shapes": {"help": "text file or folder of x,y and x,y,w,h lines"},
     "source": {"help": "UTF-8 text file or folder"},
+    "fix_table": {"help": "Parquet table of fixes"},
+    "poi_table": {"help": "Parquet table of POIs, or of edits to them"},
+    "raster": {"help": "output folder of plot-raster"},
+    "image": {"help": "the .png file to write"},
+    "stored": {"help": "folder of the table to keep current"},
+    "create": {"action": "store_true", "help": "start the stored table afresh from this input"},
+    "batch": {"type": int, "help": "0 starts afresh; number later batches upwards, and keep the number to repeat one"},
+    "n_files": {"type": count, "help": "default: the number of shuffle partitions"},
     "output": {"help": "output folder; an earlier output is replaced"},
     "outputs": {"nargs": "+", "help": "one output folder per year"},
     "table": {"help": "folder for the Parquet table"},
@@ -117,7 +130,6 @@ ARGUMENTS = {
     "stream": {"choices": live.STREAMS},
     "inbox": {"help": "folder in which the input files land"},
     "folder": {"help": "folder for the job's tables and checkpoints"},
-    "poi_table": {"help": "Parquet table of POIs, for poi-footfall"},
     "files_per_batch": {"type": count, "help": "the most files to take in one batch"},
     "once": {"action": "store_true", "help": "take what has landed, then stop"},
 }

@@ -21,7 +21,7 @@ def check_paths(spark: SparkSession, inputs: Sequence[str], outputs: Sequence[st
         if not files.exists(spark, path):
             raise FileNotFoundError(f"input not found: {path}")
     for path, other in (*product(outputs, inputs), *combinations(outputs, 2)):
-        if files.is_within(spark, path, other) or files.is_within(spark, other, path):
+        if files.overlap(spark, path, other):
             raise ValueError(f"output {path} overlaps {other}")
     for path in outputs:
         if files.exists(spark, path):

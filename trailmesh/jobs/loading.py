@@ -9,6 +9,7 @@ from trailmesh import workspace
 from trailmesh.functions.temporal import year_and_month
 from trailmesh.jobs.arguments import check_paths
 from trailmesh.sources import csv, schemas
+from trailmesh.sources.clustered import read_clustered, write_clustered
 from trailmesh.sources.stored import StoredTable
 
 IS_OK = f"status = '{csv.OK}'"
@@ -31,6 +32,13 @@ def load_pois(spark: SparkSession, pois: str, table: str, quarantine: str) -> Da
     return _all_rows(spark.read.schema(schemas.POI).parquet(table), rejected)
 
 
+def cluster_fixes(spark: SparkSession, fix_table: str, output: str, n_files: int | None = None) -> DataFrame:
+    """Copy a table of fixes, arranged by location so that range searches skip most of it."""
+    check_paths(spark, [fix_table], [output])
+    write_clustered(spark.read.schema(schemas.FIX).parquet(fix_table).select(*schemas.FIX_COLUMNS), output, n_files)
+    return read_clustered(spark, output, schemas.FIX)
+
+
 def _set_aside(checked: DataFrame, quarantine: str) -> tuple[DataFrame, DataFrame]:
     """Parse once and write the quarantine. Returns the valid rows and the quarantined ones."""
     checked = workspace.stage(checked.withColumn("raw_line", F.expr(f"IF({IS_OK}, NULL, raw_line)")))

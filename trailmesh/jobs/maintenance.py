@@ -6,13 +6,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmesh import study, workspace
-from trailmesh.analytics.footfall import MONTH, MONTHLY_POSITION, monthly_footfall, weekday_positions
+from trailmesh.analytics.footfall import MONTH, MONTHLY_POSITION, monthly_footfall, poi_sites, weekday_positions
 from trailmesh.functions.spatial import is_located
 from trailmesh.functions.temporal import day_of, year_and_month
-from trailmesh.sources import schemas
+from trailmesh.jobs.arguments import check_paths
+from trailmesh.sources import files, schemas
 from trailmesh.sources.stored import StoredTable, bucket_of
 
 
+def merge_fixes(spark: SparkSession, fix_table: str, stored: str, create: bool = False) -> None:
+    """Add new, late and re-sent fixes to a stored history without doubling any."""
+    _check(spark, [fix_table], stored, create)
+    fixes, history = spark.read.schema(schemas.FIX).parquet(fix_table), FixHistory(spark, stored)
+    if create:
+        history.create(fixes)
+    else:
+        history.merge(fixes)
+
+
+def upsert_pois(spark: SparkSession, poi_table: str, stored: str, create: bool = False) -> None:
+    """Apply a table of edits to the stored POIs, or create them from a table of POIs."""
+    _check(spark, [poi_table], stored, create)
+    rows, register = spark.read.parquet(poi_table), PoiRegister(spark, stored)
+    if create:
+        register.create(rows)
+    else:
+        register.apply(rows)
+
+
+def refresh_footfall(spark: SparkSession, fix_table: str, poi_table: str, stored: str, batch: int) -> None:
+    """Add a numbered batch of late fixes to the stored monthly footfall; batch 0 creates it."""
+    for part in ("positions", "counts"):
+        _check(spark, [fix_table, poi_table], f"{stored}/{part}", create=batch == 0)
+    fixes = spark.read.schema(schemas.FIX).parquet(fix_table)
+    ledger = FootfallLedger(spark, stored, spark.read.schema(schemas.POI).parquet(poi_table))
+    if batch == 0:
+        ledger.create(fixes)
+    else:
+        ledger.refresh(fixes, batch)
+
+
+def _check(spark: SparkSession, inputs: list[str], stored: str, create: bool) -> None:
+    check_paths(spark, inputs, [stored])
+    if not create and not files.exists(spark, stored):
+        raise FileNotFoundError(f"no stored table at {stored}; create it first")
+
+
 class FixHistory:
     """Every distinct, complete fix, stored by month. ``is_added`` marks those that were merged in."""
 
@@ -84,11 +123,11 @@ class FootfallLedger:
         count = "id BIGINT, cnt_before BIGINT, cnt_after BIGINT"
         self.positions = StoredTable(spark, f"{path}/positions", f"{position}, batch BIGINT, year INT, month INT", MONTH)
         self.counts = StoredTable(spark, f"{path}/counts", f"{count}, batch BIGINT, year INT, month INT", MONTH)
-        self.pois, self.radius = pois, radius
+        self.sites, self.radius = poi_sites(pois), radius
 
     def create(self, fixes: DataFrame) -> None:
         self.positions.replace(weekday_positions(fixes).selectExpr("*", "0L AS batch"))
-        counts = monthly_footfall(self.positions.read().drop("batch"), self.pois, self.radius)
+        counts = monthly_footfall(self.positions.read().drop("batch"), self.sites, self.radius)
         self.counts.replace(counts.selectExpr("id", *MONTH, "cnt AS cnt_before", "cnt AS cnt_after", "0L AS batch"))
 
     def refresh(self, late_fixes: DataFrame, batch: int) -> None:
@@ -106,7 +145,7 @@ class FootfallLedger:
         self.positions.append(unseen.selectExpr("*", f"{batch}L AS batch"))
 
         brought = self.positions.read_partitions_of(arrived).where(F.col("batch") == batch).drop("batch")
-        gains = workspace.checkpoint(monthly_footfall(brought, self.pois, self.radius))
+        gains = workspace.checkpoint(monthly_footfall(brought, self.sites, self.radius))
         merged = self.counts.read_partitions_of(gains).join(gains, ["id", *MONTH], "full").fillna(0)
         is_due = f"cnt > 0 AND batch < {batch}"
         self.counts.replace_partitions(

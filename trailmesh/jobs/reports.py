@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from trailmesh import study, workspace
 from trailmesh.analytics.footfall import busiest_poi_months
-from trailmesh.analytics.hot_spots import densest_records
 from trailmesh.analytics.pois import find_tagged
 from trailmesh.analytics.quadrants import count_transitions
 from trailmesh.analytics.visitors import weekday_visitor_profile
+from trailmesh.functions.temporal import in_months
 from trailmesh.functions.text import two_digits
 from trailmesh.geometry import Circle, Rectangle, check_radius
 from trailmesh.jobs.arguments import check_paths
+from trailmesh.operators.density import most_neighbors
 from trailmesh.operators.segments import segment_endpoints
 from trailmesh.sources import csv, schemas, text
 
@@ -59,7 +60,8 @@ def report_densest_points(
     """Write the fixes with the most neighbours in a radius, as ``tid,oid,lon,lat,ts,cnt``, best first."""
     check_radius(radius)
     check_paths(spark, [fixes], [output])
-    csv.write_csv(densest_records(csv.read_fixes(spark, fixes), radius, months, top), output)
+    season = workspace.stage(csv.read_fixes(spark, fixes).where(in_months(*months)))
+    csv.write_csv(most_neighbors(season, radius, top), output)
     return csv.read_csv(spark, output, f"{schemas.FIX}, cnt BIGINT")
 
 

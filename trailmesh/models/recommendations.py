@@ -19,6 +19,8 @@ from trailmesh.operators.ranking import top_k_per_group, with_running_total
 FAMILIARITY_WEIGHT = 4.0
 # Locals have been to many of a district's leading POIs already, so its list is longer than an offer.
 LEADERS_PER_OFFER = 10
+# An object that has been almost everywhere walks down the overall list in pages of this length.
+PAGE = 10_000
 
 
 def recommend_pois(
@@ -67,5 +69,6 @@ def _fallbacks(objects: DataFrame, popularity: DataFrame, k: int) -> DataFrame:
     offsets = with_running_total(lots.groupBy("lot").count(), "lot", "count").select("lot", "before")
     rank = F.col("before") + F.row_number().over(Window.partitionBy("lot").orderBy("id"))
     ranking = workspace.checkpoint(lots.join(offsets, "lot").select(rank.alias("rank"), "id", "visitors"))
-    wanted = objects.select("oid", F.expr(f"explode(sequence(1, n_visited + {k})) AS rank"))
+    pages = objects.selectExpr("oid", f"n_visited + {k} AS depth", f"explode(sequence(1, n_visited + {k}, {PAGE})) AS top")
+    wanted = pages.repartition("oid", "top").selectExpr("oid", f"explode(sequence(top, least(top + {PAGE - 1}, depth))) AS rank")
     return skew.join(wanted, ranking, ["rank"]).selectExpr("oid", "id", "double(visitors) AS score")

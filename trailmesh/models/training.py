@@ -28,4 +28,5 @@ def training_set(examples: DataFrame) -> DataFrame | None:
     if not n_examples:
         return None
     arranged = examples.repartition(n_examples // EXAMPLES_PER_TASK + 1, *examples.columns)
-    return workspace.checkpoint(arranged.sortWithinPartitions(*examples.columns))
+    workspace.shared_folder(examples.sparkSession)
+    return arranged.sortWithinPartitions(*examples.columns).checkpoint()

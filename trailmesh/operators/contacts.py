@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmesh import workspace
-from trailmesh.functions.spatial import cell_index, cell_key, distance, is_located, within
-from trailmesh.functions.temporal import at_most_apart, interval, time_slot
+from trailmesh.functions.spatial import distance, is_located, within
+from trailmesh.functions.temporal import interval, time_slot
 from trailmesh.operators import skew
-from trailmesh.operators.distance_join import cell_size, in_reachable_cells
+from trailmesh.operators.distance_join import cell_size, in_reachable_cells, own_cell
 
 CONTACT_METRES = 50.0
 CONTACT_SECONDS = 60
@@ -39,9 +39,9 @@ def find_contacts(seen: DataFrame, metres: float = CONTACT_METRES, seconds: int
     shared = copies.groupBy("_cell").agg(F.expr("min(oid) < max(oid) AS is_shared")).where("is_shared").select("_cell")
     copies = workspace.stage(skew.join(copies, workspace.checkpoint(shared), ["_cell"], "semi").distinct())
 
-    own_cell = cell_key(cell_index("lon", size), cell_index("lat", size), time_slot(slot_seconds))
+    later = copies.where(F.col("_cell") == own_cell(size, time_slot(slot_seconds)))
     earlier = copies.withColumnsRenamed({name: f"other_{name}" for name in seen.columns})
-    contacts = skew.join(copies.where(F.col("_cell") == own_cell), earlier, ["_cell"]).where(
+    contacts = skew.join(later, earlier, ["_cell"]).where(
         F.expr("oid <> other_oid AND other_ts <= ts AND ts <= other_until") & within("", "other_", metres)
     )
     extra = [name for name in seen.columns if name not in ("oid", "ts", "lon", "lat", "until")]

@@ -1,86 +1,164 @@
-"""How many rows lie within a radius of each point, without listing the pairs."""
+"""How many rows lie within a radius of each point, without listing the pairs.
+
+In a crowd of n distinct positions the work grows like n * sqrt(n), where pairs grow like n * n.
+"""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from trailmesh import workspace
-from trailmesh.functions.spatial import grid_cell, is_located
+from trailmesh import settings, workspace
+from trailmesh.functions.spatial import SMALLEST_CELL, cell_index
 from trailmesh.geometry import check_radius
 from trailmesh.kernels.arrays import columns
 from trailmesh.kernels.proximity import weight_within
 from trailmesh.operators import skew
+from trailmesh.operators.distance_join import in_reachable_cells, own_cell
 from trailmesh.operators.neighborhoods import NeighborhoodSearch, search_neighborhoods
+from trailmesh.operators.ranking import top_k
 
-# Blocks start out this many radii wide, so that few targets are needed by more than one.
-RADII_PER_BLOCK = 32
 
+def neighbor_counts(points: DataFrame, radius: float) -> DataFrame:
+    """Each distinct located record with ``cnt``: its pairs in a distance self-join, minus one.
 
-@dataclass(frozen=True)
-class _WeightWithin(NeighborhoodSearch):
-    radius: float
-    added_schema = "n_points BIGINT"
+    A record that occurs m times, with n rows in range including its own, scores ``m * n - 1``.
+    """
+    return _scored(_count_around(points.withColumn("weight", F.lit(1)), radius))
 
-    def squared_reach(self, query_cell: WindowSpec) -> Column:
-        return F.lit(self.radius * self.radius)
 
-    def is_covered(self) -> Column:
-        return F.col("span") <= self.radius * self.radius
+def most_neighbors(points: DataFrame, radius: float, k: int) -> DataFrame:
+    """The `k` highest `neighbor_counts`, best first; ties go by the record's columns, ascending."""
 
-    def is_crowded(self, capacity: int) -> Column:
-        return F.expr(f"q_rows > {5 * capacity} AND candidates > {capacity}")
+    def count_contenders(records: DataFrame, positions: DataFrame, radius: float) -> DataFrame:
+        return count_within(_contenders(records, positions, radius, k), positions, radius)
 
-    def solve(self, queries: pa.Table, targets: pa.Table) -> pa.Table:
-        lon, lat, credit = columns(queries, "lon", "lat", "credit")
-        found = weight_within(lon, lat, *columns(targets, "lon", "lat", "weight"), self.radius)
-        return queries.append_column("n_points", pa.array(credit + found))
+    counts = _count_around(points.withColumn("weight", F.lit(1)), radius, count_contenders)
+    return top_k(_scored(counts), [F.desc("cnt"), *points.columns], k)
 
-    def merge(self, answers: DataFrame, query_columns: list[str]) -> DataFrame:
-        return answers.groupBy(*query_columns).agg(F.sum("n_points").alias("n_points"))
 
+def position_densities(points: DataFrame, radius: float, tolerance: float = 0.0) -> DataFrame:
+    """Each distinct position with ``n_points``: the rows in range, its own included.
+
+    With a `tolerance`, the rows of crowded blocks are counted as if they lay at the centres of small
+    cells. However dense a spot is, a circle then holds a fixed number of positions, and every count
+    lies between the exact ones for `radius` minus and plus the tolerance.
+    """
+    if not 0 <= tolerance <= check_radius(radius):
+        raise ValueError(f"the tolerance must lie between 0 and the radius, got {tolerance}")
+
+    def count_snapped(records: DataFrame, positions: DataFrame, radius: float) -> DataFrame:
+        return count_within(records, _snapped(positions, 0.99 * tolerance * math.sqrt(2)), radius)
 
-def count_within(queries: DataFrame, targets: DataFrame, radius: float) -> DataFrame:
+    positions = points.selectExpr("lon", "lat", "1 AS weight")
+    return _count_around(positions, radius, count_snapped if tolerance else count_within).drop("weight")
+
+
+def count_within(queries: DataFrame, targets: DataFrame, radius: float, by: Sequence[str] = ()) -> DataFrame:
     """The distinct, located `queries` with ``n_points``: the ``weight`` of the targets in range.
 
-    In a crowd of n distinct positions the work grows like n * sqrt(n), where pairs grow like n * n.
+    Only targets that agree in the `by` columns count. Made for crowds of any density.
     """
-    radius = check_radius(radius)
-    return search_neighborhoods(queries, targets, _WeightWithin(radius), radius, RADII_PER_BLOCK * max(radius, 100.0))
+    return search_neighborhoods(queries, targets, _WeightWithin(check_radius(radius)), radius, _block_size(radius), by)
 
 
-def neighbor_counts(points: DataFrame, radius: float) -> DataFrame:
-    """Each distinct located record with ``cnt``: its pairs in a distance self-join, minus one.
+def _block_size(radius: float) -> float:
+    """Wide enough that few points lie in reach of a second block."""
+    return 40 * max(check_radius(radius), 100.0)
 
-    A record that occurs m times, with n rows in range including its own, scores ``m * n - 1``.
+
+def _count_around(
+    points: DataFrame, radius: float, count_crowd: Callable[[DataFrame, DataFrame, float], DataFrame] = count_within
+) -> DataFrame:
+    """Distinct located rows with their summed ``weight``, and the weight in range as ``n_points``.
+
+    A block of the map that fits one task is settled in a single shuffle, together with a margin of
+    the points around it. Only the fuller blocks take the longer way through `count_crowd`.
     """
-    records = workspace.stage(points.where(is_located()).groupBy(*points.columns).agg(F.count("*").alias("copies")))
-    positions = workspace.stage(records.groupBy("lon", "lat").agg(F.sum("copies").alias("weight")))
-    return count_within(records, positions, radius).select(*points.columns, F.expr("copies * n_points - 1 AS cnt"))
+    size = _block_size(radius)
+    record = [name for name in points.columns if name != "weight"]
+    copies = in_reachable_cells(points, radius, size)
+    full = copies.groupBy("_cell").count().where(F.col("count") > 3 * settings.group_rows(points))
+    full = workspace.checkpoint(full.select("_cell"))
 
+    def records_of(rows: DataFrame) -> DataFrame:
+        records = rows.groupBy("_cell", *record).agg(F.sum("weight").alias("weight"))
+        return records.withColumn("is_home", F.col("_cell") == own_cell(size))
 
-def position_densities(points: DataFrame, radius: float) -> DataFrame:
-    """Each distinct position with ``n_points``: the rows in range, its own included."""
-    positions = workspace.stage(points.where(is_located()).groupBy("lon", "lat").agg(F.count("*").alias("weight")))
-    return count_within(positions.drop("weight"), positions, radius)
+    def count_block(block: pa.Table) -> pa.Table:
+        home = block.filter(block["is_home"]).select([*record, "weight"])
+        found = weight_within(*columns(home, "lon", "lat"), *columns(block, "lon", "lat", "weight"), radius)
+        return home.append_column("n_points", pa.array(found))
 
+    def count_blocks(rows: DataFrame) -> DataFrame:
+        blocks = records_of(rows.repartition(settings.shuffle_partitions(rows), "_cell"))
+        schema = blocks.selectExpr(*record, "weight", "weight AS n_points").schema
+        return blocks.groupBy("_cell").applyInArrow(count_block, schema)
 
-def approximate_densities(points: DataFrame, radius: float, tolerance: float) -> DataFrame:
-    """`position_densities`, between the exact counts for `radius` minus and plus `tolerance`.
+    if full.isEmpty():
+        return count_blocks(copies)
+    crowd = workspace.stage(records_of(skew.join(copies, full, ["_cell"], "semi")))
+    positions = crowd.groupBy("_cell", "lon", "lat").agg(F.sum("weight").alias("weight")).drop("_cell").distinct()
+    in_crowds = count_crowd(crowd.where("is_home").select(*record, "weight"), workspace.stage(positions), radius)
+    return count_blocks(skew.join(copies, full, ["_cell"], "anti")).unionByName(in_crowds)
 
-    Points are snapped to the centres of cells whose diagonal is the tolerance. However dense a
-    spot is, a circle then holds a fixed number of positions.
+
+def _scored(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("cnt", F.expr("weight * n_points - 1")).drop("weight", "n_points")
+
+
+def _cell_centre(side: float, prefix: str = "") -> list[Column]:
+    return [((cell_index(axis, side) + 0.5) * side).alias(prefix + axis) for axis in ("lon", "lat")]
+
+
+def _snapped(positions: DataFrame, side: float) -> DataFrame:
+    """The ``weight`` of each cell, placed at its centre."""
+    return workspace.stage(positions.groupBy(*_cell_centre(side)).agg(F.sum("weight").alias("weight")))
+
+
+def _contenders(records: DataFrame, positions: DataFrame, radius: float, k: int) -> DataFrame:
+    """The records that may be among the `k` best. The others are beaten for certain, by bounds per cell.
+
+    Counting between cell centres, with the radius shortened or lengthened by a diagonal, gives the
+    bounds at a cost that depends on the area of a crowd and not on its density.
     """
-    if tolerance <= 0:
-        raise ValueError(f"the tolerance must be positive, got {tolerance}")
-    size = 0.99 * tolerance / math.sqrt(2)
-    located = points.where(is_located()).select("lon", "lat").withColumns(grid_cell(size))
-    cells = workspace.stage(located.groupBy("cx", "cy").agg(F.count("*").alias("weight")))
-    centres = cells.withColumns({"lon": (F.col("cx") + 0.5) * size, "lat": (F.col("cy") + 0.5) * size})
-    counts = count_within(centres.drop("weight"), centres.select("lon", "lat", "weight"), radius)
-    counts = workspace.stage(counts.select("cx", "cy", "n_points"))
-    return skew.join(located, counts, ["cx", "cy"]).select("lon", "lat", "n_points").distinct()
+    side = radius / 10
+    if side < SMALLEST_CELL:
+        return records
+    cells, cell = _snapped(positions, side), ["cell_lon", "cell_lat"]
+    least, most = (
+        _count_around(cells, radius + diagonal).drop("weight").toDF(*cell, name)
+        for name, diagonal in (("_least", -1.42 * side), ("_most", 1.42 * side))
+    )
+    bounded = skew.join(records.select("*", *_cell_centre(side, "cell_")), workspace.stage(least.join(most, cell)), cell)
+    assured = top_k(bounded.selectExpr("weight * _least AS score"), [F.desc("score")], k).agg(F.min("score")).first()[0]
+    return workspace.stage(bounded.where(F.expr("weight * _most") >= F.lit(assured)).select(records.columns))
+
+
+@dataclass(frozen=True)
+class _WeightWithin(NeighborhoodSearch):
+    radius: float
+    added_columns = {"n_points": LongType()}
+
+    def squared_reach(self, query_cell: WindowSpec) -> Column:
+        return F.lit(self.radius * self.radius)
+
+    def is_covered(self) -> Column:
+        return F.col("span") <= self.radius * self.radius
+
+    def is_crowded(self, capacity: int) -> Column:
+        return F.expr(f"q_rows > {2 * capacity} AND candidates > {4 * capacity}")
+
+    def solve(self, queries: pa.Table, targets: pa.Table) -> pa.Table:
+        lon, lat, credit = columns(queries, "lon", "lat", "credit")
+        found = weight_within(lon, lat, *columns(targets, "lon", "lat", "weight"), self.radius)
+        return queries.append_column("n_points", pa.array(credit + found))
+
+    def merge(self, answers: DataFrame, query_columns: list[str]) -> DataFrame:
+        return answers.groupBy(*query_columns).agg(F.sum("n_points").alias("n_points"))

@@ -57,9 +57,13 @@ def cell_size(radius: float, radii_per_cell: float = 1.0) -> float:
     return max(check_radius(radius) * radii_per_cell, SMALLEST_CELL)
 
 
+def own_cell(size: float, *more_indexes: Column | str) -> Column:
+    """The ``_cell`` that holds a row's position."""
+    return cell_key(cell_index("lon", size), cell_index("lat", size), *more_indexes)
+
+
 def in_own_cell(points: DataFrame, size: float) -> DataFrame:
-    """The located rows, with the ``_cell`` that holds each."""
-    return points.where(is_located()).withColumn("_cell", cell_key(cell_index("lon", size), cell_index("lat", size)))
+    return points.where(is_located()).withColumn("_cell", own_cell(size))
 
 
 def in_reachable_cells(points: DataFrame, radius: float, size: float, *more_indexes: str) -> DataFrame:

@@ -2,27 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DoubleType, IntegerType, LongType
 
 from trailmesh import workspace
 from trailmesh.functions.spatial import GRID_LIMIT, is_located
 from trailmesh.kernels.arrays import columns
 from trailmesh.kernels.proximity import nearest_ids
+from trailmesh.operators import skew
 from trailmesh.operators.neighborhoods import NeighborhoodSearch, search_neighborhoods
 from trailmesh.operators.ranking import top_k_per_group
 
 # The search starts on a coarse grid over everything, whose number of cells does not grow with the data.
 FIRST_CELLS_PER_AXIS = 32
+BATCHES_PER_CALL = 50
 
 
 @dataclass(frozen=True)
 class _Nearest(NeighborhoodSearch):
     k: int
-    added_schema = "place INT, id BIGINT, distance_m DOUBLE"
+    added_columns = {"place": IntegerType(), "id": LongType(), "distance_m": DoubleType()}
 
     def squared_reach(self, query_cell: WindowSpec) -> Column:
         """Far enough to be sure of `k` ids, from anywhere in the cell."""
@@ -58,20 +65,42 @@ def nearest_join(points: DataFrame, sites: DataFrame, k: int = 1) -> DataFrame:
     Adds ``place`` from 1, ``id`` and ``distance_m``. An id with several sites is as near as the
     nearest of them, and ties go to the smaller id. If no site has a position, each point gets one
     row with a null id and distance.
+
+    Of the sites at one position only the `k` smallest ids can win. If the rest fit a broadcast they
+    go to the points; otherwise both sides meet in `search_neighborhoods`.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
-    points = workspace.stage(points.where(is_located()).distinct())
-    sites = workspace.stage(_contenders(sites, k))
+    points = points.where(is_located()).distinct()
+    sites = sites.where(is_located() & F.isnotnull("id")).select("id", "lon", "lat").distinct()
+    sites = workspace.checkpoint(top_k_per_group(sites, ["lon", "lat"], ["id"], k).drop("place"))
+    if skew.fits_broadcast(sites):
+        return _search_broadcast(points, sites, _Nearest(k))
+
+    points, sites = workspace.stage(points), workspace.stage(_weighted(sites))
     everything = points.select("lon", "lat").union(sites.select("lon", "lat"))
     span = everything.selectExpr("greatest(max(lon) - min(lon), max(lat) - min(lat), 0D)").first()[0]
     return search_neighborhoods(points, sites, _Nearest(k), span, min(span, GRID_LIMIT) / FIRST_CELLS_PER_AXIS)
 
 
-def _contenders(sites: DataFrame, k: int) -> DataFrame:
-    """The sites that can win, with a ``weight`` of 1 on one site per id, so that weights count ids."""
-    sites = sites.where(is_located() & F.isnotnull("id")).select("id", "lon", "lat").distinct()
-    sites = top_k_per_group(sites, ["lon", "lat"], ["id"], k).drop("place")
+def _search_broadcast(points: DataFrame, sites: DataFrame, search: _Nearest) -> DataFrame:
+    """Send the sites to the points. The more points one call takes, the less each of them costs."""
+    targets = sites.toArrow()
+    weight = np.bincount(np.unique(targets["id"].to_numpy(), return_index=True)[1], minlength=targets.num_rows)
+    shared = points.sparkSession.sparkContext.broadcast(targets.append_column("weight", pa.array(weight)))
+    schema = search.answer_schema(points)
+    arrow_schema = to_arrow_schema(schema)
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(batches, BATCHES_PER_CALL)):
+            answers = search.solve(pa.Table.from_batches(some), shared.value)
+            yield from answers.select(arrow_schema.names).cast(arrow_schema).to_batches()
+
+    return points.mapInArrow(solve, schema)
+
+
+def _weighted(sites: DataFrame) -> DataFrame:
+    """Add a ``weight`` of 1 to one site per id and 0 to its others, so that weights count ids."""
     counted = sites.groupBy("id").agg(F.expr("min(struct(lon, lat)) AS site")).selectExpr("id", "site.*", "1 AS weight")
     weighted = sites.withColumn("weight", F.lit(0)).unionByName(counted)
     return weighted.groupBy("id", "lon", "lat").agg(F.sum("weight").alias("weight"))

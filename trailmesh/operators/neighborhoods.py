@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from trailmesh import settings, workspace
 from trailmesh.functions.spatial import (
@@ -42,7 +43,7 @@ class NeighborhoodSearch(ABC):
     """What to find out about each query from the targets around it."""
 
     #: Columns that `solve` adds to the query's own.
-    added_schema: str
+    added_columns: dict[str, DataType]
 
     @abstractmethod
     def squared_reach(self, query_cell: WindowSpec) -> Column:
@@ -64,43 +65,46 @@ class NeighborhoodSearch(ABC):
     def merge(self, answers: DataFrame, query_columns: list[str]) -> DataFrame:
         """Combine the answers that a query got from several slices of its targets."""
 
+    def answer_schema(self, queries: DataFrame) -> StructType:
+        added = [StructField(name, kind) for name, kind in self.added_columns.items()]
+        return StructType([*queries.schema, *added]).toNullable()
+
 
 def search_neighborhoods(
-    queries: DataFrame, targets: DataFrame, search: NeighborhoodSearch, span: float, size: float
+    queries: DataFrame, targets: DataFrame, search: NeighborhoodSearch, span: float, size: float, by: Sequence[str] = ()
 ) -> DataFrame:
     """Run `search` for distinct, located `queries` over located `targets` that have a ``weight``.
 
-    No target beyond `span` on either axis may matter, and the first cells are about `size` wide.
-    Both inputs are read several times.
+    Targets matter only within `span` on both axes, and only if they agree in the `by` columns. The
+    first cells are about `size` wide. Both inputs are read several times.
     """
     size_bits, span_bits = (math.ceil(math.log2(min(max(length, 1.0), 2 * GRID_LIMIT))) for length in (size, span))
     size = 2.0**size_bits
-    links = _first_links(_cells(queries, size, "q_"), _cells(targets, size, "t_"), max(span_bits - size_bits, 0))
+    cells = _cells(queries, size, "q_", by), _cells(targets, size, "t_", by)
+    links = _first_links(*cells, max(span_bits - size_bits, 0), by)
     levels, needs_merge = {}, False
     while True:
-        links = workspace.checkpoint(_judge(links, search, size))
-        states = links.groupBy("crowded").agg(F.max("target_slices")).collect()
-        for crowded, target_slices in states:
-            if not crowded:
-                levels[size] = links.where("NOT crowded").withColumn("_size", F.lit(size))
-                needs_merge |= target_slices > 1
-        if not any(crowded for crowded, _ in states):
+        links = workspace.checkpoint(_judge(links, search, size, by))
+        most_slices = dict(links.groupBy("crowded").agg(F.max("target_slices")).collect())
+        if False in most_slices:
+            levels[size] = links.where("NOT crowded").withColumn("_size", F.lit(size))
+            needs_merge |= most_slices[False] > 1
+        if True not in most_slices:
             break
-        links = _divide(links.where("crowded AND needed"), queries, targets, size)
+        links = _divide(links.where("crowded AND needed"), queries, targets, size, by)
         size /= 2**SPLIT_BITS
 
-    schema = StructType([*queries.schema, *StructType.fromDDL(search.added_schema)]).toNullable()
-    if not levels:
-        return queries.sparkSession.createDataFrame([], schema)
-    query_blocks, target_blocks = _route(queries, targets, reduce(DataFrame.unionByName, levels.values()), list(levels))
+    schema = search.answer_schema(queries)
     arrow_schema = to_arrow_schema(schema)
+    if not levels:
+        return queries.sparkSession.createDataFrame(arrow_schema.empty_table(), schema)
 
     def solve(block_queries: pa.Table, block_targets: pa.Table) -> pa.Table:
         if not block_queries.num_rows:
             return arrow_schema.empty_table()
         return search.solve(block_queries, block_targets).select(arrow_schema.names).cast(arrow_schema)
 
-    answers = map_cogroups(query_blocks, target_blocks, BLOCK, solve, schema)
+    answers = map_cogroups(*_route(queries, targets, levels, by), [*by, *BLOCK], solve, schema)
     return search.merge(answers, queries.columns) if needs_merge else answers
 
 
@@ -108,26 +112,26 @@ def _in_cells(points: DataFrame, size: float | str, side: str) -> DataFrame:
     return points.withColumns({f"{side}cx": cell_index("lon", size), f"{side}cy": cell_index("lat", size)})
 
 
-def _cells(points: DataFrame, size: float, side: str) -> DataFrame:
+def _cells(points: DataFrame, size: float, side: str, by: Sequence[str]) -> DataFrame:
     """The occupied cells of one side, ``q_`` or ``t_``, with their bounding boxes and counts."""
     weight = [F.sum("weight").alias("weight")] if side == "t_" else []
-    cells = _in_cells(points, size, side).groupBy(f"{side}cx", f"{side}cy")
+    cells = _in_cells(points, size, side).groupBy(*by, f"{side}cx", f"{side}cy")
     return cells.agg(*bounds(side), F.count("*").alias(f"{side}rows"), *weight)
 
 
-def _first_links(query_cells: DataFrame, target_cells: DataFrame, bits: int) -> DataFrame:
+def _first_links(query_cells: DataFrame, target_cells: DataFrame, bits: int, by: Sequence[str]) -> DataFrame:
     """Link the cells of touching districts, each ``2**bits`` cells wide."""
     for axis in "xy":
         own, other = (f"shiftright({side}_c{axis}, {bits})" for side in "qt")
         query_cells = query_cells.withColumn(f"_{axis}", F.expr(f"explode(sequence({own} - 1, {own} + 1))"))
         target_cells = target_cells.withColumn(f"_{axis}", F.expr(other))
-    return query_cells.join(target_cells, ["_x", "_y"], "left").withColumn("credit", F.lit(0))
+    return query_cells.join(target_cells, [*by, "_x", "_y"], "left").withColumn("credit", F.lit(0))
 
 
-def _judge(links: DataFrame, search: NeighborhoodSearch, size: float) -> DataFrame:
+def _judge(links: DataFrame, search: NeighborhoodSearch, size: float, by: Sequence[str]) -> DataFrame:
     """Keep the ``needed`` links, and one row per query cell (``is_head``) even if it needs none."""
     capacity = settings.group_rows(links)
-    query_cell = Window.partitionBy(*QUERY_CELL)
+    query_cell = Window.partitionBy(*by, *QUERY_CELL)
     links = links.withColumns({"gap": squared_box_gap("q_", "t_"), "span": squared_box_span("q_", "t_")})
     links = links.withColumn("weight_so_far", F.sum("weight").over(query_cell.orderBy("span")))
     links = links.withColumns({"reach": search.squared_reach(query_cell), "covered": search.is_covered()})
@@ -142,6 +146,7 @@ def _judge(links: DataFrame, search: NeighborhoodSearch, size: float) -> DataFra
     # The more targets each slice of queries drags along, the larger the slices.
     queries_per_slice = f"least(greatest(candidates / 4, {capacity}), {2 * capacity})"
     return links.where("needed OR is_head").select(
+        *by,
         *QUERY_CELL,
         *TARGET_CELL,
         *("q_min_lon", "q_min_lat", "q_max_lon", "q_max_lat", "reach", "credit", "needed", "is_head"),
@@ -151,28 +156,31 @@ def _judge(links: DataFrame, search: NeighborhoodSearch, size: float) -> DataFra
     )
 
 
-def _divide(links: DataFrame, queries: DataFrame, targets: DataFrame, size: float) -> DataFrame:
+def _divide(links: DataFrame, queries: DataFrame, targets: DataFrame, size: float, by: Sequence[str]) -> DataFrame:
     """The links between the finer cells of linked cells."""
-    finer = links.select(*QUERY_CELL, *TARGET_CELL, "credit")
+    finer = links.select(*by, *QUERY_CELL, *TARGET_CELL, "credit")
     for points, side, cell in ((targets, "t_", TARGET_CELL), (queries, "q_", QUERY_CELL)):
-        inside = skew.join(_in_cells(points, size, side), links.select(*cell).distinct(), cell, "semi")
+        inside = skew.join(_in_cells(points, size, side), links.select(*by, *cell).distinct(), [*by, *cell], "semi")
         parent = {"_parent_cx": cell[0], "_parent_cy": cell[1]}
-        children = _cells(inside, size / 2**SPLIT_BITS, side).withColumns(
+        children = _cells(inside, size / 2**SPLIT_BITS, side, by).withColumns(
             {name: F.shiftright(index, SPLIT_BITS) for name, index in parent.items()}
         )
-        finer = finer.withColumnsRenamed(dict(zip(cell, parent))).join(children, list(parent)).drop(*parent)
+        finer = finer.withColumnsRenamed(dict(zip(cell, parent))).join(children, [*by, *parent]).drop(*parent)
     return finer
 
 
-def _route(queries: DataFrame, targets: DataFrame, links: DataFrame, sizes: list[float]) -> tuple[DataFrame, DataFrame]:
+def _route(
+    queries: DataFrame, targets: DataFrame, levels: dict[float, DataFrame], by: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
     """Give both sides their `BLOCK`. Every slice of a cell's queries meets every slice of its targets."""
     slices = ["query_slices", "target_slices"]
-    at_every_size = F.explode(F.lit(sizes))
+    links = reduce(DataFrame.unionByName, levels.values())
+    at_every_size = F.explode(F.lit(list(levels)))
 
-    cells = links.where("is_head").select("_size", *QUERY_CELL, "credit", *slices)
+    cells = links.where("is_head").select(*by, "_size", *QUERY_CELL, "credit", *slices)
     placed = _in_cells(queries.withColumn("_size", at_every_size), "_size", "q_")
     query_blocks = (
-        skew.join(placed, cells, ["_size", *QUERY_CELL])
+        skew.join(placed, cells, [*by, "_size", *QUERY_CELL])
         .withColumn("_query_slice", F.pmod(F.xxhash64(*queries.columns), "query_slices"))
         .withColumn("_target_slice", F.expr("explode(sequence(0, target_slices - 1))"))
         .select(*BLOCK, *queries.columns, F.expr("IF(_target_slice = 0, credit, 0) AS credit"))
@@ -180,7 +188,7 @@ def _route(queries: DataFrame, targets: DataFrame, links: DataFrame, sizes: list
 
     placed = _in_cells(targets.withColumn("_size", at_every_size), "_size", "t_")
     target_blocks = (
-        skew.join(placed, links.where("needed").drop("credit", "needed", "is_head", "crowded"), ["_size", *TARGET_CELL])
+        skew.join(placed, links.where("needed"), [*by, "_size", *TARGET_CELL])
         .where(squared_gap_to_box("q_") <= F.col("reach"))
         .withColumn("_target_slice", F.pmod(F.xxhash64(*targets.columns), "target_slices"))
         .withColumn("_query_slice", F.expr("explode(sequence(0, query_slices - 1))"))

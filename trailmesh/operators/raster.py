@@ -28,6 +28,20 @@ def pixel_counts(points: DataFrame, frame: Row, width: int = WIDTH, height: int
     return points.where(is_located()).groupBy(px.alias("px"), py.alias("py")).agg(F.count("*").alias("cnt"))
 
 
+def outline_pixels(boxes: DataFrame, frame: Row, width: int = WIDTH, height: int = HEIGHT) -> DataFrame:
+    """The distinct ``px``, ``py`` inside the frame that lie on the border of an ``x``, ``y``, ``w``, ``h`` box."""
+    edges = [pixel(x, frame.x0, frame.x1, width) for x in ("x", "x + w")]
+    edges += [pixel(y, frame.y0, frame.y1, height) for y in ("y", "y + h")]
+    boxes = boxes.select(*edges).toDF("west", "east", "south", "north")
+    sides = boxes.selectExpr(
+        "stack(4, west, east, south, south, west, east, north, north, west, west, south, north, east, east, south, north) "
+        "AS (from_x, to_x, from_y, to_y)"
+    )
+    drawn = sides.distinct().withColumn("px", F.expr("explode(sequence(from_x, to_x))"))
+    drawn = drawn.select("px", F.expr("explode(sequence(from_y, to_y)) AS py"))
+    return drawn.where(f"px BETWEEN 0 AND {width - 1} AND py BETWEEN 0 AND {height - 1}").distinct()
+
+
 def pixel(coordinate: str, low: float | None, high: float | None, pixels: int) -> Column:
     """The pixel along one axis: -1 before `low`, `pixels` from `high` on, and 0 if they are equal."""
     if low == high:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailmesh import workspace
+
 BITS_PER_PASS = 10
 
 
@@ -19,7 +21,7 @@ def sample_exact(rows: DataFrame, key: str, one_in: int = 10, seed: int = 42) ->
 def sample_groups(rows: DataFrame, key: str, one_in: int = 10, seed: int = 42) -> DataFrame:
     """All rows of exactly ``n // one_in`` of the n distinct, non-null values of an integer `key`."""
     rows = rows.where(F.isnotnull(key))
-    return rows.where(_is_drawn(rows.select(key).distinct(), key, one_in, seed))
+    return rows.where(_is_drawn(workspace.checkpoint(rows.select(key).distinct()), key, one_in, seed))
 
 
 def _is_drawn(keys: DataFrame, key: str, one_in: int, seed: int) -> Column:

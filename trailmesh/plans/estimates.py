@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trailmesh import study
 from trailmesh.analytics import sketches
 from trailmesh.analytics.routes import overlapping_footprints
-from trailmesh.operators.density import approximate_densities
+from trailmesh.operators.density import position_densities
 from trailmesh.sources.stored import StoredTable
 from trailmesh.sources.tables import read_table
 from trailmesh.workspace import new_folder
@@ -28,7 +28,7 @@ def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_neighbor_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fixes near every position: at least those within 80 m, at most those within 120 m."""
-    return approximate_densities(read_table(spark, data_dir, "track_points"), study.NEARBY_METRES, tolerance=20)
+    return position_densities(read_table(spark, data_dir, "track_points"), study.NEARBY_METRES, tolerance=20)
 
 
 def approx_area_counts(spark: SparkSession, data_dir: str) -> DataFrame:

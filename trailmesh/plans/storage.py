@@ -12,9 +12,7 @@ from trailmesh.jobs import loading
 from trailmesh.jobs.maintenance import FixHistory, FootfallLedger, PoiRegister
 from trailmesh.operators.search import search_circle, search_rectangle
 from trailmesh.plans import sql
-from trailmesh.sources import schemas
-from trailmesh.sources.clustered import read_clustered, write_clustered
-from trailmesh.sources.tables import read_table, unpack_text
+from trailmesh.sources.tables import read_table, table_path, unpack_text
 from trailmesh.workspace import new_folder
 
 EDIT_BATCHES = 3
@@ -50,9 +48,7 @@ FROM checked_pois
 
 def spatial_cluster_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fixes by location, then count all of them, the region's and the circle's from there."""
-    path = new_folder(spark, "clustered")
-    write_clustered(read_table(spark, data_dir, "track_points"), path)
-    stored = read_clustered(spark, path, schemas.FIX)
+    stored = loading.cluster_fixes(spark, table_path(data_dir, "track_points"), new_folder(spark, "clustered"))
     searches = {"all": stored, "region": search_rectangle(stored, study.REGION), "circle": search_circle(stored, study.CENTRE)}
     counts = [
         found.selectExpr(f"'{name}' AS search", "count(*) AS n_points", "count(DISTINCT tid) AS n_trajectories")

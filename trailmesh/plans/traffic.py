@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trailmesh import study
 from trailmesh.analytics import flows, hot_spots
 from trailmesh.analytics.quadrants import monthly_flow_matrix
+from trailmesh.functions.temporal import in_months
 from trailmesh.plans import sql
 from trailmesh.sources.stored import StoredTable
 from trailmesh.sources.tables import read_table
@@ -92,7 +94,7 @@ GROUP BY a.cx, a.cy, a.n, mean, deviation
 
 def separate_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 densest February-to-June positions that lie more than 500 m apart."""
-    return hot_spots.spaced_hot_spots(read_table(spark, data_dir, "track_points"))
+    return hot_spots.spaced_hot_spots(read_table(spark, data_dir, "track_points").where(in_months(*study.SEASON)))
 
 
 def cell_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fnmatch import fnmatchcase
+
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +24,12 @@ def is_within(spark: SparkSession, path: str, folder: str) -> bool:
     return f"{qualified(spark, path)}/".startswith(qualified(spark, folder).rstrip("/") + "/")
 
 
+def overlap(spark: SparkSession, path: str, pattern: str) -> bool:
+    """Whether `path` is, holds or lies inside something that a path or glob pattern names."""
+    ours, theirs = (qualified(spark, name).rstrip("/").split("/") for name in (path, pattern))
+    return all(part == wanted or fnmatchcase(part, wanted) for part, wanted in zip(ours, theirs))
+
+
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether anything matches a path or glob pattern."""
     system, location = locate(spark, pattern)
@@ -49,16 +57,20 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot rename {source} to {target}")
 
 
-def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Store one short line of bookkeeping, replacing the earlier one."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     system, location = locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(text.encode("ascii"))
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Store one short line of bookkeeping, replacing the earlier one."""
+    write_bytes(spark, path, text.encode("ascii"))
+
+
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The line stored by `write_note`, or None if there is none."""
     system, location = locate(spark, path)
