@@ -30,7 +30,12 @@ SPOTS = [
     (REGION.min_lon, REGION.max_lat),
     (CENTRE.lon + CENTRE.radius, CENTRE.lat),
 ]
-TIMES = [datetime(2008, 2, 29, 23, 45), datetime(2009, 3, 8, 1, 50), datetime(2009, 12, 31, 23, 50), datetime(1969, 12, 31, 23, 50)]
+TIMES = [
+    datetime(2008, 2, 29, 23, 45),
+    datetime(2009, 3, 8, 1, 50),
+    datetime(2009, 12, 31, 23, 50),
+    datetime(1969, 12, 31, 23, 50),
+]
 BAD_NUMBERS = [None, math.nan, math.inf, -math.inf]
 TAGS = [
     "amenity=restaurant,name=Élan",
@@ -62,7 +67,17 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
         for number, poi in enumerate(_pois(rng))
     ]
     # The broken lines are made up for the test.
-    junk = ["", "\r", "tid,oid,lon,lat,time", "7", "7,8\r", ",,,,", "1,2,3,4,2009-02-30 10:00:00", "1.5,x,?,4,2009-02-03", "~" * 3000]
+    junk = [
+        "",
+        "\r",
+        "tid,oid,lon,lat,time",
+        "7",
+        "7,8\r",
+        ",,,,",
+        "1,2,3,4,2009-02-30 10:00:00",
+        "1.5,x,?,4,2009-02-03",
+        "~" * 3000,
+    ]
     tables = {
         "track_points": fixes,
         "track_feed": feed + feed[:40],
@@ -71,8 +86,12 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
         "poi_edits": edits,
         "search_areas": _areas(rng),
         "track_lines": _lines(rng, [",".join(map(_field, fix)) for fix in fixes] + junk),
-        "poi_lines": _lines(rng, [",".join(map(_field, poi)) for poi in pois] + junk + [f"n/a,{TAGS[2]},-324300,4461400"]),
-        "plot_lines": _lines(rng, [f"{_field(fix[2])}, {_field(fix[3])} " for fix in fixes] + junk + ["1e3,-2.5E2,0,-1"]),
+        "poi_lines": _lines(
+            rng, [",".join(map(_field, poi)) for poi in pois] + junk + [f"n/a,{TAGS[2]},-324300,4461400"]
+        ),
+        "plot_lines": _lines(
+            rng, [f"{_field(fix[2])}, {_field(fix[3])} " for fix in fixes] + junk + ["1e3,-2.5E2,0,-1"]
+        ),
     }
     for name, rows in tables.items():
         write_table(folder, name, rows)

@@ -83,7 +83,9 @@ def make_fixes(spark: SparkSession) -> Callable[[list[tuple]], DataFrame]:
     """Rows of ``(tid, oid, lon, lat, ts)``; coordinates may be written as integers."""
 
     def make(rows: list[tuple]) -> DataFrame:
-        typed = [(tid, oid, *(None if v is None else float(v) for v in (lon, lat)), ts) for tid, oid, lon, lat, ts in rows]
+        typed = [
+            (tid, oid, *(None if v is None else float(v) for v in (lon, lat)), ts) for tid, oid, lon, lat, ts in rows
+        ]
         return spark.createDataFrame(typed, schemas.FIX).checkpoint()
 
     return make

@@ -95,14 +95,18 @@ def test_page_rank_passes_mass_between_tiles(spark, data_dir):
 def test_travel_times(spark, folder):
     paths = brute_force.read_paths(folder)
     costs = {link: statistics.median(times) for link, times in brute_force.moves(paths, 1000).items()}
-    central = (point for path in paths.values() for point in path if math.dist(point[1:], (CENTRE.lon, CENTRE.lat)) <= 2000)
+    central = (
+        point for path in paths.values() for point in path if math.dist(point[1:], (CENTRE.lon, CENTRE.lat)) <= 2000
+    )
     best, before = {(lon // 1000, lat // 1000): 0.0 for _, lon, lat in central}, None
     while best != before:
         before = dict(best)
         for (source, target), cost in costs.items():
             if source in best:
                 best[target] = min(best.get(target, math.inf), best[source] + cost)
-    assert rows_of(traffic.travel_times_from_centre(spark, folder)) == sorted((*cell, time) for cell, time in best.items())
+    assert rows_of(traffic.travel_times_from_centre(spark, folder)) == sorted(
+        (*cell, time) for cell, time in best.items()
+    )
 
 
 def test_districts_are_connected_and_beat_squares(spark, folder):

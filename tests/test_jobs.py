@@ -137,7 +137,9 @@ def test_lines_are_numbered_through_files_in_name_order(spark, write, tmp_path):
 
 
 def test_extract_months_reports_bad_lines(write, out, caplog):
-    source = write("x,2008-06-30 23:59:59\r", "", "short", "2008-07-01 00:00:00", "2009-0\r2-01 00:00:00", "2009-٠٣-01 00:00:00")
+    source = write(
+        "x,2008-06-30 23:59:59\r", "", "short", "2008-07-01 00:00:00", "2009-0\r2-01 00:00:00", "2009-٠٣-01 00:00:00"
+    )
     for _ in range(2):
         run("extract-months", source, out)
     assert lines_in(out) == ["x,2008-06-30 23:59:59", "2009-02-01 00:00:00"]
@@ -153,7 +155,11 @@ def test_tile_boxes_writes_points_before_boxes(write, out, configure):
 
 
 def test_plot_raster_pads_each_axis_by_its_own_range(write, out):
-    run("plot-raster", write("0,1000", " 1e2 ,1200\r", "0,1000", "-9,9,4,5", "1,2,3", "1,2,,", "NaN,1", "1d,2", "1e999,2", ""), out)
+    run(
+        "plot-raster",
+        write("0,1000", " 1e2 ,1200\r", "0,1000", "-9,9,4,5", "1,2,3", "1,2,,", "NaN,1", "1d,2", "1e999,2", ""),
+        out,
+    )
     assert lines_in(out / "frame") == ["-5.0,990.0,105.0,1210.0,960,720"]
     assert sorted(lines_in(out / "pixels")) == ["43,32,2", "916,687,1"]
     assert lines_in(out / "boxes") == ["-9.0,9.0,4.0,5.0"]

@@ -23,7 +23,8 @@ VISITS = f"""visits AS MATERIALIZED (
     WHERE oid IS NOT NULL AND ts IS NOT NULL),
 candidates AS (
     SELECT * FROM (
-        FROM (SELECT DISTINCT oid FROM visits WHERE is_past), (SELECT id, count(*) AS n FROM visits WHERE is_past GROUP BY id))
+        FROM (SELECT DISTINCT oid FROM visits WHERE is_past),
+            (SELECT id, count(*) AS n FROM visits WHERE is_past GROUP BY id))
     ANTI JOIN (FROM visits WHERE is_past) USING (oid, id))"""
 
 
@@ -31,9 +32,11 @@ def test_travel_modes_are_mostly_right(spark, large_dir):
     [(n_wrongly_listed, accuracy)] = ask(
         connect(large_dir, predicted=learning.travel_mode_classifier(spark, large_dir)),
         f"""WITH {sql.PATHS}, {sql.ENDS},
-        labels AS (SELECT tid, min(travel_mode) AS label FROM trip_modes GROUP BY tid HAVING count(DISTINCT travel_mode) = 1)
+        labels AS (SELECT tid, min(travel_mode) AS label FROM trip_modes
+            GROUP BY tid HAVING count(DISTINCT travel_mode) = 1)
         SELECT count(*) FILTER (start_ts IS NULL OR predicted_mode IS NULL), avg((label = predicted_mode)::INT)
-        FROM (FROM ends WHERE n_points > 1 AND NOT {IS_PAST}) FULL JOIN predicted USING (tid) LEFT JOIN labels USING (tid)""",
+        FROM (FROM ends WHERE n_points > 1 AND NOT {IS_PAST}) FULL JOIN predicted USING (tid)
+        LEFT JOIN labels USING (tid)""",
     )
     assert n_wrongly_listed == 0
     assert accuracy >= 0.7
@@ -42,7 +45,8 @@ def test_travel_modes_are_mostly_right(spark, large_dir):
 def test_durations_beat_the_median(spark, large_dir):
     [(all_listed, error, baseline)] = ask(
         connect(large_dir, predicted=learning.trip_duration_model(spark, large_dir)),
-        f"""WITH {sql.PATHS}, {sql.ENDS}, trips AS (SELECT *, epoch(end_ts - start_ts) AS s FROM ends WHERE n_points > 1)
+        f"""WITH {sql.PATHS}, {sql.ENDS},
+            trips AS (SELECT *, epoch(end_ts - start_ts) AS s FROM ends WHERE n_points > 1)
         SELECT bool_and(s IS NOT DISTINCT FROM actual_seconds), avg(abs(ln(predicted_seconds / s))),
             avg(abs(ln((SELECT median(s) FROM trips WHERE {IS_PAST}) / s)))
         FROM (FROM trips WHERE NOT {IS_PAST}) FULL JOIN predicted USING (tid)""",
@@ -56,14 +60,16 @@ def test_next_cells_beat_the_most_frequent_successor(spark, data_dir):
         connect(data_dir, predicted=learning.next_cell_model(spark, data_dir)),
         f"""WITH {sql.PATHS}, {sql.entries(500)},
         moves AS (
-            SELECT *, row_number() OVER along AS step_no, lead([cx, cy]) OVER along AS actual, min(ts) OVER along AS start_ts
+            SELECT *, row_number() OVER along AS step_no, lead([cx, cy]) OVER along AS actual,
+                min(ts) OVER along AS start_ts
             FROM entries {sql.ALONG_PATH} QUALIFY actual IS NOT NULL),
         usual AS (
             SELECT cx, cy, actual AS guess FROM moves WHERE {IS_PAST} GROUP BY cx, cy, actual
             QUALIFY row_number() OVER (PARTITION BY cx, cy ORDER BY count(*) DESC, actual) = 1)
         SELECT bool_and(actual IS NOT NULL AND next_cx + next_cy IS NOT NULL),
             count(*) FILTER (actual = [next_cx, next_cy]), count(*) FILTER (actual = guess)
-        FROM (FROM moves WHERE NOT {IS_PAST}) FULL JOIN predicted USING (tid, step_no, cx, cy) LEFT JOIN usual USING (cx, cy)""",
+        FROM (FROM moves WHERE NOT {IS_PAST}) FULL JOIN predicted USING (tid, step_no, cx, cy)
+        LEFT JOIN usual USING (cx, cy)""",
     )
     assert all_listed
     assert hits >= 1.1 * baseline
@@ -90,7 +96,8 @@ def test_recommendations_are_visited_more_than_the_most_popular_pois(spark, larg
         connect(large_dir, offered=learning.poi_recommendations(spark, large_dir)),
         f"""WITH {VISITS}, later AS (FROM visits WHERE NOT is_past),
         popular AS (FROM candidates QUALIFY row_number() OVER (PARTITION BY oid ORDER BY n DESC, id) <= 10)
-        SELECT (SELECT count(*) FROM offered JOIN later USING (oid, id)), (SELECT count(*) FROM popular JOIN later USING (oid, id))""",
+        SELECT (SELECT count(*) FROM offered JOIN later USING (oid, id)),
+            (SELECT count(*) FROM popular JOIN later USING (oid, id))""",
     )
     assert hits >= baseline
 
@@ -112,7 +119,8 @@ def test_centres_are_settled_and_beat_a_grid(spark, data_dir):
     rows = ask(
         connect(data_dir, placed=learning.trip_end_centres(spark, data_dir)),
         f"""WITH {sql.PATHS}, {sql.ENDS} SELECT lon, lat, centre_lon, centre_lat, centre_id
-        FROM (SELECT tid, end_lon AS lon, end_lat AS lat FROM ends WHERE {sql.IN_REGION}) FULL JOIN placed USING (tid)""",
+        FROM (SELECT tid, end_lon AS lon, end_lat AS lat FROM ends WHERE {sql.IN_REGION})
+        FULL JOIN placed USING (tid)""",
     )
     lon, lat, centre_lon, centre_lat, ids = np.array(rows, dtype=float).T
     ends, centres = lon + 1j * lat, centre_lon + 1j * centre_lat
@@ -129,11 +137,15 @@ def test_centres_are_settled_and_beat_a_grid(spark, data_dir):
 
 
 def test_few_positions_get_a_centre_each(spark):
-    ends = spark.createDataFrame([(tid, float(tid % 3), 0.0) for tid in range(40)], "tid BIGINT, lon DOUBLE, lat DOUBLE")
+    ends = spark.createDataFrame(
+        [(tid, float(tid % 3), 0.0) for tid in range(40)], "tid BIGINT, lon DOUBLE, lat DOUBLE"
+    )
     assert rows_of(place_centres(ends)) == [(tid, tid % 3, tid % 3, 0) for tid in range(40)]
 
 
-@pytest.mark.parametrize("query", [learning.travel_mode_classifier, learning.trip_duration_model, learning.trip_end_centres])
+@pytest.mark.parametrize(
+    "query", [learning.travel_mode_classifier, learning.trip_duration_model, learning.trip_end_centres]
+)
 def test_a_seeded_fit_does_not_depend_on_partitioning(spark, data_dir, configure, query):
     first = rows_of(query(spark, data_dir))
     configure("spark.sql.adaptive.enabled", False)
@@ -142,7 +154,9 @@ def test_a_seeded_fit_does_not_depend_on_partitioning(spark, data_dir, configure
 
 def test_later_fixes_do_not_change_a_forecast(spark, data_dir):
     fixes = read_table(spark, data_dir, "track_points")
-    np.testing.assert_allclose(rows_of(forecast_traffic(fixes.where("year(ts) < 2010"))), rows_of(forecast_traffic(fixes)))
+    np.testing.assert_allclose(
+        rows_of(forecast_traffic(fixes.where("year(ts) < 2010"))), rows_of(forecast_traffic(fixes))
+    )
 
 
 def test_without_earlier_trips_predictions_are_null(spark, make_fixes):
@@ -156,7 +170,10 @@ def trip(tid, corners, speed=10.0):
     """Fixes every 100 m along straight lines between corners."""
     corners = [complex(*corner) for corner in corners]
     legs = [np.linspace(a, b, round(abs(b - a) / 100), endpoint=False) for a, b in zip(corners, corners[1:])]
-    return [(tid, tid, p.real, p.imag, at(step * 100 / speed)) for step, p in enumerate([*np.concatenate(legs), corners[-1]])]
+    return [
+        (tid, tid, p.real, p.imag, at(step * 100 / speed))
+        for step, p in enumerate([*np.concatenate(legs), corners[-1]])
+    ]
 
 
 def test_planted_oddities_are_flagged_and_a_gps_spike_is_not(make_fixes):
@@ -168,7 +185,11 @@ def test_planted_oddities_are_flagged_and_a_gps_spike_is_not(make_fixes):
     fixes += [(0, 0, 90_000, 0, at(205)), *trip(103, [(20_000, 0), (20_500, 0)])]
     scored = score_trips(make_fixes(fixes))
     assert scored.count() == 34
-    assert rows_of(scored.where("is_unusual").select("tid", "reason")) == [(100, "detour"), (101, "off_route"), (102, "slow")]
+    assert rows_of(scored.where("is_unusual").select("tid", "reason")) == [
+        (100, "detour"),
+        (101, "off_route"),
+        (102, "slow"),
+    ]
 
 
 def test_crossing_roads_are_separate_corridors(make_fixes):

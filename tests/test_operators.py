@@ -72,7 +72,11 @@ def test_densities_in_a_crowd(spark, any_limits):
 
 
 def test_nearest_join_counts_an_id_with_many_sites_once(spark, any_limits):
-    sites = [(1, lon, lat) for _, lon, lat in lattice_points(200, 30)] + [(5, 900.0, 0.0), (4, 0.0, 900.0), (3, 9e5, 0.0)]
+    sites = [(1, lon, lat) for _, lon, lat in lattice_points(200, 30)] + [
+        (5, 900.0, 0.0),
+        (4, 0.0, 900.0),
+        (3, 9e5, 0.0),
+    ]
     point = spark.createDataFrame([(0.0, 0.0)], "lon DOUBLE, lat DOUBLE")
     found = nearest_join(point, spark.createDataFrame(sites, POINTS), k=5)
     assert rows_of(found.select("place", "id")) == [(1, 1), (2, 4), (3, 5), (4, 3)]
@@ -85,7 +89,13 @@ def test_nearest_join_without_any_site(spark):
 
 def test_components_of_a_long_chain_and_a_hub(spark, any_limits):
     chain = random.Random(3).sample(range(700), 700)
-    edges = [*zip(chain, chain[1:]), *((5000, leaf) for leaf in range(1000, 1400)), (9000, 9001), (9001, 9000), (9002, 9002)]
+    edges = [
+        *zip(chain, chain[1:]),
+        *((5000, leaf) for leaf in range(1000, 1400)),
+        (9000, 9001),
+        (9001, 9000),
+        (9002, 9002),
+    ]
     found = connected_components(spark.createDataFrame(edges, "a BIGINT, b BIGINT")).collect()
     assert brute_force.groups_of(found) == brute_force.components({node for edge in edges for node in edge}, edges)
 
@@ -111,18 +121,25 @@ def test_medians_are_exact(spark, any_limits):
         [7.0] * 40,
         [2.0, 3.0],
     ]
-    rows = spark.createDataFrame([(key, value) for key, group in enumerate(groups) for value in group], "key INT, value DOUBLE")
+    rows = spark.createDataFrame(
+        [(key, value) for key, group in enumerate(groups) for value in group], "key INT, value DOUBLE"
+    )
     found = aggregate_with_median(rows, ["key"], "value", "median", F.count("*"))
     assert rows_of(found) == [(key, len(group), statistics.median(group)) for key, group in enumerate(groups)]
 
 
 def test_long_timelines_equal_plain_windows(spark):
     rng = random.Random(5)
-    times = {(key, rng.choice([0, 3600, 90_000]) * rng.randrange(6) + rng.randrange(4)) for key in (1, 2) for _ in range(40)}
+    times = {
+        (key, rng.choice([0, 3600, 90_000]) * rng.randrange(6) + rng.randrange(4)) for key in (1, 2) for _ in range(40)
+    }
     times |= {(2, 7200 + second) for second in range(30)} | {(3, 0)}
     rows = spark.createDataFrame([(key, at(time), time) for key, time in times], "key INT, ts TIMESTAMP_NTZ, value INT")
     plain, hourly = (
-        Timelines(("key",), *parts).numbered("n").shift(["value"], a=-2, b=1, c=5) for parts in ([rows], [rows.limit(0), rows])
+        Timelines(("key",), *parts).numbered("n").shift(["value"], a=-2, b=1, c=5) for parts in (
+            [rows],
+            [rows.limit(0), rows],
+        )
     )
     assert rows_of(hourly.rows) == rows_of(plain.rows)
 

@@ -86,7 +86,10 @@ def test_tile_boxes_cover_the_file(spark, data_dir):
 
 def test_the_overview_tiles_exactly_its_sample(spark, data_dir):
     database = connect(data_dir, drawn=reports.sample_lines(spark, data_dir))
-    points = ask(database, f"WITH track_lines AS (FROM drawn), {sql.CSV_FIXES} SELECT lon, lat FROM csv_fixes WHERE {sql.LOCATED}")
+    points = ask(
+        database,
+        f"WITH track_lines AS (FROM drawn), {sql.CSV_FIXES} SELECT lon, lat FROM csv_fixes WHERE {sql.LOCATED}",
+    )
     overview = reports.sampled_tile_overview(spark, data_dir)
     assert_good_tiles(overview.collect(), points)
     assert rows_of(overview.select("sampled_lines").distinct()) == ask(database, "SELECT count(*) FROM drawn")

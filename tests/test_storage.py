@@ -38,15 +38,21 @@ def test_merging_fixes_twice_adds_them_once_and_leaves_other_months(spark, make_
 def test_an_old_edit_neither_overrides_nor_revives(spark, tmp_path):
     register = PoiRegister(spark, str(tmp_path))
     register.create(spark.createDataFrame([(1, "a", 0.0, 0.0), (1, "b", 0.0, 0.0), (2, "c", 0.0, 0.0)], schemas.POI))
-    newer = spark.createDataFrame([(1, at(9), True, 1, None, None, None), (2, at(9), False, 2, "new", 1.0, 1.0)], schemas.POI_EDIT)
-    older = spark.createDataFrame([(number + 2, at(0), False, number, "old", 2.0, 2.0) for number in (1, 2, 3)], schemas.POI_EDIT)
+    newer = spark.createDataFrame(
+        [(1, at(9), True, 1, None, None, None), (2, at(9), False, 2, "new", 1.0, 1.0)], schemas.POI_EDIT
+    )
+    older = spark.createDataFrame(
+        [(number + 2, at(0), False, number, "old", 2.0, 2.0) for number in (1, 2, 3)], schemas.POI_EDIT
+    )
     for edits in (newer, older, older):
         register.apply(edits)
     assert rows_of(register.current()) == [(2, "new", 1, 1, at(9)), (3, "old", 2, 2, at(0))]
 
 
 def test_a_stopped_footfall_refresh_is_finished_by_its_repeat(spark, make_fixes, tmp_path, monkeypatch):
-    ledger = FootfallLedger(spark, str(tmp_path), spark.createDataFrame([(1, "", 0.0, 0.0), (1, "", 9.0, 0.0)], schemas.POI))
+    ledger = FootfallLedger(
+        spark, str(tmp_path), spark.createDataFrame([(1, "", 0.0, 0.0), (1, "", 9.0, 0.0)], schemas.POI)
+    )
     ledger.create(make_fixes([(1, 1, 0, 0, at(0)), (None, 1, 0, 0, at(MARCH))]))
     february = data_files(tmp_path / "counts/year=2009/month=2")
     late = make_fixes([(1, 1, 0, 0, at(60)), (None, 1, 0, 0, at(MARCH)), (2, 1, 0, 0, at(MARCH))])

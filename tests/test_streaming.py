@@ -27,7 +27,9 @@ def play(spark, tmp_path):
         for number, batch in enumerate(batches):
             delivery = tmp_path / "inbox" / str(number)
             delivery.mkdir(parents=True)
-            rows = [(next(ids), at(received), tid, oid, *position, at(time)) for received, tid, oid, position, time in batch]
+            rows = [
+                (next(ids), at(received), tid, oid, *position, at(time)) for received, tid, oid, position, time in batch
+            ]
             write_table(delivery, "track_feed", rows)
             job = job_type(spark, str(tmp_path / "job"), **options)
             job.catch_up(str(tmp_path / "inbox"))
@@ -93,7 +95,9 @@ def test_a_day_of_footfall_stays_open_past_midnight(spark, play):
 
 
 def test_an_older_fix_does_not_replace_the_latest_position(play):
-    job = play(tracking.LatestPositions, [(9, 1, 1, INSIDE, 9)], [(99_999, 2, 1, OUTSIDE, 8), (99_999, 3, 2, OUTSIDE, 0)])
+    job = play(
+        tracking.LatestPositions, [(9, 1, 1, INSIDE, 9)], [(99_999, 2, 1, OUTSIDE, 8), (99_999, 3, 2, OUTSIDE, 0)]
+    )
     assert rows_of(job.result()) == [(1, 1, at(9), *INSIDE), (2, 3, at(0), *OUTSIDE)]
 
 

@@ -32,7 +32,8 @@ def trips_between_cells(fixes: DataFrame, size: float = 1000.0) -> DataFrame:
 
 def weekday_speeds(fixes: DataFrame, size: float = 500.0) -> DataFrame:
     """Mean and median speed of the plausible weekday steps that start in each cell and hour of day."""
-    steps = steps_of(paths_of(fixes)).where(f"seconds <= {MAX_STEP_SECONDS} AND speed <= {TOP_SPEED}").where(is_weekday())
+    is_plausible = F.expr(f"seconds <= {MAX_STEP_SECONDS} AND speed <= {TOP_SPEED}")
+    steps = steps_of(paths_of(fixes)).where(is_plausible & is_weekday())
     steps = steps.withColumns(grid_cell(size)).selectExpr("cx", "cy", "hour(ts) AS hour", "metres", "seconds", "speed")
     others = F.count("*").alias("n_steps"), F.expr("sum(metres) / sum(seconds) AS mean_speed")
     return aggregate_with_median(steps, ["cx", "cy", "hour"], "speed", "median_speed", *others)

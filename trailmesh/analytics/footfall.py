@@ -43,7 +43,11 @@ def weekday_positions(fixes: DataFrame) -> DataFrame:
 
 
 def busiest_poi_months(
-    fixes: DataFrame, pois: DataFrame, radius: float = study.NEARBY_METRES, years: Sequence[int] = study.YEARS, k: int = 10
+    fixes: DataFrame,
+    pois: DataFrame,
+    radius: float = study.NEARBY_METRES,
+    years: Sequence[int] = study.YEARS,
+    k: int = 10,
 ) -> DataFrame:
     """Each year's `k` POI-months with the most `weekday_positions` in range, by ``place``.
 
@@ -52,7 +56,8 @@ def busiest_poi_months(
     """
     sites = pois.select(*POI_COLUMNS).distinct().groupBy("id", "lon", "lat").agg(F.count("*").alias("variants"))
     positions = weekday_positions(fixes.where(in_years(years)))
-    counts = _monthly_counts(positions, workspace.checkpoint(sites), radius).withColumn("cnt", F.expr("variants * n_points"))
+    counts = _monthly_counts(positions, workspace.checkpoint(sites), radius)
+    counts = counts.withColumn("cnt", F.expr("variants * n_points"))
     ranked = top_k_per_group(counts, ["year"], [F.desc("cnt"), "id", "month", "lon", "lat"], k)
     return ranked.select("year", "place", "month", "id", "cnt")
 
@@ -74,7 +79,8 @@ def _monthly_counts(positions: DataFrame, sites: DataFrame, radius: float) -> Da
     """
     size = cell_size(radius)
     positions, placed = positions.select(*MONTH, "lon", "lat"), in_own_cell(sites, size)
-    packed = placed.groupBy("_cell").count().where(F.col("count") > math.isqrt(settings.group_rows(sites))).drop("count")
+    sites_per_cell = placed.groupBy("_cell").count()
+    packed = sites_per_cell.where(F.col("count") > math.isqrt(settings.group_rows(sites))).drop("count")
 
     def by_pairs(points: DataFrame, some_sites: DataFrame, is_costly: bool) -> DataFrame:
         pairs = near_pois(points, some_sites, radius, left_is_costly=is_costly).drop("lon", "lat")
@@ -87,7 +93,9 @@ def _monthly_counts(positions: DataFrame, sites: DataFrame, radius: float) -> Da
     nearby = skew.join(in_reachable_cells(positions, radius, size), packed, ["_cell"], "semi")
     nearby = workspace.stage(nearby.groupBy(nearby.columns).agg(F.count("*").alias("weight")))
     site_months = skew.join(placed, nearby.select("_cell", *MONTH).distinct(), ["_cell"]).drop("_cell")
-    counted = count_within(workspace.stage(site_months), workspace.stage(nearby.drop("_cell").distinct()), radius, MONTH)
+    counted = count_within(
+        workspace.stage(site_months), workspace.stage(nearby.drop("_cell").distinct()), radius, MONTH
+    )
     sparse = skew.join(placed, packed, ["_cell"], "anti").drop("_cell")
     return by_pairs(positions, sparse, is_costly=False).unionByName(counted.where("n_points > 0"))
 
@@ -96,7 +104,8 @@ def compare_years(
     fixes: DataFrame, pois: DataFrame, radius: float = study.NEARBY_METRES, years: Sequence[int] = study.YEARS
 ) -> DataFrame:
     """Every id's distinct weekday visitors in each year and in all together, ranked by the latter."""
-    seen = fixes.where(in_years(years) & is_weekday() & F.isnotnull("oid")).selectExpr("oid", "year(ts) AS year", "lon", "lat")
+    seen = fixes.where(in_years(years) & is_weekday() & F.isnotnull("oid"))
+    seen = seen.selectExpr("oid", "year(ts) AS year", "lon", "lat")
     visits = near_pois(seen, poi_sites(pois), radius, together=["oid"]).groupBy("id", "oid")
     visits = visits.agg(*[F.expr(f"bool_or(year = {year}) AS in_{year}") for year in years])
     counts = visits.unionByName(pois.select("id"), allowMissingColumns=True).groupBy("id")
@@ -126,7 +135,9 @@ def sweep_radii(fixes: DataFrame, pois: DataFrame, radii: Sequence[int] = (25, 5
     )
 
 
-def dwell_times(fixes: DataFrame, pois: DataFrame, radius: float = study.NEARBY_METRES, max_gap: float = 300) -> DataFrame:
+def dwell_times(
+    fixes: DataFrame, pois: DataFrame, radius: float = study.NEARBY_METRES, max_gap: float = 300
+) -> DataFrame:
     """Time spent near each POI site: the steps of up to `max_gap` seconds with both ends in range."""
     sites = poi_sites(pois)
     steps = steps_of(paths_of(fixes))

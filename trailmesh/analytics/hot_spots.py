@@ -30,9 +30,10 @@ def spaced_hot_spots(
     strikes out the surroundings of the chosen spots, so there are at most `k` steps.
     """
     remaining = workspace.stage(position_densities(fixes, radius))
+    densest_first = [F.desc("n_points"), "lon", "lat"]
     chosen: list[Row] = []
     while len(chosen) < k:
-        head = top_k(remaining.coalesce(TASKS_PER_FETCH), [F.desc("n_points"), "lon", "lat"], POSITIONS_PER_FETCH).collect()
+        head = top_k(remaining.coalesce(TASKS_PER_FETCH), densest_first, POSITIONS_PER_FETCH).collect()
         for spot in head:
             if len(chosen) < k and all(_squared_distance(spot, other) > spacing * spacing for other in chosen):
                 chosen.append(spot)
@@ -65,7 +66,8 @@ def cell_z_scores(fixes: DataFrame, region: Rectangle = study.REGION, size: floa
     grid = fixes.sparkSession.range(n).selectExpr(f"{west} + id DIV {height} AS cx", f"{south} + id % {height} AS cy")
     cells = visits.unionByName(grid, allowMissingColumns=True).groupBy("cx", "cy")
     cells = workspace.checkpoint(cells.agg(F.count_distinct("tid").alias("traffic")))
-    mean, deviation = cells.agg(F.avg("traffic"), F.expr("IF(min(traffic) < max(traffic), stddev_pop(traffic), NULL)")).first()
+    deviation_if_any = F.expr("IF(min(traffic) < max(traffic), stddev_pop(traffic), NULL)")
+    mean, deviation = cells.agg(F.avg("traffic"), deviation_if_any).first()
 
     around = cells.withColumn("offset", F.expr("explode(sequence(0, 8))"))
     around = around.selectExpr("cx + offset DIV 3 - 1 AS cx", "cy + offset % 3 - 1 AS cy", "offset", "traffic")
@@ -84,7 +86,11 @@ def heat_map_levels(fixes: DataFrame, finest: int = 100, levels: int = 9) -> Dat
     """
     cells = fixes.where(is_located()).withColumns(grid_cell(finest)).groupBy("cx", "cy", "oid").count()
     zoomed = cells.withColumn("level", F.expr(f"explode(sequence(0, {levels - 1}))")).selectExpr(
-        f"shiftleft({finest}, level) AS cell_m", "shiftright(cx, level) AS cx", "shiftright(cy, level) AS cy", "oid", "count"
+        f"shiftleft({finest}, level) AS cell_m",
+        "shiftright(cx, level) AS cx",
+        "shiftright(cy, level) AS cy",
+        "oid",
+        "count",
     )
     return zoomed.groupBy("cell_m", "cx", "cy").agg(
         F.sum("count").alias("n_points"), F.count_distinct("oid").alias("n_objects")

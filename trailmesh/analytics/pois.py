@@ -43,7 +43,9 @@ def closest_to_positions(fixes: DataFrame, pois: DataFrame) -> DataFrame:
     return nearest_join(fixes.select("lon", "lat"), pois).drop("place")
 
 
-def closest_to_destinations(fixes: DataFrame, pois: DataFrame, tag: str = study.RESTAURANT_TAG, k: int = 5) -> DataFrame:
+def closest_to_destinations(
+    fixes: DataFrame, pois: DataFrame, tag: str = study.RESTAURANT_TAG, k: int = 5
+) -> DataFrame:
     """The `k` POIs with a tag that are nearest to where each path ends."""
     nearest = nearest_join(destinations(fixes), pois.where(tags_contain(tag)), k)
     return nearest.where("id IS NOT NULL").select("tid", "place", "id", "distance_m")

@@ -23,7 +23,9 @@ def count_transitions(endpoints: DataFrame, region: Rectangle = study.REGION, by
     for every quadrant that holds two of them, and ``different_quadrant`` is the remainder. As
     quadrants share borders, a segment along a mid-line adds 2 to the one and -1 to the other.
     """
-    quadrants_held = sum((F.count_if(in_rectangle(quarter)) >= 2).cast("int") for quarter in region.quadrants().values())
+    quadrants_held = sum(
+        (F.count_if(in_rectangle(quarter)) >= 2).cast("int") for quarter in region.quadrants().values()
+    )
     segments = search_rectangle(endpoints, region).groupBy(*SEGMENT)
     segments = segments.agg(F.count("*").alias("n_endpoints"), quadrants_held.alias("same")).where("n_endpoints >= 2")
     return segments.groupBy(*by).agg(

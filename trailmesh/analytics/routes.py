@@ -33,7 +33,9 @@ POINTS_PER_STRETCH = 512
 BANDS, HASHES_PER_BAND = 20, 3
 
 
-def mine_routes(fixes: DataFrame, size: float = 500.0, shortest: int = 3, longest: int = 6, min_paths: int = 3) -> DataFrame:
+def mine_routes(
+    fixes: DataFrame, size: float = 500.0, shortest: int = 3, longest: int = 6, min_paths: int = 3
+) -> DataFrame:
     """Sequences of `shortest` to `longest` consecutive cells that at least `min_paths` paths take."""
     if not 2 <= shortest <= longest:
         raise ValueError(f"need 2 <= shortest <= longest, got {shortest} and {longest}")
@@ -43,7 +45,9 @@ def mine_routes(fixes: DataFrame, size: float = 500.0, shortest: int = 3, longes
     joint = " || '>' || "
     routes = [f"{joint.join(cells[:length])}, {length}" for length in range(shortest, longest + 1)]
     taken = entries.rows.selectExpr("tid", f"stack({len(routes)}, {', '.join(routes)}) AS (route, n_cells)")
-    counts = taken.where("route IS NOT NULL").groupBy("route", "n_cells").agg(F.count_distinct("tid").alias("n_trajectories"))
+    counts = taken.where("route IS NOT NULL").groupBy("route", "n_cells").agg(
+        F.count_distinct("tid").alias("n_trajectories")
+    )
     return counts.where(F.col("n_trajectories") >= min_paths)
 
 
@@ -56,7 +60,9 @@ def match_paths(fixes: DataFrame, limit: float = 300.0, min_straight: float = 10
     points = paths_of(fixes).numbered("number").rows
     stretches = points.groupBy("tid", F.expr(f"(number - 1) DIV {POINTS_PER_STRETCH} AS stretch"))
     stretches = stretches.agg(F.expr("sort_array(collect_list(struct(number, lon, lat))) AS points"), *bounds())
-    stretches = workspace.stage(stretches.selectExpr("tid", "stretch", "points.lon AS lons", "points.lat AS lats", *BOX))
+    stretches = workspace.stage(
+        stretches.selectExpr("tid", "stretch", "points.lon AS lons", "points.lat AS lats", *BOX)
+    )
 
     trips = stretches.groupBy("tid").agg(
         *[F.expr(f"min_by({axis}s[0], stretch) AS {axis}") for axis in ("lon", "lat")],
@@ -76,7 +82,9 @@ def _alike_in_outline(trips: DataFrame, limit: float) -> DataFrame:
     others = trips
     for index, axis in (("end_cx", "end_lon"), ("end_cy", "end_lat")):
         others = others.withColumn(index, cells_between(f"{axis} - {reach}", f"{axis} + {reach}", size))
-    pairs = distance_join(trips.withColumns(grid_cell(size, "end_")), others, limit, by=["end_cx", "end_cy"], radii_per_cell=4)
+    pairs = distance_join(
+        trips.withColumns(grid_cell(size, "end_")), others, limit, by=["end_cx", "end_cy"], radii_per_cell=4
+    )
     boxes_agree = " AND ".join(f"abs({edge} - other_{edge}) <= {reach}" for edge in BOX)
     pairs = pairs.where(f"tid < other_tid AND {boxes_agree}").where(within("end_", "other_end_", limit))
     return pairs.selectExpr("tid AS tid_a", "other_tid AS tid_b")
@@ -99,7 +107,9 @@ def _hausdorff(pairs: DataFrame, stretches: DataFrame) -> DataFrame:
         pairs = skew.join(pairs, stretches.toDF(*(f"{name}_{side}" for name in stretches.columns)), [f"tid_{side}"])
     whole = F.expr(f"stretch_a + stretch_b = 0 AND greatest(size(lons_a), size(lons_b)) < {POINTS_PER_STRETCH}")
     compared = pairs.withColumn("nearest", nearest_distances("lons_a", "lats_a", "lons_b", "lats_b", whole))
-    sides = compared.selectExpr(*PAIR, "stack(2, 'a', stretch_a, nearest.a, 'b', stretch_b, nearest.b) AS (side, stretch, all)")
+    sides = compared.selectExpr(
+        *PAIR, "stack(2, 'a', stretch_a, nearest.a, 'b', stretch_b, nearest.b) AS (side, stretch, all)"
+    )
     per_point = sides.selectExpr(*PAIR, "side", "stretch", "posexplode(all) AS (point, metres)")
     per_point = per_point.groupBy(*PAIR, "side", "stretch", "point").agg(F.min("metres").alias("metres"))
     return per_point.groupBy(*PAIR).agg(F.max("metres").alias("hausdorff_m"))
@@ -118,7 +128,9 @@ def overlapping_footprints(
     blocks = cells.groupBy("tid", F.expr("shiftright(cx, 3) AS bx"), F.expr("shiftright(cy, 3) AS by"))
     masks = blocks.agg(F.expr("bit_or(shiftleft(1L, int((cx & 7) * 8 + (cy & 7)))) AS mask"))
     # Nearby blocks of a trajectory share a task, so that its hashes are reduced before they are shuffled.
-    masks = workspace.checkpoint(masks.repartition(settings.shuffle_partitions(masks), "tid", F.shiftright("bx", 6), F.shiftright("by", 6)))
+    masks = workspace.checkpoint(
+        masks.repartition(settings.shuffle_partitions(masks), "tid", F.shiftright("bx", 6), F.shiftright("by", 6))
+    )
 
     cells = masks.withColumn("bit", F.expr("explode(sequence(0, 63))")).where("getbit(mask, bit) = 1")
     hashes = [f"min(xxhash64(band, {row}, bx, by, bit))" for row in range(HASHES_PER_BAND)]
@@ -126,7 +138,9 @@ def overlapping_footprints(
     bands = bands.agg(F.expr(f"xxhash64({', '.join(hashes)}) AS signature"), F.count("*").alias("n"))
     banded = workspace.stage(bands.where(F.col("n") >= min_cells).select("signature", "tid", "n"))
 
-    proposed = skew.join(banded.toDF("signature", "tid_a", "n_a"), banded.toDF("signature", "tid_b", "n_b"), ["signature"])
+    proposed = skew.join(
+        banded.toDF("signature", "tid_a", "n_a"), banded.toDF("signature", "tid_b", "n_b"), ["signature"]
+    )
     proposed = proposed.where(f"tid_a < tid_b AND least(n_a, n_b) / greatest(n_a, n_b) >= {double(min_similarity)}")
     pairs = workspace.stage(proposed.selectExpr(*PAIR, "n_a + n_b AS n_both").distinct())
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmesh.analytics.flows import MAX_STEP_SECONDS
-from trailmesh.functions.spatial import grid_cell, is_located
+from trailmesh.functions.spatial import cell_centre, grid_cell, is_located
 from trailmesh.functions.temporal import is_weekday, year_and_month
 from trailmesh.operators.area_join import join_areas
 from trailmesh.operators.paths import paths_of, steps_of, usable_fixes
@@ -40,8 +40,7 @@ def speed_quantiles(fixes: DataFrame, percents: Sequence[int] = (50, 85, 99), ra
 
 def count_grid(fixes: DataFrame, size: float = 64.0) -> DataFrame:
     """``n_points`` of each occupied cell, at its centre. No fix moves more than ``size / sqrt(2)``."""
-    cells = fixes.where(is_located()).withColumns(grid_cell(size)).groupBy("cx", "cy").agg(F.count("*").alias("n_points"))
-    return cells.select(((F.col("cx") + 0.5) * size).alias("lon"), ((F.col("cy") + 0.5) * size).alias("lat"), "n_points")
+    return fixes.where(is_located()).groupBy(*cell_centre(size)).agg(F.count("*").alias("n_points"))
 
 
 def estimate_area_counts(areas: DataFrame, grid: DataFrame) -> DataFrame:

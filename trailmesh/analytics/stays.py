@@ -79,7 +79,9 @@ class _StayScan:
             name: np.bincount(stay, values[point], len(first)).astype(values.dtype)
             for name, values in (("lon", lon * weight), ("lat", lat * weight), ("weight", weight))
         }
-        return pa.record_batch({"tid": tid[first], "piece": piece[first], "ts": ts[first], **sums, "leave_ts": ts[stop - 1]})
+        return pa.record_batch(
+            {"tid": tid[first], "piece": piece[first], "ts": ts[first], **sums, "leave_ts": ts[stop - 1]}
+        )
 
     def handover(self, points: pa.RecordBatch, starts: np.ndarray) -> pa.RecordBatch:
         """What the next piece needs to go on.

@@ -59,7 +59,9 @@ def _speed(earlier: str, later: str) -> Column:
 def resample(fixes: DataFrame, period: int = 60, max_gap: float = 300) -> DataFrame:
     """Each path's position at every whole `period` of seconds, linear across gaps up to `max_gap`."""
     steps = paths_of(fixes).shift(POINT, next=1).rows
-    steps = steps.withColumn("until", F.when(at_most_apart("ts", "next_ts", max_gap), F.col("next_ts")).otherwise(F.col("ts")))
+    steps = steps.withColumn(
+        "until", F.when(at_most_apart("ts", "next_ts", max_gap), F.col("next_ts")).otherwise(F.col("ts"))
+    )
     ticks = steps.withColumn("slot", F.explode(F.sequence(time_slot(period), time_slot(period, "until"))))
     ticks = ticks.withColumn("tick", slot_start(period, "slot")).where("tick = ts OR (tick > ts AND tick < until)")
     ticks = ticks.withColumn("part", F.try_divide(seconds_between("ts", "tick"), seconds_between("ts", "until")))

@@ -79,6 +79,11 @@ def grid_cell(size: float | str, prefix: str = "") -> dict[str, Column]:
     }
 
 
+def cell_centre(size: float, prefix: str = "") -> list[Column]:
+    """The centre of the cell that holds a position, as ``lon`` and ``lat`` with the `prefix`."""
+    return [((cell_index(axis, size) + 0.5) * size).alias(prefix + axis) for axis in ("lon", "lat")]
+
+
 def cells_between(low: str, high: str, size: float | str) -> Column:
     """One row for each grid interval from the one that holds `low` to the one that holds `high`."""
     return F.explode(F.sequence(cell_index(low, size), cell_index(high, size)))

@@ -121,7 +121,9 @@ class FootfallLedger:
     def __init__(self, spark: SparkSession, path: str, pois: DataFrame, radius: float = study.NEARBY_METRES) -> None:
         position = "tid BIGINT, oid BIGINT, lon DOUBLE, lat DOUBLE"
         count = "id BIGINT, cnt_before BIGINT, cnt_after BIGINT"
-        self.positions = StoredTable(spark, f"{path}/positions", f"{position}, batch BIGINT, year INT, month INT", MONTH)
+        self.positions = StoredTable(
+            spark, f"{path}/positions", f"{position}, batch BIGINT, year INT, month INT", MONTH
+        )
         self.counts = StoredTable(spark, f"{path}/counts", f"{count}, batch BIGINT, year INT, month INT", MONTH)
         self.sites, self.radius = poi_sites(pois), radius
 

@@ -33,7 +33,9 @@ def tile_file(spark: SparkSession, n_tiles: int, fixes: str, output: str) -> Dat
     return boxes
 
 
-def rasterize_file(spark: SparkSession, shapes: str, output: str, width: int = WIDTH, height: int = HEIGHT) -> DataFrame:
+def rasterize_file(
+    spark: SparkSession, shapes: str, output: str, width: int = WIDTH, height: int = HEIGHT
+) -> DataFrame:
     """Turn a file of points and boxes into the ``pixels``, ``frame`` and ``boxes`` of a scatter map."""
     if min(width, height) < 1:
         raise ValueError(f"the map needs at least one pixel, got {width} by {height}")
@@ -41,7 +43,9 @@ def rasterize_file(spark: SparkSession, shapes: str, output: str, width: int = W
     parsed = workspace.stage(text.read_points_and_boxes(spark, shapes))
     points = parsed.where("kind = 'point'").selectExpr("x AS lon", "y AS lat")
 
-    csv.write_csv(padded_extent(points).withColumns({"width": F.lit(width), "height": F.lit(height)}), f"{output}/frame")
+    csv.write_csv(
+        padded_extent(points).withColumns({"width": F.lit(width), "height": F.lit(height)}), f"{output}/frame"
+    )
     frame = read_raster_part(spark, output, "frame").first()
     csv.write_csv(pixel_counts(points, frame, width, height), f"{output}/pixels")
     csv.write_csv(parsed.where("kind = 'box'").drop("kind"), f"{output}/boxes")
@@ -55,7 +59,8 @@ def read_raster_part(spark: SparkSession, raster: str, part: str) -> DataFrame:
 def overview_file(spark: SparkSession, fixes: str, output: str, n_tiles: int = 16, seed: int = 42) -> DataFrame:
     """Run all stages on a trajectory file, into ``sample``, ``tiles`` and ``raster`` inside the output."""
     check_tile_count(n_tiles)
-    check_paths(spark, [fixes], [f"{output}/{part}" for part in ("sample", "tiles", *(f"raster/{name}" for name in RASTER_PARTS))])
+    stages = ["sample", "tiles", *(f"raster/{part}" for part in RASTER_PARTS)]
+    check_paths(spark, [fixes], [f"{output}/{stage}" for stage in stages])
     return write_overview(text.read_lines(spark, fixes), output, n_tiles, seed)
 
 

@@ -40,7 +40,9 @@ def weight_within(
             x, y = qx[step], qy[step]
             outer = _half_chord(radius + slack, np.maximum(np.maximum(bottom - y, y - top), 0))
             inner = _half_chord(max(radius - slack, 0), np.maximum(top - y, y - bottom))
-            outer_from, inner_from, inner_to, outer_to = (sx.searchsorted(x + dx) for dx in (-outer, -inner, inner, outer))
+            outer_from, inner_from, inner_to, outer_to = (
+                sx.searchsorted(x + dx) for dx in (-outer, -inner, inner, outer)
+            )
             totals[step] += prefix[inner_to] - prefix[inner_from]
             for rim in ((outer_from, inner_from), (inner_to, outer_to)):
                 query, target = expand_ranges(*rim)
@@ -67,7 +69,8 @@ def nearest_ids(
     while pending:
         query, target = pending.pop()
         x, y = qx[query], qy[query]
-        left, right, below, above = x.min() - tx[target], tx[target] - x.max(), y.min() - ty[target], ty[target] - y.max()
+        left, right = x.min() - tx[target], tx[target] - x.max()
+        below, above = y.min() - ty[target], ty[target] - y.max()
         spans = (np.minimum(left, right) ** 2 + np.minimum(below, above) ** 2)[counted[target]]
         if len(spans) >= k:
             gaps = np.maximum(np.maximum(left, right), 0) ** 2 + np.maximum(np.maximum(below, above), 0) ** 2

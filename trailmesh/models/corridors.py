@@ -31,12 +31,16 @@ def find_corridors(fixes: DataFrame, width: float = 150.0, min_paths: int = 3, m
     any part of it, and ``peak_trajectories`` those at its busiest cell.
     """
     passages = workspace.stage(_passages(fixes, width))
-    cells = passages.groupBy(*CELL).agg(F.count("*").alias("traffic"), F.avg("lon").alias("lon"), F.avg("lat").alias("lat"))
+    cells = passages.groupBy(*CELL).agg(
+        F.count("*").alias("traffic"), F.avg("lon").alias("lon"), F.avg("lat").alias("lat")
+    )
     sideways = Window.partitionBy("bearing", "along").orderBy("across").rangeBetween(-1, 1)
     ridges = cells.where(F.col("traffic") >= min_paths).withColumn("peak", F.max("traffic").over(sideways))
     ridges = workspace.checkpoint(ridges.where("traffic = peak").withColumn("node", F.xxhash64(*CELL)))
 
-    ahead = ridges.selectExpr("node AS a", "bearing", "along + 1 AS along", "explode(sequence(across - 1, across + 1)) AS across")
+    ahead = ridges.selectExpr(
+        "node AS a", "bearing", "along + 1 AS along", "explode(sequence(across - 1, across + 1)) AS across"
+    )
     chains = connected_components(ahead.join(ridges.withColumnRenamed("node", "b"), CELL))
     members = workspace.checkpoint(ridges.join(chains, "node"))
 
@@ -50,7 +54,8 @@ def _passages(fixes: DataFrame, width: float) -> DataFrame:
     """One row per trajectory and `CELL` that a straight piece of it runs along, with its mean position."""
     pieces = steps_of(simplify(drop_spikes(paths_of(fixes)), width / 3))
     pieces = pieces.where(f"metres >= {width} AND speed <= {TOP_SPEED} AND seconds <= {MAX_PIECE_SECONDS}")
-    marks = pieces.withColumn("n", F.ceil(2 * F.col("metres") / width)).selectExpr("*", "explode(sequence(1, n)) AS mark")
+    marks = pieces.withColumn("n", F.ceil(2 * F.col("metres") / width))
+    marks = marks.withColumn("mark", F.expr("explode(sequence(1, n))"))
     marks = marks.selectExpr(
         "tid",
         f"int(pmod(rint(atan2(next_lat - lat, next_lon - lon) / pi() * {BEARINGS}), {BEARINGS})) AS bearing",
@@ -76,8 +81,9 @@ def _centre_lines(members: DataFrame) -> DataFrame:
         F.max("traffic").alias("peak_trajectories"),
         F.expr("sort_array(collect_list(struct(along, lon, lat))) AS v"),
     )
+    leg = "hypot(v[i].lon - v[i - 1].lon, v[i].lat - v[i - 1].lat)"
     return lines.selectExpr(
         "* EXCEPT (v)",
-        "aggregate(sequence(1, size(v) - 1), 0D, (m, i) -> m + hypot(v[i].lon - v[i - 1].lon, v[i].lat - v[i - 1].lat)) AS length_m",
+        f"aggregate(sequence(1, size(v) - 1), 0D, (metres, i) -> metres + {leg}) AS length_m",
         "concat('LINESTRING (', array_join(transform(v, p -> concat(p.lon, ' ', p.lat)), ', '), ')') AS line",
     )

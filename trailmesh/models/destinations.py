@@ -28,14 +28,18 @@ def density_clusters(ends: DataFrame, radius: float = 100.0, min_neighbors: int
     ends = ends.drop(*CLIQUE)
 
     neighbors = distance_join(ends.drop("tid"), doubtful, radius).groupBy("tid", "other_lon", "other_lat").count()
-    fringe = workspace.checkpoint(neighbors.where(F.col("count") < min_neighbors).drop("count").toDF("tid", "lon", "lat"))
+    fringe = workspace.checkpoint(
+        neighbors.where(F.col("count") < min_neighbors).drop("count").toDF("tid", "lon", "lat")
+    )
     core = workspace.checkpoint(chain_points(workspace.checkpoint(ends.join(fringe, "tid", "anti")), radius))
     names = core.groupBy("component").agg(F.min("tid").alias("cluster_id"))
     core = skew.join(core, names, ["component"])
 
     reached = distance_join(core.select("cluster_id", "lon", "lat"), fringe, radius).select("tid", "cluster_id")
     others = reached.unionByName(fringe.select("tid"), allowMissingColumns=True).groupBy("tid")
-    others = others.agg(F.expr("IF(count(cluster_id) > 0, 'border', 'noise') AS role"), F.min("cluster_id").alias("cluster_id"))
+    others = others.agg(
+        F.expr("IF(count(cluster_id) > 0, 'border', 'noise') AS role"), F.min("cluster_id").alias("cluster_id")
+    )
     return core.selectExpr("tid", "'core' AS role", "cluster_id").unionByName(others)
 
 

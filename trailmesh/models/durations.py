@@ -38,6 +38,8 @@ def predict_durations(fixes: DataFrame, training_end: date = study.TRAINING_END)
     if examples is None:
         return trips.where(~is_past).selectExpr("tid", "seconds AS actual_seconds", "double(NULL) AS predicted_seconds")
 
-    forest = RandomForestRegressor(numTrees=30, maxDepth=6, minInstancesPerNode=15, featureSubsetStrategy="0.5", seed=SEED)
+    forest = RandomForestRegressor(
+        numTrees=30, maxDepth=6, minInstancesPerNode=15, featureSubsetStrategy="0.5", seed=SEED
+    )
     predictions = forest.fit(examples).transform(trips.where(~is_past))
     return predictions.selectExpr("tid", "seconds AS actual_seconds", "exp(prediction) AS predicted_seconds")

@@ -18,7 +18,9 @@ DECAYS = (1.0, 0.95, 0.85, 0.7, 0.5)
 LEVEL_MONTHS = 6
 
 
-def forecast_traffic(fixes: DataFrame, start: date = date(2010, 1, 1), months: int = 3, size: float = 1000.0) -> DataFrame:
+def forecast_traffic(
+    fixes: DataFrame, start: date = date(2010, 1, 1), months: int = 3, size: float = 1000.0
+) -> DataFrame:
     """The expected distinct trajectories in each known cell, for `months` months from that of `start`.
 
     A forecast is the cell's smoothed share of all traffic, times the recent level of all traffic.
@@ -33,7 +35,10 @@ def forecast_traffic(fixes: DataFrame, start: date = date(2010, 1, 1), months: i
 
     held_out = F.expr(f"sum(IF(age <= {months}, traffic, 0)) / {months}")
     errors = traffic.groupBy("cx", "cy").agg(
-        *[F.pow(_smoothed(totals, decay, months) - held_out, 2).alias(f"error_{index}") for index, decay in enumerate(DECAYS)]
+        *[
+            F.pow(_smoothed(totals, decay, months) - held_out, 2).alias(f"error_{index}")
+            for index, decay in enumerate(DECAYS)
+        ]
     )
     summed = errors.drop("cx", "cy").groupBy().sum().first()
     _, decay = min(zip(summed, DECAYS), key=lambda trial: round(trial[0] or 0, 6))

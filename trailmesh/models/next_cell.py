@@ -32,7 +32,8 @@ def predict_next_cells(fixes: DataFrame, size: float = 500.0, training_end: date
     periods = moves.where("step_no = 1").select("tid", is_before(training_end).alias("is_past"))
     moves = skew.join(moves, periods, ["tid"])
     model = workspace.checkpoint(_best_successors(moves.where("is_past")))
-    return skew.join(moves.where("NOT is_past").select("tid", "step_no", *SITUATION), model, SITUATION, "left").selectExpr(
+    later = moves.where("NOT is_past").select("tid", "step_no", *SITUATION)
+    return skew.join(later, model, SITUATION, "left").selectExpr(
         *("tid", "step_no", "cx", "cy"),
         "coalesce(next_cx, cx + IF(heading_x = 0 AND heading_y = 0, 1, heading_x)) AS next_cx",
         "coalesce(next_cy, cy + heading_y) AS next_cy",

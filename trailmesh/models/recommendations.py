@@ -45,8 +45,9 @@ def recommend_pois(
     visitors = visits.groupBy("oid").agg(F.count("*").alias("n_visited"))
 
     by_district = sites.withColumns(grid_cell(district)).select("cx", "cy", "id").distinct().join(popularity, "id")
-    leaders = top_k_per_group(by_district, ["cx", "cy"], [F.desc("visitors"), "id"], LEADERS_PER_OFFER * k).drop("place")
-    haunts = past.withColumns(grid_cell(district)).groupBy("oid", "cx", "cy").agg(F.count_distinct(day_of()).alias("days"))
+    leaders = top_k_per_group(by_district, ["cx", "cy"], [F.desc("visitors"), "id"], LEADERS_PER_OFFER * k)
+    haunts = past.withColumns(grid_cell(district)).groupBy("oid", "cx", "cy")
+    haunts = haunts.agg(F.count_distinct(day_of()).alias("days"))
     local = skew.join(haunts.join(visitors, "oid", "semi"), workspace.checkpoint(leaders), ["cx", "cy"])
     local = local.selectExpr("oid", "id", f"visitors * (1 + {FAMILIARITY_WEIGHT} * ln(1 + days)) AS score")
     chosen = workspace.checkpoint(_best_unvisited(local, visits, k))
@@ -69,6 +70,10 @@ def _fallbacks(objects: DataFrame, popularity: DataFrame, k: int) -> DataFrame:
     offsets = with_running_total(lots.groupBy("lot").count(), "lot", "count").select("lot", "before")
     rank = F.col("before") + F.row_number().over(Window.partitionBy("lot").orderBy("id"))
     ranking = workspace.checkpoint(lots.join(offsets, "lot").select(rank.alias("rank"), "id", "visitors"))
-    pages = objects.selectExpr("oid", f"n_visited + {k} AS depth", f"explode(sequence(1, n_visited + {k}, {PAGE})) AS top")
-    wanted = pages.repartition("oid", "top").selectExpr("oid", f"explode(sequence(top, least(top + {PAGE - 1}, depth))) AS rank")
+    pages = objects.selectExpr(
+        "oid", f"n_visited + {k} AS depth", f"explode(sequence(1, n_visited + {k}, {PAGE})) AS top"
+    )
+    wanted = pages.repartition("oid", "top").selectExpr(
+        "oid", f"explode(sequence(top, least(top + {PAGE - 1}, depth))) AS rank"
+    )
     return skew.join(wanted, ranking, ["rank"]).selectExpr("oid", "id", "double(visitors) AS score")

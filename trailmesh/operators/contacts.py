@@ -34,7 +34,9 @@ def find_contacts(seen: DataFrame, metres: float = CONTACT_METRES, seconds: int
     """
     size, slot_seconds = cell_size(metres, RANGES_PER_CELL), max(RANGES_PER_CELL * seconds, 1)
     seen = seen.withColumn("until", F.expr(f"ts + {interval(seconds)}"))
-    in_slots = seen.withColumn("_slot", F.explode(F.sequence(time_slot(slot_seconds), time_slot(slot_seconds, "until"))))
+    in_slots = seen.withColumn(
+        "_slot", F.explode(F.sequence(time_slot(slot_seconds), time_slot(slot_seconds, "until")))
+    )
     copies = in_reachable_cells(in_slots, metres, size, "_slot")
     shared = copies.groupBy("_cell").agg(F.expr("min(oid) < max(oid) AS is_shared")).where("is_shared").select("_cell")
     copies = workspace.stage(skew.join(copies, workspace.checkpoint(shared), ["_cell"], "semi").distinct())

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from trailmesh import settings, workspace
-from trailmesh.functions.spatial import SMALLEST_CELL, cell_index
+from trailmesh.functions.spatial import SMALLEST_CELL, cell_centre
 from trailmesh.geometry import check_radius
 from trailmesh.kernels.arrays import columns
 from trailmesh.kernels.proximity import weight_within
@@ -113,13 +113,9 @@ def _scored(counts: DataFrame) -> DataFrame:
     return counts.withColumn("cnt", F.expr("weight * n_points - 1")).drop("weight", "n_points")
 
 
-def _cell_centre(side: float, prefix: str = "") -> list[Column]:
-    return [((cell_index(axis, side) + 0.5) * side).alias(prefix + axis) for axis in ("lon", "lat")]
-
-
 def _snapped(positions: DataFrame, side: float) -> DataFrame:
     """The ``weight`` of each cell, placed at its centre."""
-    return workspace.stage(positions.groupBy(*_cell_centre(side)).agg(F.sum("weight").alias("weight")))
+    return workspace.stage(positions.groupBy(*cell_centre(side)).agg(F.sum("weight").alias("weight")))
 
 
 def _contenders(records: DataFrame, positions: DataFrame, radius: float, k: int) -> DataFrame:
@@ -136,7 +132,8 @@ def _contenders(records: DataFrame, positions: DataFrame, radius: float, k: int)
         _count_around(cells, radius + diagonal).drop("weight").toDF(*cell, name)
         for name, diagonal in (("_least", -1.42 * side), ("_most", 1.42 * side))
     )
-    bounded = skew.join(records.select("*", *_cell_centre(side, "cell_")), workspace.stage(least.join(most, cell)), cell)
+    limits = workspace.stage(least.join(most, cell))
+    bounded = skew.join(records.select("*", *cell_centre(side, "cell_")), limits, cell)
     assured = top_k(bounded.selectExpr("weight * _least AS score"), [F.desc("score")], k).agg(F.min("score")).first()[0]
     return workspace.stage(bounded.where(F.expr("weight * _most") >= F.lit(assured)).select(records.columns))
 

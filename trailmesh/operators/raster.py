@@ -34,8 +34,8 @@ def outline_pixels(boxes: DataFrame, frame: Row, width: int = WIDTH, height: int
     edges += [pixel(y, frame.y0, frame.y1, height) for y in ("y", "y + h")]
     boxes = boxes.select(*edges).toDF("west", "east", "south", "north")
     sides = boxes.selectExpr(
-        "stack(4, west, east, south, south, west, east, north, north, west, west, south, north, east, east, south, north) "
-        "AS (from_x, to_x, from_y, to_y)"
+        "stack(4, west, east, south, south, west, east, north, north, "
+        "west, west, south, north, east, east, south, north) AS (from_x, to_x, from_y, to_y)"
     )
     drawn = sides.distinct().withColumn("px", F.expr("explode(sequence(from_x, to_x))"))
     drawn = drawn.select("px", F.expr("explode(sequence(from_y, to_y)) AS py"))

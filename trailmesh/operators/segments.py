@@ -27,7 +27,9 @@ def segment_endpoints(fixes: DataFrame) -> DataFrame:
 
     Several positions can share such a time, so a segment may have more than two endpoints.
     """
-    ends = segment_time_bounds(fixes).selectExpr("tid", "oid", "explode(array_distinct(array(first_ts, last_ts))) AS ts")
+    ends = segment_time_bounds(fixes).selectExpr(
+        "tid", "oid", "explode(array_distinct(array(first_ts, last_ts))) AS ts"
+    )
     candidates = segment_fixes(fixes).select("tid", "oid", "ts", "lon", "lat")
     endpoints = skew.join(candidates, workspace.checkpoint(ends), ["tid", "oid", "ts"], "semi")
     return endpoints.distinct().select(day_of().alias("day"), "*")

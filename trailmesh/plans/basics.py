@@ -117,7 +117,9 @@ def group_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return fixes.groupBy("oid", "year", "month").agg(F.count("*").alias("cnt"))
 
 
-GROUP_COUNT_SQL = "SELECT oid, year(ts)::INT AS year, month(ts)::INT AS month, count(*) AS cnt FROM track_points GROUP BY ALL"
+GROUP_COUNT_SQL = """
+SELECT oid, year(ts)::INT AS year, month(ts)::INT AS month, count(*) AS cnt FROM track_points GROUP BY ALL
+"""
 
 
 def distinct_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +149,8 @@ def segment_time_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SEGMENT_TIME_BOUNDS_SQL = f"""
-SELECT ts::DATE AS day, tid, oid, min(ts) AS first_ts, max(ts) AS last_ts FROM track_points WHERE {IN_SEGMENT} GROUP BY ALL
+SELECT ts::DATE AS day, tid, oid, min(ts) AS first_ts, max(ts) AS last_ts FROM track_points WHERE {IN_SEGMENT}
+GROUP BY ALL
 """
 
 
@@ -206,11 +209,14 @@ def sql_over_view(spark: SparkSession, data_dir: str) -> DataFrame:
         FROM (SELECT date(ts) AS day, count(DISTINCT tid) AS n FROM region_fixes WHERE ts IS NOT NULL GROUP BY day)
         GROUP BY year
     """
-    return sql_over(search_rectangle(read_table(spark, data_dir, "track_points"), study.REGION), "region_fixes", question)
+    return sql_over(
+        search_rectangle(read_table(spark, data_dir, "track_points"), study.REGION), "region_fixes", question
+    )
 
 
 SQL_OVER_VIEW_SQL = f"""
 SELECT year(day)::INT AS year, avg(n) AS mean_trajectories, max(n) AS peak_trajectories
-FROM (SELECT ts::DATE AS day, count(DISTINCT tid) AS n FROM track_points WHERE ts IS NOT NULL AND {sql.IN_REGION} GROUP BY day)
+FROM (SELECT ts::DATE AS day, count(DISTINCT tid) AS n FROM track_points WHERE ts IS NOT NULL AND {sql.IN_REGION}
+    GROUP BY day)
 GROUP BY ALL
 """

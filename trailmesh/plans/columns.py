@@ -99,7 +99,8 @@ def fn_format_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FN_FORMAT_RECORD_SQL = r"""
-SELECT concat(id, ',', IF(regexp_matches(tags, '^$|[,"]'), '"' || regexp_replace(tags, '["\\]', '\\\0', 'g') || '"', tags)) AS record
+SELECT concat(id, ',', IF(regexp_matches(tags, '^$|[,"]'), '"' || regexp_replace(tags, '["\\]', '\\\0', 'g') || '"',
+    tags)) AS record
 FROM pois
 """
 
@@ -119,5 +120,6 @@ def fn_parse_record(spark: SparkSession, data_dir: str) -> DataFrame:
 FN_PARSE_RECORD_SQL = rf"""
 SELECT line_no, len(f)::INT AS n_fields, {sql.number("f[3]")} AS lon, {sql.number("f[4]")} AS lat,
     try_cast(regexp_extract(line, '(\d\d).{{12}}$', 1) AS INT) AS month
-FROM (SELECT line_no, regexp_replace(raw_line, '[\r\n]', '', 'g') AS line, string_split(line, ',') AS f FROM track_lines)
+FROM (SELECT line_no, regexp_replace(raw_line, '[\r\n]', '', 'g') AS line, string_split(line, ',') AS f
+    FROM track_lines)
 """

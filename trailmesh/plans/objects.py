@@ -22,7 +22,8 @@ WITH clashes AS (
     GROUP BY oid, tid, ts HAVING count(DISTINCT (lon, lat)) > 1)
 SELECT oid, count(*) AS n_rows, count(*) - count(DISTINCT (tid, lon, lat, ts)) AS n_repeats,
     count(*) - count(tid) AS n_no_tid, count(*) - count(ts) AS n_no_time,
-    count(*) FILTER (({sql.LOCATED}) IS NOT TRUE) AS n_no_position, count(*) FILTER (lon = 0 AND lat = 0) AS n_at_origin,
+    count(*) FILTER (({sql.LOCATED}) IS NOT TRUE) AS n_no_position,
+        count(*) FILTER (lon = 0 AND lat = 0) AS n_at_origin,
     (SELECT count(*) FROM clashes c WHERE c.oid IS NOT DISTINCT FROM f.oid) AS n_clashes
 FROM track_points f GROUP BY oid
 """
@@ -35,7 +36,8 @@ def object_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 OBJECT_SESSIONS_SQL = f"""
 WITH timed AS (SELECT * FROM track_points WHERE oid IS NOT NULL AND ts IS NOT NULL), {sql.sessions("timed")}
-SELECT oid, session_no, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS n_points, count(DISTINCT tid) AS n_trajectories
+SELECT oid, session_no, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS n_points,
+    count(DISTINCT tid) AS n_trajectories
 FROM sessions GROUP BY ALL
 """
 

@@ -35,7 +35,8 @@ def poi_radius_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 POI_RADIUS_SWEEP_SQL = f"""
 WITH {SITES},
 pairs AS (
-    SELECT p.*, tid, {sql.metres("f.", "p.")} AS metres FROM sites p LEFT JOIN track_points f ON {sql.near("f.", "p.", 200)})
+    SELECT p.*, tid, {sql.metres("f.", "p.")} AS metres FROM sites p
+    LEFT JOIN track_points f ON {sql.near("f.", "p.", 200)})
 SELECT id, lon, lat, radius, count(*) FILTER (metres <= radius) AS n_points,
     count(DISTINCT tid) FILTER (metres <= radius) AS n_trajectories
 FROM (SELECT *, unnest([25, 50, 100, 200]) AS radius FROM pairs) GROUP BY ALL
@@ -72,7 +73,9 @@ SELECT lon, lat, best.id, best.distance_m FROM (
 
 def restaurants_near_trip_ends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five restaurants nearest to where each trajectory ends."""
-    return pois.closest_to_destinations(read_table(spark, data_dir, "track_points"), read_table(spark, data_dir, "pois"))
+    return pois.closest_to_destinations(
+        read_table(spark, data_dir, "track_points"), read_table(spark, data_dir, "pois")
+    )
 
 
 RESTAURANTS_NEAR_TRIP_ENDS_SQL = f"""

@@ -13,7 +13,9 @@ from trailmesh.workspace import new_folder
 
 def pois_in_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The restaurants of the POI file that lie in the study region, written as CSV in id order."""
-    return reports.report_tagged_pois(spark, unpack_text(spark, data_dir, "poi_lines"), new_folder(spark, "restaurants"))
+    return reports.report_tagged_pois(
+        spark, unpack_text(spark, data_dir, "poi_lines"), new_folder(spark, "restaurants")
+    )
 
 
 POIS_IN_REGION_SQL = f"WITH {sql.CSV_POIS} SELECT * FROM csv_pois WHERE {sql.IN_REGION} AND {sql.IS_RESTAURANT}"
@@ -89,7 +91,8 @@ def extract_month_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EXTRACT_MONTH_LINES_SQL = r"""
-SELECT line_no, line AS raw_line FROM (SELECT line_no, regexp_replace(raw_line, '[\r\n]', '', 'g') AS line FROM track_lines)
+SELECT line_no, line AS raw_line FROM (SELECT line_no, regexp_replace(raw_line, '[\r\n]', '', 'g') AS line
+    FROM track_lines)
 WHERE regexp_matches(line, '0[2-6].{12}$')
 """
 

@@ -146,7 +146,9 @@ def sql_visitors_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
         SELECT date_hour, day_name, count(DISTINCT tid) AS n_trajectories, count(DISTINCT oid) AS n_objects
         FROM central_fixes WHERE ts IS NOT NULL GROUP BY date_hour, day_name
     """
-    return search.sql_over(found.withColumns({"date_hour": hour_label(), "day_name": day_name()}), "central_fixes", question)
+    return search.sql_over(
+        found.withColumns({"date_hour": hour_label(), "day_name": day_name()}), "central_fixes", question
+    )
 
 
 SQL_VISITORS_BY_HOUR_SQL = f"""

@@ -50,7 +50,8 @@ checked_fixes AS (
             THEN try_strptime(f[5], '%Y-%m-%d %H:%M:%S') END AS ts,
         f
     FROM fix_fields),
-csv_fixes AS (SELECT tid, oid, try_cast(f[3] AS DOUBLE) AS lon, try_cast(f[4] AS DOUBLE) AS lat, ts FROM checked_fixes)"""
+csv_fixes AS (SELECT tid, oid, try_cast(f[3] AS DOUBLE) AS lon, try_cast(f[4] AS DOUBLE) AS lat, ts
+    FROM checked_fixes)"""
 
 CSV_POIS = rf"""poi_fields AS (
     SELECT regexp_extract_all(regexp_replace(raw_line, '\r$', '') || ',', '("(?:[^"\\]|\\.)*"|[^,]*),', 1) AS f
@@ -151,7 +152,8 @@ def poi_ranking(fixes: str, pois: str) -> str:
     FROM {fixes} WHERE {WEEKDAY} AND year(ts) IN (2008, 2009)),
 poi_ranking AS (
     SELECT year,
-        (row_number() OVER (PARTITION BY year ORDER BY count(*) DESC, id NULLS FIRST, month, p.lon, p.lat))::INT AS place,
+        (row_number() OVER (PARTITION BY year ORDER BY count(*) DESC, id NULLS FIRST, month, p.lon, p.lat))::INT
+            AS place,
         month, id, count(*) AS cnt
     FROM positions f JOIN (SELECT DISTINCT * FROM {pois}) p ON {near("f.", "p.", 100)}
     GROUP BY year, month, id, p.lon, p.lat QUALIFY place <= 10)"""

@@ -49,7 +49,11 @@ FROM checked_pois
 def spatial_cluster_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fixes by location, then count all of them, the region's and the circle's from there."""
     stored = loading.cluster_fixes(spark, table_path(data_dir, "track_points"), new_folder(spark, "clustered"))
-    searches = {"all": stored, "region": search_rectangle(stored, study.REGION), "circle": search_circle(stored, study.CENTRE)}
+    searches = {
+        "all": stored,
+        "region": search_rectangle(stored, study.REGION),
+        "circle": search_circle(stored, study.CENTRE),
+    }
     counts = [
         found.selectExpr(f"'{name}' AS search", "count(*) AS n_points", "count(DISTINCT tid) AS n_trajectories")
         for name, found in searches.items()
@@ -79,7 +83,8 @@ WITH records AS (
     SELECT tid, oid, lon, lat, ts, bool_and(from_feed) AS is_added
     FROM (SELECT *, false AS from_feed FROM track_points UNION ALL SELECT tid, oid, lon, lat, ts, true FROM track_feed)
     WHERE tid IS NOT NULL AND oid IS NOT NULL AND ts IS NOT NULL AND {sql.LOCATED} GROUP BY ALL)
-SELECT ts::DATE AS day, count(*) AS n_points, count(*) FILTER (is_added) AS n_added, count(DISTINCT tid) AS n_trajectories
+SELECT ts::DATE AS day, count(*) AS n_points, count(*) FILTER (is_added) AS n_added,
+    count(DISTINCT tid) AS n_trajectories
 FROM records GROUP BY day
 """
 
@@ -114,7 +119,8 @@ def refresh_poi_footfall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REFRESH_POI_FOOTFALL_SQL = f"""
-WITH fixes AS (SELECT *, true AS was_stored FROM track_points UNION ALL SELECT tid, oid, lon, lat, ts, false FROM track_feed)
+WITH fixes AS (SELECT *, true AS was_stored FROM track_points UNION ALL SELECT tid, oid, lon, lat, ts, false
+    FROM track_feed)
 SELECT id, year(ts)::INT AS year, month(ts)::INT AS month,
     count(DISTINCT (tid, oid, f.lon, f.lat)) FILTER (was_stored) AS cnt_before,
     count(DISTINCT (tid, oid, f.lon, f.lat)) AS cnt_after

@@ -20,7 +20,9 @@ def _backfill(job: type[StreamJob], spark: SparkSession, data_dir: str, **option
 
 def stream_load_track_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid lines of trajectory files that land in a folder, each loaded exactly once."""
-    return replay_lines(ingest.CsvIngest(spark, new_folder(spark, "stream")), read_table(spark, data_dir, "track_lines"))
+    return replay_lines(
+        ingest.CsvIngest(spark, new_folder(spark, "stream")), read_table(spark, data_dir, "track_lines")
+    )
 
 
 STREAM_LOAD_TRACK_CSV_SQL = f"""
@@ -58,7 +60,8 @@ def stream_quadrant_transitions(spark: SparkSession, data_dir: str) -> DataFrame
 
 STREAM_QUADRANT_TRANSITIONS_SQL = f"""
 WITH {sql.transitions("track_feed")}
-SELECT day, sum(same)::BIGINT AS same_quadrant, sum(different)::BIGINT AS different_quadrant FROM transitions GROUP BY day
+SELECT day, sum(same)::BIGINT AS same_quadrant, sum(different)::BIGINT AS different_quadrant FROM transitions
+GROUP BY day
 """
 
 

@@ -22,10 +22,12 @@ def quadrant_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 QUADRANT_FLOW_MATRIX_SQL = f"""
 WITH {sql.PATHS},
 zones AS (
-    SELECT tid, ts, IF({sql.IN_REGION}, IF(lat >= 4461397.5, 'T', 'B') || IF(lon >= -324297.5, 'R', 'L'), 'outside') AS z
+    SELECT tid, ts, IF({sql.IN_REGION}, IF(lat >= 4461397.5, 'T', 'B') || IF(lon >= -324297.5, 'R', 'L'), 'outside')
+        AS z
     FROM paths),
 trips AS (
-    SELECT year(min(ts))::INT AS year, month(min(ts))::INT AS month, arg_min(z, ts) AS from_zone, arg_max(z, ts) AS to_zone
+    SELECT year(min(ts))::INT AS year, month(min(ts))::INT AS month, arg_min(z, ts) AS from_zone,
+        arg_max(z, ts) AS to_zone
     FROM zones GROUP BY tid HAVING count(*) > 1)
 SELECT *, count(*) AS n_trips FROM trips GROUP BY ALL
 """

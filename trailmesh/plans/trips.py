@@ -33,8 +33,10 @@ def remove_gps_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 REMOVE_GPS_SPIKES_SQL = f"""
 WITH {sql.STEPS},
 kept AS (
-    SELECT tid, ts, lon, lat FROM steps {sql.ALONG_PATH} QUALIFY (speed > 50 AND lag(speed) OVER along > 50) IS NOT TRUE)
-SELECT *, sqrt((lon - lag(lon) OVER along) ** 2 + (lat - lag(lat) OVER along) ** 2) / epoch(ts - lag(ts) OVER along) AS speed
+    SELECT tid, ts, lon, lat FROM steps {sql.ALONG_PATH}
+    QUALIFY (speed > 50 AND lag(speed) OVER along > 50) IS NOT TRUE)
+SELECT *, sqrt((lon - lag(lon) OVER along) ** 2 + (lat - lag(lat) OVER along) ** 2) / epoch(ts - lag(ts) OVER along)
+    AS speed
 FROM kept {sql.ALONG_PATH}
 """
 
@@ -54,7 +56,8 @@ WITH {sql.STEPS},
 ticks AS (SELECT *, date_trunc('minute', ts) + to_minutes(unnest(range(1, 6))) AS tick FROM steps WHERE seconds <= 300)
 SELECT *, false AS interpolated FROM paths WHERE ts = date_trunc('minute', ts)
 UNION ALL
-SELECT tid, tick, lon + (next_lon - lon) * epoch(tick - ts) / seconds, lat + (next_lat - lat) * epoch(tick - ts) / seconds, true
+SELECT tid, tick, lon + (next_lon - lon) * epoch(tick - ts) / seconds,
+    lat + (next_lat - lat) * epoch(tick - ts) / seconds, true
 FROM ticks WHERE tick < next_ts
 """
 

@@ -51,7 +51,8 @@ class Encounters(SettlingJob):
     carried_schema = "oid BIGINT, ts TIMESTAMP_NTZ, lon DOUBLE, lat DOUBLE"
 
     def advance(self, carried: DataFrame, on_time: DataFrame, horizon: str) -> tuple[DataFrame, DataFrame]:
-        seen = sightings(on_time).selectExpr("*", "true AS is_new").unionByName(carried.selectExpr("*", "false AS is_new"))
+        seen = sightings(on_time).withColumn("is_new", F.lit(True))
+        seen = seen.unionByName(carried.withColumn("is_new", F.lit(False)))
         minutes = find_contacts(seen).groupBy("oid_a", "oid_b", time_slot(60).alias("minute"))
         # A contact between two carried fixes shows that this minute's alert has gone out already.
         alerts = minutes.agg(F.expr("bool_and(is_new OR other_is_new) AS is_first")).where("is_first")

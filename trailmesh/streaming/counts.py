@@ -33,8 +33,9 @@ class HourlyVisitors(StreamJob):
         self.counts = ChangeLog(spark, f"{folder}/counts", "day DATE, hour INT, n_trajectories BIGINT", ["day", "hour"])
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        inside = messages.where(is_on_time() & is_weekday() & in_circle(self.circle)).withColumn("slot", time_slot(3600))
-        visits = inside.select(slot_start(3600, "slot").alias("window_start"), "tid")
+        inside = messages.where(is_on_time() & is_weekday() & in_circle(self.circle))
+        visits = inside.select("tid", time_slot(3600).alias("slot"))
+        visits = visits.select("tid", slot_start(3600, "slot").alias("window_start"))
         counts = _count_distinct(visits, "tid", "n_trajectories", 3600)
         counts = counts.withColumns(day_and_hour("window_start")).drop("window_start")
         return {"counts": counts.writeStream.outputMode("update").foreachBatch(self.counts.write)}
@@ -47,7 +48,12 @@ class CellOccupancy(StreamJob):
     """Count the objects in each cell over a sliding window, by default 15 minutes every 5."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, size: float = 500.0, slide_seconds: int = 300, slides_per_window: int = 3
+        self,
+        spark: SparkSession,
+        folder: str,
+        size: float = 500.0,
+        slide_seconds: int = 300,
+        slides_per_window: int = 3,
     ) -> None:
         super().__init__(spark, folder)
         self.size, self.slide, self.slides_per_window = size, slide_seconds, slides_per_window
@@ -80,7 +86,9 @@ class PoiFootfall(SettlingJob):
         fixes = usable_fixes(on_time).withColumn("day", day_of())
         near = near_pois(fixes, self.sites, self.radius, together=["tid"])
         visits = near.selectExpr("id", "day", "tid", "ts AS first_ts", "ts AS last_ts").unionByName(carried)
-        visits = visits.groupBy("id", "day", "tid").agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+        visits = visits.groupBy("id", "day", "tid").agg(
+            F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
+        )
         visits = workspace.stage(visits)
         is_over = F.col("day") < day_of(horizon)
         return self.provisional(visits.where(is_over)), visits.where(~is_over)

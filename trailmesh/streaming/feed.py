@@ -33,8 +33,8 @@ def with_watermark(on_time: DataFrame, start: str = "ts", seconds: int = 1) -> D
     counted onto 1970. It trails by the allowed lateness plus one period, so state is dropped only
     when no on-time message can still need it.
     """
-    event_time = F.timestamp_seconds(time_slot(1, start) + 1)
-    return on_time.withColumn("event_time", event_time).withWatermark("event_time", f"{LATENESS_SECONDS + seconds} seconds")
+    timed = on_time.withColumn("event_time", F.timestamp_seconds(time_slot(1, start) + 1))
+    return timed.withWatermark("event_time", f"{LATENESS_SECONDS + seconds} seconds")
 
 
 def horizon_after(batch: DataFrame) -> str:

@@ -41,7 +41,10 @@ class DistinctFixes(StreamJob):
         accepted = with_watermark(judged.where("reason IS NULL").select(*schemas.FIX_COLUMNS))
         # State keys are compared as bytes; adding zero turns -0.0 into 0.0.
         accepted = accepted.withColumns({axis: F.col(axis) + 0.0 for axis in ("lon", "lat")})
-        tables = {"fixes": accepted.dropDuplicates().drop("event_time"), "set_aside": judged.where("reason IS NOT NULL")}
+        tables = {
+            "fixes": accepted.dropDuplicates().drop("event_time"),
+            "set_aside": judged.where("reason IS NOT NULL"),
+        }
         return {name: self.append_to(name, rows) for name, rows in tables.items()}
 
     def result(self) -> DataFrame:

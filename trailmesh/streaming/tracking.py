@@ -26,7 +26,9 @@ class LatestPositions(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 8) -> None:
         super().__init__(spark, folder)
         self.bucket = bucket_of("oid", buckets)
-        self.positions = StoredTable(spark, f"{folder}/positions", f"{schemas.FIX}, msg_id BIGINT, bucket INT", ("bucket",))
+        self.positions = StoredTable(
+            spark, f"{folder}/positions", f"{schemas.FIX}, msg_id BIGINT, bucket INT", ("bucket",)
+        )
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
         usable = messages.where("oid IS NOT NULL AND ts <= received_ts").where(is_located())
@@ -79,8 +81,12 @@ class QuadrantTransitions(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, region: Rectangle = study.REGION) -> None:
         super().__init__(spark, folder)
         self.region = region
-        self.endpoints = StoredTable(spark, f"{folder}/endpoints", f"{schemas.FIX}, year INT, month INT", ("year", "month"))
-        self.counts = ChangeLog(spark, f"{folder}/counts", "day DATE, same_quadrant BIGINT, different_quadrant BIGINT", ["day"])
+        self.endpoints = StoredTable(
+            spark, f"{folder}/endpoints", f"{schemas.FIX}, year INT, month INT", ("year", "month")
+        )
+        self.counts = ChangeLog(
+            spark, f"{folder}/counts", "day DATE, same_quadrant BIGINT, different_quadrant BIGINT", ["day"]
+        )
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
         return {"counts": messages.writeStream.foreachBatch(self.process)}
@@ -91,7 +97,7 @@ class QuadrantTransitions(StreamJob):
             arrived = workspace.stage(segment_endpoints(batch).withColumns(year_and_month()))
             self.endpoints.append(arrived.drop("day"))
             days = arrived.select("day").distinct()
-            candidates = self.endpoints.read_partitions_of(arrived).withColumn("day", day_of()).join(days, "day", "semi")
+            candidates = self.endpoints.read_partitions_of(arrived).join(days, day_of() == F.col("day"), "semi")
             counts = count_transitions(segment_endpoints(candidates), self.region, by=["day"])
             # A day that has lost its last qualifying segment is withdrawn by a row of nulls.
             self.counts.write(counts.join(days, "day", "right"), batch_id)
