@@ -28,6 +28,7 @@ BOX = ("min_lon", "min_lat", "max_lon", "max_lat")
 
 # Paths are compared in stretches of this many points, which bounds each distance matrix.
 POINTS_PER_STRETCH = 512
+PAIRS_PER_TASK = 2_000
 
 # Two footprints of similarity s share a band with probability 1 - (1 - s^3)^20: 99% at s = 0.6.
 BANDS, HASHES_PER_BAND = 20, 3
@@ -70,9 +71,9 @@ def match_paths(fixes: DataFrame, limit: float = 300.0, min_straight: float = 10
         *[F.expr(f"{edge[:3]}({edge}) AS {edge}") for edge in BOX],
     )
     trips = workspace.checkpoint(trips.where(squared_distance("", "end_") >= min_straight * min_straight))
-    # A pair is a few bytes but much work, so the pairs are dealt out by number rather than by size.
-    pairs = _alike_in_outline(trips, limit).repartition(settings.shuffle_partitions(trips), *PAIR)
-    distances = _hausdorff(workspace.checkpoint(pairs), stretches.drop(*BOX))
+    pairs = workspace.checkpoint(_alike_in_outline(trips, limit))
+    pairs = pairs.repartition(settings.tasks_for(pairs, pairs.count(), PAIRS_PER_TASK), *PAIR)
+    distances = _hausdorff(pairs, stretches.drop(*BOX))
     return distances.where(F.col("hausdorff_m") <= limit)
 
 

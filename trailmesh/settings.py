@@ -5,10 +5,14 @@ Both are read from the session, and neither changes the result of an exact query
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 BROADCAST_BYTES = "spark.trailmesh.broadcastBytes"
 GROUP_ROWS = "spark.trailmesh.groupRows"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def broadcast_bytes(rows: DataFrame) -> int:
@@ -22,4 +26,20 @@ def group_rows(rows: DataFrame) -> int:
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+
+
+def tasks_for(rows: DataFrame, n_rows: int, rows_per_task: int) -> int:
+    """A partition count for work that Spark cannot size by its bytes; at most the session's own."""
+    return min(n_rows // rows_per_task + 1, shuffle_partitions(rows))
+
+
+@contextmanager
+def temporarily(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Streams started in the block keep the setting; the session gets its own back."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

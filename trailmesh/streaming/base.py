@@ -3,31 +3,19 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from trailmesh import workspace
+from trailmesh import settings, workspace
 from trailmesh.sources import files, schemas
 from trailmesh.sources.stored import read_or_empty
 from trailmesh.streaming.feed import horizon_after, is_on_time
 
 
-@contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Queries started in the block keep the setting; the session gets its own back."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 class StreamJob(ABC):
     """A job that follows an inbox folder. Its tables and checkpoints all live in `folder`."""
 
@@ -60,7 +48,7 @@ class StreamJob(ABC):
     def catch_up(self, inbox: str, files_per_batch: int | None = None) -> None:
         """Take the files that no earlier run has taken, then stop."""
         # A closing batch without data would only expire state, which the next run does anyway.
-        with _setting(self.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+        with settings.temporarily(self.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
             queries = self.start(inbox, files_per_batch, availableNow=True)
         try:
             for query in queries:

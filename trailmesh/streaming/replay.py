@@ -5,43 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailmesh.functions.temporal import EPOCH, seconds_between
+from trailmesh import settings
+from trailmesh.functions.temporal import time_slot
 from trailmesh.sources import files
 from trailmesh.streaming.base import StreamJob
 
 DELIVERIES = 3
+ROWS_PER_STATE_PARTITION = 10_000
 
 
 def replay_feed(job: StreamJob, messages: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
     """Feed archived messages to a new job in the order of their arrival, and return its result."""
-    cut = _in_deliveries(messages.withColumn("_order", seconds_between(EPOCH, "received_ts")), deliveries)
-    cut.write.partitionBy("delivery").parquet(f"{job.folder}/backlog")
-    return _deliver(job, deliveries)
+    return _replay(job, messages.withColumn("_order", time_slot(1, "received_ts")), "parquet", deliveries)
 
 
 def replay_lines(job: StreamJob, lines: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
     """Feed archived lines to a new job as text files, and return its result."""
-    cut = _in_deliveries(lines.withColumnRenamed("line_no", "_order"), deliveries)
-    cut.write.partitionBy("delivery").text(f"{job.folder}/backlog", lineSep="\n")
-    return _deliver(job, deliveries)
+    return _replay(job, lines.withColumnRenamed("line_no", "_order"), "text", deliveries)
 
 
-def _in_deliveries(rows: DataFrame, deliveries: int) -> DataFrame:
-    """Replace ``_order`` by a ``delivery`` number that grows with it, in parts of similar size."""
+def _replay(job: StreamJob, rows: DataFrame, file_format: str, deliveries: int) -> DataFrame:
+    """Cut the rows along ``_order`` into similar parts. The job stops after each, and resumes for the next."""
     if deliveries < 1:
         raise ValueError(f"need at least one delivery, got {deliveries}")
     shares = [number / deliveries for number in range(1, deliveries + 1)]
-    cuts = rows.agg(F.percentile_approx("_order", shares, 100)).first()[0] or []
-    delivery = sum(((F.col("_order") > cut).cast("int") for cut in cuts[:-1]), F.lit(0))
-    return rows.withColumn("delivery", delivery).drop("_order")
-
-
-def _deliver(job: StreamJob, deliveries: int) -> DataFrame:
-    """The job is stopped after each delivery and resumed from its checkpoints for the next."""
-    inbox = f"{job.folder}/inbox"
+    n_rows, cuts = rows.agg(F.count("*"), F.percentile_approx("_order", shares, 100)).first()
+    delivery = sum(((F.col("_order") > cut).cast("int") for cut in (cuts or [])[:-1]), F.lit(0))
+    backlog, inbox = f"{job.folder}/backlog", f"{job.folder}/inbox"
+    rows.withColumn("delivery", delivery).drop("_order").write.partitionBy("delivery").save(backlog, file_format)
     files.make_folder(job.spark, inbox)
-    for number in range(deliveries):
-        if files.exists(job.spark, delivery := f"{job.folder}/backlog/delivery={number}"):
-            files.rename(job.spark, delivery, f"{inbox}/{number}")
-            job.catch_up(inbox)
+
+    # Spark never merges state partitions, and even an empty one writes files in every batch.
+    partitions = settings.tasks_for(rows, n_rows // deliveries, ROWS_PER_STATE_PARTITION)
+    with settings.temporarily(job.spark, settings.SHUFFLE_PARTITIONS, partitions):
+        for number in range(deliveries):
+            if files.exists(job.spark, waiting := f"{backlog}/delivery={number}"):
+                files.rename(job.spark, waiting, f"{inbox}/{number}")
+                job.catch_up(inbox)
     return job.result()
