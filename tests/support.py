@@ -1,4 +1,4 @@
-"""Shared by the tests: access to the reference SQL, comparison of results and terse input rows."""
+"""Shared by the tests: access to the plain SQL, comparison of results and terse input rows."""
 
 from __future__ import annotations
 

@@ -82,6 +82,14 @@ def test_nearest_join_counts_an_id_with_many_sites_once(spark, any_limits):
     assert rows_of(found.select("place", "id")) == [(1, 1), (2, 4), (3, 5), (4, 3)]
 
 
+def test_nearest_join_with_many_broadcast_sites(spark, configure):
+    configure(settings.GROUP_ROWS, 100)
+    points, sites = lattice_points(400, 60), lattice_points(300, 40, seed=2)
+    frames = spark.createDataFrame(points, "tid BIGINT, lon DOUBLE, lat DOUBLE"), spark.createDataFrame(sites, POINTS)
+    expected = [(tid, min(sites, key=lambda s: (s[1] - x) ** 2 + (s[2] - y) ** 2)[0]) for tid, x, y in points]
+    assert rows_of(nearest_join(*frames).select("tid", "id")) == expected
+
+
 def test_nearest_join_without_any_site(spark):
     point = spark.createDataFrame([(1.0, 2.0)], "lon DOUBLE, lat DOUBLE")
     assert rows_of(nearest_join(point, spark.createDataFrame([(1, None, 0.0)], POINTS))) == [(1, 2, 1, None, None)]

@@ -1,13 +1,13 @@
-"""Every query that has reference SQL returns what that SQL returns."""
+"""Every query that has plain SQL returns what that SQL returns."""
 
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.support import CRAMPED, assert_matches_sql
-from trailmesh.plans import all_queries, reference_sql
+from trailmesh.plans import all_queries, plain_sql
 
-QUERIES = {name: query for name, query in all_queries().items() if reference_sql(query)}
+QUERIES = {name: query for name, query in all_queries().items() if plain_sql(query)}
 
 # Queries that switch to another plan once a side or a group outgrows the limits.
 WITH_LARGE_DATA_PLANS = [
@@ -47,7 +47,7 @@ def checks(request, spark, data_dir, awkward_dir):
         if "cramped" in tables:
             for setting, value in CRAMPED.items():
                 session.conf.set(setting, value)
-        assert_matches_sql(QUERIES[name](session, folder), reference_sql(QUERIES[name]), folder)
+        assert_matches_sql(QUERIES[name](session, folder), plain_sql(QUERIES[name]), folder)
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=6)

@@ -64,9 +64,10 @@ def busiest_poi_months(
 
 def monthly_footfall(positions: DataFrame, sites: DataFrame, radius: float = study.NEARBY_METRES) -> DataFrame:
     """Per ``id`` and month, ``cnt``: the `weekday_positions` in range of any of its `poi_sites`."""
-    sites = workspace.checkpoint(sites.join(sites.groupBy("id").agg(F.expr("count(*) > 1 AS has_twin")), "id"))
-    alone = _monthly_counts(positions, sites.where("NOT has_twin"), radius).select("id", *MONTH, "n_points")
     # Only an id with several sites can meet a position twice, so only its pairs need to be told apart.
+    repeated = sites.groupBy("id").agg(F.expr("count(*) > 1 AS has_twin")).where("has_twin")
+    sites = workspace.checkpoint(skew.join(sites, repeated, ["id"], "left").fillna(False))
+    alone = _monthly_counts(positions, sites.where("NOT has_twin"), radius).select("id", *MONTH, "n_points")
     twins = near_pois(positions, sites.where("has_twin"), radius, radii_per_cell=4).select("id", *MONTHLY_POSITION)
     return alone.union(twins.distinct().groupBy("id", *MONTH).count()).withColumnRenamed("n_points", "cnt")
 
@@ -155,5 +156,5 @@ def dwell_times(
 
 def _for_each_id(sites: DataFrame, per_site: DataFrame, how: str) -> DataFrame:
     """Hand figures that were computed once per position to all the ids that share it."""
-    figures = [name for name in per_site.columns if name not in SITE]
-    return sites.join(per_site, F.expr("lon = poi_lon AND lat = poi_lat"), how).select("id", "lon", "lat", *figures)
+    figures = workspace.checkpoint(per_site.withColumnsRenamed(dict(zip(SITE, ("lon", "lat")))))
+    return skew.join(sites, figures, ["lon", "lat"], how).select("id", *figures.columns)

@@ -10,6 +10,7 @@ from trailmesh.analytics.footfall import MONTH, MONTHLY_POSITION, monthly_footfa
 from trailmesh.functions.spatial import is_located
 from trailmesh.functions.temporal import day_of, year_and_month
 from trailmesh.jobs.arguments import check_paths
+from trailmesh.operators import skew
 from trailmesh.sources import files, schemas
 from trailmesh.sources.stored import StoredTable, bucket_of
 
@@ -103,7 +104,7 @@ class PoiRegister:
         """Let each id's latest edit, by ``edited_ts`` and then ``edit_no``, replace all its rows."""
         edits = edits.withColumn("bucket", self.bucket)
         stored = self.table.read_partitions_of(edits)
-        untouched = stored.where("edit_no IS NULL").join(edits.select("id").distinct(), "id", "anti")
+        untouched = skew.join(stored.where("edit_no IS NULL"), edits.select("id").distinct(), ["id"], "anti")
         candidates = stored.where("edit_no IS NOT NULL").unionByName(edits).groupBy("id", "bucket")
         deciding = candidates.agg(F.expr("max(struct(edited_ts, edit_no, is_deleted, tags, lon, lat)) AS edit"))
         self.table.replace_partitions(untouched.unionByName(deciding.select("id", "bucket", "edit.*")))

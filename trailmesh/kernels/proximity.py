@@ -69,13 +69,7 @@ def nearest_ids(
     while pending:
         query, target = pending.pop()
         x, y = qx[query], qy[query]
-        left, right = x.min() - tx[target], tx[target] - x.max()
-        below, above = y.min() - ty[target], ty[target] - y.max()
-        spans = (np.minimum(left, right) ** 2 + np.minimum(below, above) ** 2)[counted[target]]
-        if len(spans) >= k:
-            gaps = np.maximum(np.maximum(left, right), 0) ** 2 + np.maximum(np.maximum(below, above), 0) ** 2
-            target = target[gaps <= np.partition(spans, k - 1)[k - 1] * (1 + 1e-12)]
-
+        target = target[_may_win(x, y, tx[target], ty[target], counted[target], k)]
         if len(query) > 1 and len(query) * len(target) > LEAF_PAIRS:
             order = np.argpartition(x if np.ptp(x) > np.ptp(y) else y, len(query) // 2)
             pending += [(half, target) for half in np.split(query[order], [len(query) // 2])]
@@ -89,3 +83,10 @@ def nearest_ids(
         row, place = np.indices(best.shape)
         found.append([part.ravel() for part in (query[row], place + 1, distinct[best], distances[row, best])])
     return [np.concatenate(part) for part in zip(*found)]
+
+
+def _may_win(qx: np.ndarray, qy: np.ndarray, tx: np.ndarray, ty: np.ndarray, counted: np.ndarray, k: int) -> np.ndarray:
+    left, right, below, above = qx.min() - tx, tx - qx.max(), qy.min() - ty, ty - qy.max()
+    gaps = np.maximum(np.maximum(left, right), 0) ** 2 + np.maximum(np.maximum(below, above), 0) ** 2
+    spans = (np.minimum(left, right) ** 2 + np.minimum(below, above) ** 2)[counted]
+    return gaps <= (np.partition(spans, k - 1)[k - 1] * (1 + 1e-12) if len(spans) >= k else np.inf)

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, IntegerType, LongType
 
-from trailmesh import workspace
+from trailmesh import settings, workspace
 from trailmesh.functions.spatial import GRID_LIMIT, is_located
 from trailmesh.kernels.arrays import columns
 from trailmesh.kernels.proximity import nearest_ids
 from trailmesh.operators import skew
+from trailmesh.operators.locality import arrange_by_location
 from trailmesh.operators.neighborhoods import NeighborhoodSearch, search_neighborhoods
 from trailmesh.operators.ranking import top_k_per_group
 
@@ -84,8 +85,11 @@ def nearest_join(points: DataFrame, sites: DataFrame, k: int = 1) -> DataFrame:
 
 
 def _search_broadcast(points: DataFrame, sites: DataFrame, search: _Nearest) -> DataFrame:
-    """Send the sites to the points. The more points one call takes, the less each of them costs."""
+    """Send the sites to the points."""
     targets = sites.toArrow()
+    if targets.num_rows > settings.group_rows(points):
+        # Points that lie together rule out most sites at once, which repays a shuffle if there are many.
+        points = arrange_by_location(points, settings.shuffle_partitions(points))
     weight = np.bincount(np.unique(targets["id"].to_numpy(), return_index=True)[1], minlength=targets.num_rows)
     shared = points.sparkSession.sparkContext.broadcast(targets.append_column("weight", pa.array(weight)))
     schema = search.answer_schema(points)

@@ -30,5 +30,5 @@ def all_queries() -> dict[str, Query]:
     }
 
 
-def reference_sql(query: Query) -> str | None:
+def plain_sql(query: Query) -> str | None:
     return getattr(sys.modules[query.__module__], f"{query.__name__.upper()}_SQL", None)

@@ -1,4 +1,4 @@
-"""Pieces that the reference SQL statements share. They are written for plainness, not for speed."""
+"""Pieces that the plain SQL statements share. They are written to be obvious, not fast."""
 
 IN_REGION = "lon BETWEEN -339220 AND -309375 AND lat BETWEEN 4444725 AND 4478070"
 CENTRE_DISTANCE = "sqrt((lon + 322357) ** 2 + (lat - 4463408) ** 2)"

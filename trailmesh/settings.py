@@ -1,11 +1,11 @@
-"""The two limits at which operators switch to their plans for large or skewed data.
+"""Session settings, above all the two limits at which operators switch to their plans for large data.
 
-Both are read from the session, and neither changes the result of an exact query.
+Neither limit changes the result of an exact query.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,11 +35,13 @@ def tasks_for(rows: DataFrame, n_rows: int, rows_per_task: int) -> int:
 
 
 @contextmanager
-def temporarily(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
-    """Streams started in the block keep the setting; the session gets its own back."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+def temporarily(spark: SparkSession, overrides: Mapping[str, int | bool]) -> Iterator[None]:
+    """Streams started in the block keep these settings; the session gets its own back."""
+    before = {name: spark.conf.get(name) for name in overrides}
     try:
+        for name, value in overrides.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)

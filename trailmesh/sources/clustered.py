@@ -6,19 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmesh import settings
-from trailmesh.functions.spatial import cell_index, is_located
+from trailmesh.functions.spatial import is_located
+from trailmesh.operators.locality import arrange_by_location
 
 ROW_GROUP_ROWS = 100_000
 
-# Shifts and masks that move the 32 low bits of a number to the even places of 64.
-_SPREAD_STEPS = (
-    (16, 0x0000FFFF0000FFFF),
-    (8, 0x00FF00FF00FF00FF),
-    (4, 0x0F0F0F0F0F0F0F0F),
-    (2, 0x3333333333333333),
-    (1, 0x5555555555555555),
-)
-
 
 def write_clustered(points: DataFrame, path: str, n_files: int | None = None) -> None:
     """Replace `path` with all rows, sorted along a Z-order curve through the plane.
@@ -27,15 +19,9 @@ def write_clustered(points: DataFrame, path: str, n_files: int | None = None) ->
     Rows without a position get a folder of their own, as one NaN would void a file's statistics.
     `n_files` defaults to the session's shuffle partitions.
     """
-    n_files = n_files or settings.shuffle_partitions(points)
-    # The source partition breaks ties, so that one crowded position can fill several files.
-    keyed = _with_curve_position(points).withColumns(
-        {"located": F.coalesce(is_located(), F.lit(False)), "_source": F.spark_partition_id()}
-    )
+    flagged = points.withColumn("located", F.coalesce(is_located(), F.lit(False)))
     (
-        keyed.repartitionByRange(n_files, "located", "_z", "_source")
-        .sortWithinPartitions("located", "_z")
-        .drop("_z", "_source")
+        arrange_by_location(flagged, n_files or settings.shuffle_partitions(points), "located")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .option("parquet.block.row.count.limit", ROW_GROUP_ROWS)
@@ -46,14 +32,3 @@ def write_clustered(points: DataFrame, path: str, n_files: int | None = None) ->
 
 def read_clustered(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).drop("located")
-
-
-def _with_curve_position(points: DataFrame) -> DataFrame:
-    """Add ``_z``: the bits of the whole-metre coordinates, interleaved."""
-    axes = {"_x": "lon", "_y": "lat"}
-    points = points.withColumns(
-        {name: (cell_index(axis, 1.0) + 2**30).bitwiseAND(2**31 - 1) for name, axis in axes.items()}
-    )
-    for shift, mask in _SPREAD_STEPS:
-        points = points.withColumns({name: F.expr(f"({name} | shiftleft({name}, {shift})) & {mask}") for name in axes})
-    return points.withColumn("_z", F.expr("_x | shiftleft(_y, 1)")).drop(*axes)

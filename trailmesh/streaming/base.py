@@ -45,10 +45,13 @@ class StreamJob(ABC):
             for name, writer in self.writers(self.read(reader, inbox)).items()
         ]
 
-    def catch_up(self, inbox: str, files_per_batch: int | None = None) -> None:
-        """Take the files that no earlier run has taken, then stop."""
+    def catch_up(self, inbox: str, files_per_batch: int | None = None, partitions: int | None = None) -> None:
+        """Take the files that no earlier run has taken, then stop. A job keeps its first run's `partitions`."""
         # A closing batch without data would only expire state, which the next run does anyway.
-        with settings.temporarily(self.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+        overrides = {"spark.sql.streaming.noDataMicroBatches.enabled": False}
+        if partitions:
+            overrides[settings.SHUFFLE_PARTITIONS] = partitions
+        with settings.temporarily(self.spark, overrides):
             queries = self.start(inbox, files_per_batch, availableNow=True)
         try:
             for query in queries:

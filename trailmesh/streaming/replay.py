@@ -37,9 +37,8 @@ def _replay(job: StreamJob, rows: DataFrame, file_format: str, deliveries: int)
 
     # Spark never merges state partitions, and even an empty one writes files in every batch.
     partitions = settings.tasks_for(rows, n_rows // deliveries, ROWS_PER_STATE_PARTITION)
-    with settings.temporarily(job.spark, settings.SHUFFLE_PARTITIONS, partitions):
-        for number in range(deliveries):
-            if files.exists(job.spark, waiting := f"{backlog}/delivery={number}"):
-                files.rename(job.spark, waiting, f"{inbox}/{number}")
-                job.catch_up(inbox)
+    for number in range(deliveries):
+        if files.exists(job.spark, waiting := f"{backlog}/delivery={number}"):
+            files.rename(job.spark, waiting, f"{inbox}/{number}")
+            job.catch_up(inbox, partitions=partitions)
     return job.result()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -13,7 +13,7 @@ from trailmesh.functions.spatial import is_located
 from trailmesh.functions.temporal import at_most_apart, day_of, year_and_month
 from trailmesh.geometry import Rectangle
 from trailmesh.operators.contacts import sightings
-from trailmesh.operators.segments import segment_endpoints
+from trailmesh.operators.segments import SEGMENT, segment_endpoints
 from trailmesh.operators.sessions import number_sessions, session_slot
 from trailmesh.sources import schemas
 from trailmesh.sources.stored import StoredTable, bucket_of
@@ -97,10 +97,17 @@ class QuadrantTransitions(StreamJob):
             arrived = workspace.stage(segment_endpoints(batch).withColumns(year_and_month()))
             self.endpoints.append(arrived.drop("day"))
             days = arrived.select("day").distinct()
-            candidates = self.endpoints.read_partitions_of(arrived).join(days, day_of() == F.col("day"), "semi")
-            counts = count_transitions(segment_endpoints(candidates), self.region, by=["day"])
+            candidates = self.endpoints.read_partitions_of(arrived).withColumn("day", day_of())
+            counts = count_transitions(self._outermost(candidates.join(days, "day", "semi")), self.region, by=["day"])
             # A day that has lost its last qualifying segment is withdrawn by a row of nulls.
             self.counts.write(counts.join(days, "day", "right"), batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read().where("same_quadrant IS NOT NULL")
+
+    @staticmethod
+    def _outermost(candidates: DataFrame) -> DataFrame:
+        """The true endpoints among those of single batches. A segment has few, so a window will do."""
+        segment = Window.partitionBy(*SEGMENT)
+        ends = candidates.withColumn("ends", F.array(F.min("ts").over(segment), F.max("ts").over(segment)))
+        return ends.where("array_contains(ends, ts)").drop("ends").distinct()
