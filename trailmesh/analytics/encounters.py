@@ -78,6 +78,7 @@ def find_convoys(fixes: DataFrame, radius: float = 100.0, min_minutes: int = 5)
         F.min("oid").alias("first_oid"),
         F.expr("struct(bit_xor(xxhash64(1, oid)), bit_xor(xxhash64(2, oid))) AS fingerprint"),
     )
+    # One set of objects is a group at most once a minute, which bounds this window by the calendar.
     identity = ["first_oid", "size", "fingerprint"]
     run = F.col("minute") - F.row_number().over(Window.partitionBy(*identity).orderBy("minute"))
     runs = groups.where("size > 1").withColumn("run", run).groupBy(*identity, "run")

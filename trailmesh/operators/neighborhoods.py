@@ -33,7 +33,7 @@ from trailmesh.operators import skew
 from trailmesh.operators.cogroup import map_cogroups
 
 # A crowded cell is divided into 4 by 4.
-SPLIT_BITS = 2
+SPLIT = 4
 QUERY_CELL = ["q_cx", "q_cy"]
 TARGET_CELL = ["t_cx", "t_cy"]
 BLOCK = ["_size", *QUERY_CELL, "_query_slice", "_target_slice"]
@@ -78,21 +78,22 @@ def search_neighborhoods(
     Targets matter only within `span` on both axes, and only if they agree in the `by` columns. The
     first cells are about `size` wide. Both inputs are read several times.
     """
-    size_bits, span_bits = (math.ceil(math.log2(min(max(length, 1.0), 2 * GRID_LIMIT))) for length in (size, span))
-    size = 2.0**size_bits
+    size = _power_of_two(max(size, 1.0))
     cells = _cells(queries, size, "q_", by), _cells(targets, size, "t_", by)
-    links = _first_links(*cells, max(span_bits - size_bits, 0), by)
+    links = _first_links(*cells, _doublings(size, max(size, _power_of_two(span))), by)
     levels, needs_merge = {}, False
     while True:
         links = workspace.checkpoint(_judge(links, search, size, by))
-        most_slices = dict(links.groupBy("crowded").agg(F.max("target_slices")).collect())
-        if False in most_slices:
+        summary = links.groupBy("crowded").agg(F.max("target_slices").alias("slices"), F.max("width").alias("width"))
+        state = {row.crowded: row for row in summary.collect()}
+        if settled := state.get(False):
             levels[size] = links.where("NOT crowded").withColumn("_size", F.lit(size))
-            needs_merge |= most_slices[False] > 1
-        if True not in most_slices:
+            needs_merge |= settled.slices > 1
+        if not (crowded := state.get(True)):
             break
-        links = _divide(links.where("crowded AND needed"), queries, targets, size, by)
-        size /= 2**SPLIT_BITS
+        # Sizes at which even the widest bounding box would stay in one piece are skipped.
+        finer = max(min(size, _power_of_two(crowded.width)) / SPLIT, SMALLEST_CELL)
+        links, size = _divide(links.where("crowded AND needed"), queries, targets, size, finer, by), finer
 
     schema = search.answer_schema(queries)
     arrow_schema = to_arrow_schema(schema)
@@ -108,6 +109,15 @@ def search_neighborhoods(
     return search.merge(answers, queries.columns) if needs_merge else answers
 
 
+def _power_of_two(length: float) -> float:
+    """The smallest usable cell size that covers `length`. Cells of such sizes nest exactly."""
+    return 2.0 ** math.ceil(math.log2(min(max(length, SMALLEST_CELL), 2 * GRID_LIMIT)))
+
+
+def _doublings(small: float, large: float) -> int:
+    return round(math.log2(large / small))
+
+
 def _in_cells(points: DataFrame, size: float | str, side: str) -> DataFrame:
     return points.withColumns({f"{side}cx": cell_index("lon", size), f"{side}cy": cell_index("lat", size)})
 
@@ -145,28 +155,32 @@ def _judge(links: DataFrame, search: NeighborhoodSearch, size: float, by: Sequen
     )
     # The more targets each slice of queries drags along, the larger the slices.
     queries_per_slice = f"least(greatest(candidates / 4, {capacity}), {2 * capacity})"
+    widths = ", ".join(f"{side}_max_{axis} - {side}_min_{axis}" for side in "qt" for axis in ("lon", "lat"))
     return links.where("needed OR is_head").select(
         *by,
         *QUERY_CELL,
         *TARGET_CELL,
         *("q_min_lon", "q_min_lat", "q_max_lon", "q_max_lat", "reach", "credit", "needed", "is_head"),
-        (search.is_crowded(capacity) & F.lit(size / 2**SPLIT_BITS >= SMALLEST_CELL)).alias("crowded"),
+        (search.is_crowded(capacity) & F.lit(size > SMALLEST_CELL)).alias("crowded"),
+        F.expr(f"greatest({widths}) AS width"),
         F.expr(f"ceil(q_rows / {queries_per_slice}) AS query_slices"),
         F.expr(f"greatest(1, ceil(candidates / {10 * capacity})) AS target_slices"),
     )
 
 
-def _divide(links: DataFrame, queries: DataFrame, targets: DataFrame, size: float, by: Sequence[str]) -> DataFrame:
-    """The links between the finer cells of linked cells."""
-    finer = links.select(*by, *QUERY_CELL, *TARGET_CELL, "credit")
+def _divide(
+    links: DataFrame, queries: DataFrame, targets: DataFrame, size: float, finer: float, by: Sequence[str]
+) -> DataFrame:
+    """The links between the `finer` cells of linked cells."""
+    divided = links.select(*by, *QUERY_CELL, *TARGET_CELL, "credit")
     for points, side, cell in ((targets, "t_", TARGET_CELL), (queries, "q_", QUERY_CELL)):
         inside = skew.join(_in_cells(points, size, side), links.select(*by, *cell).distinct(), [*by, *cell], "semi")
         parent = {"_parent_cx": cell[0], "_parent_cy": cell[1]}
-        children = _cells(inside, size / 2**SPLIT_BITS, side, by).withColumns(
-            {name: F.shiftright(index, SPLIT_BITS) for name, index in parent.items()}
+        children = _cells(inside, finer, side, by).withColumns(
+            {name: F.shiftright(index, _doublings(finer, size)) for name, index in parent.items()}
         )
-        finer = finer.withColumnsRenamed(dict(zip(cell, parent))).join(children, [*by, *parent]).drop(*parent)
-    return finer
+        divided = divided.withColumnsRenamed(dict(zip(cell, parent))).join(children, [*by, *parent]).drop(*parent)
+    return divided
 
 
 def _route(
