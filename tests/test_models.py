@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tests.support import ask, at, connect, rows_of
+from trailmesh import settings
 from trailmesh.models.anomalies import score_trips
 from trailmesh.models.corridors import find_corridors
 from trailmesh.models.destinations import place_centres
@@ -152,6 +153,13 @@ def test_a_seeded_fit_does_not_depend_on_partitioning(spark, data_dir, configure
     assert rows_of(query(spark, data_dir)) == first
 
 
+@pytest.mark.parametrize("query", [learning.travel_mode_classifier, learning.next_cell_model])
+def test_splitting_long_paths_changes_no_prediction(spark, awkward_dir, configure, query):
+    whole = rows_of(query(spark, awkward_dir))
+    configure(settings.GROUP_ROWS, 20)
+    assert rows_of(query(spark, awkward_dir)) == whole
+
+
 def test_later_fixes_do_not_change_a_forecast(spark, data_dir):
     fixes = read_table(spark, data_dir, "track_points")
     np.testing.assert_allclose(

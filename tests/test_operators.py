@@ -14,6 +14,7 @@ from tests.support import at, rows_of
 from trailmesh import settings
 from trailmesh.operators import skew
 from trailmesh.operators.components import chain_points, connected_components
+from trailmesh.operators.contacts import find_contacts
 from trailmesh.operators.density import position_densities
 from trailmesh.operators.distance_join import distance_join
 from trailmesh.operators.medians import aggregate_with_median
@@ -95,6 +96,15 @@ def test_nearest_join_without_any_site(spark):
     assert rows_of(nearest_join(point, spark.createDataFrame([(1, None, 0.0)], POINTS))) == [(1, 2, 1, None, None)]
 
 
+def test_a_dominant_object_is_not_compared_with_its_own_trail(spark):
+    # Comparing these fixes with each other would take 40 billion tests.
+    seen = spark.range(200_001).selectExpr(
+        "bigint(id = 0) AS oid", "TIMESTAMP_NTZ '2009-02-02 08:00:00' AS ts", "id / 1e4 + 60 AS lon", "99D AS lat"
+    )
+    contacts = find_contacts(seen).groupBy("oid_a", "oid_b").agg(F.count_distinct("distance_m"))
+    assert rows_of(contacts) == [(0, 1, 200_000)]
+
+
 def test_components_of_a_long_chain_and_a_hub(spark, any_limits):
     chain = random.Random(3).sample(range(700), 700)
     edges = [

@@ -37,6 +37,18 @@ def near_pois(points: DataFrame, sites: DataFrame, radius: float, **join_options
     return distance_join(points, sites, radius, prefix="poi_", **join_options)
 
 
+def poi_visits(points: DataFrame, sites: DataFrame, radius: float) -> DataFrame:
+    """The ``id`` of each of the `poi_sites` in range of a point, with the point's columns but its position.
+
+    A visit is listed once per site. Ids are attached last, so that many of them at one position do
+    not multiply the pairs.
+    """
+    visitor = [name for name in points.columns if name not in ("lon", "lat")]
+    pairs = near_pois(points, sites.drop("id").distinct(), radius, together=visitor)
+    visits = workspace.stage(pairs.select(*SITE, *visitor).distinct())
+    return skew.join(visits, sites.toDF("id", *SITE), SITE).drop(*SITE)
+
+
 def weekday_positions(fixes: DataFrame) -> DataFrame:
     """The distinct `MONTHLY_POSITION` rows of Monday to Friday: standing still counts once a month."""
     return fixes.where(is_weekday() & is_located()).withColumns(year_and_month()).select(*MONTHLY_POSITION).distinct()
@@ -107,7 +119,7 @@ def compare_years(
     """Every id's distinct weekday visitors in each year and in all together, ranked by the latter."""
     seen = fixes.where(in_years(years) & is_weekday() & F.isnotnull("oid"))
     seen = seen.selectExpr("oid", "year(ts) AS year", "lon", "lat")
-    visits = near_pois(seen, poi_sites(pois), radius, together=["oid"]).groupBy("id", "oid")
+    visits = poi_visits(seen, poi_sites(pois), radius).groupBy("id", "oid")
     visits = visits.agg(*[F.expr(f"bool_or(year = {year}) AS in_{year}") for year in years])
     counts = visits.unionByName(pois.select("id"), allowMissingColumns=True).groupBy("id")
     counts = workspace.checkpoint(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmesh import study, workspace
-from trailmesh.analytics.footfall import near_pois, poi_sites
+from trailmesh.analytics.footfall import poi_sites, poi_visits
 from trailmesh.functions.spatial import grid_cell
 from trailmesh.functions.temporal import day_of, is_before
 from trailmesh.operators import skew
@@ -39,8 +39,7 @@ def recommend_pois(
     """
     past = sightings(fixes).where(is_before(training_end))
     sites = poi_sites(pois)
-    visits = near_pois(past.drop("ts"), sites, radius, together=["oid"]).select("oid", "id").distinct()
-    visits = workspace.stage(visits)
+    visits = workspace.stage(poi_visits(past.drop("ts"), sites, radius).distinct())
     popularity = workspace.checkpoint(visits.groupBy("id").agg(F.count("*").alias("visitors")))
     visitors = visits.groupBy("oid").agg(F.count("*").alias("n_visited"))
 

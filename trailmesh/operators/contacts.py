@@ -31,19 +31,23 @@ def find_contacts(seen: DataFrame, metres: float = CONTACT_METRES, seconds: int
 
     Objects are alone most of the time, and then all that is near a fix is its own trail. So cells
     with a single object are found by a pre-aggregated pass and left out before any pair is formed.
+    In the other cells the object of one fix, drawn by hash, is not paired with itself either; an
+    object that dominates a cell is almost certain to be that one.
     """
     size, slot_seconds = cell_size(metres, RANGES_PER_CELL), max(RANGES_PER_CELL * seconds, 1)
     seen = seen.withColumn("until", F.expr(f"ts + {interval(seconds)}"))
-    in_slots = seen.withColumn(
-        "_slot", F.explode(F.sequence(time_slot(slot_seconds), time_slot(slot_seconds, "until")))
+    slots = F.sequence(time_slot(slot_seconds), time_slot(slot_seconds, "until"))
+    copies = in_reachable_cells(seen.withColumn("_slot", F.explode(slots)), metres, size, "_slot")
+    cells = copies.groupBy("_cell").agg(
+        F.expr("min(oid) < max(oid) AS is_shared"), F.expr("min_by(oid, xxhash64(oid, ts, lon, lat)) AS drawn")
     )
-    copies = in_reachable_cells(in_slots, metres, size, "_slot")
-    shared = copies.groupBy("_cell").agg(F.expr("min(oid) < max(oid) AS is_shared")).where("is_shared").select("_cell")
-    copies = workspace.stage(skew.join(copies, workspace.checkpoint(shared), ["_cell"], "semi").distinct())
+    copies = skew.join(copies, workspace.checkpoint(cells.where("is_shared").drop("is_shared")), ["_cell"])
+    copies = workspace.stage(copies.withColumn("_is_drawn", F.expr("oid = drawn")).drop("drawn").distinct())
 
     later = copies.where(F.col("_cell") == own_cell(size, time_slot(slot_seconds)))
+    later = later.withColumn("_is_drawn", F.expr("explode(IF(_is_drawn, array(false), array(false, true)))"))
     earlier = copies.withColumnsRenamed({name: f"other_{name}" for name in seen.columns})
-    contacts = skew.join(later, earlier, ["_cell"]).where(
+    contacts = skew.join(later, earlier, ["_cell", "_is_drawn"]).where(
         F.expr("oid <> other_oid AND other_ts <= ts AND ts <= other_until") & within("", "other_", metres)
     )
     extra = [name for name in seen.columns if name not in ("oid", "ts", "lon", "lat", "until")]
