@@ -5,6 +5,8 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tests.support import ask, at, connect, rows_of
 from trailmesh import settings
@@ -160,6 +162,12 @@ def test_splitting_long_paths_changes_no_prediction(spark, awkward_dir, configur
     assert rows_of(query(spark, awkward_dir)) == whole
 
 
+def test_two_modes_can_be_learned_in_a_session_that_has_observed_metrics(spark, awkward_dir):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    modes = {mode for _, mode in learning.travel_mode_classifier(spark, awkward_dir).collect()}
+    assert modes and modes <= {"walk", "bus"}
+
+
 def test_later_fixes_do_not_change_a_forecast(spark, data_dir):
     fixes = read_table(spark, data_dir, "track_points")
     np.testing.assert_allclose(

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmesh import study
+from trailmesh import study, workspace
 from trailmesh.functions.temporal import check_months
 from trailmesh.functions.text import month_in_line, once, without_line_breaks
 from trailmesh.jobs.arguments import check_paths
@@ -49,10 +49,9 @@ def write_months(lines: DataFrame, output: str, months: tuple[int, int] = study.
     kept = lines_of_months(lines, months)
     text.write_lines(kept, output)
 
-    report = Observation()
-    bad = _with_month(lines).where("month IS NULL").drop("month").observe(report, F.count("*").alias("n"))
+    bad = workspace.checkpoint(_with_month(lines).where("month IS NULL").drop("month"))
     bad.write.json(f"{output}/{BAD_LINES_FOLDER}")
-    if n_bad := report.get["n"]:
+    if n_bad := bad.count():
         log.warning("%d lines have no readable month; see %s/%s", n_bad, output, BAD_LINES_FOLDER)
     return kept
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 from itertools import pairwise
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,6 +55,11 @@ def classify_modes(fixes: DataFrame, labels: DataFrame, training_end: date = stu
 
     modes = StringIndexer(inputCol="mode", outputCol="label").fit(examples)
     forest = RandomForestClassifier(numTrees=40, maxDepth=6, minInstancesPerNode=2, seed=SEED)
-    predictions = forest.fit(modes.transform(examples)).transform(paths.where(~is_past))
+    model = forest.fit(modes.transform(examples))
+    if model.numClasses <= 2:
+        # A two-class model's training summary holds the session, which cannot always be sent to tasks.
+        model.save(saved := workspace.new_folder(fixes.sparkSession, "model"))
+        model = RandomForestClassificationModel.load(saved)
+    predictions = model.transform(paths.where(~is_past))
     names = IndexToString(inputCol="prediction", outputCol="predicted_mode", labels=modes.labels)
     return names.transform(predictions).select("tid", "predicted_mode")
