@@ -5,9 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trailmesh.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+BULKY_ROWS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
 
 _staged_in_scope: ContextVar[list[str] | None] = ContextVar("staged_in_scope", default=None)
 
@@ -54,26 +55,37 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now, as Parquet. The cheaper choice for large results that are read often."""
-    path = new_folder(rows.sparkSession, "stage")
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A `new_folder` that the enclosing `scope`, if there is one, removes at its end."""
+    path = new_folder(spark, purpose)
     if (staged := _staged_in_scope.get()) is not None:
         staged.append(path)
-    # Coordinates and times hardly repeat, so building dictionaries for them is wasted work.
-    rows.write.option("parquet.enable.dictionary", False).parquet(path)
+    return path
+
+
+def stage(rows: DataFrame, bulky: bool = False) -> DataFrame:
+    """Compute `rows` now, as Parquet. The cheaper choice for large results that are read often.
+
+    Rows of a megabyte or more are `bulky`; writers and readers then hold only a few at a time.
+    """
+    path = scratch_folder(rows.sparkSession, "stage")
+    # Coordinates, times and hashes hardly repeat, so building dictionaries for them is wasted work.
+    rows.write.option("parquet.enable.dictionary", False).options(**(BULKY_ROWS if bulky else {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def scope(spark: SparkSession) -> Iterator[None]:
-    """On leaving, remove the folders that `checkpoint` and `stage` made inside the block.
+def scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """On leaving, remove the folders that `checkpoint`, `stage` and `scratch_folder` made inside the block.
 
     Use it around work whose results are written before the block ends, such as one batch of a stream.
+    It yields a form of `stage` for results that must outlive the block.
     """
     staged: list[str] = []
+    outside = copy_context()
     outer = _staged_in_scope.set(staged)
     try:
-        yield
+        yield lambda rows: outside.run(stage, rows)
     finally:
         _staged_in_scope.reset(outer)
         for path in staged:
