@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from itertools import combinations, product
 
 from pyspark.sql import SparkSession
 
 from trailmesh.sources import files
 
-ENTRIES_INSPECTED = 20
+# The names of what Spark's writers and this library's jobs leave in an output folder.
+OWN_ENTRY = re.compile(r"part-\d{5}.*|\..+\.crc|\.spark-staging-.+|_(SUCCESS|temporary|bad_lines|update)")
 
 
 def check_paths(spark: SparkSession, inputs: Sequence[str], outputs: Sequence[str]) -> None:
@@ -24,7 +26,14 @@ def check_paths(spark: SparkSession, inputs: Sequence[str], outputs: Sequence[st
         if files.overlap(spark, path, other):
             raise ValueError(f"output {path} overlaps {other}")
     for path in outputs:
-        if files.exists(spark, path):
-            for name in files.first_entries(spark, path, ENTRIES_INSPECTED):
-                if not name.startswith(("part-", "_", ".")) and "=" not in name:
-                    raise ValueError(f"will not replace {path}: {name} is not the output of an earlier run")
+        if files.exists(spark, path) and (name := next(_foreign_entries(spark, path), None)):
+            raise ValueError(f"will not replace {path}: {name} is not the output of an earlier run")
+
+
+def _foreign_entries(spark: SparkSession, path: str) -> Iterator[str]:
+    """All that no job has written, in a folder and in its partition folders."""
+    for name in files.entries(spark, path):
+        if "=" in name and files.is_folder(spark, path) and files.is_folder(spark, f"{path}/{name}"):
+            yield from (f"{name}/{inner}" for inner in _foreign_entries(spark, f"{path}/{name}"))
+        elif not OWN_ENTRY.fullmatch(name):
+            yield name

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fnmatch import fnmatchcase
 
 from pyspark.sql import SparkSession
@@ -36,14 +37,17 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(location))
 
 
-def first_entries(spark: SparkSession, path: str, limit: int) -> list[str]:
-    """Names of up to `limit` entries of a folder, or the name of a file."""
+def entries(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names of all entries of a folder, or the name of a file."""
     system, location = locate(spark, path)
-    entries = system.listStatusIterator(location)
-    names = []
-    while len(names) < limit and entries.hasNext():
-        names.append(entries.next().getPath().getName())
-    return names
+    listing = system.listStatusIterator(location)
+    while listing.hasNext():
+        yield listing.next().getPath().getName()
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, location = locate(spark, path)
+    return system.getFileStatus(location).isDirectory()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -57,6 +61,15 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot rename {source} to {target}")
 
 
+def move_parts_up(spark: SparkSession, folder: str, prefix: str) -> None:
+    """Move the part files of a folder that was just written into its parent, with a new start to their names."""
+    for name in [name for name in entries(spark, folder) if name.startswith("part-")]:
+        rename(spark, f"{folder}/{name}", f"{folder.rpartition('/')[0]}/{prefix}{name.removeprefix('part-')}")
+    system, location = locate(spark, folder)
+    # Without recursion, this can remove nothing but the folder, and only if it is empty now.
+    system.delete(location, False)
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     system, location = locate(spark, path)
     stream = system.create(location, True)
@@ -67,8 +80,14 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Store one short line of bookkeeping, replacing the earlier one."""
-    write_bytes(spark, path, text.encode("ascii"))
+    """Store one short line of bookkeeping, replacing the earlier one. Readers never see half of it."""
+    write_bytes(spark, f"{path}.next", text.encode("ascii"))
+    source, target = (locate(spark, qualified(spark, name))[1] for name in (f"{path}.next", path))
+    mode = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+    overwrite = spark.sparkContext._gateway.new_array(mode, 1)
+    overwrite[0] = mode.OVERWRITE
+    contexts = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
+    contexts.getFileContext(target.toUri(), spark._jsc.hadoopConfiguration()).rename(source, target, overwrite)
 
 
 def read_note(spark: SparkSession, path: str) -> str | None:
