@@ -12,6 +12,8 @@ from trailmesh import settings, workspace
 
 # What a row costs in a broadcast hash table, besides its values.
 ROW_OVERHEAD_BYTES = 48
+# Files this many times the broadcast limit are not scanned just to learn that they are too large.
+HOPELESS_FACTOR = 256
 
 # Keys are weighed on a sample. It decides only where rows are joined, never which ones.
 SAMPLE_RATE = 0.01
@@ -55,11 +57,21 @@ def salted_join(
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure `rows`. Spark's own estimate overlooks exploded rows and compressed text."""
+    if _scanned_bytes(rows) > HOPELESS_FACTOR * max(settings.broadcast_bytes(rows), 1 << 20):
+        return False
     widths = [_width(f"`{field.name}`", field.dataType) for field in rows.schema]
     size = rows.selectExpr(f"sum({ROW_OVERHEAD_BYTES}L + {' + '.join(widths)})").first()[0]
     return (size or 0) <= settings.broadcast_bytes(rows)
 
 
+def _scanned_bytes(rows: DataFrame) -> int:
+    """The size of the files that `rows` are merely selected from; 0 for any other plan."""
+    plan = rows._jdf.queryExecution().analyzed()
+    while (kind := plan.nodeName()) in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.relation().sizeInBytes() if kind == "LogicalRelation" else 0
+
+
 def _width(value: str, kind: DataType) -> str:
     """SQL for the bytes that a value takes in a row."""
     if isinstance(kind, (StringType, BinaryType)):

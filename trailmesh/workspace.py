@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import atexit
 import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar, copy_context
 from functools import cache
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from trailmesh.sources import files
@@ -56,13 +59,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A `new_folder` that the enclosing `scope`, if there is one, removes at its end."""
+    """A `new_folder` that is removed at the end of the enclosing `scope`, or else when this process exits."""
     path = new_folder(spark, purpose)
     if (staged := _staged_in_scope.get()) is not None:
         staged.append(path)
+    else:
+        atexit.register(_remove_at_exit, *files.locate(spark, path))
     return path
 
 
+def _remove_at_exit(system: JavaObject, location: JavaObject) -> None:
+    # The JVM may be gone by now, and with it any way to reach the folder.
+    with suppress(Py4JError, ConnectionError):
+        system.delete(location, True)
+
+
 def stage(rows: DataFrame, bulky: bool = False) -> DataFrame:
     """Compute `rows` now, as Parquet. The cheaper choice for large results that are read often.
 
