@@ -6,10 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's casts alone are too generous: they take "1d" for a number and "2009" for a time.
-DECIMAL_NUMBER = r"^\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
+JAVA_LITERAL = "[0-9.][dDfFxX]"
 WALL_CLOCK_TIME = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\r?\z"
 
 
+def quoted(name: str) -> str:
+    """A column name in a form that Spark reads whole, whatever dots or spaces it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def once(value: Column) -> Column:
     """`value` as a one-row generator. Spark copies a plain expression into every filter that uses it."""
     return F.explode(F.array(value))
@@ -19,10 +24,15 @@ def parse_id(field: str) -> Column:
     return F.expr(f"try_cast({field} AS BIGINT)")
 
 
+def parse_double(field: str) -> Column:
+    """A decimal number, with or without an exponent or surrounding white space; or NaN or an infinity."""
+    return F.expr(f"CASE WHEN {field} NOT RLIKE '{JAVA_LITERAL}' THEN try_cast({field} AS DOUBLE) END")
+
+
 def parse_number(field: str) -> Column:
-    """A finite decimal number, with or without an exponent or surrounding white space."""
-    number = f"CASE WHEN {field} RLIKE r'{DECIMAL_NUMBER}' THEN try_cast({field} AS DOUBLE) END"
-    return F.expr(f"nullif(nullif({number}, double('inf')), double('-inf'))")
+    """What `parse_double` reads, if that is finite."""
+    value = parse_double(field)
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def parse_time(field: str) -> Column:

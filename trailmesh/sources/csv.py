@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from trailmesh.functions.temporal import TIME_FORMAT
-from trailmesh.functions.text import is_blank, once, parse_id, parse_number, parse_time, without_trailing_cr
+from trailmesh.functions.text import (
+    is_blank,
+    once,
+    parse_double,
+    parse_id,
+    parse_number,
+    parse_time,
+    without_trailing_cr,
+)
 from trailmesh.sources import schemas
 
 # Text with a comma or a quote stands in double quotes, with \" for a quote. The same dialect is
@@ -30,9 +38,9 @@ READ_OPTIONS = QUOTING | {"lineSep": "\n", "maxColumns": "1000000", "timestampNT
 # Fixes hold no text, so a stray quote must not swallow the commas after it.
 FIX_OPTIONS = READ_OPTIONS | {"quote": ""}
 
-# The CSV parser converts only the coordinates, so that a search can skip lines before their
-# times are parsed, which costs the most.
-FIX_FIELDS = "tid STRING, oid STRING, lon DOUBLE, lat DOUBLE, ts STRING"
+# The CSV parser only splits lines. All readers then convert fields by the rules of `functions.text`.
+FIX_FIELDS = "tid STRING, oid STRING, lon STRING, lat STRING, ts STRING"
+POI_FIELDS = "id STRING, tags STRING, lon STRING, lat STRING"
 
 OK, FIELD_COUNT, BAD_VALUE = "ok", "field_count", "bad_value"
 
@@ -54,12 +62,20 @@ def parse_fixes(lines: DataFrame, parse_times: bool = True) -> DataFrame:
 
 def _typed_fixes(fields: DataFrame, parse_times: bool) -> DataFrame:
     ts = once(parse_time("ts")) if parse_times else _last_text_field("ts")
-    return fields.withColumns({"tid": parse_id("tid"), "oid": parse_id("oid"), "ts": ts})
+    # Positions come first, so that a search can skip lines before their times are parsed, which costs the most.
+    typed = _with_position(fields).withColumns({"tid": parse_id("tid"), "oid": parse_id("oid"), "ts": ts})
+    return typed.select(*schemas.FIX_COLUMNS)
+
+
+def _with_position(fields: DataFrame) -> DataFrame:
+    position = F.inline(F.array(F.struct(parse_double("lon").alias("lon"), parse_double("lat").alias("lat"))))
+    return fields.select(*(name for name in fields.columns if name not in ("lon", "lat")), position)
 
 
 def read_pois(spark: SparkSession, path: str, escape: str = "\\") -> DataFrame:
     """Lines of ``id,tags,lon,lat``. Pass ``escape='"'`` for files that double their quotes."""
-    pois = spark.read.schema(schemas.POI).options(**READ_OPTIONS | {"escape": escape}).csv(path)
+    fields = spark.read.schema(POI_FIELDS).options(**READ_OPTIONS | {"escape": escape}).csv(path)
+    pois = _with_position(fields).withColumn("id", parse_id("id"))
     ends_after_tags = F.expr("lon IS NULL AND lat IS NULL")
     return pois.withColumn("tags", F.when(ends_after_tags, _last_text_field("tags")).otherwise(F.col("tags")))
 
@@ -72,7 +88,7 @@ def read_checked_fixes(reader: DataFrameReader | DataStreamReader, path: str) ->
     """One row per non-blank line, batch or stream: the fix, its ``status`` and its ``raw_line``."""
     # With every field declared as text, only a wrong field count makes a line malformed.
     fields = (
-        reader.schema("tid STRING, oid STRING, lon STRING, lat STRING, ts STRING, malformed STRING")
+        reader.schema(f"{FIX_FIELDS}, malformed STRING")
         .options(**FIX_OPTIONS, columnNameOfCorruptRecord="malformed")
         .csv(path)
     )
@@ -87,7 +103,7 @@ def read_checked_pois(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.text(path, lineSep="\n").select(without_trailing_cr("value").alias("raw_line"))
     record = F.from_csv(
         "raw_line",
-        "id STRING, tags STRING, lon STRING, lat STRING, malformed STRING",
+        f"{POI_FIELDS}, malformed STRING",
         READ_OPTIONS | {"columnNameOfCorruptRecord": "malformed"},
     )
     records = lines.where(~is_blank("raw_line")).withColumn("record", once(record))
