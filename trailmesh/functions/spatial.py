@@ -10,12 +10,23 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from trailmesh.functions.text import quoted
 from trailmesh.geometry import Circle, Rectangle
 
 # Grids end here, far beyond any map, so that arithmetic on cell numbers cannot overflow.
 GRID_LIMIT = 2.0**50
 SMALLEST_CELL = 2.0**-10
 
+# The names of a position's two columns, or a prefix that stands before ``lon`` and ``lat``.
+Position = tuple[str, str] | str
+POSITION = ("lon", "lat")
+
+
+def axes(position: Position) -> list[str]:
+    """The two columns of a position, quoted for SQL."""
+    names = [position + axis for axis in POSITION] if isinstance(position, str) else position
+    return [quoted(name) for name in names]
+
 
 def double(value: float) -> str:
     """`value` as a SQL double; a bare ``1.5`` would be a decimal."""
@@ -26,43 +37,44 @@ def is_finite(*values: str) -> Column:
     return F.expr(" AND ".join(f"abs({value}) < double('inf')" for value in values))
 
 
-def is_located() -> Column:
-    """Whether ``lon`` and ``lat`` give a usable position."""
-    return is_finite("lon", "lat")
+def is_located(position: Position = POSITION) -> Column:
+    """Whether a position is usable."""
+    return is_finite(*axes(position))
 
 
-def squared_distance(first: str, second: str) -> Column:
-    """Between two positions, each named by the prefix of its ``lon`` and ``lat`` columns."""
-    return _squared_length(f"{first}lon - {second}lon", f"{first}lat - {second}lat")
+def squared_distance(first: Position, second: Position) -> Column:
+    return _squared_length(*(f"{one} - {other}" for one, other in zip(axes(first), axes(second))))
 
 
-def distance(first: str, second: str) -> Column:
+def distance(first: Position, second: Position) -> Column:
     return F.sqrt(squared_distance(first, second))
 
 
-def within(first: str, second: str, radius: float) -> Column:
+def within(first: Position, second: Position, radius: float) -> Column:
     return squared_distance(first, second) <= float(radius) * radius
 
 
-def squared_distance_to(lon: float, lat: float) -> Column:
-    return _squared_length(f"lon - {double(lon)}", f"lat - {double(lat)}")
+def squared_distance_to(lon: float, lat: float, position: Position = POSITION) -> Column:
+    x, y = axes(position)
+    return _squared_length(f"{x} - {double(lon)}", f"{y} - {double(lat)}")
 
 
 def _squared_length(dx: str, dy: str) -> Column:
     return F.expr(f"({dx}) * ({dx}) + ({dy}) * ({dy})")
 
 
-def in_rectangle(rectangle: Rectangle, prefix: str = "") -> Column:
+def in_rectangle(rectangle: Rectangle, position: Position = POSITION) -> Column:
+    x, y = axes(position)
     return F.expr(
-        f"{prefix}lon >= {double(rectangle.min_lon)} AND {prefix}lon <= {double(rectangle.max_lon)} AND "
-        f"{prefix}lat >= {double(rectangle.min_lat)} AND {prefix}lat <= {double(rectangle.max_lat)}"
+        f"{x} >= {double(rectangle.min_lon)} AND {x} <= {double(rectangle.max_lon)} AND "
+        f"{y} >= {double(rectangle.min_lat)} AND {y} <= {double(rectangle.max_lat)}"
     )
 
 
-def in_circle(circle: Circle) -> Column:
+def in_circle(circle: Circle, position: Position = POSITION) -> Column:
     """The bounding square is tested too, because a scan can push that down but not the distance."""
-    is_near = squared_distance_to(circle.lon, circle.lat) <= float(circle.radius) * circle.radius
-    return in_rectangle(circle.bounds()) & is_near
+    is_near = squared_distance_to(circle.lon, circle.lat, position) <= float(circle.radius) * circle.radius
+    return in_rectangle(circle.bounds(), position) & is_near
 
 
 def cell_index(coordinate: str, size: float | str) -> Column:
@@ -80,8 +92,14 @@ def grid_cell(size: float | str, prefix: str = "") -> dict[str, Column]:
 
 
 def cell_centre(size: float, prefix: str = "") -> list[Column]:
-    """The centre of the cell that holds a position, as ``lon`` and ``lat`` with the `prefix`."""
-    return [((cell_index(axis, size) + 0.5) * size).alias(prefix + axis) for axis in ("lon", "lat")]
+    """The centre of the cell that holds a position, as ``lon`` and ``lat`` with the `prefix`.
+
+    A coordinate beyond the grid stays as it is.
+    """
+    return [
+        F.coalesce(F.when(F.abs(axis) < GRID_LIMIT, (cell_index(axis, size) + 0.5) * size), axis).alias(prefix + axis)
+        for axis in POSITION
+    ]
 
 
 def cells_between(low: str, high: str, size: float | str) -> Column:
@@ -135,7 +153,13 @@ def squared_box_span(first: str, second: str) -> Column:
     return _squared_length(span.format(first, second, "lon"), span.format(first, second, "lat"))
 
 
-def squared_gap_to_box(box: str) -> Column:
-    """From ``lon``, ``lat`` to the nearest point of a bounding box."""
-    gap = "greatest(0D, {0}min_{1} - {1}, {1} - {0}max_{1})"
-    return _squared_length(gap.format(box, "lon"), gap.format(box, "lat"))
+def squared_gap_to_box(box: str, position: Position = POSITION) -> Column:
+    """From a position to the nearest point of a bounding box."""
+    gap = "greatest(0D, {0}min_{1} - {2}, {2} - {0}max_{1})"
+    return _squared_length(*(gap.format(box, *names) for names in zip(POSITION, axes(position))))
+
+
+def squared_span_to_box(box: str, position: Position = POSITION) -> Column:
+    """From a position to the farthest corner of a bounding box."""
+    span = "greatest({0}max_{1} - {2}, {2} - {0}min_{1})"
+    return _squared_length(*(span.format(box, *names) for names in zip(POSITION, axes(position))))

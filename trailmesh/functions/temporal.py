@@ -82,7 +82,7 @@ def interval(seconds: float) -> str:
     return f"INTERVAL '{seconds:.6f}' SECOND"
 
 
-def time_slot(seconds: int, ts: str = "ts") -> Column:
+def time_slot(seconds: float, ts: str = "ts") -> Column:
     """Number of the slot of `seconds` that holds a time, counted from `EARLIEST`."""
     return F.expr(f"({ts} - {EARLIEST}) DIV {interval(seconds)}")
 

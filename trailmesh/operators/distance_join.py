@@ -4,11 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmesh import workspace
-from trailmesh.functions.spatial import SMALLEST_CELL, cell_index, cell_key, cells_between, double, is_located, within
+from trailmesh.functions.spatial import (
+    POSITION,
+    SMALLEST_CELL,
+    Position,
+    axes,
+    cell_index,
+    cell_key,
+    cells_between,
+    double,
+    is_located,
+    within,
+)
 from trailmesh.geometry import check_radius, with_rounding_margin
 from trailmesh.operators import skew
 
@@ -18,6 +29,8 @@ def distance_join(
     right: DataFrame,
     radius: float,
     *,
+    left_position: tuple[str, str] = POSITION,
+    right_position: tuple[str, str] = POSITION,
     prefix: str = "other_",
     by: Sequence[str] = (),
     radii_per_cell: float = 1.0,
@@ -26,26 +39,30 @@ def distance_join(
 ) -> DataFrame:
     """Every pair of a left and a right row at most `radius` apart and equal in the `by` columns.
 
-    Right columns whose names clash, ``lon`` and ``lat`` among them, get the `prefix`. Repeated rows
-    multiply, and rows without a position never match. Pass the smaller side as `right`.
+    Each side's position is a pair of column names. Right columns whose names clash get the `prefix`.
+    Repeated rows multiply, and rows without a position never match. Pass the smaller side as `right`.
 
-    One side stays in its own cell and the other visits each cell that it can reach, so a pair meets
-    exactly once. Larger cells mean fewer visits but more distance tests. If `right` is small, it is
-    broadcast and the left rows look up their cells where they are. Otherwise copies of the right
-    rows do the visiting, in a `skew.salted_join`, for which a costly left side is staged first.
+    A left row stays in its own cell and copies of a right row visit each cell that it can reach, so a
+    pair meets exactly once. Larger cells mean fewer copies but more distance tests.
     """
     size = cell_size(radius, radii_per_cell)
+    taken = {name.lower() for name in left.columns}
+    renamed = {name: prefix + name for name in right.columns if name.lower() in taken and name not in by}
+    other = tuple(prefix + name if name.lower() in taken else name for name in right_position)
+    hosts = in_own_cell(left, size, left_position)
+    visitors = in_reachable_cells(right.withColumnsRenamed(renamed), radius, size, position=other)
+    return join_cells(hosts, visitors, by, together, left_is_costly).where(within(left_position, other, radius))
+
+
+def join_cells(
+    hosts: DataFrame, visitors: DataFrame, by: Sequence[str], together: Sequence[str] | None, hosts_are_costly: bool
+) -> DataFrame:
+    """Join on ``_cell``. Few `visitors` are broadcast; a `skew.salted_join` stages costly `hosts` first."""
     keys = [*by, "_cell"]
-    renamed = {name: prefix + name for name in set(left.columns) & set(right.columns) - set(by)}
-    if skew.fits_broadcast(right):
-        pairs = in_reachable_cells(left, radius, size).join(
-            F.broadcast(in_own_cell(right, size).withColumnsRenamed(renamed)), keys
-        )
-    else:
-        hosts = in_own_cell(workspace.stage(left) if left_is_costly else left, size)
-        visitors = in_reachable_cells(right, radius, size).withColumnsRenamed(renamed)
-        pairs = skew.salted_join(hosts, visitors, keys, together=together)
-    return pairs.where(within("", prefix, radius)).drop("_cell")
+    if skew.fits_broadcast(visitors):
+        return hosts.join(F.broadcast(visitors), keys).drop("_cell")
+    hosts = workspace.stage(hosts) if hosts_are_costly else hosts
+    return skew.salted_join(hosts, visitors, keys, together=together).drop("_cell")
 
 
 def distance_self_join(points: DataFrame, radius: float, by: Sequence[str] = ()) -> DataFrame:
@@ -57,25 +74,27 @@ def cell_size(radius: float, radii_per_cell: float = 1.0) -> float:
     return max(check_radius(radius) * radii_per_cell, SMALLEST_CELL)
 
 
-def own_cell(size: float, *more_indexes: Column | str) -> Column:
+def own_cell(size: float, *more_indexes: Column | str, position: Position = POSITION) -> Column:
     """The ``_cell`` that holds a row's position."""
-    return cell_key(cell_index("lon", size), cell_index("lat", size), *more_indexes)
+    return cell_key(*(cell_index(axis, size) for axis in axes(position)), *more_indexes)
 
 
-def in_own_cell(points: DataFrame, size: float) -> DataFrame:
-    return points.where(is_located()).withColumn("_cell", own_cell(size))
+def in_own_cell(points: DataFrame, size: float, position: Position = POSITION) -> DataFrame:
+    return points.where(is_located(position)).withColumn("_cell", own_cell(size, position=position))
 
 
-def in_reachable_cells(points: DataFrame, radius: float, size: float, *more_indexes: str) -> DataFrame:
+def in_reachable_cells(
+    points: DataFrame, radius: float, size: float, *more_indexes: str, position: Position = POSITION
+) -> DataFrame:
     """The located rows, once for each ``_cell`` that may hold a point within `radius` of them.
 
     `more_indexes` name columns with further dimensions of the grid, which the key then replaces.
     """
-    reach = double(with_rounding_margin(radius))
+    reach, (x, y) = double(with_rounding_margin(radius)), axes(position)
     return (
-        points.where(is_located())
-        .withColumn("_cx", cells_between(f"lon - {reach}", f"lon + {reach}", size))
-        .withColumn("_cy", cells_between(f"lat - {reach}", f"lat + {reach}", size))
+        points.where(is_located(position))
+        .withColumn("_cx", cells_between(f"{x} - {reach}", f"{x} + {reach}", size))
+        .withColumn("_cy", cells_between(f"{y} - {reach}", f"{y} + {reach}", size))
         .withColumn("_cell", cell_key("_cx", "_cy", *more_indexes))
         .drop("_cx", "_cy", *more_indexes)
     )

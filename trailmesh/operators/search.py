@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailmesh.functions.spatial import in_circle, in_rectangle, squared_distance_to
+from trailmesh.functions.spatial import POSITION, Position, in_circle, in_rectangle, squared_distance_to
 from trailmesh.geometry import Circle, Rectangle
 
 
-def search_rectangle(points: DataFrame, rectangle: Rectangle) -> DataFrame:
-    return points.where(in_rectangle(rectangle))
+def search_rectangle(points: DataFrame, rectangle: Rectangle, position: Position = POSITION) -> DataFrame:
+    """The rows whose `position`, a pair of column names, is inside the rectangle."""
+    return points.where(in_rectangle(rectangle, position))
 
 
-def search_circle(points: DataFrame, circle: Circle) -> DataFrame:
-    """The rows inside the circle, with their ``distance_m`` from its centre."""
-    inside = points.where(in_circle(circle))
-    return inside.withColumn("distance_m", F.sqrt(squared_distance_to(circle.lon, circle.lat)))
+def search_circle(points: DataFrame, circle: Circle, position: Position = POSITION) -> DataFrame:
+    """The rows whose `position` is inside the circle, with their ``distance_m`` from its centre."""
+    inside = points.where(in_circle(circle, position))
+    return inside.withColumn("distance_m", F.sqrt(squared_distance_to(circle.lon, circle.lat, position)))
 
 
 def label_quadrants(points: DataFrame, region: Rectangle) -> DataFrame:
