@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import ask, connect
+from tests.support import ask, connect, rows_of
 from trailmesh import settings
 from trailmesh.plans import estimates, sql
 from trailmesh.plans.areas import HOLDS
@@ -41,10 +41,13 @@ def test_speed_quantiles(spark, folder):
 
 
 def test_neighbor_counts(spark, folder, configure):
-    # Low enough that the busier blocks count as crowded, and so are approximated.
+    roomy = rows_of(estimates.approx_neighbor_count(spark, folder))
+    # Low enough that the busier blocks count as crowded.
     configure(settings.GROUP_ROWS, 100)
+    estimate = estimates.approx_neighbor_count(spark, folder).checkpoint()
+    assert rows_of(estimate) == roomy
     rows = ask(
-        connect(folder, estimate=estimates.approx_neighbor_count(spark, folder)),
+        connect(folder, estimate=estimate),
         f"""WITH exact AS (
             SELECT a.*, count(*) FILTER ({sql.metres("a.", "b.")} <= 80) AS low, count(*) AS high
             FROM (SELECT DISTINCT lon, lat FROM track_points) a JOIN track_points b ON {sql.near("a.", "b.", 120)}

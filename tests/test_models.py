@@ -1,7 +1,7 @@
 """Models beat simple rules on held-out data, never peek at it, and can be repeated."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -15,8 +15,10 @@ from trailmesh.models.corridors import find_corridors
 from trailmesh.models.destinations import place_centres
 from trailmesh.models.durations import predict_durations
 from trailmesh.models.forecast import forecast_traffic
+from trailmesh.models.recommendations import recommend_pois
 from trailmesh.models.travel_modes import classify_modes
 from trailmesh.plans import learning, sql
+from trailmesh.sources import schemas
 from trailmesh.sources.tables import read_table
 from trailmesh.study import REGION
 
@@ -208,6 +210,58 @@ def test_planted_oddities_are_flagged_and_a_gps_spike_is_not(make_fixes):
     ]
 
 
+def test_a_detour_on_a_rare_connection_is_flagged(make_fixes):
+    fixes = [fix for tid in range(8) for fix in trip(tid, [(50, 50), (20_050, 50)])]
+    fixes += trip(100, [(4050, 50), (9050, 50)])
+    fixes += trip(101, [(10_050, 50), (10_050, 2050), (15_050, 2050), (15_050, 50)])
+    scored = score_trips(make_fixes(fixes))
+    assert scored.where("off_route_share IS NOT NULL").count() == 10
+    assert rows_of(scored.where("is_unusual").select("tid", "reason")) == [(101, "off_route")]
+
+
+def on_circle(radius, degrees):
+    return radius * math.cos(math.radians(degrees)), radius * math.sin(math.radians(degrees))
+
+
+def test_slanted_round_and_slow_roads_are_one_corridor_each(make_fixes):
+    between_bearings = [trip(tid, [(0, 0), on_circle(6000, 11.25 + (tid % 2 - 0.5) / 5)]) for tid in range(40)]
+    ring = [
+        [(tid, tid, x - 9000, y, at(5 * step)) for step in range(73) for x, y in [on_circle(500, 5 * step + 9 * tid)]]
+        for tid in range(100, 140)
+    ]
+    two_hours = [trip(tid, [(0, 9000), (9000, 9000)], speed=1.25) for tid in range(200, 203)]
+    silent = [[(tid, tid, x, 20_000, at(x)) for x in (0, 100, 5000, 5100)] for tid in range(300, 305)]
+    corridors = find_corridors(make_fixes(sum(between_bearings + ring + two_hours + silent, [])))
+    found = corridors.orderBy("length_m").collect()
+    assert [(corridor.n_trajectories, corridor.peak_trajectories) for corridor in found] == [(40, 40), (40, 40), (3, 3)]
+    assert [corridor.length_m for corridor in found] == pytest.approx([1000 * math.pi, 6000, 9000], abs=300)
+
+
+def test_long_trips_are_predicted_long_and_a_reused_id_does_not_spoil_that(make_fixes):
+    starts = {tid: 1000 * tid + (2e7 if tid >= 200 else 0) for tid in range(220)}
+    fixes = [(tid, 1, tid, 0, at(start)) for tid, start in starts.items()]
+    fixes += [(tid, 1, 90_000, 0, at(start + (6 * 3600 if tid % 40 else 9e6))) for tid, start in starts.items()]
+    hours = [row.predicted_seconds / 3600 for row in predict_durations(make_fixes(fixes)).collect()]
+    assert hours == pytest.approx([6] * 20, rel=0.1)
+
+
+def test_recommendations_equal_scoring_every_poi(spark, make_fixes):
+    rng = np.random.default_rng(0)
+    sites = {poi: (300.0 * (poi % 20) + 16_000 * (poi >= 160), 300.0 * (poi // 20)) for poi in range(200)}
+    chance = {poi: 0.3 if 100 <= poi < 160 else 0.6 for poi in sites}
+    visits = {(oid, poi) for oid in range(1, 12) for poi in sites if rng.random() < chance[poi]}
+    visits |= {(0, poi) for poi in range(110)} | {(12, 199)}
+    visitors, known = Counter(poi for _, poi in visits), {(oid, poi >= 160) for oid, poi in visits}
+    expected = []
+    for oid in range(13):
+        scores = {poi: n * (1 + 4 * math.log(1 + ((oid, poi >= 160) in known))) for poi, n in visitors.items()}
+        best = sorted((poi for poi in scores if (oid, poi) not in visits), key=lambda poi: (-scores[poi], poi))
+        expected += [(oid, place, poi) for place, poi in enumerate(best[:10], 1)]
+    pois = spark.createDataFrame([(poi, None, *site) for poi, site in sites.items()], schemas.POI)
+    fixes = make_fixes([(oid, oid, *sites[poi], at(0)) for oid, poi in visits])
+    assert rows_of(recommend_pois(fixes, pois)) == expected
+
+
 def test_crossing_roads_are_separate_corridors(make_fixes):
     level = [trip(tid, [(0, 2000 + tid), (4000, 2000 + tid)][:: 1 if tid % 2 else -1]) for tid in range(8)]
     diagonal = [trip(tid, [(tid, 0), (3000 + tid, 3000)]) for tid in range(20, 25)]

@@ -7,11 +7,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailmesh.functions.spatial import distance
+from trailmesh import settings, workspace
+from trailmesh.functions.spatial import distance, double
 from trailmesh.functions.temporal import at_most_apart, seconds_between, slot_start, time_slot
 from trailmesh.kernels.arrays import columns
 from trailmesh.kernels.paths import douglas_peucker
-from trailmesh.operators.paths import PATH_POINT, POINT, paths_of, steps_of
+from trailmesh.operators import skew
+from trailmesh.operators.paths import POINT, paths_of, steps_of
 from trailmesh.operators.timelines import Timelines, map_timelines
 
 # Nothing in a town moves faster than this, in metres per second.
@@ -76,14 +78,61 @@ def resample(fixes: DataFrame, period: int = 60, max_gap: float = 300) -> DataFr
 def simplify(paths: Timelines, tolerance: float = 25.0) -> Timelines:
     """The points that Douglas-Peucker keeps: every other lies within `tolerance` of the kept line.
 
-    A very long path is simplified piece by piece, which also keeps the ends of its pieces.
+    Spark finds the upper splits of a very long path, until its stretches fit a task. So the result
+    does not depend on which paths count as long.
     """
+    keys = list(paths.keys)
+    schema = paths.short.select(*keys, *POINT).schema
 
     def keep_shape(points: pa.RecordBatch, starts: np.ndarray) -> pa.RecordBatch:
         keep = douglas_peucker(*columns(points, "lon", "lat"), starts, tolerance)
-        return points.select(["tid", *POINT]).filter(keep)
+        return points.select(schema.names).filter(keep)
 
-    short = map_timelines(paths.short, ["tid"], keep_shape, PATH_POINT)
+    short = map_timelines(paths.short, keys, keep_shape, schema)
     if paths.long is None:
         return Timelines(paths.keys, short)
-    return Timelines(paths.keys, short, map_timelines(paths.long_in_pieces(), ["tid", "piece"], keep_shape, PATH_POINT))
+    points = workspace.stage(paths.select("lon", "lat").numbered("number").long)
+    inside = _points_of(_upper_splits(points, keys, tolerance), points, keys)
+    inside = inside.where("NOT is_straight OR number IN (first.number, last.number)")
+    stretches = inside.select(*keys, *POINT, F.col("first.number").alias("stretch"))
+    return Timelines(paths.keys, short, map_timelines(stretches, [*keys, "stretch"], keep_shape, schema).distinct())
+
+
+def _upper_splits(points: DataFrame, keys: list[str], tolerance: float) -> DataFrame:
+    """Stretches from a ``first`` to a ``last`` point, each of which fits a task or ``is_straight`` enough."""
+    point = "struct(number, lon, lat)"
+    stretches = points.groupBy(*keys).agg(F.expr(f"min({point}) AS first"), F.expr(f"max({point}) AS last"))
+    stretches = workspace.checkpoint(stretches.withColumn("is_straight", F.lit(False)))
+    is_open = F.expr(f"NOT is_straight AND last.number - first.number > {settings.group_rows(points)}")
+    preference = F.struct(
+        _squared_distance_to_chord().alias("error"),
+        F.expr("-abs(2 * number - first.number - last.number)"),
+        -F.col("number"),
+        F.expr(f"{point} AS point"),
+    )
+    while not stretches.where(is_open).isEmpty():
+        inner = _points_of(stretches.where(is_open), points, keys).where("number NOT IN (first.number, last.number)")
+        worst = inner.groupBy(*keys, "first", "last").agg(F.max(preference).alias("worst"))
+        stretch = "named_struct('first', {}, 'last', {}, 'is_straight', {})".format
+        halves = f"array({stretch('first', 'worst.point', False)}, {stretch('worst.point', 'last', False)})"
+        whole = f"array({stretch('first', 'last', True)})"
+        split = worst.selectExpr(*keys, f"inline(IF(worst.error > {double(tolerance * tolerance)}, {halves}, {whole}))")
+        stretches = workspace.stage(stretches.where(~is_open).unionByName(split))
+    return stretches
+
+
+def _points_of(stretches: DataFrame, points: DataFrame, keys: list[str]) -> DataFrame:
+    """Each stretch with each of its points. They meet page by page, so that no path is a hot key."""
+    page = settings.group_rows(points)
+    pages = stretches.withColumn("page", F.expr(f"explode(sequence(first.number DIV {page}, last.number DIV {page}))"))
+    paged = points.withColumn("page", F.expr(f"number DIV {page}"))
+    return skew.join(paged, pages, [*keys, "page"]).where("number BETWEEN first.number AND last.number")
+
+
+def _squared_distance_to_chord() -> Column:
+    """The same arithmetic, step for step, as the kernel's."""
+    px, py = (F.col(axis) - F.col(f"first.{axis}") for axis in ("lon", "lat"))
+    dx, dy = (F.col(f"last.{axis}") - F.col(f"first.{axis}") for axis in ("lon", "lat"))
+    length = dx * dx + dy * dy
+    along = F.least(F.greatest((px * dx + py * dy) / F.when(length > 0, length).otherwise(1), F.lit(0)), F.lit(1))
+    return (px - along * dx) * (px - along * dx) + (py - along * dy) * (py - along * dy)

@@ -18,11 +18,12 @@ def douglas_peucker(x: np.ndarray, y: np.ndarray, starts: np.ndarray, tolerance:
         error = _squared_distance_to_chord(x, y, point, first[stretch], last[stretch])
         borders = np.searchsorted(stretch, np.arange(len(first) + 1))
         worst = np.maximum.reduceat(error, borders[:-1])
-        # Of equally far points the middle one is taken, so that a zigzag needs few passes.
-        farthest = np.flatnonzero(error == worst[stretch])
-        ties = np.searchsorted(farthest, borders)
+        # Of equally far points the one nearest the middle is taken, so that a zigzag needs few passes.
+        farthest = error == worst[stretch]
+        stretch, point = stretch[farthest], point[farthest]
+        point = point[np.lexsort([abs(2 * point - (first + last)[stretch]), stretch])]
         strays = worst > tolerance * tolerance
-        cut = point[farthest[(ties[:-1] + ties[1:] - 1) // 2]][strays]
+        cut = point[np.searchsorted(stretch, np.arange(len(first)))][strays]
         keep[cut] = True
         first, last = np.r_[first[strays], cut], np.r_[cut, last[strays]]
     return keep

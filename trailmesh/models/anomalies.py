@@ -31,8 +31,9 @@ def score_trips(
     Peers are the other trips between the same two zones or, with fewer than `min_peers` of those, the
     other trips of about the same straight distance. A trip is a ``detour`` if its length, and ``slow``
     if its duration, is over `threshold` standard deviations above theirs on a logarithmic scale. It
-    is ``off_route`` if most of its cells are hardly used between those zones. GPS spikes are dropped
-    first, so that a bad fix is no detour.
+    is ``off_route`` if most of its cells are hardly used between those zones. Where the zones have too few
+    trips to tell, it is off route if it joins two busy cells mostly by cells that no other trip uses.
+    GPS spikes are dropped first, so that a bad fix is no detour.
     """
     steps = workspace.stage(steps_of(drop_spikes(paths_of(fixes))).select("tid", "ts", "lon", "lat", "metres"))
     trips = trips_of(steps).join(steps.groupBy("tid").agg(F.sum("metres").alias("length_m")), "tid")
@@ -49,7 +50,10 @@ def score_trips(
     regular, rare = trips.where("n_trips IS NOT NULL"), trips.where("n_trips IS NULL")
 
     compared = _against_peers(regular, regular, CONNECTION).unionByName(_against_peers(rare, trips, ["range"]))
-    compared = compared.join(_off_route_shares(steps, regular, cell), "tid", "left")
+    cells = steps.withColumns(grid_cell(cell)).groupBy("tid", "cx", "cy")
+    cells = workspace.stage(cells.agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
+    shares = _off_route_shares(cells, regular).unionByName(_untrodden_shares(cells, rare, min_peers))
+    compared = compared.join(shares, "tid")
     reason = F.expr(
         f"""CASE WHEN n_peers < {min_peers} THEN NULL WHEN length_m_score > {threshold} THEN 'detour'
         WHEN off_route_share > 0.5 THEN 'off_route' WHEN seconds_score > {threshold} THEN 'slow' END"""
@@ -69,10 +73,16 @@ def _against_peers(trips: DataFrame, population: DataFrame, keys: Sequence[str])
     return skew.join(trips, workspace.checkpoint(groups), keys).selectExpr("tid", *CONNECTION, "n_peers", *comparisons)
 
 
-def _off_route_shares(points: DataFrame, trips: DataFrame, cell: float) -> DataFrame:
-    cells = points.withColumns(grid_cell(cell)).select("tid", "cx", "cy").distinct()
-    cells = workspace.stage(cells.join(trips.select("tid", *CONNECTION, "n_trips"), "tid"))
+def _off_route_shares(cells: DataFrame, trips: DataFrame) -> DataFrame:
+    cells = workspace.stage(cells.select("tid", "cx", "cy").join(trips.select("tid", *CONNECTION, "n_trips"), "tid"))
     route = [*CONNECTION, "cx", "cy"]
     shared = skew.join(cells, cells.groupBy(*route).agg(F.count("*").alias("n_passing")), route)
     is_off_route = f"n_passing - 1 < {USUAL_CELL_SHARE} * (n_trips - 1)"
     return shared.groupBy("tid").agg(F.expr(f"avg(int({is_off_route})) AS off_route_share"))
+
+
+def _untrodden_shares(cells: DataFrame, trips: DataFrame, min_peers: int) -> DataFrame:
+    traffic = workspace.checkpoint(cells.groupBy("cx", "cy").agg(F.expr("count(*) - 1 AS n_others")))
+    passed = skew.join(cells.join(trips, "tid", "semi"), traffic, ["cx", "cy"])
+    ends_are_busy = f"least(min_by(n_others, first_ts), max_by(n_others, last_ts)) >= {min_peers}"
+    return passed.groupBy("tid").agg(F.expr(f"IF({ends_are_busy}, avg(int(n_others = 0)), 0) AS off_route_share"))

@@ -1,89 +1,129 @@
 """Travel corridors, by partitioning paths into straight pieces and grouping those (Lee et al., 2007).
 
-Pieces are grouped through a grid instead of by comparing them in pairs, so a road that a million
-trips use costs no more per trip than a quiet one.
+Pieces are grouped through grids instead of by comparing them in pairs, so a road that a million
+trips use costs no more per trip than a quiet one. Only grid cells are compared, with the bounded
+number of cells around them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+from itertools import pairwise
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmesh import workspace
 from trailmesh.analytics.trips import TOP_SPEED, drop_spikes, simplify
+from trailmesh.functions.spatial import distance
+from trailmesh.functions.temporal import seconds_between
 from trailmesh.operators import skew
 from trailmesh.operators.components import connected_components
-from trailmesh.operators.paths import paths_of, steps_of
+from trailmesh.operators.distance_join import distance_join
+from trailmesh.operators.paths import POINT, paths_of, steps_of
 
 # Directions, with both senses alike. Each has a grid of its own, turned to lie along it.
 BEARINGS = 8
-CELL = ["bearing", "along", "across"]
-
-# A longer piece is a gap in the record rather than travel.
-MAX_PIECE_SECONDS = 3600
+# A direction is kept as the cosine and sine of twice its angle, so that opposite senses average well.
+PLACE = ("lon", "lat", "cos2", "sin2")
+# The largest difference in direction, in degrees, within one road and from one station of it to the next.
+SAME_ROAD_ANGLE, BEND_ANGLE = 20, 35
+# A longer silence between two fixes is a gap in the record rather than travel.
+MAX_STEP_SECONDS = 900
 
 
 def find_corridors(fixes: DataFrame, width: float = 150.0, min_paths: int = 3, min_length: float = 600.0) -> DataFrame:
     """One row per corridor: its traffic, its length and its representative ``line`` as WKT.
 
-    A corridor is a chain of cells that at least `min_paths` trajectories pass in the cell's direction,
-    and that are no quieter than the cells to their sides. ``n_trajectories`` counts all that use
-    any part of it, and ``peak_trajectories`` those at its busiest cell.
+    Cells that lie side by side and run the same way, in whichever grid, merge into a station. A corridor
+    is a chain of stations with at least `min_paths` trajectories, each of which is the nearest one ahead
+    of the other. It follows bends, may close into a ring, and passes over crossing roads.
+    ``n_trajectories`` counts all that use any part of it, and ``peak_trajectories`` those at its busiest
+    station.
     """
     passages = workspace.stage(_passages(fixes, width))
-    cells = passages.groupBy(*CELL).agg(
-        F.count("*").alias("traffic"), F.avg("lon").alias("lon"), F.avg("lat").alias("lat")
-    )
-    sideways = Window.partitionBy("bearing", "along").orderBy("across").rangeBetween(-1, 1)
-    ridges = cells.where(F.col("traffic") >= min_paths).withColumn("peak", F.max("traffic").over(sideways))
-    ridges = workspace.checkpoint(ridges.where("traffic = peak").withColumn("node", F.xxhash64(*CELL)))
+    cells = workspace.checkpoint(passages.groupBy("node").agg(*_summary()))
+    abreast = _aligned(cells, 1.2 * width, width, SAME_ROAD_ANGLE).where(f"abs(along) <= {width / 2}")
+    busiest = F.expr("max(struct(other_traffic, other_node AS b)) AS top")
+    busiest = abreast.groupBy(F.col("node").alias("a")).agg(busiest)
+    passages = skew.join(passages, connected_components(busiest.select("a", "top.b")), ["node"])
+    passages = passages.drop("node").withColumnRenamed("component", "node")
+    stations = workspace.checkpoint(passages.groupBy("node").agg(*_summary()).where(F.col("traffic") >= min_paths))
 
-    ahead = ridges.selectExpr(
-        "node AS a", "bearing", "along + 1 AS along", "explode(sequence(across - 1, across + 1)) AS across"
+    in_line = _aligned(stations, 2.5 * width, width, BEND_ANGLE).where("node <> other_node")
+    nearest = in_line.groupBy("node", F.col("along") > 0).agg(
+        F.expr("min(struct(round(abs(along) + abs(across), 3), other_node AS node)) AS next")
     )
-    chains = connected_components(ahead.join(ridges.withColumnRenamed("node", "b"), CELL))
-    members = workspace.checkpoint(ridges.join(chains, "node"))
+    links = nearest.groupBy(F.least("node", "next.node").alias("a"), F.greatest("node", "next.node").alias("b")).count()
+    links = workspace.checkpoint(links.where("count > 1"))
+    neighbours = links.selectExpr("stack(2, a, b, b, a) AS (node, next)").groupBy("node")
+    members = stations.join(neighbours.agg(F.collect_set("next").alias("next")), "node")
+    members = workspace.checkpoint(members.join(connected_components(links), "node"))
 
-    users = skew.join(passages.select(*CELL, "tid"), members.select(*CELL, "component"), CELL)
+    users = skew.join(passages.select("node", "tid"), members.select("node", "component"), ["node"])
     users = users.groupBy("component").agg(F.count_distinct("tid").alias("n_trajectories"))
-    corridors = _centre_lines(members).where(F.col("length_m") >= min_length).join(users, "component")
-    return corridors.select("corridor_id", "n_trajectories", "peak_trajectories", "length_m", "line")
+    fields = "component BIGINT, corridor_id BIGINT, peak_trajectories BIGINT, length_m DOUBLE, line STRING"
+    corridors = members.groupBy("component").applyInArrow(_centre_line, fields).where(F.col("length_m") >= min_length)
+    return corridors.join(users, "component").select(
+        "corridor_id", "n_trajectories", "peak_trajectories", "length_m", "line"
+    )
 
 
 def _passages(fixes: DataFrame, width: float) -> DataFrame:
-    """One row per trajectory and `CELL` that a straight piece of it runs along, with its mean position."""
-    pieces = steps_of(simplify(drop_spikes(paths_of(fixes)), width / 3))
-    pieces = pieces.where(f"metres >= {width} AND speed <= {TOP_SPEED} AND seconds <= {MAX_PIECE_SECONDS}")
+    """One row per trajectory and cell ``node`` that a straight piece of it runs along, with its mean `PLACE`."""
+    points = drop_spikes(paths_of(fixes)).shift(POINT, prev=-1)
+    seconds = seconds_between("prev_ts", "ts")
+    after_gap = (seconds > MAX_STEP_SECONDS) | (distance("prev_", "") > TOP_SPEED * seconds)
+    legs = points.counting("leg", after_gap).transform(lambda rows: rows.select("tid", "leg", *POINT), "leg")
+    pieces = steps_of(simplify(legs, width / 6)).where("metres > 0")
+
     marks = pieces.withColumn("n", F.ceil(2 * F.col("metres") / width))
-    marks = marks.withColumn("mark", F.expr("explode(sequence(1, n))"))
-    marks = marks.selectExpr(
+    marks = marks.withColumn("mark", F.expr("explode(sequence(1, n))")).selectExpr(
         "tid",
-        f"int(pmod(rint(atan2(next_lat - lat, next_lon - lon) / pi() * {BEARINGS}), {BEARINGS})) AS bearing",
+        "atan2(next_lat - lat, next_lon - lon) AS angle",
         *(f"{axis} + (next_{axis} - {axis}) * (mark - 0.5D) / n AS {axis}" for axis in ("lon", "lat")),
     )
-    angle = f"bearing * pi() / {BEARINGS}"
-    turned = {
-        "along": F.expr(f"floor((lon * cos({angle}) + lat * sin({angle})) / {width})"),
-        "across": F.expr(f"floor((lat * cos({angle}) - lon * sin({angle})) / {width})"),
-    }
-    return marks.withColumns(turned).groupBy(*CELL, "tid").agg(F.avg("lon").alias("lon"), F.avg("lat").alias("lat"))
+    bearing = F.pmod(F.rint(F.col("angle") / math.pi * BEARINGS).cast("int"), F.lit(BEARINGS))
+    cell = (F.floor(offset / width) for offset in _turned(F.col("lon"), F.col("lat"), bearing * math.pi / BEARINGS))
+    direction = {"cos2": F.cos(2 * F.col("angle")), "sin2": F.sin(2 * F.col("angle"))}
+    marks = marks.withColumns(direction).groupBy(F.xxhash64(bearing, *cell).alias("node"), "tid")
+    return marks.agg(*(F.avg(name).alias(name) for name in PLACE))
 
 
-def _centre_lines(members: DataFrame) -> DataFrame:
-    """Per chain, a line with one vertex per cell of its length, so its size is bounded by the map."""
-    vertices = members.groupBy("component", "along").agg(
-        *[F.expr(f"round(sum({axis} * traffic) / sum(traffic), 1) AS {axis}") for axis in ("lon", "lat")],
-        F.min("node").alias("node"),
-        F.max("traffic").alias("traffic"),
-    )
-    lines = vertices.groupBy("component").agg(
-        F.min("node").alias("corridor_id"),
-        F.max("traffic").alias("peak_trajectories"),
-        F.expr("sort_array(collect_list(struct(along, lon, lat))) AS v"),
-    )
-    leg = "hypot(v[i].lon - v[i - 1].lon, v[i].lat - v[i - 1].lat)"
-    return lines.selectExpr(
-        "* EXCEPT (v)",
-        f"aggregate(sequence(1, size(v) - 1), 0D, (metres, i) -> metres + {leg}) AS length_m",
-        "concat('LINESTRING (', array_join(transform(v, p -> concat(p.lon, ' ', p.lat)), ', '), ')') AS line",
-    )
+def _summary() -> list[Column]:
+    """Rounded, so that the order of a summation leaves no trace."""
+    return [F.count_distinct("tid").alias("traffic"), *(F.round(F.avg(name), 4).alias(name) for name in PLACE)]
+
+
+def _turned(x: Column, y: Column, angle: Column) -> tuple[Column, Column]:
+    return x * F.cos(angle) + y * F.sin(angle), y * F.cos(angle) - x * F.sin(angle)
+
+
+def _aligned(places: DataFrame, radius: float, width: float, degrees: float) -> DataFrame:
+    """Pairs of nearby `places` that run about the same way, with the other's offset ``along`` and ``across``."""
+    pairs = distance_join(places, places, radius)
+    own, other = F.atan2("sin2", "cos2") / 2, F.atan2("other_sin2", "other_cos2") / 2
+    along, across = _turned(F.col("other_lon") - F.col("lon"), F.col("other_lat") - F.col("lat"), own)
+    pairs = pairs.where(F.abs(F.cos(own - other)) >= math.cos(math.radians(degrees)))
+    return pairs.withColumns({"along": along, "across": across}).where(F.abs("across") <= width)
+
+
+def _centre_line(chain: pa.Table) -> pa.Table:
+    """Walk a chain from one end, or once around a ring. It has one station per cell of its length."""
+    stations = {station["node"]: station for station in chain.to_pylist()}
+    start = min(stations, key=lambda node: (len(stations[node]["next"]), node))
+    walk = [stations.pop(start)]
+    while ahead := [node for node in walk[-1]["next"] if node in stations]:
+        walk.append(stations.pop(min(ahead)))
+    if len(walk) > 2 and start in walk[-1]["next"]:
+        walk.append(walk[0])
+    vertices = [(round(station["lon"], 1), round(station["lat"], 1)) for station in walk]
+    corridor = {
+        "component": walk[0]["component"],
+        "corridor_id": start,
+        "peak_trajectories": max(station["traffic"] for station in walk),
+        "length_m": math.fsum(math.dist(*leg) for leg in pairwise(vertices)),
+        "line": f"LINESTRING ({', '.join(f'{lon} {lat}' for lon, lat in vertices)})",
+    }
+    return pa.Table.from_pylist([corridor])

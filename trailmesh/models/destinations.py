@@ -52,18 +52,17 @@ def place_centres(ends: DataFrame, k: int = 16, tolerance: float = 25.0) -> Data
     if k < 2:
         raise ValueError(f"k must be at least 2, got {k}")
     ends = workspace.checkpoint(ends)
-    examples = training_set(ends.select("lon", "lat"))
+    examples = training_set(ends.groupBy("lon", "lat").agg(F.count("*").alias("weight")))
     if examples is None:
         return _with_nearest(ends, [(0.0, 0.0)]).select("tid", "centre_id", "centre_lon", "centre_lat")
-    vectors = examples.select(array_to_vector(F.array("lon", "lat")).alias("features"))
-    fitted = KMeans(k=k, seed=SEED, maxIter=50, tol=tolerance / 2).fit(vectors)
+    vectors = examples.select(array_to_vector(F.array("lon", "lat")).alias("features"), "weight")
+    fitted = KMeans(k=k, seed=SEED, maxIter=50, tol=tolerance / 2, weightCol="weight").fit(vectors)
     centres = sorted({tuple(map(float, centre)) for centre in fitted.clusterCenters()})
 
     while True:
         clusters = _with_nearest(examples, centres).groupBy("centre_id", "centre_lon", "centre_lat")
-        clusters = clusters.agg(
-            F.avg("lon").alias("lon"), F.avg("lat").alias("lat"), F.expr("max(struct(squared, lon, lat)) AS outlier")
-        ).collect()
+        means = [F.expr(f"sum({axis} * weight) / sum(weight) AS {axis}") for axis in ("lon", "lat")]
+        clusters = clusters.agg(*means, F.expr("max(struct(squared, lon, lat)) AS outlier")).collect()
         outliers = sorted((cluster.outlier for cluster in clusters if cluster.outlier.squared > 0), reverse=True)
         spare = [(outlier.lon, outlier.lat) for outlier in outliers[: k - len(clusters)]]
         drift = max(abs(complex(row.lon - row.centre_lon, row.lat - row.centre_lat)) for row in clusters)

@@ -23,23 +23,28 @@ FEATURES = (
     "end_lon",
     "end_lat",
 )
+# Beyond this error in the logarithm, a trip pulls on the fit no harder however far off it is.
+HUBER_DELTA = 0.7
 
 
 def predict_durations(fixes: DataFrame, training_end: date = study.TRAINING_END) -> DataFrame:
     """Actual and predicted seconds of each trip from `training_end` on; null without earlier trips.
 
     A random forest learns the logarithm of the duration, so errors count relative to a trip's length.
+    A trajectory id that is used again months later looks like a months-long trip. So a first forest is
+    refitted under Huber's loss, which limits each trip's pull away from the trips that resemble it.
     """
     trips = trips_of(fixes).withColumn("straight_m", distance("start_", "end_"))
     trips = workspace.checkpoint(trips.select("tid", "start_ts", "seconds", feature_vector(FEATURES)))
     is_past = is_before(training_end, "start_ts")
-    # A trajectory id that is used again months later must not pass for a months-long trip.
-    examples = training_set(trips.where(is_past).selectExpr("features", "ln(least(seconds, 4 * 3600)) AS label"))
+    examples = training_set(trips.where(is_past).selectExpr("features", "ln(seconds) AS label"))
     if examples is None:
         return trips.where(~is_past).selectExpr("tid", "seconds AS actual_seconds", "double(NULL) AS predicted_seconds")
 
     forest = RandomForestRegressor(
         numTrees=30, maxDepth=6, minInstancesPerNode=15, featureSubsetStrategy="0.5", seed=SEED
     )
-    predictions = forest.fit(examples).transform(trips.where(~is_past))
+    pull = f"greatest(-{HUBER_DELTA}, least({HUBER_DELTA}, label - prediction))"
+    tempered = forest.fit(examples).transform(examples).selectExpr("features", f"prediction + {pull} AS label")
+    predictions = forest.fit(tempered).transform(trips.where(~is_past))
     return predictions.selectExpr("tid", "seconds AS actual_seconds", "exp(prediction) AS predicted_seconds")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmesh import study, workspace
@@ -13,14 +13,13 @@ from trailmesh.functions.spatial import grid_cell
 from trailmesh.functions.temporal import day_of, is_before
 from trailmesh.operators import skew
 from trailmesh.operators.contacts import sightings
-from trailmesh.operators.ranking import top_k_per_group, with_running_total
+from trailmesh.operators.ranking import ranked, top_k_per_group
 
 # How much the logarithm of the days spent in a POI's district raises its score.
 FAMILIARITY_WEIGHT = 4.0
-# Locals have been to many of a district's leading POIs already, so its list is longer than an offer.
-LEADERS_PER_OFFER = 10
-# An object that has been almost everywhere walks down the overall list in pages of this length.
+# An object that has been almost everywhere walks down a ranking in pages of this length.
 PAGE = 10_000
+DISTRICT = ["cx", "cy"]
 
 
 def recommend_pois(
@@ -34,8 +33,8 @@ def recommend_pois(
     """For each object with a visit before `training_end`: `k` ids that others visited, best ``place`` first.
 
     A POI scores by its number of visitors, and by how many days the object has spent in its district.
-    An object is offered the leading POIs of each district that it knows. Where that gives fewer than
-    `k`, it walks down a list of all visited POIs until it has `k` or none is left.
+    The result is that of scoring every POI for every object. Yet an object reads the ranking of each
+    district that it knows, and the overall one, only `k` places further than it has visits there.
     """
     past = sightings(fixes).where(is_before(training_end))
     sites = poi_sites(pois)
@@ -43,36 +42,26 @@ def recommend_pois(
     popularity = workspace.checkpoint(visits.groupBy("id").agg(F.count("*").alias("visitors")))
     visitors = visits.groupBy("oid").agg(F.count("*").alias("n_visited"))
 
-    by_district = sites.withColumns(grid_cell(district)).select("cx", "cy", "id").distinct().join(popularity, "id")
-    leaders = top_k_per_group(by_district, ["cx", "cy"], [F.desc("visitors"), "id"], LEADERS_PER_OFFER * k)
-    haunts = past.withColumns(grid_cell(district)).groupBy("oid", "cx", "cy")
+    located = sites.withColumns(grid_cell(district)).select(*DISTRICT, "id").distinct()
+    located = workspace.checkpoint(located.join(popularity, "id"))
+    visited = skew.join(visits, located, ["id"]).groupBy("oid", *DISTRICT).agg(F.count("*").alias("n_visited"))
+    haunts = past.withColumns(grid_cell(district)).groupBy("oid", *DISTRICT)
     haunts = haunts.agg(F.count_distinct(day_of()).alias("days"))
-    local = skew.join(haunts.join(visitors, "oid", "semi"), workspace.checkpoint(leaders), ["cx", "cy"])
-    local = local.selectExpr("oid", "id", f"visitors * (1 + {FAMILIARITY_WEIGHT} * ln(1 + days)) AS score")
-    chosen = workspace.checkpoint(_best_unvisited(local, visits, k))
+    haunts = haunts.join(visitors, "oid", "semi").join(visited, ["oid", *DISTRICT], "left").fillna(0, "n_visited")
 
-    short = visitors.join(chosen.where(F.col("place") == k), "oid", "anti")
-    if not short.isEmpty():
-        chosen = _best_unvisited(chosen.drop("place").unionByName(_fallbacks(short, popularity, k)), visits, k)
+    offers = _leaders(haunts, located, DISTRICT, k).unionByName(
+        _leaders(visitors.withColumn("days", F.lit(0)), popularity, [], k)
+    )
+    score = F.expr(f"visitors * (1 + {FAMILIARITY_WEIGHT} * ln(1 + days))")
+    offers = offers.groupBy("oid", "id").agg(F.max(score).alias("score"))
+    chosen = top_k_per_group(offers.join(visits, ["oid", "id"], "anti"), ["oid"], [F.desc("score"), "id"], k)
     return chosen.select("oid", "place", "id")
 
 
-def _best_unvisited(offers: DataFrame, visits: DataFrame, k: int) -> DataFrame:
-    unvisited = offers.groupBy("oid", "id").agg(F.max("score").alias("score")).join(visits, ["oid", "id"], "anti")
-    return top_k_per_group(unvisited, ["oid"], [F.desc("score"), "id"], k)
-
-
-def _fallbacks(objects: DataFrame, popularity: DataFrame, k: int) -> DataFrame:
-    """The most popular ``n_visited + k`` POIs for each object, of which at least `k` must be new to it."""
-    # Equally popular POIs are dealt into 2^20 lots, so that no window has to hold all of them.
-    lots = popularity.withColumn("lot", F.expr("shiftleft(-visitors, 20) + pmod(xxhash64(id), shiftleft(1, 20))"))
-    offsets = with_running_total(lots.groupBy("lot").count(), "lot", "count").select("lot", "before")
-    rank = F.col("before") + F.row_number().over(Window.partitionBy("lot").orderBy("id"))
-    ranking = workspace.checkpoint(lots.join(offsets, "lot").select(rank.alias("rank"), "id", "visitors"))
-    pages = objects.selectExpr(
-        "oid", f"n_visited + {k} AS depth", f"explode(sequence(1, n_visited + {k}, {PAGE})) AS top"
-    )
-    wanted = pages.repartition("oid", "top").selectExpr(
-        "oid", f"explode(sequence(top, least(top + {PAGE - 1}, depth))) AS rank"
-    )
-    return skew.join(wanted, ranking, ["rank"]).selectExpr("oid", "id", "double(visitors) AS score")
+def _leaders(readers: DataFrame, pois: DataFrame, area: list[str], k: int) -> DataFrame:
+    """The most popular ``n_visited + k`` POIs of each reader's `area`, of which at least `k` must be new to it."""
+    ranking = workspace.checkpoint(ranked(pois, area, [F.desc("visitors"), "id"]))
+    tops = F.expr(f"explode(sequence(1, n_visited + {k}, {PAGE}))")
+    pages = readers.withColumn("top", tops).repartition("oid", "top")
+    wanted = pages.withColumn("rank", F.expr(f"explode(sequence(top, least(top + {PAGE - 1}, n_visited + {k})))"))
+    return skew.join(wanted, ranking, [*area, "rank"]).select("oid", "id", "visitors", "days")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from trailmesh import settings, workspace
-from trailmesh.functions.spatial import SMALLEST_CELL, cell_centre
+from trailmesh.functions.spatial import SMALLEST_CELL, cell_centre, is_located
 from trailmesh.geometry import check_radius
 from trailmesh.kernels.arrays import columns
 from trailmesh.kernels.proximity import weight_within
@@ -46,18 +46,18 @@ def most_neighbors(points: DataFrame, radius: float, k: int) -> DataFrame:
 def position_densities(points: DataFrame, radius: float, tolerance: float = 0.0) -> DataFrame:
     """Each distinct position with ``n_points``: the rows in range, its own included.
 
-    With a `tolerance`, the rows of crowded blocks are counted as if they lay at the centres of small
-    cells. However dense a spot is, a circle then holds a fixed number of positions, and every count
-    lies between the exact ones for `radius` minus and plus the tolerance.
+    With a `tolerance`, all rows are counted as if they lay at the centres of small cells. However dense
+    a spot is, a circle then holds a fixed number of positions, and every count lies between the exact
+    ones for `radius` minus and plus the tolerance.
     """
     if not 0 <= tolerance <= check_radius(radius):
         raise ValueError(f"the tolerance must lie between 0 and the radius, got {tolerance}")
-
-    def count_snapped(records: DataFrame, positions: DataFrame, radius: float) -> DataFrame:
-        return count_within(records, _snapped(positions, 0.99 * tolerance * math.sqrt(2)), radius)
-
-    positions = points.selectExpr("lon", "lat", "1 AS weight")
-    return _count_around(positions, radius, count_snapped if tolerance else count_within).drop("weight")
+    positions = points.where(is_located()).selectExpr("lon", "lat", "1 AS weight")
+    if tolerance < SMALLEST_CELL:
+        return _count_around(positions, radius).drop("weight")
+    asking = positions.selectExpr("lon", "lat", "0 AS weight", "true AS is_query")
+    counted = _snapped(positions, 0.99 * tolerance * math.sqrt(2)).withColumn("is_query", F.lit(False))
+    return _count_around(asking.unionByName(counted), radius).where("is_query").drop("weight", "is_query")
 
 
 def count_within(queries: DataFrame, targets: DataFrame, radius: float, by: Sequence[str] = ()) -> DataFrame:
@@ -93,7 +93,8 @@ def _count_around(
 
     def count_block(block: pa.Table) -> pa.Table:
         home = block.filter(block["is_home"]).select([*record, "weight"])
-        found = weight_within(*columns(home, "lon", "lat"), *columns(block, "lon", "lat", "weight"), radius)
+        targets = block.filter(block["weight"].to_numpy() > 0)
+        found = weight_within(*columns(home, "lon", "lat"), *columns(targets, "lon", "lat", "weight"), radius)
         return home.append_column("n_points", pa.array(found))
 
     def count_blocks(rows: DataFrame) -> DataFrame:
@@ -104,7 +105,8 @@ def _count_around(
     if full.isEmpty():
         return count_blocks(copies)
     crowd = workspace.stage(records_of(skew.join(copies, full, ["_cell"], "semi")))
-    positions = crowd.groupBy("_cell", "lon", "lat").agg(F.sum("weight").alias("weight")).drop("_cell").distinct()
+    positions = crowd.where("weight > 0").groupBy("_cell", "lon", "lat").agg(F.sum("weight").alias("weight"))
+    positions = positions.drop("_cell").distinct()
     in_crowds = count_crowd(crowd.where("is_home").select(*record, "weight"), workspace.stage(positions), radius)
     return count_blocks(skew.join(copies, full, ["_cell"], "anti")).unionByName(in_crowds)
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trailmesh import workspace
+
 BLOCK_BITS = 12
 
 
@@ -25,6 +27,15 @@ def top_k_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Colum
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
+def ranked(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """All rows with their ``rank``, from 1, in their group. A large group is ranked in ranges, by several tasks."""
+    ranges = workspace.checkpoint(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
+    before = F.sum("count").over(Window.partitionBy(*group).orderBy("_range")) - F.col("count")
+    offsets = ranges.groupBy(*group, "_range").count().select(*group, "_range", before.alias("rank"))
+    in_range = F.row_number().over(Window.partitionBy(*group, "_range").orderBy(*order))
+    return ranges.join(offsets, [*group, "_range"]).withColumn("rank", F.col("rank") + in_range).drop("_range")
+
+
 def with_running_total(histogram: DataFrame, key: str, weight: str, by: Sequence[str] = ()) -> DataFrame:
     """Add the weight ``before`` each integer `key` and the ``total``, within each `by` group.
 

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trailmesh import settings, workspace
 from trailmesh.functions.temporal import time_slot
@@ -71,16 +72,23 @@ class Timelines:
 
     def numbered(self, name: str) -> Timelines:
         """Number each key's rows from 1."""
-        short = self.short.withColumn(name, F.row_number().over(self._window()).cast("long"))
+        return self.counting(name, F.lit(True))
+
+    def counting(self, name: str, condition: Column) -> Timelines:
+        """Add how many of each key's rows, up to and including this one, meet the `condition`."""
+
+        def so_far(*more_keys: str) -> Column:
+            return F.count_if(condition).over(self._window(*more_keys).rowsBetween(Window.unboundedPreceding, 0))
+
+        short = self.short.withColumn(name, so_far())
         if self.long is None:
             return Timelines(self.keys, short)
 
         long = self.long.withColumn("_hour", time_slot(3600))
-        so_far = F.sum("count").over(Window.partitionBy(*self.keys).orderBy("_hour"))
-        hours = long.groupBy(*self.keys, "_hour").count().withColumn(name, so_far - F.col("count")).drop("count")
+        hours = long.groupBy(*self.keys, "_hour").agg(F.count_if(condition).alias(name))
+        hours = hours.withColumn(name, F.sum(name).over(Window.partitionBy(*self.keys).orderBy("_hour")) - F.col(name))
         long = long.join(hours.hint("merge"), [*self.keys, "_hour"])
-        number = F.col(name) + F.row_number().over(self._window("_hour"))
-        return Timelines(self.keys, short, long.withColumn(name, number).drop("_hour"))
+        return Timelines(self.keys, short, long.withColumn(name, F.col(name) + so_far("_hour")).drop("_hour"))
 
     def long_in_pieces(self) -> DataFrame:
         """The rows of the long keys, with a ``piece`` number from 0 that cuts them into short ones."""
@@ -92,7 +100,10 @@ class Timelines:
 
 
 def map_timelines(
-    rows: DataFrame, keys: Sequence[str], solve: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch], schema: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    solve: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch],
+    schema: StructType | str,
 ) -> DataFrame:
     """Call `solve` with batches of whole, short timelines and the row at which each of them starts.
 

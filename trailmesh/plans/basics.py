@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmesh import study
+from trailmesh import study, workspace
 from trailmesh.analytics.footfall import weekday_positions
 from trailmesh.analytics.visitors import average_by_hour_of_day, trajectories_per_hour
 from trailmesh.functions.spatial import in_rectangle
 from trailmesh.functions.tags import tags_contain
 from trailmesh.functions.temporal import day_of, in_months, in_years, is_weekday, year_and_month
 from trailmesh.jobs.extracts import lines_of_months
-from trailmesh.operators import ranking, sampling, segments
+from trailmesh.operators import ranking, sampling, segments, skew
 from trailmesh.operators.search import search_rectangle, sql_over
 from trailmesh.plans import sql
 from trailmesh.plans.reports import EXTRACT_MONTH_LINES_SQL
@@ -91,7 +91,7 @@ def equi_join_using(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fix, repeats included, at the time that its daily segment starts, with the time it ends."""
     fixes = read_table(spark, data_dir, "track_points")
     starts = segments.segment_time_bounds(fixes).withColumnRenamed("first_ts", "ts")
-    return fixes.join(starts, ["tid", "oid", "ts"]).select(*FIX_COLUMNS, "last_ts")
+    return skew.join(fixes, workspace.checkpoint(starts), ["tid", "oid", "ts"]).select(*FIX_COLUMNS, "last_ts")
 
 
 EQUI_JOIN_USING_SQL = f"""
@@ -176,20 +176,22 @@ SORT_ROWS_SQL = "SELECT * FROM pois ORDER BY id"
 
 def top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 object-months with the most fixes."""
-    return ranking.top_k(group_count(spark, data_dir), [F.desc("cnt"), "oid", "year", "month"], 20)
+    return ranking.top_k(group_count(spark, data_dir).dropna(), [F.desc("cnt"), "oid", "year", "month"], 20)
 
 
-TOP_K_SQL = f"{GROUP_COUNT_SQL} ORDER BY cnt DESC, oid NULLS FIRST, year NULLS FIRST, month LIMIT 20"
+OBJECT_MONTHS = f"({GROUP_COUNT_SQL}) WHERE oid IS NOT NULL AND year IS NOT NULL"
+TOP_K_SQL = f"SELECT * FROM {OBJECT_MONTHS} ORDER BY cnt DESC, oid, year, month LIMIT 20"
 
 
 def top_k_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's ten object-months with the most fixes."""
-    return ranking.top_k_per_group(group_count(spark, data_dir), ["year"], [F.desc("cnt"), "oid", "month"], 10)
+    object_months = group_count(spark, data_dir).dropna()
+    return ranking.top_k_per_group(object_months, ["year"], [F.desc("cnt"), "oid", "month"], 10)
 
 
 TOP_K_PER_YEAR_SQL = f"""
-SELECT *, (row_number() OVER (PARTITION BY year ORDER BY cnt DESC, oid NULLS FIRST, month))::INT AS place
-FROM ({GROUP_COUNT_SQL}) QUALIFY place <= 10
+SELECT *, (row_number() OVER (PARTITION BY year ORDER BY cnt DESC, oid, month))::INT AS place
+FROM {OBJECT_MONTHS} QUALIFY place <= 10
 """
 
 
