@@ -14,7 +14,7 @@ from tests.support import at, rows_of
 from trailmesh import settings
 from trailmesh.operators import skew
 from trailmesh.operators.components import chain_points, connected_components
-from trailmesh.operators.contacts import find_contacts
+from trailmesh.operators.contacts import find_contacts, meeting_trails
 from trailmesh.operators.density import position_densities
 from trailmesh.operators.distance_join import distance_join
 from trailmesh.operators.medians import aggregate_with_median
@@ -101,8 +101,10 @@ def test_a_dominant_object_is_not_compared_with_its_own_trail(spark):
     seen = spark.range(200_001).selectExpr(
         "bigint(id = 0) AS oid", "TIMESTAMP_NTZ '2009-02-02 08:00:00' AS ts", "id / 1e4 + 60 AS lon", "99D AS lat"
     )
-    contacts = find_contacts(seen).groupBy("oid_a", "oid_b").agg(F.count_distinct("distance_m"))
-    assert rows_of(contacts) == [(0, 1, 200_000)]
+    compared = meeting_trails(seen).selectExpr("sum(size(fixes) * size(other_fixes))", "max(size(fixes)) < 2000")
+    assert rows_of(compared) == [(2 * 200_000, True)]
+    contacts = find_contacts(seen).groupBy("oid_a", "oid_b").agg(F.min("distance_m"))
+    assert rows_of(contacts) == [(0, 1, pytest.approx(1e-4))]
 
 
 def test_components_of_a_long_chain_and_a_hub(spark, any_limits):

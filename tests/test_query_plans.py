@@ -59,3 +59,12 @@ def test_tiles_and_samples_leave_rows_in_place(explain, name):
 def test_rankings_are_cut_before_they_are_gathered(explain):
     assert "TakeOrderedAndProject" in explain("top_k")
     assert re.search(r"row_number\(\), 10, Partial", explain("top_k_per_year"))
+
+
+def test_endpoints_take_one_scan_and_one_shuffle(explain):
+    plan = explain("segment_endpoints")
+    assert plan.count("ReadSchema") == shuffles(plan) == 1
+
+
+def test_sketches_are_built_before_the_first_shuffle(explain):
+    assert "tid" not in "".join(re.findall("hashpartitioning.*", explain("approx_cell_visitors")))

@@ -17,11 +17,15 @@ from trailmesh.operators.contacts import find_contacts, sightings
 from trailmesh.operators.distance_join import cell_size, in_reachable_cells, own_cell
 from trailmesh.operators.reachability import earliest_arrivals
 
+DAY = 86_400
+
 
 def daily_encounters(fixes: DataFrame) -> DataFrame:
     """Per pair of objects and ``day``: their first and last contact, and how close they came."""
-    return find_contacts(sightings(fixes)).groupBy("oid_a", "oid_b", day_of().alias("day")).agg(
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.min("distance_m").alias("min_distance_m")
+    return find_contacts(sightings(fixes), DAY).groupBy("oid_a", "oid_b", day_of("first_ts").alias("day")).agg(
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.min("distance_m").alias("min_distance_m"),
     )
 
 
@@ -31,7 +35,7 @@ def group_companions(fixes: DataFrame, min_days: int = 3) -> DataFrame:
     ``group_id`` is the group's smallest ``oid``. An object without companions is a group of one.
     """
     seen = sightings(fixes)
-    days = find_contacts(seen).groupBy("oid_a", "oid_b").agg(F.count_distinct(day_of()).alias("n_days"))
+    days = find_contacts(seen, DAY).groupBy("oid_a", "oid_b").agg(F.count_distinct(day_of("first_ts")).alias("n_days"))
     linked = connected_components(days.where(F.col("n_days") >= min_days).selectExpr("oid_a AS a", "oid_b AS b"))
     groups = linked.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     members = skew.join(linked, groups, ["component"]).withColumnRenamed("node", "oid")
@@ -50,7 +54,7 @@ def trace_spread(
     time = seconds_between(EPOCH, "ts")
     exposed = seen.where(in_circle(origin) & ~is_before(since) & is_before(until))
     sources = workspace.checkpoint(exposed.groupBy(F.col("oid").alias("node")).agg(F.min(time).alias("time")))
-    contacts = find_contacts(seen).select("oid_a", "oid_b", "ts").distinct().withColumn("departs", time)
+    contacts = find_contacts(seen).selectExpr("oid_a", "oid_b", "first_ts AS ts").distinct().withColumn("departs", time)
     links = contacts.selectExpr(
         "stack(2, oid_a, oid_b, oid_b, oid_a) AS (a, b)", "departs", "0D AS duration", "departs AS locality"
     )

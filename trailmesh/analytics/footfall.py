@@ -1,23 +1,28 @@
 """How popular points of interest are, judged by the fixes near them.
 
-Where a measure needs the pairs of a distance join, they feed straight into a partial aggregation.
+Where a measure needs each visitor of each POI, a visitor's fixes in one small cell meet the POIs as one
+box, and the pairs feed straight into a partial aggregation.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import operator
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmesh import settings, study, workspace
-from trailmesh.functions.spatial import is_located, within
+from trailmesh.functions.spatial import is_located, squared_gap_to_box, squared_span_to_box, within
 from trailmesh.functions.temporal import in_years, is_weekday, year_and_month
 from trailmesh.geometry import with_rounding_margin
 from trailmesh.operators import skew
+from trailmesh.operators.combine import clump, unclump
 from trailmesh.operators.density import count_within
-from trailmesh.operators.distance_join import cell_size, distance_join, in_own_cell, in_reachable_cells
+from trailmesh.operators.distance_join import cell_size, distance_join, in_own_cell, in_reachable_cells, join_cells
 from trailmesh.operators.paths import paths_of, steps_of
 from trailmesh.operators.ranking import top_k_per_group, with_running_total
 from trailmesh.sources.schemas import POI_COLUMNS
@@ -37,6 +42,30 @@ def near_pois(points: DataFrame, sites: DataFrame, radius: float, **join_options
     return distance_join(points, sites, radius, prefix="poi_", **join_options)
 
 
+def visits_near_pois(
+    points: DataFrame,
+    sites: DataFrame,
+    radii: Sequence[float],
+    visitor: Sequence[str],
+    merges: Mapping[str, np.ufunc] | None = None,
+    also: Sequence[str] = (),
+) -> DataFrame:
+    """Like `near_pois` at the widest of the `radii`, but one row may stand for several points of a `visitor`.
+
+    Only a `clump` that lies on one of the circles is taken apart. Any other comes as one of its points,
+    with the `merges` of all. Further positions, with the prefixes in `also`, must be in range too.
+    """
+    size = cell_size(max(radii))
+    clumps = clump(points.where(is_located()), visitor, size / 2, merges, also)
+    placed = in_reachable_cells(sites, max(radii), size).withColumnsRenamed(dict(zip(("lon", "lat"), SITE)))
+    pairs = join_cells(in_own_cell(clumps, size), placed, (), visitor, hosts_are_costly=True)
+    gap, span = squared_gap_to_box("clump_", SITE), squared_span_to_box("clump_", SITE)
+    squares = [float(radius) * radius for radius in radii]
+    is_uniform = reduce(operator.and_, [(span <= square) | (gap > square) for square in squares])
+    pairs = unclump(pairs.where(gap <= max(squares)), is_uniform)
+    return pairs.where(reduce(operator.and_, [within(prefix, SITE, max(radii)) for prefix in ("", *also)]))
+
+
 def poi_visits(points: DataFrame, sites: DataFrame, radius: float) -> DataFrame:
     """The ``id`` of each of the `poi_sites` in range of a point, with the point's columns but its position.
 
@@ -44,7 +73,7 @@ def poi_visits(points: DataFrame, sites: DataFrame, radius: float) -> DataFrame:
     not multiply the pairs.
     """
     visitor = [name for name in points.columns if name not in ("lon", "lat")]
-    pairs = near_pois(points, sites.drop("id").distinct(), radius, together=visitor)
+    pairs = visits_near_pois(points, sites.drop("id").distinct(), [radius], visitor)
     visits = workspace.stage(pairs.select(*SITE, *visitor).distinct())
     return skew.join(visits, sites.toDF("id", *SITE), SITE).drop(*SITE)
 
@@ -136,8 +165,10 @@ def compare_years(
 def sweep_radii(fixes: DataFrame, pois: DataFrame, radii: Sequence[int] = (25, 50, 100, 200)) -> DataFrame:
     """Fixes and distinct trajectories around every POI site at each radius, from one join at the widest."""
     sites = poi_sites(pois)
-    pairs = near_pois(fixes.select("tid", "lon", "lat"), sites.drop("id").distinct(), max(radii), together=["tid"])
-    per_trip = pairs.groupBy(*SITE, "tid").agg(*[F.count_if(within("", "poi_", r)).alias(f"within_{r}") for r in radii])
+    points = fixes.selectExpr("tid", "lon", "lat", "1L AS n")
+    pairs = visits_near_pois(points, sites.drop("id").distinct(), radii, ["tid"], {"n": np.add})
+    counts = [F.sum(F.when(within("", SITE, r), F.col("n")).otherwise(0)).alias(f"within_{r}") for r in radii]
+    per_trip = pairs.groupBy(*SITE, "tid").agg(*counts)
     per_site = per_trip.groupBy(*SITE).agg(
         *[F.expr(f"sum(within_{r}) AS points_{r}") for r in radii],
         *[F.expr(f"count_if(within_{r} > 0 AND tid IS NOT NULL) AS trips_{r}") for r in radii],
@@ -156,8 +187,8 @@ def dwell_times(
     steps = steps_of(paths_of(fixes))
     steps = steps.where((F.col("seconds") <= max_gap) & (F.col("metres") <= with_rounding_margin(2 * radius)))
     steps = steps.select("tid", "lon", "lat", "next_lon", "next_lat", "seconds")
-    pairs = near_pois(steps, sites.drop("id").distinct(), radius, together=["tid"], left_is_costly=True)
-    per_trip = pairs.where(within("next_", "poi_", radius)).groupBy(*SITE, "tid").agg(F.sum("seconds").alias("seconds"))
+    pairs = visits_near_pois(steps, sites.drop("id").distinct(), [radius], ["tid"], {"seconds": np.add}, also=["next_"])
+    per_trip = pairs.groupBy(*SITE, "tid").agg(F.sum("seconds").alias("seconds"))
     per_site = per_trip.groupBy(*SITE).agg(
         F.sum("seconds").alias("dwell_seconds"),
         F.count("*").alias("n_trajectories"),

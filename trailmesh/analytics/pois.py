@@ -2,18 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmesh import study, workspace
-from trailmesh.functions.spatial import distance, in_rectangle
+from trailmesh.functions.spatial import distance, in_rectangle, is_located
 from trailmesh.functions.tags import comparable_name, tag_key, tag_value, tags_contain
 from trailmesh.geometry import Rectangle
-from trailmesh.operators.distance_join import distance_self_join
+from trailmesh.operators import skew
+from trailmesh.operators.density import count_within
+from trailmesh.operators.distance_join import (
+    cell_size,
+    distance_join,
+    distance_self_join,
+    in_own_cell,
+    in_reachable_cells,
+)
 from trailmesh.operators.nearest import nearest_join
 from trailmesh.operators.paths import destinations
 from trailmesh.operators.search import search_rectangle
 
+# The tag keys that say what kind of place a POI is.
+KIND_KEYS = ("amenity", "highway", "leisure", "railway", "shop", "tourism")
+
 
 def find_tagged(pois: DataFrame, region: Rectangle = study.REGION, tag: str = study.RESTAURANT_TAG) -> DataFrame:
     return search_rectangle(pois, region).where(tags_contain(tag))
@@ -29,6 +42,37 @@ def tag_catalogue(pois: DataFrame, region: Rectangle = study.REGION) -> DataFram
     )
 
 
+def colocations(pois: DataFrame, radius: float = study.NEARBY_METRES, keys: Sequence[str] = KIND_KEYS) -> DataFrame:
+    """Per ``kind`` and ``other_kind``: ``n_near``, the ids of the one that have another id of the other in range.
+
+    ``share`` is their part of all ids of the kind, and ``participation`` the smaller share of the two
+    directions. No pairs of POIs are formed: a position counts the POIs of each nearby kind around it, and
+    has a neighbour of that kind if they are more than its id's own.
+    """
+    items = pois.where(is_located()).select("id", "lon", "lat", F.explode(F.split("tags", ",")).alias("item"))
+    items = items.where(tag_key("item").isin(*keys) & (tag_value("item") != ""))
+    kind = F.concat(tag_key("item"), F.lit("="), tag_value("item")).alias("kind")
+    places = workspace.stage(items.select("id", "lon", "lat", kind).distinct())
+    targets = places.selectExpr("id", "lon", "lat", "kind AS other_kind", "1L AS weight")
+    spot, size = ["lon", "lat", "other_kind"], cell_size(radius, 2)
+
+    in_reach = workspace.checkpoint(in_reachable_cells(targets, radius, size).select("_cell", "other_kind").distinct())
+    asking = skew.join(in_own_cell(places.select("lon", "lat").distinct(), size), in_reach, ["_cell"]).drop("_cell")
+    weights = targets.groupBy(*spot).agg(F.count("*").alias("weight"))
+    around = count_within(workspace.stage(asking), workspace.stage(weights), radius, ["other_kind"])
+    around = around.where("n_points > 0")
+
+    own = distance_join(places.select("id", "lon", "lat").distinct(), targets, radius, by=["id"], radii_per_cell=4)
+    own = own.groupBy("id", *spot).agg(F.count("*").alias("n_own"))
+    near = skew.join(places, workspace.stage(around), ["lon", "lat"]).join(own, ["id", *spot], "left")
+    near = near.where("n_points > coalesce(n_own, 0)")
+    near = near.groupBy("kind", "other_kind").agg(F.count_distinct("id").alias("n_near"))
+    shares = near.join(places.groupBy("kind").agg(F.count_distinct("id").alias("n_ids")), "kind")
+    shares = workspace.checkpoint(shares.selectExpr("kind", "other_kind", "n_near", "n_near / n_ids AS share"))
+    both = shares.join(shares.drop("n_near").toDF("other_kind", "kind", "reverse"), ["kind", "other_kind"])
+    return both.select(*shares.columns, F.least("share", "reverse").alias("participation"))
+
+
 def likely_duplicates(pois: DataFrame, radius: float = 50.0) -> DataFrame:
     """Pairs of ids with the same name within `radius`, and their smallest ``distance_m``."""
     named = pois.select("id", "lon", "lat", comparable_name().alias("name")).where("name IS NOT NULL")

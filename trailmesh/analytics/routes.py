@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmesh import settings, workspace
@@ -15,18 +15,22 @@ from trailmesh.functions.spatial import (
     double,
     grid_cell,
     is_located,
+    squared_box_gap,
     squared_distance,
     within,
 )
 from trailmesh.geometry import with_rounding_margin
+from trailmesh.kernels.arrays import columns, flatten
+from trailmesh.kernels.proximity import nearest_in_ranges
 from trailmesh.operators import skew
-from trailmesh.operators.distance_join import cell_size, distance_join
+from trailmesh.operators.combine import map_batches
+from trailmesh.operators.distance_join import cell_size, distance_join, in_own_cell, in_reachable_cells
 from trailmesh.operators.paths import cell_entries, paths_of
 
 PAIR = ["tid_a", "tid_b"]
+STRETCH = ["tid", "other_tid", "_cell", "stretch"]
 BOX = ("min_lon", "min_lat", "max_lon", "max_lat")
 
-# Paths are compared in stretches of this many points, which bounds each distance matrix.
 POINTS_PER_STRETCH = 512
 PAIRS_PER_TASK = 2_000
 
@@ -58,23 +62,15 @@ def match_paths(fixes: DataFrame, limit: float = 300.0, min_straight: float = 10
     Paths whose ends are less than `min_straight` apart have no direction to speak of and are left
     out. Points are compared only for pairs that pass the tests on ends and bounding boxes.
     """
-    points = paths_of(fixes).numbered("number").rows
-    stretches = points.groupBy("tid", F.expr(f"(number - 1) DIV {POINTS_PER_STRETCH} AS stretch"))
-    stretches = stretches.agg(F.expr("sort_array(collect_list(struct(number, lon, lat))) AS points"), *bounds())
-    stretches = workspace.stage(
-        stretches.selectExpr("tid", "stretch", "points.lon AS lons", "points.lat AS lats", *BOX)
-    )
-
-    trips = stretches.groupBy("tid").agg(
-        *[F.expr(f"min_by({axis}s[0], stretch) AS {axis}") for axis in ("lon", "lat")],
-        *[F.expr(f"max_by(element_at({axis}s, -1), stretch) AS end_{axis}") for axis in ("lon", "lat")],
-        *[F.expr(f"{edge[:3]}({edge}) AS {edge}") for edge in BOX],
+    points = workspace.stage(paths_of(fixes).numbered("number").rows.drop("ts"))
+    trips = points.groupBy("tid").agg(
+        *[F.expr(f"min_by({axis}, number) AS {axis}") for axis in ("lon", "lat")],
+        *[F.expr(f"max_by({axis}, number) AS end_{axis}") for axis in ("lon", "lat")],
+        *bounds(),
     )
     trips = workspace.checkpoint(trips.where(squared_distance("", "end_") >= min_straight * min_straight))
-    pairs = workspace.checkpoint(_alike_in_outline(trips, limit))
-    pairs = pairs.repartition(settings.tasks_for(pairs, pairs.count(), PAIRS_PER_TASK), *PAIR)
-    distances = _hausdorff(pairs, stretches.drop(*BOX))
-    return distances.where(F.col("hausdorff_m") <= limit)
+    pairs = _alike_in_outline(trips, limit).selectExpr("stack(2, tid_a, tid_b, tid_b, tid_a) AS (tid, other_tid)")
+    return _hausdorff(nearby_stretches(workspace.checkpoint(pairs), points, limit)).where(F.col("hausdorff_m") <= limit)
 
 
 def _alike_in_outline(trips: DataFrame, limit: float) -> DataFrame:
@@ -91,29 +87,53 @@ def _alike_in_outline(trips: DataFrame, limit: float) -> DataFrame:
     return pairs.selectExpr("tid AS tid_a", "other_tid AS tid_b")
 
 
-def _hausdorff(pairs: DataFrame, stretches: DataFrame) -> DataFrame:
-    """``hausdorff_m`` of each pair, from the distance matrices of their stretches."""
+def nearby_stretches(pairs: DataFrame, points: DataFrame, limit: float) -> DataFrame:
+    """For each ``tid`` and ``other_tid``, every stretch of the one with those of the other that can reach it.
 
-    @F.pandas_udf("a ARRAY<DOUBLE>, b ARRAY<DOUBLE>")
-    def nearest_distances(ax: pd.Series, ay: pd.Series, bx: pd.Series, by: pd.Series, whole: pd.Series) -> pd.DataFrame:
-        """For each side's points the distance to the other side; only the largest if both are whole paths."""
-        rows = []
-        for x, y, other_x, other_y, is_whole in zip(ax, ay, bx, by, whole):
-            squares = (x[:, None] - other_x) ** 2 + (y[:, None] - other_y) ** 2
-            sides = (np.sqrt(squares.min(axis=1)), np.sqrt(squares.min(axis=0)))
-            rows.append([side.max(keepdims=True) if is_whole else side for side in sides])
-        return pd.DataFrame(rows, columns=["a", "b"])
-
-    for side in "ab":
-        pairs = skew.join(pairs, stretches.toDF(*(f"{name}_{side}" for name in stretches.columns)), [f"tid_{side}"])
-    whole = F.expr(f"stretch_a + stretch_b = 0 AND greatest(size(lons_a), size(lons_b)) < {POINTS_PER_STRETCH}")
-    compared = pairs.withColumn("nearest", nearest_distances("lons_a", "lats_a", "lons_b", "lats_b", whole))
-    sides = compared.selectExpr(
-        *PAIR, "stack(2, 'a', stretch_a, nearest.a, 'b', stretch_b, nearest.b) AS (side, stretch, all)"
+    A stretch is up to POINTS_PER_STRETCH points of a path in one cell. One without a partner is listed
+    with no ``other_points``.
+    """
+    size = cell_size(limit, 8)
+    points = skew.join(points, pairs.select("tid").distinct(), ["tid"], "semi")
+    own, reaching = (
+        placed.groupBy("tid", "_cell", F.expr(f"number DIV {POINTS_PER_STRETCH} AS stretch")).agg(
+            F.expr("sort_array(collect_list(struct(lon, lat))) AS points"), *bounds()
+        )
+        for placed in (in_own_cell(points, size), in_reachable_cells(points, limit, size))
+    )
+    reaching = reaching.withColumn("n_stretches", F.count("*").over(Window.partitionBy("tid", "_cell")))
+    reaching = reaching.toDF(*(name if name == "_cell" else f"other_{name}" for name in reaching.columns))
+    reaching = workspace.stage(reaching)
+    pairs = pairs.repartition(settings.tasks_for(pairs, pairs.count(), PAIRS_PER_TASK), "tid", "other_tid")
+    stretches = skew.join(skew.join(pairs, workspace.stage(own), ["tid"]), reaching, ["other_tid", "_cell"], "left")
+    in_reach = F.isnotnull("other_points") & (squared_box_gap("", "other_") <= with_rounding_margin(limit) ** 2)
+    return stretches.select(
+        *STRETCH,
+        "points",
+        F.when(in_reach, F.col("other_points")).otherwise(F.array()).alias("other_points"),
+        F.expr("coalesce(other_n_stretches, 1) = 1 AS is_only"),
     )
-    per_point = sides.selectExpr(*PAIR, "side", "stretch", "posexplode(all) AS (point, metres)")
-    per_point = per_point.groupBy(*PAIR, "side", "stretch", "point").agg(F.min("metres").alias("metres"))
-    return per_point.groupBy(*PAIR).agg(F.max("metres").alias("hausdorff_m"))
+
+
+def _hausdorff(stretches: DataFrame) -> DataFrame:
+    """``hausdorff_m`` of each pair; exact up to the limit of `nearby_stretches`, and too large beyond it."""
+    fields = "tid BIGINT, other_tid BIGINT, _cell BIGINT, stretch BIGINT, point BIGINT, metres DOUBLE"
+    nearest = map_batches(stretches, _nearest_points, fields)
+    per_point = nearest.groupBy(*STRETCH, "point").agg(F.min("metres").alias("metres"))
+    pair = F.least("tid", "other_tid").alias("tid_a"), F.greatest("tid", "other_tid").alias("tid_b")
+    return per_point.groupBy(*pair).agg(F.max("metres").alias("hausdorff_m"))
+
+
+def _nearest_points(stretches: pa.RecordBatch) -> pa.RecordBatch:
+    """Each point's distance to the other stretch; only the largest where that is the only one in reach."""
+    (row, own), (other_row, other) = flatten(stretches["points"]), flatten(stretches["other_points"])
+    metres = np.sqrt(nearest_in_ranges(*own, *other, *np.searchsorted(other_row, [row, row + 1])))
+    first, [is_only] = np.searchsorted(row, np.arange(len(stretches))), columns(stretches, "is_only")
+    metres[first[is_only]] = np.maximum.reduceat(metres, first)[is_only]
+    point = np.arange(len(row)) - first[row]
+    needed = (point == 0) | ~is_only[row]
+    found = stretches.select(STRETCH).take(row[needed])
+    return pa.record_batch([*found.columns, point[needed], metres[needed]], [*STRETCH, "point", "metres"])
 
 
 def overlapping_footprints(
@@ -121,9 +141,9 @@ def overlapping_footprints(
 ) -> DataFrame:
     """Nearly all pairs of trajectories whose sets of cells have a Jaccard ``similarity`` this high.
 
-    MinHash bands propose pairs, always including those with equal footprints, and each proposal is
-    checked exactly. A footprint is stored as one 64-bit mask per block of 8 by 8 cells, so none has
-    to fit in one row. Recall falls for thresholds much below the default.
+    Equal footprints are collapsed first. MinHash bands propose pairs of the others, each from its first
+    shared band only, and every proposal is checked exactly. A footprint is stored as one 64-bit mask per
+    block of 8 by 8 cells, so none has to fit in one row. Recall falls for thresholds much below the default.
     """
     cells = fixes.where(is_located() & F.isnotnull("tid")).withColumns(grid_cell(size)).select("tid", "cx", "cy")
     blocks = cells.groupBy("tid", F.expr("shiftright(cx, 3) AS bx"), F.expr("shiftright(cy, 3) AS by"))
@@ -133,20 +153,34 @@ def overlapping_footprints(
         masks.repartition(settings.shuffle_partitions(masks), "tid", F.shiftright("bx", 6), F.shiftright("by", 6))
     )
 
+    halves = ", ".join(f"bit_xor(xxhash64({seed}, bx, by, mask))" for seed in (1, 2))
+    trips = masks.groupBy("tid").agg(F.expr(f"struct({halves}) AS shape"), F.expr("sum(bit_count(mask)) AS n"))
+    trips = workspace.checkpoint(trips.where(F.col("n") >= min_cells))
+    shapes = workspace.checkpoint(trips.groupBy("shape").agg(F.min("tid").alias("first")))
+    masks = workspace.checkpoint(skew.join(masks, shapes.selectExpr("first AS tid"), ["tid"], "semi"))
+
     cells = masks.withColumn("bit", F.expr("explode(sequence(0, 63))")).where("getbit(mask, bit) = 1")
     hashes = [f"min(xxhash64(band, {row}, bx, by, bit))" for row in range(HASHES_PER_BAND)]
     bands = cells.withColumn("band", F.expr(f"explode(sequence(1, {BANDS}))")).groupBy("tid", "band")
     bands = bands.agg(F.expr(f"xxhash64({', '.join(hashes)}) AS signature"), F.count("*").alias("n"))
-    banded = workspace.stage(bands.where(F.col("n") >= min_cells).select("signature", "tid", "n"))
+    banded = workspace.stage(bands.groupBy("tid", "n").agg(F.expr("sort_array(collect_list(signature)) AS signatures")))
+    banded = banded.selectExpr("*", "posexplode(signatures)").selectExpr("col", "tid", "n", "slice(signatures, 1, pos)")
 
-    proposed = skew.join(
-        banded.toDF("signature", "tid_a", "n_a"), banded.toDF("signature", "tid_b", "n_b"), ["signature"]
+    sides = (banded.toDF("signature", f"tid_{side}", f"n_{side}", f"earlier_{side}") for side in "ab")
+    proposed = skew.join(*sides, ["signature"]).where(
+        f"tid_a < tid_b AND least(n_a, n_b) / greatest(n_a, n_b) >= {double(min_similarity)} "
+        "AND NOT arrays_overlap(earlier_a, earlier_b)"
     )
-    proposed = proposed.where(f"tid_a < tid_b AND least(n_a, n_b) / greatest(n_a, n_b) >= {double(min_similarity)}")
-    pairs = workspace.stage(proposed.selectExpr(*PAIR, "n_a + n_b AS n_both").distinct())
-
+    pairs = workspace.stage(proposed.selectExpr(*PAIR, "n_a + n_b AS n_both"))
     pairs = skew.join(pairs, masks.toDF("tid_a", "bx", "by", "mask_a"), ["tid_a"])
     pairs = skew.join(pairs, masks.toDF("tid_b", "bx", "by", "mask_b"), ["tid_b", "bx", "by"])
     shared = pairs.groupBy(*PAIR, "n_both").agg(F.expr("sum(bit_count(mask_a & mask_b)) AS n_shared"))
-    similar = shared.selectExpr(*PAIR, "n_shared / (n_both - n_shared) AS similarity")
-    return similar.where(F.col("similarity") >= min_similarity)
+    similar = shared.selectExpr("tid_a AS first_a", "tid_b AS first_b", "n_shared / (n_both - n_shared) AS similarity")
+    similar = similar.where(F.col("similarity") >= min_similarity).union(shapes.selectExpr("first", "first", "1D"))
+
+    members = workspace.checkpoint(skew.join(trips, shapes, ["shape"]).select("first", "tid"))
+    pairs = workspace.stage(similar)
+    for side in "ab":
+        pairs = skew.join(pairs, members.toDF(f"first_{side}", side), [f"first_{side}"])
+    pairs = pairs.where("first_a <> first_b OR a < b")
+    return pairs.selectExpr("least(a, b) AS tid_a", "greatest(a, b) AS tid_b", "similarity")

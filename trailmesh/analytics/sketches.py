@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ SKETCH_BITS = 13
 def monthly_visitor_sketches(fixes: DataFrame, size: float = 1000.0) -> DataFrame:
     """A HyperLogLog ``sketch`` of the trajectories in each cell and month."""
     keys = grid_cell(size) | year_and_month()
-    visits = usable_fixes(fixes).withColumns(keys).select(*keys, "tid").distinct()
+    visits = usable_fixes(fixes).withColumns(keys)
     return visits.groupBy(*keys).agg(F.hll_sketch_agg("tid", SKETCH_BITS).alias("sketch"))
 
 
@@ -45,6 +46,6 @@ def count_grid(fixes: DataFrame, size: float = 64.0) -> DataFrame:
 
 def estimate_area_counts(areas: DataFrame, grid: DataFrame) -> DataFrame:
     """The fixes in every area according to a `count_grid`. Only those near a border can be misplaced."""
-    inside = join_areas(grid, areas).select("area_id", "n_points")
+    inside = join_areas(grid, areas, merges={"n_points": np.add}).select("area_id", "n_points")
     counts = inside.unionByName(areas.selectExpr("area_id", "0L AS n_points"))
     return counts.groupBy("area_id").agg(F.sum("n_points").alias("n_points"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 
@@ -15,3 +17,22 @@ def expand_ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np
     lengths = stops - starts
     owner = np.repeat(np.arange(len(starts)), lengths)
     return owner, np.arange(len(owner)) + (stops - np.cumsum(lengths))[owner]
+
+
+def flatten(lists: pa.ListArray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """For a column of lists of structs: the row of each item, and the items' fields."""
+    rows = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+    return rows, [field.to_numpy(zero_copy_only=False) for field in lists.flatten().flatten()]
+
+
+def sorted_groups(batch: pa.RecordBatch, keys: Sequence[str], *more: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order of the rows that brings equal `keys`, nulls too, together, and where each group starts in it."""
+    codes = [*(batch[key].dictionary_encode("encode").indices.to_numpy() for key in keys), *more]
+    order = np.lexsort(codes[::-1])
+    changed = np.logical_or.reduce([code[order[1:]] != code[order[:-1]] for code in codes])
+    return order, np.flatnonzero(np.append(True, changed))
+
+
+def distinct_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
+    order, starts = sorted_groups(batch, batch.column_names)
+    return batch.take(order[starts])

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import heapq
 from collections import defaultdict
 
 import numpy as np
 import pandas as pd
 
+from trailmesh.kernels.arrays import expand_ranges
+
 
 def number_nodes(*columns: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     """The distinct nodes in an order by hash that all tasks share, and each column as numbers in it."""
@@ -31,24 +32,20 @@ def component_roots(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
 def earliest_times(
     a: np.ndarray, b: np.ndarray, departs: np.ndarray, duration: np.ndarray, known: np.ndarray
 ) -> np.ndarray:
-    """Dijkstra's search from all nodes with a finite `known` time. A NaN in `departs` means any time."""
+    """Relax, wave by wave, the links out of the nodes whose `known` time has just improved.
+
+    A NaN in `departs` means any time.
+    """
     order = np.argsort(a)
-    first_edge = np.searchsorted(a[order], np.arange(len(known) + 1)).tolist()
-    edges = list(zip(b[order].tolist(), departs[order].tolist(), duration[order].tolist()))
-    best = known.tolist()
-    queue = sorted((time, node) for node, time in enumerate(best) if time < np.inf)
-    while queue:
-        time, node = heapq.heappop(queue)
-        if time > best[node]:
-            continue
-        for target, departure, length in edges[first_edge[node] : first_edge[node + 1]]:
-            if departure < time:
-                continue
-            arrival = (departure if departure > time else time) + length
-            if arrival < best[target]:
-                best[target] = arrival
-                heapq.heappush(queue, (arrival, target))
-    return np.array(best)
+    first_edge = np.searchsorted(a[order], np.arange(len(known) + 1))
+    best, improved = known.copy(), np.flatnonzero(known < np.inf)
+    while len(improved):
+        edge = order[expand_ranges(first_edge[improved], first_edge[improved + 1])[1]]
+        edge = edge[~(departs[edge] < best[a[edge]])]
+        arrival = np.fmax(departs[edge], best[a[edge]]) + duration[edge]
+        improved = np.unique(b[edge][arrival < best[b[edge]]])
+        np.minimum.at(best, b[edge], arrival)
+    return best
 
 
 def louvain(a: np.ndarray, b: np.ndarray, weight: np.ndarray, degree: np.ndarray, total_degree: int) -> np.ndarray:

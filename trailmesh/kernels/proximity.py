@@ -90,3 +90,19 @@ def _may_win(qx: np.ndarray, qy: np.ndarray, tx: np.ndarray, ty: np.ndarray, cou
     gaps = np.maximum(np.maximum(left, right), 0) ** 2 + np.maximum(np.maximum(below, above), 0) ** 2
     spans = (np.minimum(left, right) ** 2 + np.minimum(below, above) ** 2)[counted]
     return gaps <= (np.partition(spans, k - 1)[k - 1] * (1 + 1e-12) if len(spans) >= k else np.inf)
+
+
+def nearest_in_ranges(
+    x: np.ndarray, y: np.ndarray, other_x: np.ndarray, other_y: np.ndarray, starts: np.ndarray, stops: np.ndarray
+) -> np.ndarray:
+    """The squared distance from each point to the nearest in its own range of the others; infinite for none.
+
+    All ranges are walked in step, the longest first, so no matrix of distances is ever held.
+    """
+    order = np.argsort(starts - stops)
+    x, y, starts, lengths = x[order], y[order], starts[order], (stops - starts)[order]
+    best = np.full(len(order), np.inf)
+    for step, n in enumerate(np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))):
+        other = starts[:n] + step
+        np.minimum(best[:n], (x[:n] - other_x[other]) ** 2 + (y[:n] - other_y[other]) ** 2, out=best[:n])
+    return best[np.argsort(order)]

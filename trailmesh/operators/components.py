@@ -14,10 +14,12 @@ from trailmesh.functions.spatial import bounds, cell_index, squared_box_gap, squ
 from trailmesh.kernels.arrays import columns
 from trailmesh.kernels.graphs import component_roots, number_nodes
 from trailmesh.operators import skew
+from trailmesh.operators.density import count_within
 from trailmesh.operators.distance_join import distance_self_join
 
 # Edges are small and cheap to handle, so a task takes this many groups' worth of them.
 GROUPS_PER_EDGE_BLOCK = 20
+MIN_FULL_SIDE = 16
 CLIQUE = ("_clique_x", "_clique_y")
 
 
@@ -99,7 +101,10 @@ def chain_points(points: DataFrame, radius: float, by: Sequence[str] = ()) -> Da
 
 
 def _linked_point_by_point(points: DataFrame, pairs: DataFrame, radius: float) -> DataFrame:
-    """Those `pairs` of cells that have two points in range. Only points near the other box are tried."""
+    """Those `pairs` of cells that have two points in range. Only points near the other box are tried.
+
+    They are compared in pairs only while one side is small, and are otherwise counted without pairs.
+    """
     pair = ["node", "other_node"]
 
     def facing(own: str, opposite: str) -> DataFrame:
@@ -108,5 +113,17 @@ def _linked_point_by_point(points: DataFrame, pairs: DataFrame, radius: float) -
         members = skew.join(members, pairs.select(*pair, *box), [f"{own}node"])
         return members.where(squared_gap_to_box(opposite) <= radius * radius).select(*pair, "lon", "lat").distinct()
 
-    opposite = workspace.checkpoint(facing("other_", "")).withColumnsRenamed({"lon": "other_lon", "lat": "other_lat"})
-    return skew.join(facing("", "other_"), opposite, pair).where(within("", "other_", radius)).select(*pair)
+    own, opposite = facing("", "other_"), workspace.checkpoint(facing("other_", ""))
+    most_for_pairs = max(MIN_FULL_SIDE, math.isqrt(settings.group_rows(points)))
+    full = opposite.groupBy(*pair).count().where(F.col("count") > most_for_pairs)
+    full = workspace.checkpoint(full.drop("count"))
+
+    def by_pairs(targets: DataFrame) -> DataFrame:
+        compared = skew.join(own, targets.toDF(*pair, "other_lon", "other_lat"), pair)
+        return compared.where(within("", "other_", radius)).select(*pair)
+
+    if full.isEmpty():
+        return by_pairs(opposite)
+    queries, targets = (workspace.stage(skew.join(side, full, pair, "semi")) for side in (own, opposite))
+    counted = count_within(queries, targets.withColumn("weight", F.lit(1)), radius, pair)
+    return by_pairs(skew.join(opposite, full, pair, "anti")).union(counted.where("n_points > 0").select(*pair))

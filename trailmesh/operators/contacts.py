@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailmesh import workspace
-from trailmesh.functions.spatial import distance, is_located, within
-from trailmesh.functions.temporal import interval, time_slot
+from trailmesh import settings, workspace
+from trailmesh.functions.spatial import bounds, is_located, squared_box_gap
+from trailmesh.functions.temporal import EARLIEST, interval, time_slot
+from trailmesh.kernels.arrays import flatten
+from trailmesh.kernels.proximity import nearest_in_ranges
 from trailmesh.operators import skew
+from trailmesh.operators.combine import map_batches
 from trailmesh.operators.distance_join import cell_size, in_reachable_cells, own_cell
 
 CONTACT_METRES = 50.0
@@ -16,6 +21,8 @@ CONTACT_SECONDS = 60
 
 # A space-time cell is this many contact ranges wide, which copies a fix about three times.
 RANGES_PER_CELL = 4
+FIXES_PER_TRAIL = 1_000
+MICROSECOND, MICROS = interval(1e-6), 10**6
 
 
 def sightings(fixes: DataFrame) -> DataFrame:
@@ -23,39 +30,75 @@ def sightings(fixes: DataFrame) -> DataFrame:
     return fixes.where("oid IS NOT NULL AND ts IS NOT NULL").where(is_located()).select("oid", "ts", "lon", "lat")
 
 
-def find_contacts(seen: DataFrame, metres: float = CONTACT_METRES, seconds: int = CONTACT_SECONDS) -> DataFrame:
-    """Contacts among `sightings`: ``oid_a`` below ``oid_b``, the later ``ts`` and ``distance_m``.
+def find_contacts(
+    seen: DataFrame, period: float = 1e-6, metres: float = CONTACT_METRES, seconds: int = CONTACT_SECONDS
+) -> DataFrame:
+    """Summaries of the contacts among `sightings`, by pair of objects and `period` of seconds.
 
-    A contact may appear more than once. Any further columns come along, those of the earlier fix
-    with the prefix ``other_``.
+    A contact's time is that of its later fix. A row has ``oid_a`` below ``oid_b``, ``first_ts``,
+    ``last_ts`` and the smallest ``distance_m``; one pair and period may have several rows. If `seen`
+    has an ``is_new`` column, a row ``is_new`` unless it includes a contact of two fixes that are not.
+    """
+    fields = "oid_a BIGINT, oid_b BIGINT, first BIGINT, last BIGINT, distance_m DOUBLE, is_new BOOLEAN"
+    limits = metres * metres, seconds * MICROS, round(period * MICROS)
+    contacts = map_batches(meeting_trails(seen, metres, seconds), lambda pairs: _compare(pairs, *limits), fields)
+    times = (f"{EARLIEST} + {end} * {MICROSECOND} AS {end}_ts" for end in ("first", "last"))
+    return contacts.selectExpr("oid_a", "oid_b", *times, "distance_m", "is_new")
+
+
+def meeting_trails(seen: DataFrame, metres: float = CONTACT_METRES, seconds: int = CONTACT_SECONDS) -> DataFrame:
+    """Pairs of an object's ``fixes`` in a space-time cell and the ``other_fixes`` of another that reach it.
 
-    Objects are alone most of the time, and then all that is near a fix is its own trail. So cells
-    with a single object are found by a pre-aggregated pass and left out before any pair is formed.
-    In the other cells the object of one fix, drawn by hash, is not paired with itself either; an
-    object that dominates a cell is almost certain to be that one.
+    Spark joins these trails and never single fixes, so faster logging makes no more rows. Objects are
+    alone most of the time; such cells are found by a pre-aggregated pass and left out first.
     """
     size, slot_seconds = cell_size(metres, RANGES_PER_CELL), max(RANGES_PER_CELL * seconds, 1)
-    seen = seen.withColumn("until", F.expr(f"ts + {interval(seconds)}"))
-    slots = F.sequence(time_slot(slot_seconds), time_slot(slot_seconds, "until"))
+    seen = seen.select("oid", "ts", "lon", "lat", "is_new" if "is_new" in seen.columns else F.lit(True).alias("is_new"))
+    slots = F.sequence(time_slot(slot_seconds), time_slot(slot_seconds, f"ts + {interval(seconds)}"))
     copies = in_reachable_cells(seen.withColumn("_slot", F.explode(slots)), metres, size, "_slot")
-    cells = copies.groupBy("_cell").agg(
-        F.expr("min(oid) < max(oid) AS is_shared"), F.expr("min_by(oid, xxhash64(oid, ts, lon, lat)) AS drawn")
-    )
-    copies = skew.join(copies, workspace.checkpoint(cells.where("is_shared").drop("is_shared")), ["_cell"])
-    copies = workspace.stage(copies.withColumn("_is_drawn", F.expr("oid = drawn")).drop("drawn").distinct())
-
-    later = copies.where(F.col("_cell") == own_cell(size, time_slot(slot_seconds)))
-    later = later.withColumn("_is_drawn", F.expr("explode(IF(_is_drawn, array(false), array(false, true)))"))
-    earlier = copies.withColumnsRenamed({name: f"other_{name}" for name in seen.columns})
-    contacts = skew.join(later, earlier, ["_cell", "_is_drawn"]).where(
-        F.expr("oid <> other_oid AND other_ts <= ts AND ts <= other_until") & within("", "other_", metres)
-    )
-    extra = [name for name in seen.columns if name not in ("oid", "ts", "lon", "lat", "until")]
-    return contacts.select(
-        F.expr("least(oid, other_oid) AS oid_a"),
-        F.expr("greatest(oid, other_oid) AS oid_b"),
-        "ts",
-        distance("", "other_").alias("distance_m"),
-        *extra,
-        *(f"other_{name}" for name in extra),
+    cells = copies.groupBy("_cell", "oid").count().groupBy("_cell")
+    cells = cells.agg(F.count("*").alias("n_objects"), F.ceil(F.max("count") / FIXES_PER_TRAIL).alias("n_parts"))
+    copies = skew.join(copies, workspace.checkpoint(cells.where("n_objects > 1").drop("n_objects")), ["_cell"])
+
+    is_home = F.col("_cell") == own_cell(size, time_slot(slot_seconds))
+    copies = copies.withColumns({"is_home": is_home, "time": time_slot(1e-6)}).distinct()
+    trails = copies.groupBy("_cell", "oid", F.pmod(F.xxhash64("ts", "lon", "lat"), "n_parts").alias("part")).agg(
+        F.expr("sort_array(collect_list(struct(time, lon, lat, is_new, is_home))) AS fixes"),
+        F.expr("min(IF(is_home, time, NULL)) AS home_from"),
+        F.expr("max(IF(is_home, time, NULL)) AS home_until"),
+        *bounds(),
     )
+    trails = workspace.stage(trails)
+    later = trails.where("home_from IS NOT NULL").repartition(settings.shuffle_partitions(seen), "_cell", "oid", "part")
+    earlier = trails.toDF("_cell", *(f"other_{name}" for name in trails.columns[1:]))
+    reaches_until = f"element_at(other_fixes, -1).time + {seconds * MICROS}"
+    in_time = f"other_fixes[0].time <= home_until AND home_from <= {reaches_until}"
+    pairs = skew.join(later, earlier, ["_cell"], together=["oid", "part"]).where(f"oid <> other_oid AND {in_time}")
+    in_range = pairs.where(squared_box_gap("", "other_") <= metres * metres)
+    return in_range.select("oid", "other_oid", "fixes", "other_fixes")
+
+
+def _compare(pairs: pa.RecordBatch, squared_range: float, reach: int, period: int) -> pa.RecordBatch:
+    """Look from each fix at home in its cell at the other trail's fixes of the `reach` microseconds before it."""
+    pair, (time, x, y, is_new, is_home) = flatten(pairs["fixes"])
+    pair, time, x, y, is_new = (values[is_home] for values in (pair, time, x, y, is_new))
+    other_pair, (other_time, other_x, other_y, other_is_new, _) = flatten(pairs["other_fixes"])
+    # Numbering the distinct times lets one search find a range within each pair.
+    times, numbers = np.unique(other_time, return_inverse=True)
+    keys, base = other_pair * (len(times) + 1) + numbers, pair * (len(times) + 1)
+    starts = np.searchsorted(keys, base + np.searchsorted(times, time - reach))
+    stops = np.searchsorted(keys, base + np.searchsorted(times, time, "right"))
+    nearest = nearest_in_ranges(x, y, other_x, other_y, starts, stops)
+    old_x, old_stops = np.where(other_is_new, np.inf, other_x), np.where(is_new, starts, stops)
+    nearest_old = nearest_in_ranges(x, y, old_x, other_y, starts, old_stops)
+
+    pair, time, nearest, nearest_old = (v[nearest <= squared_range] for v in (pair, time, nearest, nearest_old))
+    first = np.flatnonzero((np.diff(pair, prepend=-1) != 0) | (np.diff(time // period, prepend=-1) != 0))
+    objects = np.sort([pairs[name].to_numpy()[pair[first]] for name in ("oid", "other_oid")], axis=0)
+    summaries = {
+        "first": time[first],
+        "last": np.maximum.reduceat(time, first),
+        "distance_m": np.sqrt(np.minimum.reduceat(nearest, first)),
+        "is_new": np.minimum.reduceat(nearest_old, first) > squared_range,
+    }
+    return pa.record_batch(dict(zip(("oid_a", "oid_b"), objects)) | summaries)

@@ -2,51 +2,63 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailmesh import workspace
-from trailmesh.kernels.arrays import columns
+from trailmesh import settings, workspace
+from trailmesh.kernels.arrays import flatten
 from trailmesh.kernels.graphs import earliest_times, number_nodes
-from trailmesh.operators.cogroup import map_cogroups
-from trailmesh.operators.components import edge_blocks
+from trailmesh.operators import skew
+
+# The improvements of this many steps are merged into one table.
+STEPS_PER_MERGE = 8
 
 
 def earliest_arrivals(links: DataFrame, starts: DataFrame) -> DataFrame:
     """The earliest ``time`` at each ``node`` that can be reached from `starts` (``node``, ``time``).
 
     A link leads from ``a`` to ``b`` and takes ``duration``. If it has a ``departs`` time, it serves
-    only those who are at ``a`` by then. The links are cut into blocks of equal size along their
-    ``locality``, which should be close for links that follow each other. Every step searches each
-    block to its end, so the number of steps follows how often a best route changes blocks, not how
-    many links it has.
+    only those who are at ``a`` by then. The links are cut once into blocks of equal size along their
+    ``locality``, which should be close for links that follow each other. In every step the nodes that
+    have just improved go to their blocks, each block is searched to its end, and only further
+    improvements are written. So the number of steps follows how often a best route changes blocks, not
+    how many links it has.
     """
     links = workspace.checkpoint(links)
-    links = links.repartitionByRange(edge_blocks(links), "locality", "a", "b").drop("locality")
-    links = workspace.checkpoint(links.withColumn("block", F.spark_partition_id()))
-    entrances = links.selectExpr("block", "a AS node").distinct()
+    links = links.repartitionByRange(links.count() // settings.group_rows(links) + 1, "locality", "a", "b")
+    links = workspace.stage(links.drop("locality").withColumn("block", F.spark_partition_id()))
+    entrances = workspace.stage(links.selectExpr("block", "a AS node").distinct())
+    blocks = links.groupBy("block").agg(F.expr("collect_list(struct(a, b, departs, duration)) AS links"))
+    blocks = workspace.stage(blocks, bulky=True)
     schema = f"node {links.schema['a'].dataType.simpleString()}, time DOUBLE"
 
-    best = workspace.stage(starts.groupBy("node").agg(F.min("time").alias("time"), F.lit(True).alias("improved")))
-    while not (frontier := best.where("improved").drop("improved")).isEmpty():
-        seeds = entrances.join(frontier, "node")
-        active = links.join(seeds.select("block"), "block", "semi")
-        offers = map_cogroups(active, seeds, ["block"], _search_block, schema)
-        both = best.selectExpr("node", "time", "time AS known").unionByName(offers, allowMissingColumns=True)
-        best = workspace.stage(
-            both.groupBy("node").agg(
-                F.expr("min(time) AS time"), F.expr("min(time) IS DISTINCT FROM min(known) AS improved")
-            )
-        )
-    return best.drop("improved")
-
-
-def _search_block(links: pa.Table, seeds: pa.Table) -> pa.Table:
-    nodes, (a, b, seed) = number_nodes(*columns(links, "a", "b"), *columns(seeds, "node"))
-    known = np.full(len(nodes), np.inf)
-    known[seed] = seeds["time"].to_numpy()
-    times = earliest_times(a, b, *columns(links, "departs", "duration"), known)
-    better = times < known
-    return pa.table({"node": pa.array(nodes[better], seeds["node"].type), "time": times[better]})
+    steps = [frontier := workspace.stage(_earliest([starts]))]
+    while not frontier.isEmpty():
+        seeds = entrances.join(frontier, "node").groupBy("block")
+        seeds = seeds.agg(F.expr("collect_list(struct(node, time)) AS seeds"))
+        offers = skew.join(blocks, workspace.checkpoint(seeds), ["block"]).mapInArrow(_search_blocks, schema)
+        known = reduce(DataFrame.union, steps).toDF("known_node", "known_time")
+        is_no_better = F.expr("node = known_node AND time >= known_time")
+        frontier = workspace.stage(_earliest([offers]).join(known, is_no_better, "anti"))
+        steps = [*steps, frontier] if len(steps) < STEPS_PER_MERGE else [workspace.stage(_earliest(steps)), frontier]
+    return _earliest(steps)
+
+
+def _earliest(tables: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, tables).groupBy("node").agg(F.min("time").alias("time"))
+
+
+def _search_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+        (a, b, departs, duration), (seed, seed_time) = (flatten(block[name])[1] for name in ("links", "seeds"))
+        nodes, (a, b, seed) = number_nodes(a, b, seed)
+        known = np.full(len(nodes), np.inf)
+        known[seed] = seed_time
+        times = earliest_times(a, b, departs, duration, known)
+        if (better := times < known).any():
+            yield pa.record_batch({"node": nodes[better], "time": times[better]})

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailmesh import workspace
 from trailmesh.functions.spatial import bounds, corner_and_size, is_located
 from trailmesh.functions.temporal import day_of
-from trailmesh.operators import skew
+from trailmesh.kernels.arrays import distinct_rows, sorted_groups
+from trailmesh.operators.combine import map_batches
 
 SEGMENT = ("day", "tid", "oid")
 
@@ -25,14 +27,25 @@ def segment_time_bounds(fixes: DataFrame) -> DataFrame:
 def segment_endpoints(fixes: DataFrame) -> DataFrame:
     """All distinct fixes at a segment's first or last time, whatever their coordinates hold.
 
-    Several positions can share such a time, so a segment may have more than two endpoints.
+    Several positions can share such a time, so a segment may have more than two endpoints. The fixes are
+    read once, and only those at the ends of a segment's share of a batch are shuffled.
     """
-    ends = segment_time_bounds(fixes).selectExpr(
-        "tid", "oid", "explode(array_distinct(array(first_ts, last_ts))) AS ts"
-    )
-    candidates = segment_fixes(fixes).select("tid", "oid", "ts", "lon", "lat")
-    endpoints = skew.join(candidates, workspace.checkpoint(ends), ["tid", "oid", "ts"], "semi")
-    return endpoints.distinct().select(day_of().alias("day"), "*")
+    fixes = segment_fixes(fixes).select(*SEGMENT, "ts", "lon", "lat")
+    return outermost(map_batches(fixes, _outermost_in_batch, fixes.schema))
+
+
+def outermost(candidates: DataFrame) -> DataFrame:
+    """The true endpoints among those of single batches. A segment has few, so a window will do."""
+    segment = Window.partitionBy(*SEGMENT)
+    ends = candidates.withColumn("ends", F.array(F.min("ts").over(segment), F.max("ts").over(segment)))
+    return ends.where("array_contains(ends, ts)").drop("ends").distinct()
+
+
+def _outermost_in_batch(fixes: pa.RecordBatch) -> pa.RecordBatch:
+    order, starts = sorted_groups(fixes, SEGMENT)
+    time, counts = fixes["ts"].to_numpy()[order], np.diff(starts, append=len(order))
+    first, last = (np.repeat(end.reduceat(time, starts), counts) for end in (np.minimum, np.maximum))
+    return distinct_rows(fixes.take(order[(time == first) | (time == last)]))
 
 
 def segment_boxes(fixes: DataFrame) -> DataFrame:

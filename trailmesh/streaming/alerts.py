@@ -53,9 +53,9 @@ class Encounters(SettlingJob):
     def advance(self, carried: DataFrame, on_time: DataFrame, horizon: str) -> tuple[DataFrame, DataFrame]:
         seen = sightings(on_time).withColumn("is_new", F.lit(True))
         seen = seen.unionByName(carried.withColumn("is_new", F.lit(False)))
-        minutes = find_contacts(seen).groupBy("oid_a", "oid_b", time_slot(60).alias("minute"))
+        minutes = find_contacts(seen, 60).groupBy("oid_a", "oid_b", time_slot(60, "first_ts").alias("minute"))
         # A contact between two carried fixes shows that this minute's alert has gone out already.
-        alerts = minutes.agg(F.expr("bool_and(is_new OR other_is_new) AS is_first")).where("is_first")
+        alerts = minutes.agg(F.bool_and("is_new").alias("is_first")).where("is_first")
         still_needed = at_most_apart("ts", horizon, 60 + CONTACT_SECONDS)
         return (
             alerts.select("oid_a", "oid_b", slot_start(60, "minute").alias("minute_ts")),

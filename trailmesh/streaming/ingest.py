@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from trailmesh.operators.combine import without_local_repeats
 from trailmesh.sources import csv, schemas
 from trailmesh.sources.stored import read_or_empty
 from trailmesh.streaming.base import StreamJob
@@ -38,7 +39,7 @@ class DistinctFixes(StreamJob):
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
         judged = messages.withColumn("reason", rejection_reason())
-        accepted = with_watermark(judged.where("reason IS NULL").select(*schemas.FIX_COLUMNS))
+        accepted = with_watermark(without_local_repeats(judged.where("reason IS NULL").select(*schemas.FIX_COLUMNS)))
         # State keys are compared as bytes; adding zero turns -0.0 into 0.0.
         accepted = accepted.withColumns({axis: F.col(axis) + 0.0 for axis in ("lon", "lat")})
         tables = {
