@@ -4,6 +4,7 @@ All lines here, the broken ones too, are made up for the tests.
 """
 
 import json
+import re
 import zlib
 from pathlib import Path
 
@@ -13,6 +14,7 @@ import pytest
 from tests.awkward import write_table
 from tests.support import at, rows_of
 from trailmesh.cli import main
+from trailmesh.jobs import extracts, maps
 from trailmesh.sources import csv, schemas, text
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -136,6 +138,18 @@ def test_lines_are_numbered_through_files_in_name_order(spark, write, tmp_path):
     assert rows_of(numbered) == [(1, "one"), (3, "three"), (4, "a longer file comes first in a scan")]
 
 
+def test_an_extract_keeps_the_order_of_files_and_splits_without_sorting_them(spark, write, tmp_path_factory, configure):
+    configure("spark.sql.files.maxPartitionBytes", 900)
+    configure("spark.sql.files.openCostInBytes", 1)
+    files = [[f"{size},{n},2009-0{2 + n % 6}-01 00:00:00" for n in range(size)] for size in (3, 90, 50)]
+    [folder] = {write(*lines, name=f"{number}.csv").parent for number, lines in enumerate(files)}
+    out = tmp_path_factory.mktemp("extract")
+    kept = extracts.extract_months(spark, str(folder), str(out))
+    assert lines_in(out) == [line for lines in files for line in lines if "-07-" not in line]
+    assert not list(out.glob("split=*"))
+    assert not re.search(r"\bExchange|parquet", kept._jdf.queryExecution().executedPlan().toString())
+
+
 def test_extract_months_reports_bad_lines(write, out, caplog):
     source = write(
         "x,2008-06-30 23:59:59\r", "", "short", "2008-07-01 00:00:00", "2009-0\r2-01 00:00:00", "2009-٠٣-01 00:00:00"
@@ -216,10 +230,12 @@ def test_loaded_tables_feed_the_maintenance_jobs(spark, write, out):
     run("cluster-fixes", out / "history", out / "clustered")
     run("upsert-pois", out / "pois", out / "register", "--create")
     run("upsert-pois", out / "poi_edits.parquet", out / "register")
-    for batch, name in enumerate(["old", "late"]):
-        run("refresh-footfall", out / name, out / "pois", out / "footfall", batch)
+    run("export-pois", out / "register", out / "current")
+    run("cluster-pois", out / "current", out / "arranged")
+    run("refresh-footfall", out / "old", out / "pois", out / "footfall", "--create")
+    run("refresh-footfall", out / "late", out / "pois", out / "footfall")
     assert rows_of(spark.read.parquet(str(out / "clustered")).select("tid")) == [(1,), (2,)]
-    assert rows_of(spark.read.parquet(str(out / "register")).select("tags")) == [("b",)]
+    assert rows_of(spark.read.parquet(str(out / "arranged")).select("tags")) == [("b",)]
     assert rows_of(spark.read.parquet(str(out / "footfall/counts")).select("cnt_before", "cnt_after")) == [(1, 2)]
 
 
@@ -230,6 +246,64 @@ def test_any_tags_survive_a_csv_round_trip(spark, out):
     assert rows_of(csv.read_pois(spark, str(out))) == pois
 
 
+@pytest.mark.parametrize("field, value", [("12d", None), ("5f", None), ("0x1p3", None), (" 1.5e1 ", 15), ("-.5", -0.5)])
+def test_all_readers_agree_on_what_a_number_is(spark, write, field, value):
+    fixes, pois = str(write(f"1,2,{field},4,2009-02-02 08:00:00")), str(write(f"1,a,{field},4", name="pois.csv"))
+    readers = csv.read_fixes(spark, fixes), csv.read_checked_fixes(spark.read, fixes)
+    readers += csv.read_pois(spark, pois), csv.read_checked_pois(spark, pois)
+    assert [reader.first().lon for reader in readers] == [value] * 4
+
+
+def test_outlines_count_each_box_once_and_are_never_moved_inward(spark, write):
+    shapes = write("0,0", "100,100", "50,50,-20,-20", "50,50,0,0", "50,40,0,10", "100,0,900,0", "-90,-90,900,900")
+    pixels = {(px, py): n for px, py, n in maps.outlines_of_file(spark, str(shapes), 11, 11).collect()}
+    square = {(px, py): 1 for px in (3, 4, 5) for py in (3, 4, 5) if (px, py) != (4, 4)}
+    assert pixels == square | {(5, 5): 3, (5, 4): 2, (10, 0): 1}
+    assert maps.outlines_of_file(spark, str(write("1,2,3,4"))).collect() == []
+
+
+def test_a_report_runs_alone_from_the_stored_tables(write, out):
+    fixes = write("1,1,-322357,4463408,2009-02-02 08:00:00", "1,1,-322350,4463408,2009-02-02 08:10:00", "2,,NaN,,")
+    pois = write("7,amenity=restaurant,-322357,4463408", name="pois.csv")
+    run("all-reports", fixes, pois, out / "fixes", out / "pois", 100, out / "reports", "--n-files", 2)
+    assert {report.name: lines_in(report)[:1] for report in (out / "reports").iterdir()} == {
+        "pois_in_region": ["7,amenity=restaurant,-322357.0,4463408.0"],
+        "hourly_visitors": ["08,1"],
+        "quadrant_transitions": ["In the same quadrant: 1"],
+        "densest_points": ["1,1,-322357.0,4463408.0,2009-02-02 08:00:00,1"],
+        "popular_pois_2008": [],
+        "popular_pois_2009": ["7,2"],
+    }
+    fixes.unlink()
+    run("hourly-visitors", out / "fixes", out / "again", "--from-table")
+    run("sql", out / "fixes", "SELECT count(*), count_if(isnan(lon)) FROM fixes", out / "count", "--from-table")
+    assert lines_in(out / "again") + lines_in(out / "count") == ["08,1", "3,1"]
+
+
+def test_trips_are_searched_by_the_columns_that_the_caller_names(spark, out, capsys):
+    trips = [(1, 0.0, 0.0, 900.0, 0.0), (2, 0.0, 0.0, 899.0, 0.0), (3, 11.0, 0.0, 1000.0, 0.0)]
+    spark.createDataFrame(trips, ["tid", "a.x", "y", "lon", "lat"]).write.parquet(str(out / "trips"))
+    pois = [(7, 0.0, 100.0), (7, 30.0, 40.0), (8, 0.0, 100.5), (9, 0.0, None)]
+    spark.createDataFrame(pois, ["id", "y", "a.x"]).write.parquet(str(out / "pois"))
+    shapes = "--region=0,0,10,10", "--circle=1000,0,100"
+    search = "search-trips", out / "trips", out / "pois", 100, out / "found", *shapes
+    run(*search, "--origin", "a.x,y", "--destination", "lon,lat", "--poi-position", "a.x,y")
+    assert rows_of(spark.read.parquet(str(out / "found"))) == [(1, 0, 0, 900, 0, 7, 50)]
+    with pytest.raises(SystemExit):
+        run(*search)
+    assert "no floating-point column from_lon" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("foreign", ["notes.txt", ".profile", "a=b.txt", "year=2009/notes.txt"])
+def test_one_foreign_file_among_many_parts_stops_a_job(write, out, foreign):
+    (out / "year=2009").mkdir(parents=True)
+    for name in (foreign, *(f"part-{number:05}.csv" for number in range(200))):
+        (out / name).write_text("keep me")
+    with pytest.raises(SystemExit, match="2"):
+        run("hourly-visitors", write("1,1,0,0,2009-02-02 08:00:00"), out)
+    assert (out / foreign).read_text() == "keep me"
+
+
 def test_sql_sees_the_search_result(write, out):
     fixes = write("1,1,3,4,2009-02-02 08:00:00", "2,1,30,40,2009-02-02 08:00:00")
     run("sql", fixes, "SELECT tid, distance_m FROM near", out, "--circle=0,0,5", "--view", "near")

@@ -8,11 +8,14 @@ import pytest
 
 from tests.support import at, rows_of
 from trailmesh import workspace
+from trailmesh.jobs.loading import store_by_location
 from trailmesh.jobs.maintenance import FixHistory, FootfallLedger, PoiRegister
+from trailmesh.operators.search import search_circle
 from trailmesh.sources import files, schemas
-from trailmesh.sources.clustered import write_clustered
-from trailmesh.sources.stored import StoredTable
-from trailmesh.sources.tables import read_table
+from trailmesh.sources.clustered import read_fixes, write_clustered
+from trailmesh.sources.stored import ChangeLog, StoredTable, latest_version
+from trailmesh.sources.tables import read_table, unpack_text
+from trailmesh.study import CENTRE
 
 MARCH = 28 * 86400
 
@@ -58,10 +61,12 @@ def test_a_stopped_footfall_refresh_is_finished_by_its_repeat(spark, make_fixes,
     late = make_fixes([(1, 1, 0, 0, at(60)), (None, 1, 0, 0, at(MARCH)), (2, 1, 0, 0, at(MARCH))])
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(StoredTable, "replace_partitions", stop)
-        ledger.refresh(late, batch=1)
-    for batch in (1, 1, 2):
-        ledger.refresh(late, batch)
+        ledger.refresh(late)
+    for _ in range(2):
+        ledger.refresh(late)
         assert rows_of(ledger.current()) == [(1, 2009, 2, 1, 1), (1, 2009, 3, 1, 2)]
+    ledger.refresh(late.union(make_fixes([(3, 1, 0, 0, at(MARCH))])))
+    assert rows_of(ledger.current()) == [(1, 2009, 2, 1, 1), (1, 2009, 3, 1, 3)]
     assert february and data_files(tmp_path / "counts/year=2009/month=2") == february
 
 
@@ -69,11 +74,38 @@ def test_a_partition_lost_in_a_stopped_swap_is_restored(spark, tmp_path, monkeyp
     table = StoredTable(spark, str(tmp_path), "id BIGINT, part INT", ("part",))
     table.replace(spark.range(4).selectExpr("id", "int(id % 2) AS part"))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(StoredTable, "_publish", stop)
+        patch.setattr(StoredTable, "_writer", stop)
         table.replace_partitions(table.read().where("part = 1").selectExpr("id + 10 AS id", "part"))
     for part_file in data_files(tmp_path / "part=1"):
         part_file.unlink()
+    left_behind = set(tmp_path.rglob("*"))
     assert rows_of(table.read()) == [(0, 0), (2, 0), (11, 1), (13, 1)]
+    assert set(tmp_path.rglob("*")) == left_behind
+    table.replace_partitions(table.read().where("id = 11").selectExpr("id", "0 AS part"))
+    assert rows_of(spark.read.parquet(str(tmp_path))) == [(11, 0), (11, 1), (13, 1)]
+
+
+def test_a_batch_of_edits_writes_only_its_own_ids(spark, data_dir, tmp_path):
+    register = PoiRegister(spark, str(tmp_path))
+    register.create(read_table(spark, data_dir, "pois"))
+    before = data_files(tmp_path)
+    register.apply(spark.createDataFrame([(n, at(n), False, n % 3, "a", 0.0, 0.0) for n in range(9)], schemas.POI_EDIT))
+    assert before < data_files(tmp_path)
+    assert sum(pq.read_metadata(path).num_rows for path in data_files(tmp_path) - before) == 3
+
+
+def test_a_change_log_is_compacted_and_does_not_grow(spark, tmp_path):
+    log = ChangeLog(spark, str(tmp_path), "key INT, value INT", latest_version("key"), compact_after=2)
+    assert log.read().collect() == []
+    expected = {}
+    for batch in (0, 1, 1, 2, 2, 3, 4, 5, 6):
+        log.write(spark.sql(f"SELECT {min(batch, 2)} AS key, {batch} AS value"), batch)
+        expected[min(batch, 2)] = batch
+        assert dict(log.read().collect()) == expected
+    assert len({Path(path).parent for path in log.read().inputFiles()}) == 2
+    assert len({path.parent for path in data_files(tmp_path)}) == 6
+    with pytest.raises(ValueError, match="cannot follow"):
+        log.write(log.read(), 3)
 
 
 def test_a_small_search_overlaps_few_clustered_files(spark, data_dir, tmp_path):
@@ -85,6 +117,16 @@ def test_a_small_search_overlaps_few_clustered_files(spark, data_dir, tmp_path):
     assert 1 <= overlapping <= 5
 
 
+def test_the_circle_report_leaves_most_stored_files_unread(spark, data_dir, tmp_path):
+    files_in = (unpack_text(spark, data_dir, name) for name in ("track_lines", "poi_lines"))
+    store_by_location(spark, *files_in, str(tmp_path / "fixes"), str(tmp_path / "pois"), n_files=32)
+    stored = read_fixes(spark, str(tmp_path / "fixes"), from_table=True)
+    found = search_circle(stored, CENTRE)
+    assert found.collect()
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < stored.count() / 2
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     [staged] = workspace.stage(spark.range(1).coalesce(1)).inputFiles()
     assert files.is_within(spark, staged, spark.conf.get(workspace.CHECKPOINT_SETTING))
@@ -98,7 +140,7 @@ def test_a_cluster_must_name_a_shared_folder():
 
 def test_a_scope_removes_only_what_was_staged_in_it(spark):
     before = workspace.stage(spark.range(3))
-    with workspace.scope(spark):
-        inside = workspace.checkpoint(before).inputFiles()
-    assert before.count() == 3
+    with workspace.scope(spark) as keep:
+        inside, kept = workspace.checkpoint(before).inputFiles(), keep(before)
+    assert before.count() == kept.count() == 3
     assert inside and not any(files.exists(spark, path) for path in inside)

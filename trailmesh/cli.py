@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from trailmesh import study, workspace
 from trailmesh.functions.temporal import check_months
 from trailmesh.geometry import Circle, Rectangle, check_radius
-from trailmesh.jobs import adhoc, drawing, extracts, live, loading, maintenance, maps, reports
+from trailmesh.jobs import adhoc, drawing, extracts, live, loading, maintenance, maps, reports, trip_search
 from trailmesh.session import start_session
 
 
@@ -39,11 +39,17 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(argument, **ARGUMENTS[argument.removeprefix("--").replace("-", "_")])
         command.set_defaults(job=job)
 
-    add("pois-in-region", reports.report_tagged_pois, "pois", "output", "--region", "--tag")
-    add("hourly-visitors", reports.report_hourly_visitors, "fixes", "output", "--circle")
-    add("quadrant-transitions", reports.report_quadrant_transitions, "fixes", "output", "--region")
-    add("densest-points", reports.report_densest_points, "fixes", "radius", "output", "--months", "--top")
-    add("popular-pois", popular_pois, "fixes", "pois", "radius", "outputs", "--years", "--top")
+    ranking, files_and_tables = ("--top", "--from-table"), ("fixes", "pois", "fix_table", "poi_table")
+    search = ("--region", "--circle", "--origin", "--destination", "--poi-position")
+    add("pois-in-region", reports.report_tagged_pois, "pois", "output", "--region", "--tag", "--from-table")
+    add("hourly-visitors", reports.report_hourly_visitors, "fixes", "output", "--circle", "--from-table")
+    add("quadrant-transitions", reports.report_quadrant_transitions, "fixes", "output", "--region", "--from-table")
+    add("densest-points", reports.report_densest_points, "fixes", "radius", "output", "--months", *ranking)
+    add("popular-pois", popular_pois, "fixes", "pois", "radius", "outputs", "--years", *ranking)
+    add("store-tables", loading.store_by_location, *files_and_tables, "--n-files")
+    add("all-reports", reports.store_and_report, *files_and_tables, "radius", "output", "--n-files")
+    add("trip-table", trip_search.write_trip_table, "fix_table", "output")
+    add("search-trips", trip_search.search_trips, "trip_table", "poi_table", "radius", "output", *search)
     add("sample-lines", extracts.sample_file, "source", "output", "--one-in", "--seed")
     add("extract-months", extracts.extract_months, "source", "output", "--months")
     add("tile-boxes", maps.tile_file, "n_tiles", "fixes", "output")
@@ -53,10 +59,12 @@ def build_parser() -> argparse.ArgumentParser:
     add("load-fixes", loading.load_fixes, "fixes", "table", "quarantine")
     add("load-pois", loading.load_pois, "pois", "table", "quarantine")
     add("cluster-fixes", loading.cluster_fixes, "fix_table", "output", "--n-files")
+    add("cluster-pois", loading.cluster_pois, "poi_table", "output", "--n-files")
     add("merge-fixes", maintenance.merge_fixes, "fix_table", "stored", "--create")
     add("upsert-pois", maintenance.upsert_pois, "poi_table", "stored", "--create")
-    add("refresh-footfall", maintenance.refresh_footfall, "fix_table", "poi_table", "stored", "batch")
-    add("sql", adhoc.ask_sql, "fixes", "statement", "output", "--region", "--circle", "--view")
+    add("export-pois", maintenance.export_pois, "stored", "output")
+    add("refresh-footfall", maintenance.refresh_footfall, "fix_table", "poi_table", "stored", "--create")
+    add("sql", adhoc.ask_sql, "fixes", "statement", "output", "--region", "--circle", "--view", "--from-table")
     add("query", adhoc.save_query, "query", "data_dir", "output")
     add("stream", live.follow, "stream", "inbox", "folder", "--poi-table", "--files-per-batch", "--once")
     return parser
@@ -87,6 +95,11 @@ def circle(text: str) -> Circle:
     return Circle(*map(float, text.split(",")))
 
 
+def column_pair(text: str) -> tuple[str, str]:
+    x, y = text.split(",")
+    return x, y
+
+
 def month_range(text: str) -> tuple[int, int]:
     first, last = map(int, text.split("-"))
     check_months(first, last)
@@ -105,7 +118,11 @@ ARGUMENTS = {
     "image": {"help": "the .png file to write"},
     "stored": {"help": "folder of the table to keep current"},
     "create": {"action": "store_true", "help": "start the stored table afresh from this input"},
-    "batch": {"type": int, "help": "0 starts afresh; number later batches upwards, and keep the number to repeat one"},
+    "from_table": {"action": "store_true", "help": "read Parquet tables, such as those of store-tables, not CSV"},
+    "trip_table": {"help": "Parquet table with a row per trip, such as that of trip-table"},
+    "origin": {"type": column_pair, "help": "the columns of a trip's start (default from_lon,from_lat)"},
+    "destination": {"type": column_pair, "help": "the columns of a trip's end (default to_lon,to_lat)"},
+    "poi_position": {"type": column_pair, "help": "the columns of a POI's position (default lon,lat)"},
     "n_files": {"type": count, "help": "default: the number of shuffle partitions"},
     "output": {"help": "output folder; an earlier output is replaced"},
     "outputs": {"nargs": "+", "help": "one output folder per year"},

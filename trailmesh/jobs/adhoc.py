@@ -9,6 +9,7 @@ from trailmesh.jobs.arguments import check_paths
 from trailmesh.operators.search import search_circle, search_rectangle, sql_over
 from trailmesh.plans import all_queries
 from trailmesh.sources import csv
+from trailmesh.sources.clustered import read_fixes
 
 
 def ask_sql(
@@ -19,10 +20,11 @@ def ask_sql(
     region: Rectangle | None = None,
     circle: Circle | None = None,
     view: str = "fixes",
+    from_table: bool = False,
 ) -> None:
     """Answer SQL over the fixes in a rectangle, a circle or both, and write the answer as CSV."""
     check_paths(spark, [fixes], [output])
-    found = csv.read_fixes(spark, fixes)
+    found = read_fixes(spark, fixes, from_table)
     if region:
         found = search_rectangle(found, region)
     if circle:

@@ -7,11 +7,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmesh import study, workspace
+from trailmesh import study
 from trailmesh.functions.temporal import check_months
 from trailmesh.functions.text import month_in_line, once, without_line_breaks
 from trailmesh.jobs.arguments import check_paths
-from trailmesh.operators.sampling import sample_exact
+from trailmesh.operators.sampling import sample_numbered
 from trailmesh.sources import text
 
 log = logging.getLogger(__name__)
@@ -23,14 +23,10 @@ BAD_LINES_FOLDER = "_bad_lines"
 def sample_file(spark: SparkSession, source: str, output: str, one_in: int = 10, seed: int = 42) -> DataFrame:
     """Write a random draw of exactly one in ten of a text file's lines, unchanged and in order."""
     check_paths(spark, [source], [output])
-    return write_sample(text.read_lines(spark, source), output, one_in, seed)
-
-
-def write_sample(lines: DataFrame, output: str, one_in: int = 10, seed: int = 42) -> DataFrame:
-    """`sample_file` for lines that are already numbered. Returns the drawn ones."""
-    drawn = sample_exact(lines, "line_no", one_in, seed)
-    text.write_lines(drawn, output)
-    return drawn
+    lines, n_lines = text.number_lines(spark, source)
+    drawn = sample_numbered(lines, "line_no", n_lines, one_in, seed)
+    text.write_by_split(drawn, output)
+    return drawn.drop("split")
 
 
 def extract_months(spark: SparkSession, source: str, output: str, months: tuple[int, int] = study.SEASON) -> DataFrame:
@@ -41,19 +37,15 @@ def extract_months(spark: SparkSession, source: str, output: str, months: tuple[
     """
     check_months(*months)
     check_paths(spark, [source], [output])
-    return write_months(text.read_lines(spark, source), output, months)
-
-
-def write_months(lines: DataFrame, output: str, months: tuple[int, int] = study.SEASON) -> DataFrame:
-    """`extract_months` for lines that are already numbered. Returns the kept ones."""
+    lines, _ = text.number_lines(spark, source)
     kept = lines_of_months(lines, months)
-    text.write_lines(kept, output)
+    text.write_by_split(kept, output)
 
-    bad = workspace.checkpoint(_with_month(lines).where("month IS NULL").drop("month"))
-    bad.write.json(f"{output}/{BAD_LINES_FOLDER}")
-    if n_bad := bad.count():
-        log.warning("%d lines have no readable month; see %s/%s", n_bad, output, BAD_LINES_FOLDER)
-    return kept
+    bad = f"{output}/{BAD_LINES_FOLDER}"
+    _with_month(lines).where("month IS NULL").select("line_no", "raw_line").write.json(bad)
+    if n_bad := spark.read.text(f"{bad}/part-*").count():
+        log.warning("%d lines have no readable month; see %s", n_bad, bad)
+    return kept.drop("split")
 
 
 def lines_of_months(lines: DataFrame, months: tuple[int, int] = study.SEASON) -> DataFrame:

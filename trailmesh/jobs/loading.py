@@ -39,6 +39,26 @@ def cluster_fixes(spark: SparkSession, fix_table: str, output: str, n_files: int
     return read_clustered(spark, output, schemas.FIX)
 
 
+def cluster_pois(spark: SparkSession, poi_table: str, output: str, n_files: int | None = None) -> DataFrame:
+    """Copy a table of POIs, arranged by location so that range searches skip most of it."""
+    check_paths(spark, [poi_table], [output])
+    write_clustered(read_clustered(spark, poi_table, schemas.POI), output, n_files)
+    return read_clustered(spark, output, schemas.POI)
+
+
+def store_by_location(
+    spark: SparkSession, fixes: str, pois: str, fix_table: str, poi_table: str, n_files: int | None = None
+) -> None:
+    """Store every record of the trajectory and POI CSV files in tables arranged by location."""
+    if n_files is not None and n_files < 1:
+        raise ValueError(f"need at least one file, got {n_files}")
+    check_paths(spark, [fixes, pois], [fix_table, poi_table])
+    for records, table in ((csv.read_fixes(spark, fixes), fix_table), (csv.read_pois(spark, pois), poi_table)):
+        # Arranging samples its input first; staging saves parsing the files a second time.
+        with workspace.scope(spark):
+            write_clustered(workspace.stage(records), table, n_files)
+
+
 def _set_aside(checked: DataFrame, quarantine: str) -> tuple[DataFrame, DataFrame]:
     """Parse once and write the quarantine. Returns the valid rows and the quarantined ones."""
     checked = workspace.stage(checked.withColumn("raw_line", F.expr(f"IF({IS_OK}, NULL, raw_line)")))

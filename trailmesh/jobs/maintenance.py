@@ -12,7 +12,7 @@ from trailmesh.functions.temporal import day_of, year_and_month
 from trailmesh.jobs.arguments import check_paths
 from trailmesh.operators import skew
 from trailmesh.sources import files, schemas
-from trailmesh.sources.stored import StoredTable, bucket_of
+from trailmesh.sources.stored import ChangeLog, StoredTable
 
 
 def merge_fixes(spark: SparkSession, fix_table: str, stored: str, create: bool = False) -> None:
@@ -35,16 +35,22 @@ def upsert_pois(spark: SparkSession, poi_table: str, stored: str, create: bool =
         register.apply(rows)
 
 
-def refresh_footfall(spark: SparkSession, fix_table: str, poi_table: str, stored: str, batch: int) -> None:
-    """Add a numbered batch of late fixes to the stored monthly footfall; batch 0 creates it."""
+def refresh_footfall(spark: SparkSession, fix_table: str, poi_table: str, stored: str, create: bool = False) -> None:
+    """Add late fixes to the stored monthly footfall, or create it from a table of fixes."""
     for part in ("positions", "counts"):
-        _check(spark, [fix_table, poi_table], f"{stored}/{part}", create=batch == 0)
+        _check(spark, [fix_table, poi_table], f"{stored}/{part}", create)
     fixes = spark.read.schema(schemas.FIX).parquet(fix_table)
     ledger = FootfallLedger(spark, stored, spark.read.schema(schemas.POI).parquet(poi_table))
-    if batch == 0:
+    if create:
         ledger.create(fixes)
     else:
-        ledger.refresh(fixes, batch)
+        ledger.refresh(fixes)
+
+
+def export_pois(spark: SparkSession, stored: str, output: str) -> None:
+    """Write the current rows of the POIs that upsert-pois keeps, as a plain Parquet table."""
+    check_paths(spark, [stored], [output])
+    PoiRegister(spark, stored).current().write.mode("overwrite").parquet(output)
 
 
 def _check(spark: SparkSession, inputs: list[str], stored: str, create: bool) -> None:
@@ -84,30 +90,34 @@ class FixHistory:
 
 
 class PoiRegister:
-    """The current POIs, spread over `buckets` folders by id; keep that number fixed for a table.
+    """The current POIs, as a `ChangeLog` to which a batch adds one row per edited id.
 
     Each edited id keeps its deciding edit, a deletion too, so that an older edit which arrives later
     can neither override it nor revive the id.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 8) -> None:
-        self.table = StoredTable(spark, path, f"{schemas.POI_EDIT}, bucket INT", ("bucket",))
-        self.bucket = bucket_of("id", buckets)
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.table = ChangeLog(spark, path, schemas.POI_EDIT, self._resolve)
 
     def create(self, pois: DataFrame) -> None:
         unedited = pois.select(*schemas.POI_COLUMNS).distinct().selectExpr(
             "bigint(NULL) AS edit_no", "CAST(NULL AS TIMESTAMP_NTZ) AS edited_ts", "false AS is_deleted", "*"
         )
-        self.table.replace(unedited.withColumn("bucket", self.bucket))
+        self.table.reset(unedited)
 
     def apply(self, edits: DataFrame) -> None:
         """Let each id's latest edit, by ``edited_ts`` and then ``edit_no``, replace all its rows."""
-        edits = edits.withColumn("bucket", self.bucket)
-        stored = self.table.read_partitions_of(edits)
-        untouched = skew.join(stored.where("edit_no IS NULL"), edits.select("id").distinct(), ["id"], "anti")
-        candidates = stored.where("edit_no IS NOT NULL").unionByName(edits).groupBy("id", "bucket")
-        deciding = candidates.agg(F.expr("max(struct(edited_ts, edit_no, is_deleted, tags, lon, lat)) AS edit"))
-        self.table.replace_partitions(untouched.unionByName(deciding.select("id", "bucket", "edit.*")))
+        self.table.write(self._deciding(edits))
+
+    @staticmethod
+    def _deciding(edits: DataFrame) -> DataFrame:
+        latest = F.expr("max(struct(edited_ts, edit_no, is_deleted, tags, lon, lat)) AS edit")
+        return edits.groupBy("id").agg(latest).select("id", "edit.*")
+
+    def _resolve(self, versions: DataFrame) -> DataFrame:
+        edits = versions.where("edit_no IS NOT NULL")
+        untouched = skew.join(versions.where("edit_no IS NULL").drop("batch"), edits.select("id"), ["id"], "anti")
+        return untouched.unionByName(self._deciding(edits))
 
     def current(self) -> DataFrame:
         return self.table.read().where("NOT is_deleted").select(*schemas.POI_COLUMNS, "edited_ts")
@@ -122,43 +132,34 @@ class FootfallLedger:
     def __init__(self, spark: SparkSession, path: str, pois: DataFrame, radius: float = study.NEARBY_METRES) -> None:
         position = "tid BIGINT, oid BIGINT, lon DOUBLE, lat DOUBLE"
         count = "id BIGINT, cnt_before BIGINT, cnt_after BIGINT"
-        self.positions = StoredTable(
-            spark, f"{path}/positions", f"{position}, batch BIGINT, year INT, month INT", MONTH
-        )
-        self.counts = StoredTable(spark, f"{path}/counts", f"{count}, batch BIGINT, year INT, month INT", MONTH)
+        self.positions = StoredTable(spark, f"{path}/positions", f"{position}, year INT, month INT", MONTH)
+        self.counts = StoredTable(spark, f"{path}/counts", f"{count}, year INT, month INT", MONTH)
         self.sites, self.radius = poi_sites(pois), radius
 
     def create(self, fixes: DataFrame) -> None:
-        self.positions.replace(weekday_positions(fixes).selectExpr("*", "0L AS batch"))
-        counts = monthly_footfall(self.positions.read().drop("batch"), self.sites, self.radius)
-        self.counts.replace(counts.selectExpr("id", *MONTH, "cnt AS cnt_before", "cnt AS cnt_after", "0L AS batch"))
+        self.positions.replace(weekday_positions(fixes))
+        counts = monthly_footfall(self.positions.read(), self.sites, self.radius)
+        self.counts.replace(counts.selectExpr("id", *MONTH, "cnt AS cnt_before", "cnt AS cnt_after"))
 
-    def refresh(self, late_fixes: DataFrame, batch: int) -> None:
-        """Add the footfall of positions that are new. Only they are joined with the POIs.
+    def refresh(self, late_fixes: DataFrame) -> None:
+        """Store the positions that are new, and recount the POI-months that any of the fixes touches.
 
-        Number the batches upwards from 1, and repeat one that was stopped under its own number.
-        Positions record the batch that brought them and counts the last batch they include, so a
-        repeat finishes whatever is missing and changes nothing else.
+        Counts come from the stored positions and are never added to. So a refresh that was stopped is
+        finished by any later one that includes its fixes. Months without a change are not rewritten.
         """
-        if batch < 1:
-            raise ValueError(f"batches are numbered from 1, got {batch}")
+        poi_month = ["id", *MONTH]
         arrived = workspace.checkpoint(weekday_positions(late_fixes))
         known = self.positions.read_partitions_of(arrived)
-        unseen = arrived.join(known, [arrived[name].eqNullSafe(known[name]) for name in MONTHLY_POSITION], "anti")
-        self.positions.append(unseen.selectExpr("*", f"{batch}L AS batch"))
-
-        brought = self.positions.read_partitions_of(arrived).where(F.col("batch") == batch).drop("batch")
-        gains = workspace.checkpoint(monthly_footfall(brought, self.sites, self.radius))
-        merged = self.counts.read_partitions_of(gains).join(gains, ["id", *MONTH], "full").fillna(0)
-        is_due = f"cnt > 0 AND batch < {batch}"
+        self.positions.append(arrived.join(known, [arrived[c].eqNullSafe(known[c]) for c in MONTHLY_POSITION], "anti"))
+
+        touched = workspace.checkpoint(monthly_footfall(arrived, self.sites, self.radius).drop("cnt"))
+        sites = workspace.checkpoint(self.sites.join(touched, "id", "semi"))
+        fresh = monthly_footfall(self.positions.read_partitions_of(touched), sites, self.radius)
+        stored = self.counts.read_partitions_of(touched).withColumnRenamed("cnt_after", "cnt")
+        changed = workspace.checkpoint(fresh.join(stored, [*poi_month, "cnt"], "anti"))
+        merged = self.counts.read_partitions_of(changed).join(changed, poi_month, "full")
         self.counts.replace_partitions(
-            merged.selectExpr(
-                "id",
-                *MONTH,
-                "cnt_before",
-                f"cnt_after + IF({is_due}, cnt, 0) AS cnt_after",
-                f"IF({is_due}, {batch}, batch) AS batch",
-            )
+            merged.selectExpr(*poi_month, "nvl(cnt_before, 0) AS cnt_before", "nvl(cnt, cnt_after) AS cnt_after")
         )
 
     def current(self) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from trailmesh import workspace
 from trailmesh.jobs.arguments import check_paths
-from trailmesh.jobs.extracts import write_sample
-from trailmesh.operators.raster import HEIGHT, WIDTH, padded_extent, pixel_counts
+from trailmesh.jobs.extracts import sample_file
+from trailmesh.operators.raster import HEIGHT, WIDTH, outline_pixels, padded_extent, pixel_counts
 from trailmesh.operators.tiling import assign_tiles, bounding_boxes, check_tile_count
 from trailmesh.sources import csv, text
 
@@ -52,6 +52,13 @@ def rasterize_file(
     return read_raster_part(spark, output, "pixels")
 
 
+def outlines_of_file(spark: SparkSession, shapes: str, width: int = WIDTH, height: int = HEIGHT) -> DataFrame:
+    """The `outline_pixels` of the boxes in a file of points and boxes, on the map of its points."""
+    parsed = workspace.stage(text.read_points_and_boxes(spark, shapes))
+    frame = padded_extent(parsed.where("kind = 'point'").selectExpr("x AS lon", "y AS lat")).first()
+    return outline_pixels(parsed.where("kind = 'box'"), frame, width, height)
+
+
 def read_raster_part(spark: SparkSession, raster: str, part: str) -> DataFrame:
     return csv.read_csv(spark, f"{raster}/{part}", RASTER_PARTS[part])
 
@@ -61,13 +68,7 @@ def overview_file(spark: SparkSession, fixes: str, output: str, n_tiles: int = 1
     check_tile_count(n_tiles)
     stages = ["sample", "tiles", *(f"raster/{part}" for part in RASTER_PARTS)]
     check_paths(spark, [fixes], [f"{output}/{stage}" for stage in stages])
-    return write_overview(text.read_lines(spark, fixes), output, n_tiles, seed)
-
-
-def write_overview(lines: DataFrame, output: str, n_tiles: int = 16, seed: int = 42) -> DataFrame:
-    """`overview_file` for lines that are already numbered. Returns the boxes, with ``sampled_lines``."""
-    spark = lines.sparkSession
-    drawn = write_sample(lines, f"{output}/sample", seed=seed)
+    drawn = sample_file(spark, fixes, f"{output}/sample", seed=seed)
     boxes = tile_file(spark, n_tiles, f"{output}/sample", f"{output}/tiles")
     rasterize_file(spark, f"{output}/tiles", f"{output}/raster")
     return boxes.withColumn("sampled_lines", F.lit(drawn.count()).cast("long"))

@@ -1,8 +1,12 @@
-"""The five standard reports, from CSV files to CSV or text. Each returns the rows it wrote."""
+"""The five standard reports, as CSV or text. Each returns the rows it wrote.
+
+A report reads CSV files or, with `from_table`, the tables that `store_by_location` made of them.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,69 +20,116 @@ from trailmesh.functions.temporal import in_months
 from trailmesh.functions.text import two_digits
 from trailmesh.geometry import Circle, Rectangle, check_radius
 from trailmesh.jobs.arguments import check_paths
+from trailmesh.jobs.loading import store_by_location
 from trailmesh.operators.density import most_neighbors
 from trailmesh.operators.segments import segment_endpoints
 from trailmesh.sources import csv, schemas, text
+from trailmesh.sources.clustered import read_fixes, read_pois
 
 # The lines of the quadrant report.
 TRANSITION_LABELS = {"same_quadrant": "In the same quadrant", "different_quadrant": "In different quadrants"}
 
 
 def report_tagged_pois(
-    spark: SparkSession, pois: str, output: str, region: Rectangle = study.REGION, tag: str = study.RESTAURANT_TAG
+    spark: SparkSession,
+    pois: str,
+    output: str,
+    region: Rectangle = study.REGION,
+    tag: str = study.RESTAURANT_TAG,
+    from_table: bool = False,
 ) -> DataFrame:
     """Write the POIs in a region whose tags contain a text, as ``id,tags,lon,lat`` in id order."""
     check_paths(spark, [pois], [output])
     # A sort samples its input first; the checkpoint saves parsing the files a second time.
-    found = workspace.checkpoint(find_tagged(csv.read_pois(spark, pois), region, tag))
+    found = workspace.checkpoint(find_tagged(read_pois(spark, pois, from_table), region, tag))
     csv.write_csv(found.orderBy("id", "lon", "lat", "tags"), output)
     return csv.read_pois(spark, output)
 
 
-def report_hourly_visitors(spark: SparkSession, fixes: str, output: str, circle: Circle = study.CENTRE) -> DataFrame:
+def report_hourly_visitors(
+    spark: SparkSession, fixes: str, output: str, circle: Circle = study.CENTRE, from_table: bool = False
+) -> DataFrame:
     """Write the average number of weekday trajectories in a circle, as ``HH,average`` in hour order."""
     check_paths(spark, [fixes], [output])
-    profile = weekday_visitor_profile(csv.read_fixes(spark, fixes), circle)
+    profile = weekday_visitor_profile(read_fixes(spark, fixes, from_table), circle)
     in_order = profile.repartition(1).sortWithinPartitions("hour")
     csv.write_csv(in_order.select(two_digits("hour"), "avg_trajectories"), output)
     return csv.read_csv(spark, output, "hour INT, avg_trajectories INT")
 
 
 def report_quadrant_transitions(
-    spark: SparkSession, fixes: str, output: str, region: Rectangle = study.REGION
+    spark: SparkSession, fixes: str, output: str, region: Rectangle = study.REGION, from_table: bool = False
 ) -> DataFrame:
     """Write how many daily segments start and end in the same quadrant, and in different ones."""
     check_paths(spark, [fixes], [output])
-    endpoints = segment_endpoints(csv.read_fixes(spark, fixes))
+    endpoints = segment_endpoints(read_fixes(spark, fixes, from_table))
     text.write_report(count_transitions(endpoints, region), TRANSITION_LABELS, output)
     return text.read_report(spark, TRANSITION_LABELS, output)
 
 
 def report_densest_points(
-    spark: SparkSession, fixes: str, radius: float, output: str, months: tuple[int, int] = study.SEASON, top: int = 20
+    spark: SparkSession,
+    fixes: str,
+    radius: float,
+    output: str,
+    months: tuple[int, int] = study.SEASON,
+    top: int = 20,
+    from_table: bool = False,
 ) -> DataFrame:
     """Write the fixes with the most neighbours in a radius, as ``tid,oid,lon,lat,ts,cnt``, best first."""
     check_radius(radius)
     check_paths(spark, [fixes], [output])
-    season = workspace.stage(csv.read_fixes(spark, fixes).where(in_months(*months)))
+    season = workspace.stage(read_fixes(spark, fixes, from_table).where(in_months(*months)))
     csv.write_csv(most_neighbors(season, radius, top), output)
     return csv.read_csv(spark, output, f"{schemas.FIX}, cnt BIGINT")
 
 
 def report_popular_pois(
-    spark: SparkSession, fixes: str, pois: str, radius: float, outputs: Mapping[int, str], top: int = 10
+    spark: SparkSession,
+    fixes: str,
+    pois: str,
+    radius: float,
+    outputs: Mapping[int, str],
+    top: int = 10,
+    from_table: bool = False,
 ) -> DataFrame:
     """Write each year's busiest POI-months to its own output, as ``id,cnt``, best first."""
     check_radius(radius)
     if not outputs:
         raise ValueError("name an output for at least one year")
     check_paths(spark, [fixes, pois], list(outputs.values()))
-    ranking = busiest_poi_months(csv.read_fixes(spark, fixes), csv.read_pois(spark, pois), radius, list(outputs), top)
-    ranking = workspace.checkpoint(ranking)
+    inputs = read_fixes(spark, fixes, from_table), read_pois(spark, pois, from_table)
+    ranking = workspace.checkpoint(busiest_poi_months(*inputs, radius, list(outputs), top))
     write_yearly_rankings(ranking, outputs)
     return ranking
 
 
+def store_and_report(
+    spark: SparkSession,
+    fixes: str,
+    pois: str,
+    fix_table: str,
+    poi_table: str,
+    radius: float,
+    output: str,
+    n_files: int | None = None,
+) -> dict[str, DataFrame]:
+    """Store both CSV inputs as tables arranged by location, then write all five reports from those tables."""
+    check_radius(radius)
+    single = {
+        "pois_in_region": partial(report_tagged_pois, spark, poi_table),
+        "hourly_visitors": partial(report_hourly_visitors, spark, fix_table),
+        "quadrant_transitions": partial(report_quadrant_transitions, spark, fix_table),
+        "densest_points": partial(report_densest_points, spark, fix_table, radius),
+    }
+    yearly = {year: f"{output}/popular_pois_{year}" for year in study.YEARS}
+    outputs = [*(f"{output}/{name}" for name in single), *yearly.values()]
+    check_paths(spark, [fixes, pois], [fix_table, poi_table, *outputs])
+    store_by_location(spark, fixes, pois, fix_table, poi_table, n_files)
+    written = {name: report(f"{output}/{name}", from_table=True) for name, report in single.items()}
+    return written | {"popular_pois": report_popular_pois(spark, fix_table, poi_table, radius, yearly, from_table=True)}
+
+
 def write_yearly_rankings(ranking: DataFrame, outputs: Mapping[int, str]) -> None:
     """Write the few rows of each ``year`` of a top-k ranking as one ``id,cnt`` file, by ``place``."""
     for year, output in outputs.items():

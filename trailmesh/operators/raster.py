@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from trailmesh.functions.spatial import bounds, double, is_located
@@ -29,17 +29,30 @@ def pixel_counts(points: DataFrame, frame: Row, width: int = WIDTH, height: int
 
 
 def outline_pixels(boxes: DataFrame, frame: Row, width: int = WIDTH, height: int = HEIGHT) -> DataFrame:
-    """The distinct ``px``, ``py`` inside the frame that lie on the border of an ``x``, ``y``, ``w``, ``h`` box."""
-    edges = [pixel(x, frame.x0, frame.x1, width) for x in ("x", "x + w")]
-    edges += [pixel(y, frame.y0, frame.y1, height) for y in ("y", "y + h")]
-    boxes = boxes.select(*edges).toDF("west", "east", "south", "north")
-    sides = boxes.selectExpr(
-        "stack(4, west, east, south, south, west, east, north, north, "
-        "west, west, south, north, east, east, south, north) AS (from_x, to_x, from_y, to_y)"
+    """``px``, ``py`` and ``n_boxes`` of the pixels in the frame on the border of any ``x``, ``y``, ``w``, ``h`` box.
+
+    Each side marks only where it begins and ends, and a running sum along each row and column of pixels
+    fills in the rest. So a box costs the same however large it is. Without a frame there are no pixels.
+    """
+    xs = [pixel(x, frame.x0, frame.x1, width) for x in ("x", "x + w")]
+    ys = [pixel(y, frame.y0, frame.y1, height) for y in ("y", "y + h")]
+    edges = (pick(*corners) for corners in (xs, ys) for pick in (F.least, F.greatest))
+    boxes = boxes.where(F.lit(frame.x0 is not None)).select(*edges)
+    # The upright sides leave the corners to the level ones, and a side that coincides with another is dropped.
+    sides = boxes.toDF("west", "east", "south", "north").selectExpr(
+        """stack(4, true, south, west, east, true, nullif(north, south), west, east,
+        false, west, south + 1, north - 1, false, nullif(east, west), south + 1, north - 1)
+        AS (level, line, first, last)"""
     )
-    drawn = sides.distinct().withColumn("px", F.expr("explode(sequence(from_x, to_x))"))
-    drawn = drawn.select("px", F.expr("explode(sequence(from_y, to_y)) AS py"))
-    return drawn.where(f"px BETWEEN 0 AND {width - 1} AND py BETWEEN 0 AND {height - 1}").distinct()
+    marks = sides.where("line IS NOT NULL AND first <= last")
+    marks = marks.selectExpr("level", "line", "stack(2, first, 1, last + 1, -1) AS (place, change)")
+    along = Window.partitionBy("level", "line").orderBy("place")
+    runs = marks.groupBy("level", "line", "place").agg(F.sum("change").alias("change"))
+    runs = runs.withColumns({"n_boxes": F.sum("change").over(along), "stop": F.lead("place").over(along)})
+    drawn = runs.where("n_boxes > 0").withColumn("place", F.expr("explode(sequence(place, stop - 1))"))
+    drawn = drawn.selectExpr("IF(level, place, line) AS px", "IF(level, line, place) AS py", "n_boxes")
+    drawn = drawn.where(f"px BETWEEN 0 AND {width - 1} AND py BETWEEN 0 AND {height - 1}")
+    return drawn.groupBy("px", "py").agg(F.sum("n_boxes").alias("n_boxes"))
 
 
 def pixel(coordinate: str, low: float | None, high: float | None, pixels: int) -> Column:

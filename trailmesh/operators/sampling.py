@@ -18,6 +18,11 @@ def sample_exact(rows: DataFrame, key: str, one_in: int = 10, seed: int = 42) ->
     return rows.where(_is_drawn(rows.select(key), key, one_in, seed))
 
 
+def sample_numbered(rows: DataFrame, key: str, n_rows: int, one_in: int = 10, seed: int = 42) -> DataFrame:
+    """`sample_exact` for rows whose `key` runs from 1 to `n_rows`. The draw is made without reading them."""
+    return rows.where(_is_drawn(rows.sparkSession.range(1, n_rows + 1).toDF(key), key, one_in, seed))
+
+
 def sample_groups(rows: DataFrame, key: str, one_in: int = 10, seed: int = 42) -> DataFrame:
     """All rows of exactly ``n // one_in`` of the n distinct, non-null values of an integer `key`."""
     rows = rows.where(F.isnotnull(key))

@@ -8,16 +8,19 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailmesh import workspace
 from trailmesh.functions.spatial import bounds, cell_index, corner_and_size, is_located
-from trailmesh.operators.ranking import with_running_total
+from trailmesh.kernels.arrays import columns
 
 MAX_TILES = 65_536
 NO_CUT = 2**62
+BIN_BITS, BINS_BITS_IN_ALL = 12, 21
 
 
 def check_tile_count(n_tiles: int) -> None:
@@ -45,17 +48,36 @@ def bounding_boxes(points: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _equal_cuts(points: DataFrame, axis: str, parts: Sequence[int]) -> list[list[int]]:
-    """For each slab, the metres along `axis` at which its second and later parts begin."""
-    histogram = points.groupBy("_slab", cell_index(axis, 1.0).alias("metre")).agg(F.count("*").alias("n"))
-    running = with_running_total(workspace.checkpoint(histogram), "metre", "n", by=["_slab"])
-    # A metre is never split: it goes to the part that its middle point belongs to.
-    part = F.expr(f"(2 * before + n) * array({', '.join(map(str, parts))})[_slab] DIV (2 * total)")
-    starts = running.groupBy("_slab", part).agg(F.min("metre")).collect()
+    """For each slab, the metres along `axis` at which its second and later parts begin.
+
+    The first histogram has bins of 4 km, wider ones far beyond any map. Each further pass divides only
+    the bins that hold a cut, so coordinates on Earth take two passes.
+    """
+    metres = points.select("_slab", cell_index(axis, 1.0).alias("metre"))
+    coarse = f"greatest({BIN_BITS}, int(log2(abs(metre + 0.5D))) - {BIN_BITS})"
+    # The more cuts there are, the fewer bins each may be divided into.
+    step = min(BIN_BITS, BINS_BITS_IN_ALL - sum(parts).bit_length())
+    settled = []
+    for finer in count(0, step):
+        shift = f"greatest(0, {coarse} - {finer})"
+        key = F.expr(f"shiftleft(shiftright(metre, {shift}), {shift}) * {len(parts)} + _slab")
+        counted = metres.groupBy("_slab", key.alias("key")).agg(
+            F.count("*").alias("n"), F.min("metre").alias("low"), F.max("metre").alias("high")
+        )
+        bins = pa.concat_tables([*settled, counted.toArrow()]).sort_by([("_slab", "ascending"), ("low", "ascending")])
+        slab, n, low, high = columns(bins, "_slab", "n", "low", "high")
+        so_far, n_parts = np.append(0, np.cumsum(n)), np.array(parts)[slab]
+        start, end = so_far[np.searchsorted(slab, [slab, slab + 1])]
+        before, total = so_far[:-1] - start, end - start
+        holds_cut = (before * n_parts // total < ((before + n) * n_parts - 1) // total) & (low < high)
+        if not holds_cut.any():
+            break
+        metres, settled = metres.where(key.isin(bins["key"].filter(holds_cut).to_pylist())), [bins.filter(~holds_cut)]
 
-    cuts = [[NO_CUT] * (max(parts) - 1) for _ in parts]
-    for slab, number, metre in sorted(starts, reverse=True):
-        cuts[slab][:number] = [metre] * number
-    return cuts
+    # A metre is never split: it goes to the part that its middle point belongs to.
+    starts = np.full((len(parts), max(parts)), NO_CUT)
+    np.minimum.at(starts, (slab, (2 * before + n) * n_parts // (2 * total)), low)
+    return np.minimum.accumulate(starts[:, :0:-1], axis=1)[:, ::-1].tolist()
 
 
 def _cuts_passed(axis: str, cuts: Sequence[Sequence[int]]) -> Column:

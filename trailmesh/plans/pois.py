@@ -113,3 +113,24 @@ WITH named AS (
 SELECT a.id AS id_a, b.id AS id_b, min({sql.metres("a.", "b.")}) AS distance_m
 FROM named a JOIN named b USING (name) WHERE name <> '' AND a.id < b.id AND {sql.metres("a.", "b.")} <= 50 GROUP BY ALL
 """
+
+
+def poi_colocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which kinds of places stand within 100 m of each other, and what share of each kind does."""
+    return pois.colocations(read_table(spark, data_dir, "pois"))
+
+
+POI_COLOCATION_SQL = f"""
+WITH items AS (SELECT id, lon, lat, unnest(string_split(tags, ',')) AS item FROM pois WHERE {sql.LOCATED}),
+places AS (
+    SELECT DISTINCT id, lon, lat, key || '=' || value AS kind
+    FROM (SELECT *, trim(split_part(item, '=', 1), ' ') AS key, trim(item[instr(item, '=') + 1:], ' ') AS value
+          FROM items WHERE contains(item, '='))
+    WHERE key IN ('amenity', 'highway', 'leisure', 'railway', 'shop', 'tourism') AND value <> ''),
+shares AS (
+    SELECT a.kind, b.kind AS other_kind, count(DISTINCT a.id) AS n_near,
+        n_near / (SELECT count(DISTINCT id) FROM places WHERE kind = a.kind) AS share
+    FROM places a JOIN places b ON {sql.near("a.", "b.", 100)} WHERE a.id <> b.id GROUP BY a.kind, b.kind)
+SELECT a.*, least(a.share, b.share) AS participation
+FROM shares a JOIN shares b ON a.kind = b.other_kind AND a.other_kind = b.kind
+"""

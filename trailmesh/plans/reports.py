@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trailmesh import study
 from trailmesh.jobs import extracts, maps, reports
 from trailmesh.plans import sql
-from trailmesh.sources.tables import read_table, unpack_text
+from trailmesh.sources.tables import RestoredFile, unpack_text
 from trailmesh.workspace import new_folder
 
 
@@ -82,12 +85,14 @@ def tile_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly a tenth of the trajectory file's lines, drawn at random and written in input order."""
-    return extracts.write_sample(read_table(spark, data_dir, "track_lines"), new_folder(spark, "sample"))
+    archive = RestoredFile(spark, data_dir, "track_lines")
+    return archive.with_archived_numbers(extracts.sample_file(spark, archive.path, new_folder(spark, "sample")))
 
 
 def extract_month_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The February-to-June lines of the trajectory file, picked and copied without parsing them."""
-    return extracts.write_months(read_table(spark, data_dir, "track_lines"), new_folder(spark, "months"))
+    archive = RestoredFile(spark, data_dir, "track_lines")
+    return archive.with_archived_numbers(extracts.extract_months(spark, archive.path, new_folder(spark, "months")))
 
 
 EXTRACT_MONTH_LINES_SQL = r"""
@@ -108,6 +113,52 @@ WITH {sql.SHAPES}, points AS (SELECT x AS lon, y AS lat FROM shapes WHERE kind =
 """
 
 
+def map_outline_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pixels of that map that lie on the borders of its boxes, and how many boxes outline each."""
+    return maps.outlines_of_file(spark, unpack_text(spark, data_dir, "plot_lines"))
+
+
+MAP_OUTLINE_PIXELS_SQL = f"""
+WITH {sql.SHAPES}, points AS (SELECT x AS lon, y AS lat FROM shapes WHERE kind = 'point'), {sql.frame("points")},
+boxes AS (
+    SELECT row_number() OVER () AS box,
+        list_sort([IF(x0 = x1, 0, floor((edge - x0) / (x1 - x0) * 960)) FOR edge IN [x, x + w]]) AS xs,
+        list_sort([IF(y0 = y1, 0, floor((edge - y0) / (y1 - y0) * 720)) FOR edge IN [y, y + h]]) AS ys
+    FROM shapes, frame WHERE kind = 'box' AND x0 IS NOT NULL),
+outlines AS (
+    SELECT box, px, unnest(ys) AS py FROM boxes, range(960) columns(px) WHERE px BETWEEN xs[1] AND xs[2]
+    UNION SELECT box, unnest(xs), py FROM boxes, range(720) rows(py) WHERE py BETWEEN ys[1] AND ys[2])
+SELECT px::INT AS px, py::INT AS py, count(*) AS n_boxes
+FROM outlines WHERE px BETWEEN 0 AND 959 AND py BETWEEN 0 AND 719 GROUP BY ALL
+"""
+
+
 def sampled_tile_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample the trajectory file, tile the sample and prepare its map; one row per tile."""
-    return maps.write_overview(read_table(spark, data_dir, "track_lines"), new_folder(spark, "overview"))
+    return maps.overview_file(spark, RestoredFile(spark, data_dir, "track_lines").path, new_folder(spark, "overview"))
+
+
+REPORT_COLUMNS = (
+    "report, id, tags, tid, oid, lon, lat, ts, hour, avg_trajectories, same_quadrant, different_quadrant, "
+    "year, place, month, cnt"
+)
+
+
+def reports_from_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store both files as tables arranged by location, and write the five reports from those; all their rows."""
+    files = (unpack_text(spark, data_dir, name) for name in ("track_lines", "poi_lines"))
+    tables = (new_folder(spark, name) for name in ("fixes", "pois"))
+    written = reports.store_and_report(spark, *files, *tables, study.NEARBY_METRES, new_folder(spark, "reports"))
+    named = [rows.withColumn("report", F.lit(name)) for name, rows in written.items()]
+    together = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), named)
+    return together.select(REPORT_COLUMNS.split(", "))
+
+
+REPORTS_FROM_STORED_TABLES_SQL = f"""
+SELECT {REPORT_COLUMNS} FROM (
+    SELECT 'pois_in_region' AS report, * FROM ({POIS_IN_REGION_SQL})
+    UNION ALL BY NAME SELECT 'hourly_visitors' AS report, * FROM ({HOURLY_VISITORS_SQL})
+    UNION ALL BY NAME SELECT 'quadrant_transitions' AS report, * FROM ({QUADRANT_TRANSITIONS_SQL})
+    UNION ALL BY NAME SELECT 'densest_points' AS report, * FROM ({DENSEST_POINTS_SQL})
+    UNION ALL BY NAME SELECT 'popular_pois' AS report, * FROM ({POPULAR_POIS_SQL}))
+"""

@@ -11,7 +11,7 @@ from trailmesh.operators import distance_join as joins
 from trailmesh.operators.sampling import sample_exact, sample_groups
 from trailmesh.plans import sql
 from trailmesh.sources.csv import parse_fixes
-from trailmesh.sources.tables import read_fixes_for_join, read_table
+from trailmesh.sources.tables import places_of, read_fixes_for_join, read_table
 
 
 def range_rectangle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +118,9 @@ def spatial_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tile_mbrs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bounding boxes of 16 tiles over a tenth of the trajectory lines, without files in between."""
-    drawn = parse_fixes(sample_exact(read_table(spark, data_dir, "track_lines"), "line_no"), parse_times=False)
+    lines = read_table(spark, data_dir, "track_lines")
+    numbers = sample_exact(workspace.checkpoint(places_of(lines)), "place")
+    drawn = parse_fixes(lines.join(numbers, "line_no", "semi"), parse_times=False)
     tiled = tiling.assign_tiles(workspace.stage(drawn.select("lon", "lat")))
     return tiling.bounding_boxes(tiled, ["tile_id"]).drop("n_points")
 

@@ -114,7 +114,7 @@ def refresh_poi_footfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly footfall per POI, before and after the feed's late fixes were added to the stored counts."""
     ledger = FootfallLedger(spark, new_folder(spark, "footfall"), read_table(spark, data_dir, "pois"))
     ledger.create(read_table(spark, data_dir, "track_points"))
-    ledger.refresh(read_table(spark, data_dir, "track_feed"), batch=1)
+    ledger.refresh(read_table(spark, data_dir, "track_feed"))
     return ledger.current()
 
 

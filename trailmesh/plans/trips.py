@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trailmesh import study
 from trailmesh.analytics import routes, trips
 from trailmesh.analytics.stays import find_stays
+from trailmesh.jobs.trip_search import search_trips, write_trip_table
 from trailmesh.operators.paths import paths_of
 from trailmesh.plans import sql
-from trailmesh.sources.tables import read_table
+from trailmesh.sources.tables import read_table, table_path
+from trailmesh.workspace import new_folder
 
 
 def trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,3 +103,21 @@ SELECT array_to_string(cells[:n_cells], '>') AS route, n_cells, count(DISTINCT t
 FROM (SELECT *, unnest([3, 4, 5, 6]) AS n_cells FROM ahead)
 WHERE n_cells <= len(cells) GROUP BY route, n_cells HAVING n_trajectories >= 3
 """
+
+
+def search_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The POIs within 100 m of the start of each trip from the study region into the central circle."""
+    table, pois = new_folder(spark, "trips"), table_path(data_dir, "pois")
+    write_trip_table(spark, table_path(data_dir, "track_points"), table)
+    return search_trips(spark, table, pois, study.NEARBY_METRES, new_folder(spark, "origins"))
+
+
+SEARCH_TRIP_TABLE_SQL = f"""
+WITH {sql.PATHS}, {sql.ENDS}
+SELECT tid, start_lon AS from_lon, start_lat AS from_lat, end_lon AS to_lon, end_lat AS to_lat, id,
+    min({sql.metres("start_", "")}) AS distance_m
+FROM ends JOIN pois ON {sql.near("start_", "", 100)}
+WHERE n_points > 1 AND start_lon BETWEEN -339220 AND -309375 AND start_lat BETWEEN 4444725 AND 4478070
+    AND sqrt((end_lon + 322357) ** 2 + (end_lat - 4463408) ** 2) <= 2000
+GROUP BY ALL
+"""

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trailmesh import settings
 from trailmesh.functions.spatial import is_located
 from trailmesh.operators.locality import arrange_by_location
+from trailmesh.sources import csv, schemas
 
 ROW_GROUP_ROWS = 100_000
 
@@ -31,4 +33,14 @@ def write_clustered(points: DataFrame, path: str, n_files: int | None = None) ->
 
 
 def read_clustered(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(path).drop("located")
+    """The columns of the `schema`, without those by which the table is partitioned."""
+    return spark.read.schema(schema).parquet(path).select(StructType.fromDDL(schema).names)
+
+
+def read_fixes(spark: SparkSession, path: str, from_table: bool) -> DataFrame:
+    """The fixes of a Parquet table, or else of CSV files."""
+    return read_clustered(spark, path, schemas.FIX) if from_table else csv.read_fixes(spark, path)
+
+
+def read_pois(spark: SparkSession, path: str, from_table: bool) -> DataFrame:
+    return read_clustered(spark, path, schemas.POI) if from_table else csv.read_pois(spark, path)

@@ -1,7 +1,8 @@
-"""Partitioned Parquet tables that are updated in place, a few partitions at a time."""
+"""Parquet tables that are kept current: by replacing a few partitions, or by adding changed rows."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -16,11 +17,6 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(empty.columns) if files.exists(spark, path) else empty
 
 
-def bucket_of(key: str, buckets: int) -> Column:
-    """A partition value for tables that have no natural one."""
-    return F.expr(f"int(pmod(xxhash64({key}), {buckets}))")
-
-
 @dataclass(frozen=True)
 class StoredTable:
     """A Parquet folder with integer partition columns, and one writer at a time."""
@@ -31,46 +27,131 @@ class StoredTable:
     partition_by: tuple[str, ...]
 
     def read(self) -> DataFrame:
-        """The stored rows, after finishing an update that an earlier run left halfway."""
-        if files.read_note(self.spark, self._state) == "publishing":
-            self._publish()
-        return read_or_empty(self.spark, self.path, self.schema)
+        """The stored rows, with an update that is under way or was stopped laid over them. Nothing is written."""
+        stored, (number, is_published) = read_or_empty(self.spark, self.path, self.schema), self._last_update()
+        if is_published:
+            return stored
+        pending = self._pending_rows(number)
+        return stored.where(~self._in_partitions_of(pending)).unionByName(pending)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that `rows` belong to. No other partition is opened."""
-        partition = F.concat_ws("/", *self.partition_by)
-        touched = [row[0] for row in rows.select(*self.partition_by).distinct().select(partition).collect()]
-        return self.read().where(partition.isin(touched))
+        return self.read().where(self._in_partitions_of(rows))
 
     def replace(self, rows: DataFrame) -> None:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
+        self._publish()
         self._writer(rows).mode("append").parquet(self.path)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows`, which may derive from this very table.
 
         Swapping several folders is not atomic. So the new rows are saved beside the table first,
-        and if the run stops during the swap, the next `read` repeats it from there.
+        and if the run stops during the swap, the next write repeats it from there.
         """
-        rows.write.mode("overwrite").parquet(self._pending)
-        files.write_note(self.spark, self._state, "publishing")
+        self._publish()
+        number = self._last_update()[0] + 1
+        rows.write.mode("overwrite").parquet(self._pending(number))
+        files.write_note(self.spark, self._state, f"{number} publishing")
         self._publish()
 
     def _publish(self) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(self._pending)
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        files.write_note(self.spark, self._state, "published")
+        number, is_published = self._last_update()
+        if not is_published:
+            writer = self._writer(self._pending_rows(number))
+            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+            files.write_note(self.spark, self._state, f"{number} published")
+
+    def _last_update(self) -> tuple[int, bool]:
+        number, state = (files.read_note(self.spark, self._state) or "0 published").split()
+        return int(number), state == "published"
+
+    def _pending(self, number: int) -> str:
+        """Updates take two folders in turn, as the rows of one may derive from those of the one before."""
+        return f"{self.path}/_update/rows-{number % 2}"
+
+    def _pending_rows(self, number: int) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self._pending(number))
+
+    def _in_partitions_of(self, rows: DataFrame) -> Column:
+        partition = F.concat_ws("/", *self.partition_by)
+        touched = rows.select(*self.partition_by).distinct().select(partition).collect()
+        return partition.isin([row[0] for row in touched])
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
         return rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
 
     @property
-    def _pending(self) -> str:
-        return f"{self.path}/_update/rows"
+    def _state(self) -> str:
+        return f"{self.path}/_update/state"
+
+
+@dataclass(frozen=True)
+class ChangeLog:
+    """A table to which each batch adds only the rows that it changed. One writer at a time.
+
+    `resolve` turns all versions, each with the number of its ``batch``, into the current rows. After
+    `compact_after` batches those are saved as a snapshot, so a reader opens one snapshot and no more
+    than that many batches. Snapshots and batches reuse a fixed set of folders, large enough that nothing
+    is overwritten until the snapshot after next.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    resolve: Callable[[DataFrame], DataFrame]
+    compact_after: int = 16
+
+    def reset(self, rows: DataFrame) -> None:
+        """Start afresh from `rows`."""
+        generation, _, last = self._state()
+        self._snapshot(rows, generation + 1, last)
+
+    def write(self, changed: DataFrame, batch: int | None = None) -> None:
+        """Add the next batch, or repeat the last one under its number."""
+        generation, covered, last = self._state()
+        batch = last + 1 if batch is None else batch
+        if batch not in (last, last + 1):
+            raise ValueError(f"batch {batch} cannot follow batch {last} of {self.path}")
+        self._save(changed, batch, self._changes(batch))
+        files.write_note(self.spark, self._note, f"{generation} {covered} {batch}")
+        if batch - covered >= self.compact_after:
+            self._snapshot(self.read(), generation + 1, batch)
+
+    def read(self) -> DataFrame:
+        generation, covered, last = self._state()
+        folders = [self._changes(batch) for batch in range(covered + 1, last + 1)]
+        folders += [f"{self.path}/snapshot={generation % 2}"] if generation else []
+        return self.resolve(self.spark.read.schema(f"{self.schema}, batch BIGINT").parquet(*folders))
+
+    def _snapshot(self, rows: DataFrame, generation: int, covered: int) -> None:
+        self._save(rows, covered, f"{self.path}/snapshot={generation % 2}")
+        files.write_note(self.spark, self._note, f"{generation} {covered} {covered}")
+
+    def _state(self) -> list[int]:
+        """The number of snapshots so far, the last batch in the latest one, and the last batch of all."""
+        return [int(number) for number in (files.read_note(self.spark, self._note) or "0 -1 -1").split()]
+
+    def _changes(self, batch: int) -> str:
+        return f"{self.path}/changes={batch % (2 * self.compact_after)}"
+
+    @staticmethod
+    def _save(rows: DataFrame, batch: int, folder: str) -> None:
+        rows.withColumn("batch", F.lit(batch).cast("long")).write.mode("overwrite").parquet(folder)
 
     @property
-    def _state(self) -> str:
+    def _note(self) -> str:
         return f"{self.path}/_update/state"
+
+
+def latest_version(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """Resolves a `ChangeLog` by taking each key's row from the last batch that has one."""
+
+    def resolve(versions: DataFrame) -> DataFrame:
+        values = versions.drop(*keys, "batch").columns
+        return versions.groupBy(*keys).agg(*(F.max_by(name, "batch").alias(name) for name in values))
+
+    return resolve

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trailmesh import workspace
 from trailmesh.functions.temporal import day_of
+from trailmesh.operators.ranking import with_running_total
 from trailmesh.sources import schemas, text
 
 SCHEMAS = {
@@ -45,6 +47,25 @@ def unpack_text(spark: SparkSession, data_dir: str, name: str) -> str:
 
     The lines are not sorted, so this suits the jobs to which their order does not matter.
     """
-    path = workspace.new_folder(spark, name)
+    path = workspace.scratch_folder(spark, name)
     text.write_text(read_table(spark, data_dir, name).select("raw_line"), path)
     return path
+
+
+class RestoredFile:
+    """A table of archived lines, written back as text files at `path` in their order."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, name: str) -> None:
+        self.lines, self.path = read_table(spark, data_dir, name), workspace.scratch_folder(spark, name)
+        text.write_lines(self.lines, self.path)
+
+    def with_archived_numbers(self, lines: DataFrame) -> DataFrame:
+        """Give lines of the files, which are numbered without gaps, the ``line_no`` that the table has for them."""
+        found = lines.withColumnRenamed("line_no", "place").join(places_of(self.lines), "place")
+        return found.select("line_no", "raw_line")
+
+
+def places_of(lines: DataFrame) -> DataFrame:
+    """Each ``line_no`` of a table of archived lines with its ``place`` in the file, from 1."""
+    counted = with_running_total(lines.select("line_no", F.lit(1).alias("n")), "line_no", "n")
+    return counted.selectExpr("line_no", "before + 1 AS place")

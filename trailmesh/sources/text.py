@@ -10,31 +10,51 @@ from pyspark.sql import functions as F
 from trailmesh import workspace
 from trailmesh.functions.text import once, parse_number
 from trailmesh.operators import skew
+from trailmesh.sources import files
 
 
-def read_lines(spark: SparkSession, path: str, skip_empty: bool = False) -> DataFrame:
-    """``line_no`` and ``raw_line`` of UTF-8 files, numbered from 1 through the files in name order.
+def number_lines(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
+    """The lines of UTF-8 files, numbered from 1 through the files in name order, and how many there are.
 
-    Only LF ends a line, so a CR before it is kept. The numbers do not depend on how Spark splits
-    the files: each split counts its own lines, and only those counts are summed in one place.
+    A line has its ``line_no``, its ``raw_line`` and its ``split``: the number of lines in all earlier
+    splits. Only LF ends a line, so a CR before it is kept. A first pass counts the lines of each split,
+    and only those counts are summed in one place. The lines are not copied; each use reads the files again.
     """
-    lines = workspace.stage(
-        spark.read.text(path, lineSep="\n").selectExpr(
-            "_metadata.file_path AS file",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS position",
-            "value AS raw_line",
-        )
-    )
-    splits = lines.groupBy("file", "split").agg(F.count("*").alias("n"), F.max("position").alias("last"))
-    lines_so_far = F.sum("n").over(Window.orderBy("file", "split"))
-    shifts = splits.select("file", "split", (lines_so_far - F.col("last")).alias("shift"))
-    numbered = skew.join(lines, workspace.checkpoint(shifts), ["file", "split"]).selectExpr(
-        "position + shift AS line_no", "raw_line"
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS start",
+        "monotonically_increasing_id() AS position",
+        "value AS raw_line",
     )
+    # Spark sizes splits by the executors it has at the time. Going through the RDD fixes them for all passes.
+    lines = DataFrame(spark._jsparkSession.createDataFrame(lines._jdf.rdd(), lines._jdf.schema()), spark)
+    splits = lines.groupBy("file", "start").agg(F.count("*").alias("n"), F.min("position").alias("first"))
+    before = F.sum("n").over(Window.orderBy("file", "start")) - F.col("n")
+    splits = workspace.checkpoint(splits.withColumn("split", before))
+    numbered = lines.join(F.broadcast(splits) if skew.fits_broadcast(splits) else splits, ["file", "start"])
+    numbered = numbered.selectExpr("split + position - first + 1 AS line_no", "raw_line", "split")
+    return numbered, splits.agg(F.sum("n")).first()[0] or 0
+
+
+def read_lines(spark: SparkSession, path: str, skip_empty: bool = False) -> DataFrame:
+    """``line_no`` and ``raw_line`` of `number_lines`."""
+    numbered = number_lines(spark, path)[0].drop("split")
     return numbered.where(~F.col("raw_line").isin("", "\r")) if skip_empty else numbered
 
 
+def write_by_split(lines: DataFrame, path: str) -> None:
+    """Replace `path` with some of the `number_lines`, in their order, without a shuffle.
+
+    Each split's lines go to a file of their own, and the files are then named in the splits' order.
+    """
+    spark = lines.sparkSession
+    in_order = lines.sortWithinPartitions("split", "line_no").select("split", "raw_line")
+    writer = in_order.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("split").text(path, lineSep="\n")
+    for split in [name for name in files.entries(spark, path) if name.startswith("split=")]:
+        files.move_parts_up(spark, f"{path}/{split}", f"part-{split.removeprefix('split='):0>19}-")
+
+
 def write_text(lines: DataFrame, path: str) -> None:
     """Replace `path` with the only column of `lines`, each value followed by LF."""
     lines.write.mode("overwrite").text(path, lineSep="\n")

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,24 +63,6 @@ class StreamJob(ABC):
         return rows.writeStream.format("parquet").option("path", f"{self.folder}/{table}")
 
 
-@dataclass(frozen=True)
-class ChangeLog:
-    """A keyed table to which each batch adds only the rows that it changed; the latest version counts."""
-
-    spark: SparkSession
-    path: str
-    schema: str
-    keys: Sequence[str]
-
-    def write(self, changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
-
-    def read(self) -> DataFrame:
-        versions = read_or_empty(self.spark, self.path, f"{self.schema}, batch BIGINT")
-        values = [name for name in versions.columns if name not in (*self.keys, "batch")]
-        return versions.groupBy(*self.keys).agg(*[F.max_by(name, "batch").alias(name) for name in values])
-
-
 class SettlingJob(StreamJob):
     """A job whose results stay open while a delayed, on-time message could still change them.
 

@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from trailmesh import study, workspace
-from trailmesh.analytics.footfall import near_pois, poi_sites
+from trailmesh.analytics.footfall import poi_sites, visits_near_pois
 from trailmesh.functions.spatial import grid_cell, in_circle
 from trailmesh.functions.temporal import day_and_hour, day_of, is_weekday, slot_start, time_slot
 from trailmesh.geometry import Circle
+from trailmesh.operators.combine import without_local_repeats
 from trailmesh.operators.contacts import sightings
 from trailmesh.operators.paths import usable_fixes
-from trailmesh.streaming.base import ChangeLog, SettlingJob, StreamJob
+from trailmesh.sources.stored import ChangeLog, latest_version
+from trailmesh.streaming.base import SettlingJob, StreamJob
 from trailmesh.streaming.feed import is_on_time, with_watermark
 
 
 def _count_distinct(rows: DataFrame, visitor: str, name: str, seconds: int) -> DataFrame:
     """Count each non-null `visitor` once per ``window_start`` and other columns, with state that expires."""
-    first_sightings = with_watermark(rows, "window_start", seconds).dropDuplicates()
+    first_sightings = with_watermark(without_local_repeats(rows), "window_start", seconds).dropDuplicates()
     groups = first_sightings.groupBy([column for column in first_sightings.columns if column != visitor])
     return groups.agg(F.count(visitor).alias(name)).drop("event_time")
 
@@ -30,7 +33,8 @@ class HourlyVisitors(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, circle: Circle = study.CENTRE) -> None:
         super().__init__(spark, folder)
         self.circle = circle
-        self.counts = ChangeLog(spark, f"{folder}/counts", "day DATE, hour INT, n_trajectories BIGINT", ["day", "hour"])
+        schema = "day DATE, hour INT, n_trajectories BIGINT"
+        self.counts = ChangeLog(spark, f"{folder}/counts", schema, latest_version("day", "hour"))
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
         inside = messages.where(is_on_time() & is_weekday() & in_circle(self.circle))
@@ -58,7 +62,7 @@ class CellOccupancy(StreamJob):
         super().__init__(spark, folder)
         self.size, self.slide, self.slides_per_window = size, slide_seconds, slides_per_window
         schema = "window_start TIMESTAMP_NTZ, cx BIGINT, cy BIGINT, n_objects BIGINT"
-        self.counts = ChangeLog(spark, f"{folder}/counts", schema, ["window_start", "cx", "cy"])
+        self.counts = ChangeLog(spark, f"{folder}/counts", schema, latest_version("window_start", "cx", "cy"))
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
         slot = time_slot(self.slide)
@@ -83,9 +87,10 @@ class PoiFootfall(SettlingJob):
         self.sites, self.radius = poi_sites(pois), radius
 
     def advance(self, carried: DataFrame, on_time: DataFrame, horizon: str) -> tuple[DataFrame, DataFrame]:
-        fixes = usable_fixes(on_time).withColumn("day", day_of())
-        near = near_pois(fixes, self.sites, self.radius, together=["tid"])
-        visits = near.selectExpr("id", "day", "tid", "ts AS first_ts", "ts AS last_ts").unionByName(carried)
+        fixes = usable_fixes(on_time).withColumns({"day": day_of(), "first_ts": F.col("ts"), "last_ts": F.col("ts")})
+        merges = {"first_ts": np.minimum, "last_ts": np.maximum}
+        near = visits_near_pois(fixes.drop("ts"), self.sites, [self.radius], ["day", "tid"], merges)
+        visits = near.select(carried.columns).unionByName(carried)
         visits = visits.groupBy("id", "day", "tid").agg(
             F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
         )

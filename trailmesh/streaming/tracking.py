@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -13,33 +13,31 @@ from trailmesh.functions.spatial import is_located
 from trailmesh.functions.temporal import at_most_apart, day_of, year_and_month
 from trailmesh.geometry import Rectangle
 from trailmesh.operators.contacts import sightings
-from trailmesh.operators.segments import SEGMENT, segment_endpoints
+from trailmesh.operators.segments import outermost, segment_endpoints
 from trailmesh.operators.sessions import number_sessions, session_slot
 from trailmesh.sources import schemas
-from trailmesh.sources.stored import StoredTable, bucket_of
-from trailmesh.streaming.base import ChangeLog, SettlingJob, StreamJob
+from trailmesh.sources.stored import ChangeLog, StoredTable, latest_version
+from trailmesh.streaming.base import SettlingJob, StreamJob
 
 
 class LatestPositions(StreamJob):
     """Keep every object's last known position. An older fix that arrives later never replaces it."""
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 8) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.bucket = bucket_of("oid", buckets)
-        self.positions = StoredTable(
-            spark, f"{folder}/positions", f"{schemas.FIX}, msg_id BIGINT, bucket INT", ("bucket",)
-        )
+        self.positions = ChangeLog(spark, f"{folder}/positions", f"{schemas.FIX}, msg_id BIGINT", self._latest)
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
         usable = messages.where("oid IS NOT NULL AND ts <= received_ts").where(is_located())
         return {"positions": usable.drop("received_ts").writeStream.foreachBatch(self.process)}
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Upsert by taking a maximum, which a repeated batch leaves as it is."""
-        batch = batch.withColumn("bucket", self.bucket)
-        known = self.positions.read_partitions_of(batch).unionByName(batch)
-        latest = known.groupBy("oid", "bucket").agg(F.expr("max(struct(ts, msg_id, tid, lon, lat)) AS fix"))
-        self.positions.replace_partitions(latest.select("oid", "bucket", "fix.*"))
+        """Upsert one row per object of the batch; the stored ones are not read."""
+        self.positions.write(self._latest(batch), batch_id)
+
+    @staticmethod
+    def _latest(fixes: DataFrame) -> DataFrame:
+        return fixes.groupBy("oid").agg(F.expr("max(struct(ts, msg_id, tid, lon, lat)) AS fix")).select("oid", "fix.*")
 
     def result(self) -> DataFrame:
         return self.positions.read().select("oid", "tid", "ts", "lon", "lat")
@@ -84,9 +82,8 @@ class QuadrantTransitions(StreamJob):
         self.endpoints = StoredTable(
             spark, f"{folder}/endpoints", f"{schemas.FIX}, year INT, month INT", ("year", "month")
         )
-        self.counts = ChangeLog(
-            spark, f"{folder}/counts", "day DATE, same_quadrant BIGINT, different_quadrant BIGINT", ["day"]
-        )
+        schema = "day DATE, same_quadrant BIGINT, different_quadrant BIGINT"
+        self.counts = ChangeLog(spark, f"{folder}/counts", schema, latest_version("day"))
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
         return {"counts": messages.writeStream.foreachBatch(self.process)}
@@ -98,16 +95,9 @@ class QuadrantTransitions(StreamJob):
             self.endpoints.append(arrived.drop("day"))
             days = arrived.select("day").distinct()
             candidates = self.endpoints.read_partitions_of(arrived).withColumn("day", day_of())
-            counts = count_transitions(self._outermost(candidates.join(days, "day", "semi")), self.region, by=["day"])
+            counts = count_transitions(outermost(candidates.join(days, "day", "semi")), self.region, by=["day"])
             # A day that has lost its last qualifying segment is withdrawn by a row of nulls.
             self.counts.write(counts.join(days, "day", "right"), batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read().where("same_quadrant IS NOT NULL")
-
-    @staticmethod
-    def _outermost(candidates: DataFrame) -> DataFrame:
-        """The true endpoints among those of single batches. A segment has few, so a window will do."""
-        segment = Window.partitionBy(*SEGMENT)
-        ends = candidates.withColumn("ends", F.array(F.min("ts").over(segment), F.max("ts").over(segment)))
-        return ends.where("array_contains(ends, ts)").drop("ends").distinct()
