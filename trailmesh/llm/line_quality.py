@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailmesh.functions.text import once
 from trailmesh.kernels.arrays import columns, expand_ranges
 from trailmesh.llm import spans
 from trailmesh.llm.batches import annotate, lists, pack, unpack
@@ -20,19 +21,17 @@ SENTENCE_ENDS = ".!?\"'"
 REPEAT_WINDOW = 5
 FEATURES = (
     "constant",
-    "log_words",
     "symbols_per_word",
     "exclamations_per_word",
     "capital_share",
     "digit_share",
-    "short_word_share",
     "stutter_share",
     "repeated_window_share",
     "repeats_a_line",
     "ends_a_sentence",
 )
 # A training passage has at most this many lines, and this many passages are spliced into a sequence.
-PASSAGE_LINES, SPLICED_PASSAGES = 4, 5
+PASSAGE_LINES, SPLICED_PASSAGES = 2, 8
 
 
 class Measured:
@@ -46,7 +45,8 @@ class Measured:
         words, (data, text_bounds) = spans.words(texts), spans.bytes_of(texts)
         lines = spans.runs(data, text_bounds, data != ord("\n"))
         first_word, end_word = np.searchsorted(words.starts, [lines.starts, lines.stops])
-        starts, stops, first_word, end_word = np.array([lines.starts, lines.stops, first_word, end_word])[:, end_word > first_word]
+        has_word = end_word > first_word
+        starts, stops, first_word, end_word = np.array([lines.starts, lines.stops, first_word, end_word])[:, has_word]
         lines = spans.Spans(data, starts, stops, np.searchsorted(starts, text_bounds))
         owners, n_words = lines.owners(), end_word - first_word
 
@@ -74,18 +74,18 @@ class Measured:
         }
         features = {
             "constant": np.ones(len(starts)),
-            "log_words": np.log(np.minimum(n_words, 100)) / np.log(100),
             "symbols_per_word": np.minimum(symbols / n_words, 1),
             "exclamations_per_word": np.minimum(bytes_where(data == ord("!")) / n_words, 1),
             "capital_share": bytes_where(spans.in_range(data, "A", "Z")) / self.chars,
             "digit_share": bytes_where(spans.in_range(data, "0", "9")) / self.chars,
-            "short_word_share": over_words(words.stops - words.starts <= 3) / n_words,
             "stutter_share": over_words(np.diff(hashes, prepend=np.uint64(0)) == 0) / n_words,
             "repeated_window_share": repeated / n_words,
             "repeats_a_line": copied,
             "ends_a_sentence": _among(data[words.stops[end_word - 1] - 1], SENTENCE_ENDS),
         }
-        self.features = np.column_stack([features[name] for name in FEATURES])
+        # A long line speaks for itself, while a short one tends to go with its neighbours.
+        evidence = np.log2(1 + np.minimum(n_words, 100) / 8)
+        self.features = np.column_stack([features[name] * evidence for name in FEATURES])
 
     def per_text(self, per_line: np.ndarray) -> np.ndarray:
         return np.diff(spans.bounds_of(per_line)[self.bounds])
@@ -167,12 +167,13 @@ def judge_quality(
         lines = Measured(texts)
         counts, is_content = lines.counts, labeller.decode(lines.features, lines.bounds)
         share = lines.per_text(lines.chars * is_content) / np.maximum(counts["word_chars"], 1)
-        failed = (counts["n_words"] < min_words) | (100 * counts["n_repeat_words"] > max_repeat_percent * counts["n_words"])
+        n_words = counts["n_words"]
+        failed = (n_words < min_words) | (100 * counts["n_repeat_words"] > max_repeat_percent * n_words)
         return counts | {
             "base_failed": failed,
             "kept": ~failed & (share >= min_content_share),
             "content_share": share,
-            "content_lines": lists(lines.numbers[is_content].astype(np.int32), spans.bounds_of(is_content)[lines.bounds]),
+            "content_lines": lists(np.int32(lines.numbers[is_content]), spans.bounds_of(is_content)[lines.bounds]),
         }
 
     added = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
@@ -182,5 +183,5 @@ def judge_quality(
 
 def content_text(judged: DataFrame, text: str = "text") -> DataFrame:
     """The rows that `judge_quality` returned, with each text reduced to its content lines."""
-    split = judged.withColumn(text, F.explode(F.array(F.split(or_empty(text), "\n"))))
+    split = judged.withColumn(text, once(F.split(or_empty(text), "\n")))
     return split.withColumn(text, F.array_join(F.transform("content_lines", lambda n: F.col(text)[n]), "\n"))
