@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from trailmesh.functions.text import quoted
 from trailmesh.llm.spans import bounds_of, bytes_of
 
 CHUNK_BYTES = 2 << 20
@@ -59,7 +60,7 @@ def annotate(
 
     # Behind a generator, the function runs once however many filters and columns use its result.
     added = F.inline(F.array(F.arrow_udf(of_batch, schema)(value)))
-    return rows.select(*(rows[index] for index, name in enumerate(rows.columns) if name.lower() not in schema.names), added)
+    return rows.select(*(quoted(name) for name in rows.columns if name.lower() not in schema.names), added)
 
 
 def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:

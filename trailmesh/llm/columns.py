@@ -7,6 +7,8 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trailmesh.functions.text import quoted
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -50,7 +52,7 @@ def one_row_per_key(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFram
     Which of several rows with one key stays depends on their values alone.
     """
     name, place = unused_name(docs, "key"), unused_name(docs, "place")
-    hashable = [docs[index] for index, (_, kind) in enumerate(docs.dtypes) if "map<" not in kind]
+    hashable = [quoted(name) for name, kind in docs.dtypes if "map<" not in kind]
     numbered = F.row_number().over(Window.partitionBy(name).orderBy(F.xxhash64(*hashable)))
     single = docs.withColumn(name, key).withColumn(place, numbered).where(F.col(place) == 1)
     return single.join(wanted.toDF(name).hint("merge"), name, "semi").drop(name, place)

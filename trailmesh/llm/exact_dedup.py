@@ -92,7 +92,8 @@ class DigestIndex:
             for wave in _waves(groups.select(DIGEST, F.col("best_id").alias("keep_id")), waves):
                 self._append(name, unseen(wave, self.spark.table(name)))
             groups = workspace.stage(groups.join(self.spark.table(name).hint("merge"), DIGEST))
-        return skew.salted_join(rows, groups, [DIGEST]).withColumn("kept", F.expr("serial = best AND best_id <=> keep_id"))
+        is_kept = F.expr("serial = best AND best_id <=> keep_id")
+        return skew.salted_join(rows, groups, [DIGEST]).withColumn("kept", is_kept)
 
     def _append(self, name: str, entries: DataFrame) -> None:
         """Write one sorted file per bucket. The entries are staged first, so no retry reads its own output."""

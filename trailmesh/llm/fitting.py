@@ -13,7 +13,9 @@ from trailmesh.llm.columns import or_empty
 from trailmesh.operators import skew
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: Column, limit: int, id_column: str, text: str) -> DataFrame:
+def labelled_texts(
+    docs: DataFrame, labels: DataFrame, label: Column, limit: int, id_column: str, text: str
+) -> DataFrame:
     """The ``id``, ``text`` and ``label`` of at most `limit` documents, chosen by a hash of their ids.
 
     Null ids and labels are skipped, and of several labels or texts for one id the largest counts. The labels

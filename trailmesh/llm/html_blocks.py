@@ -51,6 +51,7 @@ class TagPath:
 
     parent: TagPath | None
     tag: str
+    classes: str = ""
     depth: int = 0
     in_article: bool = False
     in_main: bool = False
@@ -166,10 +167,10 @@ class _Reader:
         if not (in_article or in_main):
             furniture = furniture or tag == "header" or classes in ("header", "site-header")
         # Where a layout's outer boxes have no names, only their places tell them apart.
-        is_box = not classes and (tag == "div" and parent.depth == 0 or tag == "td" and parent.depth <= 3)
+        is_box = not classes and tag in ("div", "td") and parent.depth <= 3
         step = (tag, classes, furniture, len(parent.children) if is_box and not in_article else None)
         if step not in parent.children:
-            parent.children[step] = TagPath(parent, tag, parent.depth + 1, in_article, in_main, furniture)
+            parent.children[step] = TagPath(parent, tag, classes, parent.depth + 1, in_article, in_main, furniture)
             self.paths.append(parent.children[step])
         self.path = parent.children[step]
         self.path.elements += 1

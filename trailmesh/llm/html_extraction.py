@@ -54,10 +54,12 @@ def main_text(page: str, threshold: float = 0.6) -> str:
         chars[path] += len(text) - link_chars
         marks[path] += sum(map(text.count, PUNCTUATION))
 
-    trust = _trust(list(nodes), paths)
+    containers = _containers(paths)
+    headed = {containers[path] for path in nodes if path.tag == "h1"}
+    trust = _trust(list(nodes), paths, headed)
     # Dividing by the root of the nodes combines a path's total with its mean per node.
     length, punctuation = (
-        _smooth({path: trust[path] * (total[path] + 1) / math.sqrt(nodes[path]) for path in nodes}, paths)
+        _smooth({path: trust[path] * (total[path] + 1) / math.sqrt(nodes[path]) for path in nodes}, containers, headed)
         for total in (chars, marks)
     )
     fused = {path: math.sqrt(length[path] * punctuation[path]) for path in nodes}
@@ -66,8 +68,10 @@ def main_text(page: str, threshold: float = 0.6) -> str:
 
 
 def _without_furniture(blocks: list[Block], paths: list[TagPath]) -> list[Block]:
-    """Drop what lies in furniture. A box around the main element, or around a headline and most of the
-    text, is a wrapper whatever it is called."""
+    """Drop what lies in furniture.
+
+    A box around the main element, or around a headline and most of the text, is a wrapper whatever it is called.
+    """
     chars = Counter()
     for block in blocks:
         chars[block.path] += len(block.text)
@@ -77,8 +81,8 @@ def _without_furniture(blocks: list[Block], paths: list[TagPath]) -> list[Block]
         landmarks[path.parent] |= landmarks[path]
     dropped = set()
     for path in paths[1:]:
-        wraps = "main" in landmarks[path] or "h1" in landmarks[path] and chars[path] > 0.8 * chars[paths[0]]
-        if path.parent in dropped or path.furniture and (path.tag in FURNITURE or not wraps):
+        wraps = "main" in landmarks[path] or "h1" in landmarks[path] and 2 * chars[path] > chars[paths[0]]
+        if path.parent in dropped or path.furniture and (path.tag in (*FURNITURE, "header") or not wraps):
             dropped.add(path)
     return [block for block in blocks if block.path not in dropped]
 
@@ -90,44 +94,49 @@ def _without_link_lists(blocks: list[Block]) -> list[Block]:
     return [b for b in blocks if excess[b.path] <= 0 or b.path.in_article and b.path.tag in HEADINGS]
 
 
-def _trust(filled: list[TagPath], paths: list[TagPath]) -> dict[TagPath, float]:
+def _trust(filled: list[TagPath], paths: list[TagPath], headed: set[TagPath]) -> dict[TagPath, float]:
     """A factor for each path with text, by what the markup says about where the article is."""
     marked = {path for path in filled if path.in_article} or {path for path in filled if path.in_main}
-    headlines = [path for path in filled if path.tag == "h1"]
-    near_headline = {_container(path) for path in headlines}
+    near_headline = set(headed)
     for path in paths:
         if path.parent in near_headline:
             near_headline.add(path)
     return {
         path: (OUTSIDE_ARTICLE if marked and path not in marked else 1.0)
-        * (AWAY_FROM_HEADLINE if headlines and path not in near_headline else 1.0)
+        * (AWAY_FROM_HEADLINE if headed and path not in near_headline else 1.0)
         for path in filled
     }
 
 
 def _is_part(path: TagPath) -> bool:
     """Whether the elements of a path are parts of a text, as opposed to boxes that hold one."""
-    if path.tag == "td" and not path.in_article:
-        return path.elements > 1
-    inside_article = path.parent is not None and path.parent.in_article and path.tag != "article"
-    return path.tag in PROSE or inside_article or (path.elements > 1 and not path.children)
-
+    if path.parent.in_article:
+        return path.tag != "article"
+    inner = path.children.values()
+    holds_one_block = all(child.tag in PROSE for child in inner) and sum(c.elements for c in inner) <= path.elements
+    if path.tag == "td":
+        return holds_one_block
+    return path.tag in PROSE or holds_one_block and (path.elements > 1 or path.depth > 1 and not path.classes)
+
+
+def _containers(paths: list[TagPath]) -> dict[TagPath, TagPath]:
+    """The box of which each path is a part; a box is its own container."""
+    containers = {paths[0]: paths[0]}
+    for path in paths[1:]:
+        containers[path] = containers[path.parent] if _is_part(path) else path
+    return containers
 
-def _container(path: TagPath) -> TagPath:
-    while _is_part(path):
-        path = path.parent
-    return path
 
+def _smooth(ratios: dict[TagPath, float], containers: dict[TagPath, TagPath], headed: set[TagPath]) -> dict:
+    """Parts hand their ratio up to their container, which lends it to all it holds, less with every box between.
 
-def _smooth(ratios: dict[TagPath, float], paths: list[TagPath]) -> dict[TagPath, float]:
-    """Parts hand their ratio up to their container, which lends it to all it holds, less with every box between."""
-    smoothed = dict.fromkeys(paths, 0.0) | ratios
-    for path in reversed(paths[1:]):
-        if _is_part(path):
-            smoothed[path.parent] = max(smoothed[path.parent], smoothed[path])
-        elif path.depth > 1 and any(step[0] == "h1" for step in path.parent.children):
-            smoothed[path.parent] = max(smoothed[path.parent], INNER_BOX * smoothed[path])
-    for path in paths[1:]:
-        share = 1.0 if _is_part(path) else INNER_BOX if path.depth > 1 else OUTER_BOX
+    A box also hands its ratio up to one that is `headed` by a headline.
+    """
+    smoothed, paths = dict.fromkeys(containers, 0.0) | ratios, list(containers)[1:]
+    for path in reversed(paths):
+        share = 1.0 if containers[path] is not path else INNER_BOX * (path.depth > 1 and path.parent in headed)
+        smoothed[path.parent] = max(smoothed[path.parent], share * smoothed[path])
+    for path in paths:
+        share = 1.0 if containers[path] is not path else INNER_BOX if path.depth > 1 else OUTER_BOX
         smoothed[path] = max(smoothed[path], share * smoothed[path.parent])
     return smoothed

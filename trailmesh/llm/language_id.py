@@ -72,7 +72,8 @@ class LanguageProfiles:
         # Words are not independent evidence, so certainty grows only with the root of their number.
         odds = 10 ** ((totals - totals.max(axis=1, keepdims=True)) / np.sqrt(np.maximum(n_words, 1))[:, None])
         best = np.where(n_words > 0, totals.argmax(axis=1), len(self.languages))
-        return {"lang_pred": pa.array([*self.languages, UNDETERMINED]).take(best), "score": (n_words > 0) / odds.sum(axis=1)}
+        names = pa.array([*self.languages, UNDETERMINED])
+        return {"lang_pred": names.take(best), "score": (n_words > 0) / odds.sum(axis=1)}
 
 
 def fit_language_profiles(
@@ -109,7 +110,8 @@ def fit_language_profiles(
     numbers = pc.index_in(entries["lang"], pa.array(languages, pa.string())).to_numpy()
     order, keys, share = columns(entries, "n", "key", "share")
     gains = np.log10(share * UNSEEN_FACTOR / min_share)
-    tables = [FrequencyTable(keys[order == n], numbers[order == n], gains[order == n]) for n in range(longest_ngram + 1)]
+    of_length = (order == n for n in range(longest_ngram + 1))
+    tables = [FrequencyTable(keys[chosen], numbers[chosen], gains[chosen]) for chosen in of_length]
     return LanguageProfiles(languages, tables)
 
 
@@ -123,7 +125,9 @@ def identify_language(docs: DataFrame, profiles: LanguageProfiles, text: str = "
     return annotate(docs, or_empty(text), "lang_pred string, score double", profiles.predict, SCORING_BYTES)
 
 
-def keep_identified(docs: DataFrame, profiles: LanguageProfiles, min_score: float = 0.5, text: str = "text") -> DataFrame:
+def keep_identified(
+    docs: DataFrame, profiles: LanguageProfiles, min_score: float = 0.5, text: str = "text"
+) -> DataFrame:
     """The rows, unchanged, whose language scores above `min_score`; without any profile, all with a letter."""
     if not profiles.languages:
         return docs.where(F.col(text).rlike(r"\p{L}"))
@@ -164,5 +168,6 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, rows in _by_language(batch):
             for chunk in chunks([rows], "text", COUNTING_BYTES):
                 _, codes, words = _letter_words(chunk["text"])
-                counted = {"lang": pa.repeat(lang, len(words)), "word": words.cast(pa.string()), "count": np.bincount(codes)}
+                counted = {"lang": pa.repeat(lang, len(words)), "word": words.cast(pa.string())}
+                counted["count"] = np.bincount(codes)
                 yield pa.record_batch(counted).filter(pc.not_equal(words, ""))

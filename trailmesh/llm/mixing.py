@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmesh import workspace
+from trailmesh.functions.text import once
 from trailmesh.llm.columns import unused_name, word_count
 from trailmesh.operators import skew
 
@@ -88,8 +89,7 @@ def mix_sources(
         raise ValueError("need 0 < budget_share <= max_epochs, a target_entropy from 0 to 1 and block_tokens above 0")
     item, key, plan = (unused_name(docs, name) for name in ("item", "key", "plan"))
     length = (word_count() if tokens is None else tokens).cast("long")
-    # The generator keeps Spark from counting the tokens anew in every expression that uses them.
-    docs = docs.withColumn(item, F.explode(F.array(length))).where(F.col(item) > 0)
+    docs = docs.withColumn(item, once(length)).where(F.col(item) > 0)
     described = F.struct(
         F.struct(F.col(source).alias("name")).alias("source"),
         F.xxhash64(F.lit(seed), id_column, item).alias("draw"),

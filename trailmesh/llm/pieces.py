@@ -197,7 +197,8 @@ class Lattice:
         for tail in tails:
             if tail in pieces or len(tail) == 1:
                 ids = [pieces[tail][0]] if tail in pieces else [self.vocabulary.byte_ids[b] for b in tail.encode()]
-                candidates.append((-len(tail), tail, struct.pack(f"{len(ids)}i", *ids), self.steps.setdefault(tail, {})))
+                packed = struct.pack(f"{len(ids)}i", *ids)
+                candidates.append((-len(tail), tail, packed, self.steps.setdefault(tail, {})))
         self.arrivals[text] = next((tail for tail in tails if tail in self.beginnings), ""), candidates
         return self.arrivals[text]
 

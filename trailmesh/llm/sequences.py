@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from trailmesh.llm import spans
@@ -23,7 +25,7 @@ class Lockstep:
         self.order = bounds[self.owners] + step
         self.cuts = cuts
 
-    def steps(self, backward: bool = False):
+    def steps(self, backward: bool = False) -> Iterator[tuple[slice, slice]]:
         """The range of each step but the first, after the range of its items' predecessors."""
         cuts, numbers = self.cuts, range(1, len(self.running))
         for step in reversed(numbers) if backward else numbers:

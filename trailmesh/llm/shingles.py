@@ -61,7 +61,8 @@ def shard_texts(texts: DataFrame, width: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_shard(chunk, width, n_buckets) for chunk in chunks(batches, "text", SHARD_BYTES))
 
-    return workspace.stage(texts.mapInArrow(cut, SHARD).withColumn("shard", F.monotonically_increasing_id()), bulky=True)
+    shards = texts.mapInArrow(cut, SHARD).withColumn("shard", F.monotonically_increasing_id())
+    return workspace.stage(shards, bulky=True)
 
 
 def set_sizes(shards: DataFrame) -> DataFrame:

@@ -102,7 +102,8 @@ def fit_toxicity(
     prior = min(max(prior, 1e-9), 1 - 1e-9)
     corpus = docs.select(F.xxhash64(id_column, or_empty(text)).alias("id"), or_empty(text).alias("text"))
     with workspace.scope(docs.sparkSession):
-        positives = workspace.stage(labelled_texts(docs, labels.where(is_toxic), is_toxic, max_positives, id_column, text))
+        positives = labelled_texts(docs, labels.where(is_toxic), is_toxic, max_positives, id_column, text)
+        positives = workspace.stage(positives)
         cues, n_docs = _find_cues(positives, corpus, prior)
         weights = np.append(np.zeros(len(cues) + 1), np.log(prior / (1 - prior)))
         if len(cues):

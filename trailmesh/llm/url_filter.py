@@ -18,7 +18,8 @@ HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
     """A short list of ``(verdict, host, path)`` as a table for `filter_urls`."""
     listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in rules))
-    return spark.range(0, 1, 1, 1).select(F.inline(listed.cast("array<struct<verdict:string,host:string,path:string>>")))
+    typed = listed.cast("array<struct<verdict: string, host: string, path: string>>")
+    return spark.range(1, numPartitions=1).select(F.inline(typed))
 
 
 def filter_urls(
@@ -88,7 +89,8 @@ def _expressions(
     A prefix must end in a slash unless its length is among the `open_lengths`.
     """
     host, path = F.col("stem.host"), F.col("stem.path")
-    suffixes = F.transform(F.lit(depths).cast("array<int>"), lambda n: F.call_function("substring_index", host, F.lit("."), -n))
+    counts = F.lit([-depth for depth in depths]).cast("array<int>")
+    suffixes = F.transform(counts, lambda count: F.call_function("substring_index", host, F.lit("."), count))
     prefixes = F.transform(F.lit(lengths).cast("array<int>"), lambda n: F.left(path, n))
     prefixes = F.filter(prefixes, lambda prefix: prefix.endswith("/") | F.length(prefix).isin(open_lengths))
     expanded = stems.withColumn("host", F.explode(F.array_distinct(suffixes)))
