@@ -33,6 +33,9 @@ LAYOUTS = {
     "no names": f"<div>{LINKS}</div><div>{STORY}</div><div><p>About us.</p></div><div>All rights reserved.</div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td><p>Sunny, 20 degrees.</table><center>Best viewed large.</center>",
     "page in a form": f"<form><div>{LINKS}</div><div>{STORY}</div></form>",
+    "sibling articles": f"<article>{STORY}<article>{REMARK}</article></article>{f'<article>{REMARK}</article>' * 9}",
+    "teasers": f"<div class='a'>{STORY}</div><div class='b'><article>{REMARK}</article></div>",
+    "headline outside": STORY.replace("</h1>", "</h1><div class='a'>") + "</div><div class='b'>Imprint.</div>",
     "bare": STORY,
 }
 

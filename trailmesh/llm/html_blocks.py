@@ -164,11 +164,13 @@ class _Reader:
         classes, named, hidden = _describe(attributes)
         in_article, in_main = parent.in_article or tag == "article", parent.in_main or tag == "main"
         furniture = hidden or (named and tag not in HEADINGS) or tag in FURNITURE or tag == "form"
+        # By the HTML standard, an article inside an article is a comment on it.
+        furniture = furniture or (parent.in_article and tag == "article")
         if not (in_article or in_main):
             furniture = furniture or tag == "header" or classes in ("header", "site-header")
         # Where a layout's outer boxes have no names, only their places tell them apart.
-        is_box = not classes and tag in ("div", "td") and parent.depth <= 3
-        step = (tag, classes, furniture, len(parent.children) if is_box and not in_article else None)
+        is_box = tag == "article" or (tag in ("div", "td") and parent.depth <= 3 and not (classes or in_article))
+        step = (tag, classes, furniture, len(parent.children) if is_box else None)
         if step not in parent.children:
             parent.children[step] = TagPath(parent, tag, classes, parent.depth + 1, in_article, in_main, furniture)
             self.paths.append(parent.children[step])

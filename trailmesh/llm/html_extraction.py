@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -41,8 +42,9 @@ def main_text(page: str, threshold: float = 0.6) -> str:
 
     Text length and punctuation are aggregated per tag path. Both ratios are smoothed over related
     paths, so that the headings and lists of an article share in the strength of its paragraphs, and
-    fused by their geometric mean. Paths that reach `threshold` times the best one are content.
-    Paths that the markup names as furniture, or that hold mostly links, have no ratio at all.
+    fused by their geometric mean. Paths that reach `threshold` times the best one are content, as is a
+    headline above that one. Paths that the markup names as furniture, or that hold mostly links, have
+    no ratio at all.
     """
     blocks, paths = read_blocks(page)
     blocks = _without_link_lists(_without_furniture(blocks, paths))
@@ -63,8 +65,17 @@ def main_text(page: str, threshold: float = 0.6) -> str:
         for total in (chars, marks)
     )
     fused = {path: math.sqrt(length[path] * punctuation[path]) for path in nodes}
-    bar = threshold * max(fused.values())
-    return "\n".join(block.text for block in blocks if fused[block.path] >= bar)
+    best = max(fused, key=fused.get)
+    around = set(_lineage(best))
+    content = {path for path in nodes if fused[path] >= threshold * fused[best]}
+    content |= {path for path in nodes if path.tag == "h1" and containers[path] in around}
+    return "\n".join(block.text for block in blocks if block.path in content)
+
+
+def _lineage(path: TagPath | None) -> Iterator[TagPath]:
+    while path:
+        yield path
+        path = path.parent
 
 
 def _without_furniture(blocks: list[Block], paths: list[TagPath]) -> list[Block]:
@@ -101,8 +112,10 @@ def _trust(filled: list[TagPath], paths: list[TagPath], headed: set[TagPath]) ->
     for path in paths:
         if path.parent in near_headline:
             near_headline.add(path)
+    # An article element that lacks the page's headline may be a mere teaser.
+    outside = OUTSIDE_ARTICLE if not headed or any(path.tag == "h1" for path in marked) else AWAY_FROM_HEADLINE
     return {
-        path: (OUTSIDE_ARTICLE if marked and path not in marked else 1.0)
+        path: (outside if marked and path not in marked else 1.0)
         * (AWAY_FROM_HEADLINE if headed and path not in near_headline else 1.0)
         for path in filled
     }
