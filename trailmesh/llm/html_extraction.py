@@ -113,9 +113,10 @@ def _trust(filled: list[TagPath], paths: list[TagPath], headed: set[TagPath]) ->
         if path.parent in near_headline:
             near_headline.add(path)
     # An article element that lacks the page's headline may be a mere teaser.
-    outside = OUTSIDE_ARTICLE if not headed or any(path.tag == "h1" for path in marked) else AWAY_FROM_HEADLINE
+    if marked and paths[0] not in headed and all(path.tag != "h1" for path in marked):
+        marked |= near_headline
     return {
-        path: (outside if marked and path not in marked else 1.0)
+        path: (OUTSIDE_ARTICLE if marked and path not in marked else 1.0)
         * (AWAY_FROM_HEADLINE if headed and path not in near_headline else 1.0)
         for path in filled
     }
