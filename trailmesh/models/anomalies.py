@@ -55,8 +55,9 @@ def score_trips(
     shares = _off_route_shares(cells, regular).unionByName(_untrodden_shares(cells, rare, min_peers))
     compared = compared.join(shares, "tid")
     reason = F.expr(
-        f"""CASE WHEN n_peers < {min_peers} THEN NULL WHEN length_m_score > {threshold} THEN 'detour'
-        WHEN off_route_share > 0.5 THEN 'off_route' WHEN seconds_score > {threshold} THEN 'slow' END"""
+        f"""CASE WHEN n_peers >= {min_peers} AND length_m_score > {threshold} THEN 'detour'
+        WHEN off_route_share > 0.5 THEN 'off_route'
+        WHEN n_peers >= {min_peers} AND seconds_score > {threshold} THEN 'slow' END"""
     )
     return compared.withColumns({"reason": reason, "is_unusual": reason.isNotNull()})
 
