@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmesh import workspace
 from trailmesh.functions.text import once, parse_number
-from trailmesh.operators import skew
 from trailmesh.sources import files
 
 
@@ -17,8 +15,8 @@ def number_lines(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
     """The lines of UTF-8 files, numbered from 1 through the files in name order, and how many there are.
 
     A line has its ``line_no``, its ``raw_line`` and its ``split``: the number of lines in all earlier
-    splits. Only LF ends a line, so a CR before it is kept. A first pass counts the lines of each split,
-    and only those counts are summed in one place. The lines are not copied; each use reads the files again.
+    splits. Only LF ends a line, so a CR before it is kept. A first pass counts the lines of each split.
+    The lines are not copied; each use reads the files again.
     """
     lines = spark.read.text(path, lineSep="\n").selectExpr(
         "_metadata.file_path AS file",
@@ -28,12 +26,14 @@ def number_lines(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
     )
     # Spark sizes splits by the executors it has at the time. Going through the RDD fixes them for all passes.
     lines = DataFrame(spark._jsparkSession.createDataFrame(lines._jdf.rdd(), lines._jdf.schema()), spark)
-    splits = lines.groupBy("file", "start").agg(F.count("*").alias("n"), F.min("position").alias("first"))
-    before = F.sum("n").over(Window.orderBy("file", "start")) - F.col("n")
-    splits = workspace.checkpoint(splits.withColumn("split", before))
-    numbered = lines.join(F.broadcast(splits) if skew.fits_broadcast(splits) else splits, ["file", "start"])
-    numbered = numbered.selectExpr("split + position - first + 1 AS line_no", "raw_line", "split")
-    return numbered, splits.agg(F.sum("n")).first()[0] or 0
+    lines = lines.withColumn("key", F.xxhash64("file", "start"))
+    # One row per split, of which Spark keeps a list in one place anyway.
+    splits = lines.groupBy("file", "start", "key").agg(F.count("*").alias("n"), F.min("position").alias("first"))
+    splits = splits.toArrow().sort_by([("file", "ascending"), ("start", "ascending")])
+    counts = splits["n"].to_numpy()
+    offsets = spark.createDataFrame(splits.select(["key", "first"]).append_column("split", [counts.cumsum() - counts]))
+    numbered = lines.join(F.broadcast(offsets), "key")
+    return numbered.selectExpr("split + position - first + 1 AS line_no", "raw_line", "split"), int(counts.sum())
 
 
 def read_lines(spark: SparkSession, path: str, skip_empty: bool = False) -> DataFrame:
