@@ -9,7 +9,7 @@ import numpy as np
 from trailmesh.llm.fitting import adam
 from trailmesh.llm.sequences import Lockstep
 
-L2_PENALTY = 1e-3
+L2_PENALTY = 1e-4
 
 
 @dataclass(frozen=True)

@@ -30,7 +30,7 @@ FEATURES = (
     "repeats_a_line",
     "ends_a_sentence",
 )
-# A training passage has at most this many lines, and this many passages are spliced into a sequence.
+# A training passage has from one to this many lines, and this many passages are spliced into a sequence.
 PASSAGE_LINES, SPLICED_PASSAGES = 2, 8
 
 
@@ -123,7 +123,7 @@ def fit_line_labeller(
 
     def middle_passage(texts: pa.Array) -> dict:
         measured = Measured(texts)
-        lengths = np.minimum(np.diff(measured.bounds), PASSAGE_LINES)
+        lengths = np.minimum(np.diff(measured.bounds), 1 + measured.counts["n_words"] % PASSAGE_LINES)
         starts = (measured.bounds[:-1] + measured.bounds[1:] - lengths) // 2
         features = measured.features[expand_ranges(starts, starts + lengths)[1]]
         return {"features": pack(features.ravel(), spans.bounds_of(lengths) * len(FEATURES))}
