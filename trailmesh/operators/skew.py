@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from trailmesh import settings, workspace
+from trailmesh.functions.text import quoted
 
 # What a row costs in a broadcast hash table, besides its values.
 ROW_OVERHEAD_BYTES = 48
@@ -48,7 +49,8 @@ def salted_join(
         return large.join(other.hint("merge"), keys, how)
 
     # Values and partition numbers, unlike random numbers, come out the same when a task is retried.
-    draw = F.xxhash64(F.spark_partition_id(), *(large.columns if together is None else together))
+    hashable = [quoted(name) for name, kind in large.dtypes if "map<" not in kind]
+    draw = F.xxhash64(F.spark_partition_id(), *(hashable if together is None else together))
     slices = F.coalesce("_slices", F.lit(1))
     sliced = large.join(F.broadcast(hot), keys, "left").withColumn("_salt", F.pmod(draw, slices))
     copied = other.join(F.broadcast(hot), keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
