@@ -29,7 +29,8 @@ def chunk_ranges(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def _sizes(values: pa.Array) -> np.ndarray:
+def value_sizes(values: pa.Array) -> np.ndarray:
+    """The bytes of each string or binary value, or the items of each list."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     return measure(values).fill_null(0).to_numpy()
 
@@ -37,7 +38,14 @@ def _sizes(values: pa.Array) -> np.ndarray:
 def chunks(batches: Iterator[pa.RecordBatch], column: str, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """All rows of the `batches`, in slices that hold about `limit` bytes of one `column`."""
     for batch in batches:
-        yield from (batch[rows] for rows in chunk_ranges(_sizes(batch[column]), limit))
+        yield from (batch[rows] for rows in chunk_ranges(value_sizes(batch[column]), limit))
+        _release_memory()
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system. Workers live on between tasks and would otherwise keep their peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def annotate(
@@ -52,10 +60,13 @@ def annotate(
 
     def of_chunk(values: pa.Array) -> pa.Array:
         computed = compute(values)
+        if values.nbytes > 4 * CHUNK_BYTES:
+            _release_memory()
         return pa.StructArray.from_arrays([pa.array(computed[f.name], f.type) for f in struct], fields=list(struct))
 
     def of_batch(values: pa.Array) -> pa.Array:
-        parts = [of_chunk(values[part]) for part in chunk_ranges(_sizes(values), limit)]
+        parts = [of_chunk(values[part]) for part in chunk_ranges(value_sizes(values), limit)]
+        _release_memory()
         return pa.chunked_array(parts, struct).combine_chunks()
 
     # Behind a generator, the function runs once however many filters and columns use its result.

@@ -22,7 +22,7 @@ from trailmesh.operators import skew
 UNDETERMINED = "und"
 # A language that lacks a word or n-gram is taken to use it this much more rarely than the rarest it has.
 UNSEEN_FACTOR = 4
-COUNTING_BYTES, SCORING_BYTES = 16 << 20, 4 << 20
+SCORING_BYTES = 4 << 20
 
 
 class FrequencyTable:
@@ -166,8 +166,8 @@ def _by_language(rows: pa.RecordBatch) -> Iterator[tuple[pa.Scalar, pa.RecordBat
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang, rows in _by_language(batch):
-            for chunk in chunks([rows], "text", COUNTING_BYTES):
-                _, codes, words = _letter_words(chunk["text"])
-                counted = {"lang": pa.repeat(lang, len(words)), "word": words.cast(pa.string())}
-                counted["count"] = np.bincount(codes)
-                yield pa.record_batch(counted).filter(pc.not_equal(words, ""))
+            parts = (_letter_words(chunk["text"]) for chunk in chunks([rows], "text"))
+            counts = pa.concat_tables(pa.table({"word": words, "n": np.bincount(codes)}) for _, codes, words in parts)
+            counts = counts.filter(pc.field("word") != "").group_by("word", use_threads=False).aggregate([("n", "sum")])
+            fields = pa.repeat(lang, len(counts)), counts["word"].cast(pa.string()), counts["n_sum"]
+            yield from pa.table(fields, names=["lang", "word", "count"]).to_batches()

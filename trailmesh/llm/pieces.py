@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 
 from trailmesh.kernels.arrays import expand_ranges
 from trailmesh.llm import spans
-from trailmesh.llm.batches import annotate, lists, pack, unpack
+from trailmesh.llm.batches import CHUNK_BYTES, annotate, chunk_ranges, lists, pack, unpack, value_sizes
 
 # The more text one trie covers, the more of its words and prefixes are shared.
 TRIE_BYTES = 16 << 20
+# The trie is walked in branches of this many words, so that few of them are Python objects at a time.
+WORDS_PER_WALK = 20_000
 MAX_REMEMBERED = 500_000
 MARK = "▁"
 # The log probability of a character that has to be written as bytes; below that of any piece.
@@ -95,13 +97,20 @@ def decode_pieces(rows: DataFrame, vocabulary: PieceVocabulary, token_ids: str =
 
 
 def encode_texts(texts: pa.Array, lattice: Lattice) -> pa.Array:
-    """The list of ids of each text."""
-    codes, first, distinct = _marked_words(texts)
-    order = pc.sort_indices(distinct).to_numpy().astype(np.int64)
-    in_order = distinct.take(order)
-    walk = lattice.walk(in_order.to_pylist(), _shared_characters(in_order).tolist())
-    ids, bounds = unpack(pa.array(walk, pa.large_binary()).take(np.argsort(order)).take(codes), np.int32)
-    return lists(ids, bounds[first])
+    """The list of ids of each text. Texts are cut up and put together in small chunks, but share one trie."""
+    chunks = [_marked_words(texts[rows]) for rows in chunk_ranges(value_sizes(texts), CHUNK_BYTES)]
+    words = pa.concat_arrays([distinct for _, _, distinct in chunks]).dictionary_encode()
+    order = pc.sort_indices(words.dictionary).to_numpy().astype(np.int64)
+    branches = (words.dictionary.take(part) for part in np.array_split(order, len(order) // WORDS_PER_WALK + 1))
+    walks = (lattice.walk(branch.to_pylist(), _shared_characters(branch).tolist()) for branch in branches)
+    encodings = pa.concat_arrays([pa.array(walk, pa.large_binary()) for walk in walks])
+
+    places, encoded = np.argsort(order)[words.indices.to_numpy()], []
+    for codes, first, distinct in chunks:
+        ids, bounds = unpack(encodings.take(places[codes]), np.int32)
+        encoded.append(lists(ids, bounds[first]))
+        places = places[len(distinct) :]
+    return pa.concat_arrays(encoded)
 
 
 def decode_ids(ids: pa.Array, spellings: pa.Array) -> pa.Array:
@@ -121,9 +130,9 @@ def _marked_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     data, bounds = spans.bytes_of(texts)
     filled = np.diff(bounds) > 0
     data, bounds = np.insert(data, bounds[:-1][filled], ord(" ")), bounds + spans.bounds_of(filled)
-    cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] != ord(" ")) | (data[1:] == ord("\n")) | (data[:-1] == ord("\n"))
-    cut[bounds] = True
+    cut, line_feeds = np.append(data == ord(" "), True), np.flatnonzero(data == ord("\n"))
+    cut[1:] &= data != ord(" ")
+    cut[bounds] = cut[line_feeds] = cut[line_feeds + 1] = True
     cuts = np.flatnonzero(cut)
     words = spans.strings_from(data, cuts).dictionary_encode()
     return words.indices.to_numpy(), np.searchsorted(cuts, bounds), words.dictionary
@@ -154,7 +163,7 @@ class Lattice:
         self.vocabulary = vocabulary
         self.beginnings = {piece[:end] for piece in vocabulary.pieces for end in range(1, len(piece) + 1)}
         self.arrivals: dict[str, tuple[str, list[tuple]]] = {}
-        self.steps: dict[str, dict[str, float]] = {}
+        self.candidates: dict[str, tuple[int, str, bytes, dict[str, float]]] = {}
 
     def walk(self, sorted_words: Iterable[str], shared: Iterable[int]) -> Iterator[bytes]:
         """The packed ids of each word, by a depth-first walk over the trie of the words.
@@ -163,8 +172,8 @@ class Lattice:
         `shared` with the word before, forward scores and all, and computes only the rest. A node is its
         forward score, its last piece, that piece's ids, the node before it, and its open tail.
         """
-        if len(self.arrivals) + sum(map(len, self.steps.values())) > MAX_REMEMBERED:
-            self.arrivals, self.steps = {}, {}
+        if len(self.arrivals) + sum(len(steps) for *_, steps in self.candidates.values()) > MAX_REMEMBERED:
+            self.arrivals, self.candidates = {}, {}
         trail, arrivals, only_one = [(0.0, "", b"", None, "")], self.arrivals, self.vocabulary.merged
         for word, depth in zip(sorted_words, shared):
             del trail[depth + 1 :]
@@ -192,16 +201,19 @@ class Lattice:
 
     def _arrive(self, text: str) -> tuple[str, list[tuple]]:
         """The longest tail of `text` that may grow into a piece, and the pieces that end with it, longest first."""
-        pieces, candidates = self.vocabulary.pieces, []
         tails = [text[start:] for start in range(len(text))]
-        for tail in tails:
-            if tail in pieces or len(tail) == 1:
-                ids = [pieces[tail][0]] if tail in pieces else [self.vocabulary.byte_ids[b] for b in tail.encode()]
-                packed = struct.pack(f"{len(ids)}i", *ids)
-                candidates.append((-len(tail), tail, packed, self.steps.setdefault(tail, {})))
+        candidates = [self._candidate(tail) for tail in tails if tail in self.vocabulary.pieces or len(tail) == 1]
         self.arrivals[text] = next((tail for tail in tails if tail in self.beginnings), ""), candidates
         return self.arrivals[text]
 
+    def _candidate(self, piece: str) -> tuple:
+        """How far back a piece or an unknown character starts, its text, its packed ids and the steps to it."""
+        if piece not in self.candidates:
+            known = self.vocabulary.pieces.get(piece)
+            ids = known[:1] if known else [self.vocabulary.byte_ids[byte] for byte in piece.encode()]
+            self.candidates[piece] = -len(piece), piece, struct.pack(f"{len(ids)}i", *ids), {}
+        return self.candidates[piece]
+
     def _step(self, before: str, piece: str) -> float:
         pieces = self.vocabulary.pieces
         if not self.vocabulary.merged:
