@@ -168,4 +168,5 @@ def _classes(copies: DataFrame, found: DataFrame) -> DataFrame:
         )
     )
     firsts = texts.groupBy("component").agg(F.expr("min(struct(id IS NULL AS nameless, id, digest)) AS first"))
-    return skew.salted_join(texts, firsts, ["component"]).select("digest", "n_links", "first")
+    # Joined straight to its aggregate, a large component could not be split by adaptive execution.
+    return skew.salted_join(texts, workspace.stage(firsts), ["component"]).select("digest", "n_links", "first")
