@@ -23,6 +23,8 @@ from trailmesh.operators import skew
 # A token's key is a 64-bit hash whose lowest byte is its class, which depends on how the word ends.
 N_CLASSES = 256
 END_KEY = 0
+# A token seen less often than this tells too little about the states that emit it.
+MIN_OWN_COUNT = 10
 COUNTING_BYTES, RECURSION_TOKENS = 32 << 20, 1 << 19
 
 
@@ -41,11 +43,15 @@ class Alphabet:
 
     @classmethod
     def of(cls, vocabulary: DataFrame, n_own: int, n_held: int) -> Alphabet:
-        keys, counts = columns(vocabulary.orderBy(F.desc("count"), "key").limit(n_held).toArrow(), "key", "count")
+        # N tokens have fewer than sqrt(2 N) distinct counts. Tokens with equal counts are all taken or all left.
+        histogram = vocabulary.groupBy("count").agg(F.count("*").alias("n")).toArrow()
+        levels, n_tokens = columns(histogram.sort_by([("count", "descending")]), "count", "n")
+        too_rare = {limit: int(levels[np.cumsum(n_tokens) > limit].max(initial=0)) for limit in (n_own, n_held)}
+        held = vocabulary.where(F.col("count") > too_rare[n_held]).toArrow()
+        keys, counts = columns(held.sort_by([("count", "descending"), ("key", "ascending")]), "key", "count")
         classes = vocabulary.groupBy(F.pmod("key", F.lit(N_CLASSES)).alias("class"))
         numbers, masses = columns(classes.agg(F.sum(F.col("count") + 1).alias("mass")).toArrow(), "class", "mass")
-        # A token seen only a few times tells too little about the states that emit it.
-        n_own = min(n_own, int((counts >= 10).sum()))
+        n_own = int((counts > max(too_rare[n_own], MIN_OWN_COUNT - 1)).sum())
         own = counts[:n_own] + 1.0
         shared = np.bincount(numbers, masses, N_CLASSES) - np.bincount(keys[:n_own] % N_CLASSES, own, N_CLASSES)
         return cls(pd.Index(keys), counts, n_own, np.append(own, shared + 1 / N_CLASSES))
