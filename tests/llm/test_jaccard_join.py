@@ -15,6 +15,7 @@ from tests.llm.support import (
     words_of,
 )
 from tests.support import rows_of
+from trailmesh.llm import jaccard_join as joining
 from trailmesh.llm import queries, shingles, signature_trees, spans
 from trailmesh.llm.jaccard_join import drop_near_copies, jaccard_join
 
@@ -57,6 +58,37 @@ def test_links_and_components_equal_brute_force(spark, monkeypatch, threshold, w
     assert rows_of(joined) == brute_force(texts, threshold, width)
 
 
+def test_crowds_and_their_fringes_equal_brute_force(spark, cramped):
+    rng, texts = random.Random(3), []
+    first = prose(rng, 120).split()
+    # The second crowd is so near the first that some texts of the two link.
+    for template in (first, first[:108] + prose(rng, 12).split(), prose(rng, 80).split()):
+        for number in range(100):
+            words = list(template)
+            for at in rng.sample(range(len(words)), rng.choice([1, 1, 1, 2, 3, 5])):
+                words[at] = f"edit{number % 40}"
+            texts.append(" ".join(words))
+    texts += rng.choices(texts, k=40)
+    assert rows_of(jaccard_join(documents(spark, texts), tree_shingles=8_000)) == brute_force(texts, 0.75, 5)
+
+
+def test_near_copies_that_fill_a_third_of_the_rows_are_not_paired(spark, monkeypatch):
+    sent, tree_pairs = [], joining._tree_pairs
+
+    def counting(*args):
+        sets = tree_pairs(*args)
+        sent.append(sets.count())
+        return sets
+
+    monkeypatch.setattr(joining, "_tree_pairs", counting)
+    template = " ".join(f"w{number}" for number in range(60))
+    docs = spark.range(60_000).selectExpr("id AS doc_id", f"concat(if(id % 3 = 0, '{template} ', ''), id) AS text")
+    classes = jaccard_join(docs, tree_shingles=50_000).where("n_links > 0").groupBy("component_id", "n_links").count()
+    assert rows_of(classes) == [(0, 19_999, 20_000)]
+    # A few sets meet by chance, where the short keys of two shingles collide. Pairing would send millions.
+    assert len(sent) == 1 and sent[0] < 20
+
+
 def test_the_query_matches_its_sql(spark, data_dir):
     docs = queries.read(spark, data_dir, "documents")
     components = queries.near_copy_components(spark, data_dir)

@@ -15,6 +15,7 @@ from trailmesh.kernels.graphs import component_roots
 from trailmesh.llm import spans
 from trailmesh.llm.batches import annotate, pack, unpack
 from trailmesh.llm.columns import one_row_per_key, or_empty
+from trailmesh.llm.crowds import VOTERS, crowd_links, crowd_members
 from trailmesh.llm.shingles import block_memberships, set_sizes, shard_texts, shingle_sets
 from trailmesh.llm.signature_trees import similar_pairs
 from trailmesh.operators import skew
@@ -40,8 +41,10 @@ def jaccard_join(
     contracted where they are found, so no pairs are ever shuffled.
 
     Identical texts are joined once. The others meet in the blocks that `shingles` describes. A block
-    becomes one signature tree, or several if it has more than `tree_shingles`, and every pair of its
-    trees is traversed, by different tasks. That size changes no result.
+    becomes one signature tree, or several if it has more than `tree_shingles`, and its pairs of trees are
+    traversed by different tasks. That size changes no result. Where such a large block holds a crowd of
+    texts that are sure to link with each other (see `crowds`), the crowd's trees meet only the other trees,
+    so its cost grows with its texts and not with their pairs.
 
     Words are the runs between ASCII white space, with A to Z lower-cased. A text with fewer than `width`
     words is one shingle; a null text or one without words has none and links with nothing. Repeated
@@ -82,8 +85,13 @@ def _linked(docs: DataFrame, threshold: float, width: int, tree_shingles: int, i
             memberships = keep(block_memberships(shards, exact))
         copies = rows.where("size > 0").groupBy("digest").agg(F.count("*").alias("copies"), F.min("doc_id").alias("id"))
         copies = workspace.stage(copies)
-        found = workspace.stage(_traverse_blocks(texts, memberships, copies, exact, width, tree_shingles))
-        classes = keep_result(_classes(copies, found))
+        crowds = _find_crowds(texts, memberships, exact, width, tree_shingles)
+        memberships = skew.join(memberships, crowds, ["digest"], "left")
+        bundles = _tree_pairs(texts, memberships, copies, width, tree_shingles).groupBy("bundle")
+        found = bundles.applyInArrow(lambda sets: _link_bundle(sets, exact), "digest binary, root binary, links long")
+        if not crowds.isEmpty():
+            found = found.unionByName(crowd_links(crowds, copies))
+        classes = keep_result(_classes(copies, workspace.stage(found)))
 
     return skew.salted_join(rows, classes, ["digest"], "left").selectExpr(
         "doc_id",
@@ -95,38 +103,83 @@ def _linked(docs: DataFrame, threshold: float, width: int, tree_shingles: int, i
     )
 
 
-def _traverse_blocks(
-    texts: DataFrame, memberships: DataFrame, copies: DataFrame, threshold: Fraction, width: int, tree_shingles: int
-) -> DataFrame:
-    """Per text and pair of trees, the ``links`` found there and the ``root`` that they connect it to."""
-    load = F.sum(F.col("size") + SET_OVERHEAD)
-    blocks = memberships.groupBy("block").agg(
-        load.alias("load"),
-        F.least(F.ceil(load / tree_shingles), F.count("*")).alias("n_trees"),
-        ((F.count("*") > 1) & F.max("leads")).alias("useful"),
-    )
-    blocks = workspace.stage(blocks.where("useful"))
-    n_bundles = (blocks.agg(F.sum(F.col("load") * F.col("n_trees"))).first()[0] or 0) // tree_shingles + 1
-
-    members = skew.salted_join(memberships, blocks.select("block", "n_trees"), ["block"])
-    members = members.groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("block", "n_trees"))).alias("blocks"))
-    members = workspace.stage(members.join(copies, "digest"))
-    wanted = skew.join(texts.drop("doc_id"), members.select("digest"), ["digest"], "semi").dropDuplicates(["digest"])
-    sets = annotate(
-        wanted.join(members, "digest"),
+def _with_shingles(wanted: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """Add the packed ``shingles`` to a staged table of distinct digests. Only their texts are shuffled."""
+    found = skew.join(texts.drop("doc_id"), wanted.select("digest"), ["digest"], "semi").dropDuplicates(["digest"])
+    return annotate(
+        found.join(wanted, "digest"),
         F.col("text"),
         "shingles binary",
         lambda chunk: {"shingles": pack(*shingle_sets(chunk, width))},
     )
-    # Two texts may share several blocks. The earlier ones are marks that keep them from being linked twice.
-    sets = sets.selectExpr("digest", "copies", "shingles", "blocks", "posexplode(blocks) AS (place, own)").selectExpr(
+
+
+def _sizes() -> list[Column]:
+    return [F.sum(F.col("size") + SET_OVERHEAD).alias("load"), F.count("*").alias("n")]
+
+
+def _find_crowds(
+    texts: DataFrame, memberships: DataFrame, threshold: Fraction, width: int, tree_shingles: int
+) -> DataFrame:
+    """The ``digest`` and ``crowd`` of the texts in crowds. A text is a candidate in its largest block only."""
+    large = memberships.groupBy("block").agg(*_sizes()).where(f"load > {tree_shingles} AND n > {VOTERS}")
+    with workspace.scope(texts.sparkSession) as keep:
+        large = workspace.stage(large)
+        if large.isEmpty():
+            return memberships.selectExpr("digest", "block AS crowd").where(F.lit(False))
+        candidates = skew.join(memberships, large, ["block"]).groupBy("digest")
+        candidates = workspace.stage(candidates.agg(F.expr("max(struct(load, block)).block AS crowd")))
+        return keep(crowd_members(_with_shingles(candidates, texts, width), threshold))
+
+
+def _plan_blocks(memberships: DataFrame, tree_shingles: int) -> DataFrame:
+    """The blocks that have links to find, and the shingles that are ``sent`` to their pairs of trees.
+
+    Of a block's ``n_trees``, the first ``n_mixed`` hold the texts outside its ``main`` crowd.
+    """
+    parts = memberships.groupBy("block", "crowd").agg(*_sizes(), F.max("leads").alias("leads"))
+    blocks = parts.groupBy("block").agg(
+        F.sum("load").alias("load"),
+        F.sum("n").alias("n"),
+        F.max("leads").alias("leads"),
+        F.expr("max(struct(load, n, crowd)) FILTER (WHERE crowd IS NOT NULL) AS main"),
+    )
+    main_load, main_n = (F.coalesce(f"main.{name}", F.lit(0)) for name in ("load", "n"))
+    mixed_load = F.col("load") - main_load
+    n_mixed = F.least(F.ceil(mixed_load / tree_shingles), F.col("n") - main_n)
+    n_trees = n_mixed + F.least(F.ceil(main_load / tree_shingles), main_n)
+    return blocks.where(F.expr("leads AND n > 1") & (n_mixed > 0)).select(
+        "block",
+        F.col("main.crowd").alias("main"),
+        n_mixed.alias("n_mixed"),
+        n_trees.alias("n_trees"),
+        (mixed_load * n_trees + main_load * n_mixed).alias("sent"),
+    )
+
+
+def _tree_pairs(
+    texts: DataFrame, memberships: DataFrame, copies: DataFrame, width: int, tree_shingles: int
+) -> DataFrame:
+    """Each set once for every pair of trees, ``low`` and ``high``, that it is traversed in, with a ``bundle``."""
+    blocks = workspace.stage(_plan_blocks(memberships, tree_shingles))
+    n_bundles = (blocks.agg(F.sum("sent")).first()[0] or 0) // tree_shingles + 1
+
+    members = skew.salted_join(memberships, blocks.drop("sent"), ["block"]).groupBy("digest", "crowd")
+    members = members.agg(F.expr("sort_array(collect_list(struct(block, main, n_mixed, n_trees))) AS blocks"))
+    sets = _with_shingles(workspace.stage(members.join(copies, "digest")), texts, width)
+    sets = sets.selectExpr("digest", "crowd", "copies", "shingles", "blocks", "posexplode(blocks) AS (place, own)")
+    # Two texts may share several blocks, or a crowd. Marks for the earlier blocks and for the crowd, whose
+    # number is inverted to differ from any block's, keep them from being linked twice.
+    sets = sets.selectExpr(
         "digest",
         "copies",
         "shingles",
         "own.block",
-        "slice(blocks.block, 1, place) AS marks",
-        "pmod(xxhash64(digest), own.n_trees) AS tree",
-        "explode(sequence(0, own.n_trees - 1)) AS other",
+        "own.n_mixed",
+        "array_compact(array_append(slice(blocks.block, 1, place), ~crowd)) AS marks",
+        """if(crowd = own.main, own.n_mixed + pmod(xxhash64(digest), own.n_trees - own.n_mixed),
+            pmod(xxhash64(digest), own.n_mixed)) AS tree""",
+        "explode(sequence(0, if(crowd = own.main, own.n_mixed, own.n_trees) - 1)) AS other",
     )
     sets = sets.withColumns(
         {
@@ -136,9 +189,10 @@ def _traverse_blocks(
         }
     )
     # The tree pairs of one block go to consecutive bundles, which spreads them evenly.
-    bundle = F.expr(f"pmod(shiftright(xxhash64(block), 2) + high * (high + 1) DIV 2 + low, {n_bundles})")
-    bundles = sets.drop("tree", "other").withColumn("bundle", bundle).groupBy("bundle")
-    return bundles.applyInArrow(lambda rows: _link_bundle(rows, threshold), "digest binary, root binary, links long")
+    mixed = "least(high, n_mixed)"
+    pair = f"{mixed} * ({mixed} + 1) DIV 2 + (high - {mixed}) * n_mixed + low"
+    bundle = F.expr(f"pmod(shiftright(xxhash64(block), 2) + {pair}, {n_bundles})")
+    return sets.withColumn("bundle", bundle).drop("tree", "other", "n_mixed")
 
 
 def _link_bundle(rows: pa.Table, threshold: Fraction) -> pa.Table:
