@@ -58,7 +58,9 @@ def test_links_and_components_equal_brute_force(spark, monkeypatch, threshold, w
     assert rows_of(joined) == brute_force(texts, threshold, width)
 
 
-def test_crowds_and_their_fringes_equal_brute_force(spark, cramped):
+def test_crowds_and_their_fringes_equal_brute_force(spark, cramped, monkeypatch):
+    crowded, crowd_links = [], joining.crowd_links
+    monkeypatch.setattr(joining, "crowd_links", lambda *args: crowded.append(args[0].count()) or crowd_links(*args))
     rng, texts = random.Random(3), []
     first = prose(rng, 120).split()
     # The second crowd is so near the first that some texts of the two link.
@@ -69,7 +71,8 @@ def test_crowds_and_their_fringes_equal_brute_force(spark, cramped):
                 words[at] = f"edit{number % 40}"
             texts.append(" ".join(words))
     texts += rng.choices(texts, k=40)
-    assert rows_of(jaccard_join(documents(spark, texts), tree_shingles=8_000)) == brute_force(texts, 0.75, 5)
+    assert rows_of(jaccard_join(documents(spark, texts), tree_shingles=2_000)) == brute_force(texts, 0.75, 5)
+    assert 0 < crowded[0] < 300
 
 
 def test_near_copies_that_fill_a_third_of_the_rows_are_not_paired(spark, monkeypatch):

@@ -23,6 +23,8 @@ from trailmesh.operators.components import connected_components
 
 # Each set counts for this many shingles more than it has, which bounds the sets in a tree as well.
 SET_OVERHEAD = 256
+# Finding crowds costs a pass over the corpus. Up to this many trees, a block's sets are just sent once per tree.
+FEW_TREES = 8
 
 
 def jaccard_join(
@@ -42,7 +44,7 @@ def jaccard_join(
 
     Identical texts are joined once. The others meet in the blocks that `shingles` describes. A block
     becomes one signature tree, or several if it has more than `tree_shingles`, and its pairs of trees are
-    traversed by different tasks. That size changes no result. Where such a large block holds a crowd of
+    traversed by different tasks. That size changes no result. Where a block of many trees holds a crowd of
     texts that are sure to link with each other (see `crowds`), the crowd's trees meet only the other trees,
     so its cost grows with its texts and not with their pairs.
 
@@ -122,9 +124,9 @@ def _find_crowds(
     texts: DataFrame, memberships: DataFrame, threshold: Fraction, width: int, tree_shingles: int
 ) -> DataFrame:
     """The ``digest`` and ``crowd`` of the texts in crowds. A text is a candidate in its largest block only."""
-    large = memberships.groupBy("block").agg(*_sizes()).where(f"load > {tree_shingles} AND n > {VOTERS}")
+    blocks = memberships.groupBy("block").agg(*_sizes())
     with workspace.scope(texts.sparkSession) as keep:
-        large = workspace.stage(large)
+        large = workspace.stage(blocks.where(f"load > {FEW_TREES * tree_shingles} AND n > {VOTERS}"))
         if large.isEmpty():
             return memberships.selectExpr("digest", "block AS crowd").where(F.lit(False))
         candidates = skew.join(memberships, large, ["block"]).groupBy("digest")
