@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import ODD_TEXTS, SYLLABLES, documents, lower_ascii, prose, with_clashing_columns, words_of
 from trailmesh.llm import queries, spans
 from trailmesh.llm.hmm import HiddenChain
-from trailmesh.llm.lm_scoring import expected_counts, score_with_hmm
+from trailmesh.llm.lm_scoring import MIN_OWN_COUNT, expected_counts, score_with_hmm
 
 SEQUENCES = [[0, 1, 3, 2, 1], [2], [3, 3, 0], [1, 0, 2, 2]]
 
@@ -67,6 +67,19 @@ def test_counts_and_base_scores_equal_brute_force_however_few_tokens_tasks_hold(
     assert results[0] == pytest.approx(results[1], rel=1e-5) and (results[0][:, 4] < 0).all()
 
 
+def test_every_frequent_word_has_its_own_emissions_whether_held_or_joined(spark):
+    # Two topics of made-up words with equal counts and endings, which only their own emissions tell apart.
+    one, other = ([f"{topic}{number}ling" for number in range(34_000)] for topic in "ab")
+    texts = [" ".join(one[:200]), " ".join(word for pair in zip(one[:100], other) for word in pair)]
+    texts += [" ".join(own[at : at + 200]) for own in (one, other) for at in range(0, 34_000, 200)] * MIN_OWN_COUNT
+    docs, scores = documents(spark, texts), []
+    for limits in ({}, {"held_tokens": 20_000}):
+        scored = score_with_hmm(docs, F.col("doc_id") < 2, iterations=3, **limits)
+        scores.append(dict(scored.select("doc_id", "score").collect()))
+        assert scores[-1][0] > scores[-1][1] + 10
+    assert scores[0] == pytest.approx(scores[1], rel=1e-5)
+
+
 def test_one_state_is_a_unigram_model(spark):
     docs = documents(spark, ["a a b", "a c"] * 50)
     scores = score_with_hmm(docs, n_states=1, iterations=1).select("doc_id", "score").where("doc_id < 2").collect()

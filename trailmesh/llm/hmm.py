@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
+from pyspark.sql import Column
 
 from trailmesh.llm.sequences import Lockstep
 
@@ -12,6 +14,14 @@ from trailmesh.llm.sequences import Lockstep
 BACKGROUND_SHARE = 0.01
 PSEUDO_COUNT = 0.1
 
+Numbers = TypeVar("Numbers", np.ndarray, Column)
+
+
+def emission(count: Numbers, state_total: np.ndarray | float, frequency: Numbers) -> Numbers:
+    """The probability that a state emits a symbol, from its expected `count` there and its overall `frequency`."""
+    smoothed = (count + PSEUDO_COUNT * frequency) / (state_total + PSEUDO_COUNT)
+    return (1 - BACKGROUND_SHARE) * smoothed + BACKGROUND_SHARE * frequency
+
 
 @dataclass(frozen=True)
 class HiddenChain:
@@ -22,20 +32,16 @@ class HiddenChain:
     emissions: np.ndarray
 
     @classmethod
-    def untrained(cls, frequencies: np.ndarray, n_states: int, seed: int) -> HiddenChain:
-        """States that tend to last, and each prefer symbols of their own at random."""
-        emissions = frequencies[:, None] * np.random.default_rng(seed).lognormal(0, 1, (len(frequencies), n_states))
-        transitions = 0.98 * np.eye(n_states) + 0.02 / n_states
-        return cls(np.full(n_states, 1 / n_states), transitions, emissions / emissions.sum(axis=0))
+    def untrained(cls, emissions: np.ndarray) -> HiddenChain:
+        """States that tend to last."""
+        n_states = emissions.shape[1]
+        return cls(np.full(n_states, 1 / n_states), 0.98 * np.eye(n_states) + 0.02 / n_states, emissions)
 
     @classmethod
-    def from_counts(cls, counts: np.ndarray, frequencies: np.ndarray) -> HiddenChain:
-        """The maximisation step of Baum-Welch, from the sum of all `expected_counts`."""
-        n_states = counts.shape[1]
-        moves = counts[: n_states + 1] + PSEUDO_COUNT
+    def from_counts(cls, moves: np.ndarray, emissions: np.ndarray) -> HiddenChain:
+        """The maximisation step of Baum-Welch, from the starts and transitions of all `expected_counts`."""
+        moves = moves + PSEUDO_COUNT
         moves /= moves.sum(axis=1, keepdims=True)
-        emitted = counts[n_states + 1 :] + PSEUDO_COUNT * frequencies[:, None]
-        emissions = (1 - BACKGROUND_SHARE) * emitted / emitted.sum(axis=0) + BACKGROUND_SHARE * frequencies[:, None]
         return cls(moves[0], moves[1:], emissions)
 
     def log10_likelihoods(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -48,7 +54,7 @@ class HiddenChain:
         """The expectation step: a row of starts, a row of transitions from each state, and a row for each symbol."""
         layout = Lockstep(bounds)
         symbols = symbols[layout.order].astype(np.intp)
-        ahead = self.emissions.astype(np.float32).take(symbols, axis=0)
+        ahead = self.emissions.astype(np.float32, copy=False).take(symbols, axis=0)
         posterior, scales = self._forward(ahead.copy(), layout)
         ahead /= scales
         backwards, moves = np.ascontiguousarray(self.transitions.T, np.float32), np.zeros_like(self.transitions)

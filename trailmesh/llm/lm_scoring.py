@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmesh import workspace
-from trailmesh.kernels.arrays import columns, expand_ranges
+from trailmesh.kernels.arrays import columns, expand_ranges, flatten
 from trailmesh.llm import spans
 from trailmesh.llm.batches import annotate, chunk_ranges, chunks, lists, pack, unpack
 from trailmesh.llm.columns import or_empty
-from trailmesh.llm.hmm import HiddenChain
+from trailmesh.llm.hmm import HiddenChain, emission
 from trailmesh.operators import skew
 
 # A token's key is a 64-bit hash whose lowest byte is its class, which depends on how the word ends.
@@ -26,20 +26,24 @@ END_KEY = 0
 # A token seen less often than this tells too little about the states that emit it.
 MIN_OWN_COUNT = 10
 COUNTING_BYTES, RECURSION_TOKENS = 32 << 20, 1 << 19
+# A training task returns counts for all its symbols, which pays only if it reads many more tokens.
+TASK_TOKENS = 1 << 24
 
 
 @dataclass(frozen=True)
 class Alphabet:
     """The part of the vocabulary that tasks hold: the `keys` and `counts` of its most frequent tokens.
 
-    The first `n_own` of them are symbols of their own, and all other tokens share the symbol of their
-    class. `masses` sums count + 1 over the tokens of each symbol, and a class's share of the one unknown.
+    The first `n_own` of them are symbols of their own. So are further tokens whose count + 1 sums to
+    `joined_mass`, which tasks do not hold. All other tokens share the symbol of their class. `masses` sums
+    count + 1 over the tokens of each held symbol, and a class's share of the one unknown.
     """
 
     keys: pd.Index
     counts: np.ndarray
     n_own: int
     masses: np.ndarray
+    joined_mass: int
 
     @classmethod
     def of(cls, vocabulary: DataFrame, n_own: int, n_held: int) -> Alphabet:
@@ -47,14 +51,16 @@ class Alphabet:
         histogram = vocabulary.groupBy("count").agg(F.count("*").alias("n")).toArrow()
         levels, n_tokens = columns(histogram.sort_by([("count", "descending")]), "count", "n")
         too_rare = {limit: int(levels[np.cumsum(n_tokens) > limit].max(initial=0)) for limit in (n_own, n_held)}
-        held = vocabulary.where(F.col("count") > too_rare[n_held]).toArrow()
+        # Where symbols are joined, the tokens that are not held must be exactly those encoded by their class.
+        bar = too_rare[n_own if too_rare[n_own] >= MIN_OWN_COUNT else n_held]
+        held = vocabulary.where(F.col("count") > bar).toArrow()
         keys, counts = columns(held.sort_by([("count", "descending"), ("key", "ascending")]), "key", "count")
-        classes = vocabulary.groupBy(F.pmod("key", F.lit(N_CLASSES)).alias("class"))
+        scarce = vocabulary.where(F.col("count") < MIN_OWN_COUNT)
+        classes = scarce.groupBy(F.pmod("key", F.lit(N_CLASSES)).alias("class"))
         numbers, masses = columns(classes.agg(F.sum(F.col("count") + 1).alias("mass")).toArrow(), "class", "mass")
-        n_own = int((counts > max(too_rare[n_own], MIN_OWN_COUNT - 1)).sum())
-        own = counts[:n_own] + 1.0
-        shared = np.bincount(numbers, masses, N_CLASSES) - np.bincount(keys[:n_own] % N_CLASSES, own, N_CLASSES)
-        return cls(pd.Index(keys), counts, n_own, np.append(own, shared + 1 / N_CLASSES))
+        own, shared = counts[counts >= MIN_OWN_COUNT] + 1.0, np.bincount(numbers, masses, N_CLASSES) + 1 / N_CLASSES
+        joined_mass = int(((levels + 1) * n_tokens)[(levels >= MIN_OWN_COUNT) & (levels <= bar)].sum())
+        return cls(pd.Index(keys), counts, len(own), np.append(own, shared), joined_mass)
 
     def encode(self, texts: pa.Array) -> dict:
         """Each text's symbols, its sums over the tokens held here, and the keys of its other tokens."""
@@ -62,7 +68,7 @@ class Alphabet:
         rows, owners = self.keys.get_indexer(keys), spans.owners_of(bounds)
         symbols = np.where((rows >= 0) & (rows < self.n_own), rows, self.n_own + (keys & (N_CLASSES - 1)))
         return {
-            "symbols": pack(symbols.astype(np.uint16), bounds),
+            "symbols": pack(symbols.astype(_symbol_type(len(self.masses))), bounds),
             "n_tokens": np.diff(bounds),
             "log_masses": np.bincount(owners, np.log10(self.masses)[symbols]),
             "log_counts": np.bincount(owners, np.log10(np.append(self.counts, 0) + 1.0)[rows]),
@@ -75,7 +81,7 @@ def score_with_hmm(
     held_out: Column | None = None,
     n_states: int = 8,
     iterations: int = 5,
-    own_symbols: int = 16_000,
+    own_symbols: int | None = None,
     held_tokens: int = 500_000,
     window: int = 512,
     seed: int = 42,
@@ -89,19 +95,21 @@ def score_with_hmm(
     ``train_tokens``, the log10 probability ``base_score`` of an add-one unigram model, the log10
     probability ``score`` of the hidden Markov model, and its ``perplexity``.
 
-    A state emits a symbol: one of the `own_symbols` most frequent tokens, or a class of word endings.
+    A state emits a symbol: any token seen at least MIN_OWN_COUNT times, or a class of word endings.
     A class emits any other token in proportion to its count + 1, and the unknown token is shared out
     among the classes. So the model covers the corpus's whole vocabulary. That is a Spark table, of which
-    tasks hold the `held_tokens` most frequent entries while the others are joined; that number changes no
-    result. Each of the Baum-Welch `iterations` sums expected counts over all training tokens, read in
-    runs of `window`. Scoring takes every text in one forward recursion.
+    tasks hold at most the `held_tokens` most frequent entries, with the emissions of at most `own_symbols`
+    if that is given. The other counts and emissions are joined, so neither number changes a result. Each
+    of the Baum-Welch `iterations` sums expected counts over all training tokens, read in runs of `window`.
+    Scoring takes every text in one forward recursion.
 
     A null or empty text is the end token alone, and a null `held_out` is false. Repeated rows and ids, null
     or not, are counted and scored one by one. Without training rows every token is unknown. Other
     columns are ignored, and no rows in give no rows out.
     """
-    if not (0 <= own_symbols <= min(held_tokens, (1 << 16) - N_CLASSES) and min(n_states, window) > 0):
-        raise ValueError("need own_symbols within held_tokens and 65,280, and n_states and window above 0")
+    own_symbols = held_tokens if own_symbols is None else own_symbols
+    if not (0 <= own_symbols <= held_tokens and min(n_states, window) > 0):
+        raise ValueError("need own_symbols within held_tokens, and n_states and window above 0")
     is_held_out = F.lit(False) if held_out is None else held_out.eqNullSafe(True)
     texts = docs.select(F.col(id_column), is_held_out, or_empty(text)).toDF("id", "held_out", "text")
     with workspace.scope(docs.sparkSession) as keep:
@@ -114,16 +122,9 @@ def score_with_hmm(
         encoded = annotate(texts, F.col("text"), fields, alphabet.encode).drop("text")
         encoded = workspace.stage(encoded.withColumn("row", F.monotonically_increasing_id()))
         rare = keep(_rare_token_sums(encoded, vocabulary))
-        frequencies = alphabet.masses / alphabet.masses.sum()
-        chain = HiddenChain.untrained(frequencies, n_states, seed)
-        for _ in range(iterations):
-            chain = HiddenChain.from_counts(expected_counts(encoded.where("NOT held_out"), chain, window), frequencies)
-
-        def recurse(symbols: pa.Array) -> dict:
-            return {"log_chain": chain.log10_likelihoods(*unpack(symbols, np.uint16))}
-
-        scored = annotate(encoded.drop("rare"), F.col("symbols"), "log_chain double", recurse, 8 * RECURSION_TOKENS)
-        scored = keep(scored.drop("symbols"))
+        n_tasks = max(docs.sparkSession.sparkContext.defaultParallelism, n_trained // TASK_TOKENS)
+        chain, encoded = _train(encoded, vocabulary, alphabet, n_states, iterations, window, seed, n_tasks)
+        scored = keep(_with_likelihoods(encoded, chain))
 
     n_unknown, log_counts = F.coalesce("n_unknown", F.lit(0)), F.col("log_counts") + F.coalesce("log_rare", F.lit(0))
     score = F.col("log_chain") + log_counts - n_unknown * np.log10(N_CLASSES).item() - F.col("log_masses")
@@ -141,27 +142,147 @@ def score_with_hmm(
 
 def expected_counts(encoded: DataFrame, chain: HiddenChain, window: int) -> np.ndarray:
     """`HiddenChain.expected_counts` of all packed ``symbols``, summed in each task and then by Spark."""
-    states = [f"state_{number}" for number in range(len(chain.start))]
-    shape = (1 + len(states) + len(chain.emissions), len(states))
+    return _held_counts(_summed_counts(encoded, chain, window), chain)
+
+
+def _train(
+    encoded: DataFrame,
+    vocabulary: DataFrame,
+    alphabet: Alphabet,
+    n_states: int,
+    iterations: int,
+    window: int,
+    seed: int,
+    n_tasks: int,
+) -> tuple[HiddenChain, DataFrame]:
+    """The chain over the held symbols, and the texts with the emissions of their ``joined`` ones, if there are any."""
+    states, mass = _state_names(n_states), float(alphabet.masses.sum() + alphabet.joined_mass)
+    texts, joined = encoded.drop("rare"), None
+
+    def first_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, counts in (columns(batch, "key", "count") for batch in batches):
+            yield pa.record_batch([keys, *_random_counts(keys, counts + 1, n_states, seed).T], ["key", *states])
+
+    def emissions_from(held: np.ndarray, joined: DataFrame | None) -> tuple[np.ndarray, DataFrame]:
+        totals, rows = held.sum(axis=0), texts
+        if joined is not None:
+            totals += np.array(joined.agg(*map(F.sum, states)).first())
+            frequency = (F.col("count") + 1) / mass
+            own = [emission(F.col(s), total, frequency).alias(s) for s, total in zip(states, totals.tolist())]
+            # `Alphabet.encode` reckoned with the mass of the token's class, in place of its own.
+            of_class = F.lit(alphabet.masses[-N_CLASSES:])[F.pmod("key", F.lit(N_CLASSES)).cast("int")]
+            found = skew.join(places, joined, ["key"]).groupBy("row")
+            found = found.agg(
+                F.collect_list(F.struct("place", "key", *own)).alias("joined"),
+                F.sum(F.log10((F.col("count") + 1) / of_class)).alias("correction"),
+            )
+            rows = texts.join(found.hint("merge"), "row", "left").withColumn("joined", F.coalesce("joined", F.array()))
+            rows = rows.withColumn("log_masses", F.expr("log_masses + coalesce(correction, 0)")).drop("correction")
+        return emission(held, totals, alphabet.masses[:, None] / mass), rows
+
+    if alphabet.joined_mass:
+        is_held = F.col("count") >= int(alphabet.counts[-1]) if alphabet.n_own else F.lit(False)
+        others = vocabulary.where((F.col("count") >= MIN_OWN_COUNT) & ~is_held)
+        places = encoded.select("row", F.posexplode("rare").alias("place", "key"))
+        places = workspace.stage(skew.join(places, others, ["key"]))
+        schema = ", ".join(["key long", *(f"{state} double" for state in states)])
+        joined = workspace.stage(others.mapInArrow(first_counts, schema))
+
+    keys = np.append(alphabet.keys[: alphabet.n_own], END_KEY + 1 + np.arange(N_CLASSES))
+    emissions, rows = emissions_from(_random_counts(keys, alphabet.masses, n_states, seed), joined)
+    chain = HiddenChain.untrained(emissions)
+    for _ in range(iterations):
+        training = rows.where("NOT held_out").coalesce(n_tasks)
+        if joined is None:
+            counts = expected_counts(training, chain, window)
+        else:
+            summed = workspace.stage(_summed_counts(training, chain, window))
+            counts, joined = _held_counts(summed, chain), summed.where("NOT held").drop("held")
+        emissions, rows = emissions_from(counts[n_states + 1 :], joined)
+        chain = HiddenChain.from_counts(counts[: n_states + 1], emissions)
+    return chain, rows
+
+
+def _random_counts(keys: np.ndarray, masses: np.ndarray, n_states: int, seed: int) -> np.ndarray:
+    """Log-normal counts per symbol and state to start from. They follow from the key, wherever it is kept."""
+    salts = np.random.default_rng(seed).integers(0, 1 << 64, (2, n_states), np.uint64)
+    radius, angle = (((spans.mix(keys.view(np.uint64)[:, None] + salt) >> 12) + 0.5) / (1 << 52) for salt in salts)
+    return masses[:, None] * np.exp(np.sqrt(-2 * np.log(radius)) * np.cos(2 * np.pi * angle))
+
+
+def _summed_counts(encoded: DataFrame, chain: HiddenChain, window: int) -> DataFrame:
+    """Expected counts per state. ``key`` numbers the rows of the chain's own if ``held``, and else names a token."""
+    states = _state_names(len(chain.start))
+    n_held = 1 + len(states) + len(chain.emissions)
+    chain = replace(chain, emissions=chain.emissions.astype(np.float32))
+
+    def as_batch(held: bool, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([np.full(len(keys), held), keys, *np.float32(counts).T], ["held", "key", *states])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(shape)
-        for batch in batches:
-            symbols, bounds = unpack(batch["symbols"], np.uint16)
+        held = np.zeros((n_held, len(states)))
+        for batch in chunks(batches, "symbols", 8 * RECURSION_TOKENS):
+            whole, symbols, bounds, keys = _with_joined_symbols(chain, batch)
             owners, number = expand_ranges(np.zeros(len(batch), np.int64), -(-np.diff(bounds) // window))
             cuts = np.append(bounds[owners] + number * window, len(symbols))
+            joined = np.zeros((len(keys), len(states)))
             for runs in chunk_ranges(np.diff(cuts), RECURSION_TOKENS):
-                counts += chain.expected_counts(symbols, cuts[runs.start : runs.stop + 1])
-        rows = np.flatnonzero(counts.any(axis=1))
-        yield pa.record_batch({"row": rows} | dict(zip(states, counts[rows].T)))
-
-    partial = encoded.select("symbols").mapInArrow(count, ", ".join(["row long", *(f"{s} double" for s in states)]))
-    summed = partial.groupBy("row").agg(*(F.sum(state).alias(state) for state in states)).toArrow()
-    total = np.zeros(shape)
-    total[summed["row"].to_numpy()] = np.column_stack(columns(summed, *states))
+                counts = whole.expected_counts(symbols, cuts[runs.start : runs.stop + 1])
+                held += counts[:n_held]
+                joined += counts[n_held:]
+            yield as_batch(False, keys, joined)
+        rows = np.flatnonzero(held.any(axis=1))
+        yield as_batch(True, rows, held[rows])
+
+    needed = encoded.select(*(name for name in ("symbols", "joined") if name in encoded.columns))
+    partial = needed.mapInArrow(count, ", ".join(["held boolean, key long", *(f"{s} float" for s in states)]))
+    return partial.groupBy("held", "key").agg(*(F.sum(state).alias(state) for state in states))
+
+
+def _held_counts(summed: DataFrame, chain: HiddenChain) -> np.ndarray:
+    states, held = _state_names(len(chain.start)), summed.where("held").toArrow()
+    total = np.zeros((1 + len(states) + len(chain.emissions), len(states)))
+    total[held["key"].to_numpy()] = np.column_stack(columns(held, *states))
     return total
 
 
+def _with_likelihoods(encoded: DataFrame, chain: HiddenChain) -> DataFrame:
+    """Replace each text's symbols by their log10 probability, ``log_chain``."""
+    others = encoded.drop("symbols", "joined")
+    names = others.columns
+
+    def recurse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, "symbols", 8 * RECURSION_TOKENS):
+            whole, symbols, bounds, _ = _with_joined_symbols(chain, batch)
+            yield batch.select(names).append_column("log_chain", pa.array(whole.log10_likelihoods(symbols, bounds)))
+
+    return encoded.mapInArrow(recurse, others.withColumn("log_chain", F.lit(None).cast("double")).schema)
+
+
+def _with_joined_symbols(
+    chain: HiddenChain, texts: pa.RecordBatch
+) -> tuple[HiddenChain, np.ndarray, np.ndarray, np.ndarray]:
+    """The `chain` with a further symbol for each joined token, the texts' symbols and bounds, and the tokens' keys."""
+    n_held = len(chain.emissions)
+    symbols, bounds = unpack(texts["symbols"], _symbol_type(n_held))
+    if "joined" not in texts.column_names:
+        return chain, symbols, bounds, np.zeros(0, np.int64)
+    owners, (places, keys, *emissions) = flatten(texts["joined"])
+    keys, first, numbers = np.unique(keys, return_index=True, return_inverse=True)
+    symbols, rare = symbols.astype(np.intp), np.flatnonzero(symbols >= n_held - N_CLASSES)
+    symbols[rare[np.searchsorted(rare, bounds)[owners] + places]] = n_held + numbers
+    emissions = np.vstack([chain.emissions, np.column_stack(emissions)[first]], dtype=chain.emissions.dtype)
+    return replace(chain, emissions=emissions), symbols, bounds, keys
+
+
+def _symbol_type(n_symbols: int) -> type:
+    return np.uint16 if n_symbols <= 1 << 16 else np.uint32
+
+
+def _state_names(n_states: int) -> list[str]:
+    return [f"state_{number}" for number in range(n_states)]
+
+
 def _token_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = spans.words(pc.ascii_lower(texts))
     endings = words._replace(starts=np.maximum(words.starts, words.stops - 4)).heads()
