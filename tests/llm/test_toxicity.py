@@ -1,4 +1,5 @@
 import random
+import string
 
 import numpy as np
 import pytest
@@ -33,6 +34,24 @@ def test_positive_examples_alone_find_the_unlabelled_toxic_texts(corpus, model):
     assert rows_of(flagged.select("doc_id")) == [(n,) for n in range(0, 1000, 5)]
 
 
+def random_words(n_words):
+    rng = random.Random(0)
+    return " ".join("".join(rng.choices(string.ascii_lowercase, k=9)) for _ in range(n_words))
+
+
+def test_a_rare_insult_is_learnt_among_any_number_of_commoner_words(spark):
+    filler = random_words(60_000)
+    docs = documents(spark, [INSULTS[0]] * 5 + [filler] * 20 + ["harmless"] * 200)
+    model = fit_toxicity(docs, spark.createDataFrame([(n, 1) for n in range(11)], LABEL), prior=11 / 225)
+    assert rows_of(score_toxicity(docs, model).where("predicted = 1").select("doc_id")) == [(n,) for n in range(5)]
+
+
+def test_all_telling_cues_are_kept(spark):
+    docs = documents(spark, [random_words(4_000)] * 5 + ["harmless"] * 95)
+    model = fit_toxicity(docs, spark.createDataFrame([(n, 1) for n in range(5)], LABEL), prior=0.05)
+    assert len(model.cues) == len({word[:n] for word in random_words(4_000).split() for n in range(4, 10)})
+
+
 def test_held_out_accuracy(spark, large_dir):
     scores = queries.toxicity_scores(spark, large_dir).where("held_out")
     labelled = scores.join(queries.read(spark, large_dir, "labels"), "doc_id")

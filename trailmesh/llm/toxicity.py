@@ -26,7 +26,8 @@ from trailmesh.llm.fitting import adam, labelled_texts, sigmoid
 
 # Besides whole words, their first bytes are cues, so that inflected forms share what is learnt.
 STEM_BYTES = (4, 5, 6, 7, 8)
-MAX_CANDIDATES, MAX_CUES = 300_000, 16_000
+# A bitmap over this many leading bits of the keys spares counting most of those that cannot be cues.
+SIEVE_BITS = 26
 # The toxic share among the texts with a cue must close this much of the gap between the prior and 1,
 # and the log likelihood ratio against chance must reach this size.
 MIN_GAIN, MIN_EVIDENCE = 0.4, 4.0
@@ -89,7 +90,7 @@ def fit_toxicity(
     """Train on the documents whose `label` is 1, against the corpus as unlabelled text.
 
     The other labels serve only to estimate the `prior`, and are not needed if it is given. The cues are
-    the words and stems that are far more common in the positive examples than in the whole corpus. Their
+    all words and stems of two or more positive examples that are far more common there than in the corpus. Their
     weights minimise the non-negative risk on at most `max_positives` and `max_unlabelled` documents,
     chosen by hash. Null ids and labels are skipped. Where no cue is found, as without positive examples,
     every text scores the prior, which is 0 if there are no labels.
@@ -140,32 +141,43 @@ def risk_gradient(weights: np.ndarray, positive: Examples, unlabelled: Examples,
 
 def _find_cues(positives: DataFrame, corpus: DataFrame, prior: float) -> tuple[pd.Index, int]:
     """The keys of the cues, from document frequencies in the `positives` and the whole `corpus`, and its size."""
-    candidates = positives.select("text").mapInArrow(_count_keys, "key long, count long")
-    candidates = candidates.groupBy("key").agg(F.sum("count").alias("count")).where("count > 1")
-    keys, seen = columns(candidates.orderBy(F.desc("count"), "key").limit(MAX_CANDIDATES).toArrow(), "key", "count")
-    keys, n_docs = pd.Index(keys), corpus.count()
-    if keys.empty:
-        return keys, n_docs
-
-    def count_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(keys), np.int64)
-        for chunk in chunks(batches, "text"):
-            counts += np.bincount(Examples.of(chunk["text"], keys).cues, minlength=len(keys))
-        yield pa.record_batch({"number": np.flatnonzero(counts), "count": counts[counts > 0]})
-
-    counted = corpus.select("text").mapInArrow(count_candidates, "number long, count long")
-    numbers, counts = columns(counted.groupBy("number").agg(F.sum("count").alias("count")).toArrow(), "number", "count")
-    by_chance = np.bincount(numbers, counts, len(keys)) * positives.count() / n_docs
-    evidence = seen * np.log(seen / by_chance) - (seen - by_chance)
+    candidates = workspace.stage(_document_frequencies(positives).where("count > 1").toDF("key", "seen"))
+    n_docs = corpus.count()
+    if candidates.isEmpty():
+        return pd.Index([], np.int64), n_docs
+
+    counted = _document_frequencies(corpus, _sieve(candidates)).join(candidates, "key")
+    seen, by_chance = F.col("seen"), F.col("count") * (positives.count() / n_docs)
+    evidence = seen * F.log(seen / by_chance) - (seen - by_chance)
     telling = (prior * seen / by_chance >= prior + MIN_GAIN * (1 - prior)) & (evidence >= MIN_EVIDENCE)
-    return keys[telling][np.argsort(-evidence[telling], kind="stable")[:MAX_CUES]], n_docs
+    return pd.Index(np.sort(counted.where(telling).select("key").toArrow()["key"].to_numpy())), n_docs
+
 
+def _sieve(keys: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size that lets all of the `keys` pass, and few others."""
+    slots = keys.select(F.shiftrightunsigned("key", 64 - SIEVE_BITS).alias("slot"))
+    words = slots.groupBy(F.expr("slot DIV 64 AS word")).agg(F.expr("bit_or(shiftleft(1L, int(slot % 64))) AS bits"))
+    numbers, bits = columns(words.toArrow(), "word", "bits")
+    sieve = np.zeros((1 << SIEVE_BITS) // 64, np.int64)
+    sieve[numbers] = bits
+    return sieve.view(np.uint64)
 
-def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches, "text"):
-        owners, keys, _ = _cue_keys(chunk["text"])
-        repeated = pd.Series(spans.keyed(spans.mix(keys.view(np.uint64)), owners)).duplicated().to_numpy()
-        yield pa.record_batch(list(np.unique(keys[~repeated], return_counts=True)), ["key", "count"])
+
+def _document_frequencies(texts: DataFrame, sieve: np.ndarray | None = None) -> DataFrame:
+    """The ``count`` of the texts that have each ``key``; with a `sieve`, of the keys that pass it."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, "text"):
+            owners, keys, _ = _cue_keys(chunk["text"])
+            if sieve is not None:
+                slots = keys.view(np.uint64) >> (64 - SIEVE_BITS)
+                passed = (sieve[slots >> 6] >> (slots & 63)) & 1 == 1
+                owners, keys = owners[passed], keys[passed]
+            repeated = pd.Series(spans.keyed(spans.mix(keys.view(np.uint64)), owners)).duplicated().to_numpy()
+            yield pa.record_batch(list(np.unique(keys[~repeated], return_counts=True)), ["key", "count"])
+
+    counts = texts.select("text").mapInArrow(count, "key long, count long")
+    return counts.groupBy("key").agg(F.sum("count").alias("count"))
 
 
 def _gather(texts: DataFrame, cues: pd.Index, limit: int) -> Examples:
