@@ -1,12 +1,13 @@
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_TEXTS, SYLLABLES, documents, prose, with_clashing_columns
 from tests.support import rows_of
 from trailmesh.llm import queries
-from trailmesh.llm.language_id import fit_language_profiles, identify_language, keep_identified
+from trailmesh.llm.language_id import FrequencyTable, fit_language_profiles, identify_language, keep_identified
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +29,26 @@ def test_known_words_come_first_and_unseen_ones_back_off(profiles):
     assert profiles.predict(pa.array(words))["lang_pred"].to_pylist() == ["ka", "öl", "ру", "öl", "ka"]
 
 
+def test_rare_words_and_ngrams_count_however_few_tasks_hold(spark):
+    rng = random.Random(0)
+    rows = [(0, prose(rng, 800, lang), lang) for lang in SYLLABLES] + [(1, "schungschungschung öl", "ka")]
+    training = documents(spark, rows)
+    texts = ["schungschungschung", "öl", "öl", "qqöqq", *ODD_TEXTS]
+    texts += [prose(rng, 3, lang) for lang in [*SYLLABLES] * 9]
+    expected = fit_language_profiles(training).predict(pa.array([text or "" for text in texts]))
+    docs = with_clashing_columns(documents(spark, texts), "score", "digest", "row")
+    found = identify_language(docs, fit_language_profiles(training, min_share=0.01)).toArrow().sort_by("doc_id")
+    assert found.column_names == [name for name in docs.columns if name != "score"] + ["lang_pred", "score"]
+    assert found["lang_pred"].to_pylist() == ["ka", *expected["lang_pred"].to_pylist()[1:]]
+    assert found["score"].to_numpy() == pytest.approx(expected["score"], rel=1e-9)
+
+
+def test_an_entry_joined_for_several_texts_counts_once():
+    table, scores = FrequencyTable(np.array([7, 7, 7]), np.array([0, 1, 0]), np.array([2, 3, 2])), np.zeros((1, 2))
+    assert table.add_gains(scores, np.array([0]), np.array([7])).tolist() == [1]
+    assert scores.tolist() == [[2, 3]]
+
+
 def test_the_whole_text_counts(profiles):
     rng = random.Random(1)
     text = prose(rng, 20_000, "ka") + " " + prose(rng, 40_000, "öl")

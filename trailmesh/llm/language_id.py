@@ -13,15 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmesh import workspace
-from trailmesh.kernels.arrays import columns, expand_ranges
+from trailmesh.functions.text import quoted
+from trailmesh.kernels.arrays import columns, expand_ranges, flatten
 from trailmesh.llm import spans
-from trailmesh.llm.batches import annotate, chunks
+from trailmesh.llm.batches import annotate, chunks, lists, pack, unpack
 from trailmesh.llm.columns import or_empty, unused_name
 from trailmesh.operators import skew
 
 UNDETERMINED = "und"
-# A language that lacks a word or n-gram is taken to use it this much more rarely than the rarest it has.
-UNSEEN_FACTOR = 4
+# A language that lacks a word or n-gram is taken to use it this much more rarely than the rarest that any
+# language can have been seen to use, or than RARE_SHARE if that is less.
+UNSEEN_FACTOR, RARE_SHARE = 4, 4e-6
 SCORING_BYTES = 4 << 20
 
 
@@ -30,45 +32,83 @@ class FrequencyTable:
 
     def __init__(self, keys: np.ndarray, languages: np.ndarray, gains: np.ndarray) -> None:
         order = np.lexsort([languages, keys])
+        order = order[spans.run_starts(keys[order], languages[order])]
         starts = spans.run_starts(keys[order])
-        self.keys, self.bounds = pd.Index(keys[order][starts]), np.append(starts, len(keys))
+        self.keys, self.bounds = pd.Index(keys[order][starts]), np.append(starts, len(order))
         self.languages, self.gains = languages[order].astype(np.int32), gains[order].astype(np.float32)
 
-    def add_scores(self, scores: np.ndarray, words: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        """Add the mean gain of their known `keys` to the `scores` of the `words`, and return which had any."""
+    def add_gains(self, scores: np.ndarray, words: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """Add the gains of their known `keys` to the `scores` of the `words`, and return how many each had."""
         rows = self.keys.get_indexer(keys)
         words, rows = words[rows >= 0], rows[rows >= 0]
         n_known = np.bincount(words, minlength=len(scores))
         which, entries = expand_ranges(self.bounds[rows], self.bounds[rows + 1])
         words = words[which]
         cells = words * scores.shape[1] + self.languages[entries]
-        np.add.at(scores.ravel(), cells, self.gains[entries] / n_known[words])
-        return n_known > 0
+        np.add.at(scores.ravel(), cells, self.gains[entries].astype(np.float64))
+        return n_known
 
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """The `languages` in alphabetical order. ``tables[0]`` holds words, and ``tables[n]`` n-grams."""
+    """The `languages` in alphabetical order. ``tables[0]`` holds frequent words, and ``tables[n]`` n-grams.
+
+    Unless those tables hold everything, `words` and `ngrams` have a ``language`` number and a ``gain`` for
+    every counted ``word`` and n-gram ``key``.
+    """
 
     languages: list[str]
     tables: list[FrequencyTable]
+    words: DataFrame | None = None
+    ngrams: DataFrame | None = None
 
-    def word_scores(self, words: pa.Array) -> np.ndarray:
-        """A known word's own gains, and for another those of its longest n-grams of which any is known."""
+    def word_scores(self, words: pa.Array, joined: FrequencyTable | None = None) -> np.ndarray:
+        """A known word's own gains, and for another the mean of its longest n-grams of which any is known."""
         scores = np.zeros((len(words), len(self.languages)))
         pending = np.flatnonzero(pc.binary_length(words).to_numpy() > 0)
         for n in (0, *range(len(self.tables) - 1, 0, -1)):
             owners, keys = _features(words.take(pending), n)
-            pending = pending[~self.tables[n].add_scores(scores, pending[owners], keys)[pending]]
+            tables = [self.tables[n], joined] if n and joined else [self.tables[n]]
+            n_known = sum(table.add_gains(scores, pending[owners], keys) for table in tables)[pending]
+            scores[pending] /= np.maximum(n_known, 1)[:, None]
+            pending = pending[n_known == 0]
         return scores
 
     def predict(self, texts: pa.Array) -> dict:
+        if self.words is not None:
+            raise ValueError("these profiles are partly Spark tables; use identify_language")
         owners, codes, words = _letter_words(texts)
         n_words = np.bincount(owners, (pc.binary_length(words).to_numpy() > 0)[codes], len(texts))
         if not self.languages:
             return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
-        by_language = np.ascontiguousarray(self.word_scores(words).T)
-        totals = np.column_stack([np.bincount(owners, gains[codes], len(texts)) for gains in by_language])
+        return self.decide(_per_text(self.word_scores(words), owners, codes, len(texts)), n_words)
+
+    def held_totals(self, texts: pa.Array) -> dict:
+        """Each text's number of words, the summed gains of those held here, and its other words."""
+        owners, codes, words = _letter_words(texts)
+        scores, is_word = np.zeros((len(words), len(self.languages))), pc.binary_length(words).to_numpy() > 0
+        is_rare = (is_word & (self.tables[0].add_gains(scores, *_features(words, 0)) == 0))[codes]
+        bounds = np.searchsorted(owners[is_rare], np.arange(len(texts) + 1))
+        totals = _per_text(scores, owners, codes, len(texts))
+        return {
+            "n_words": np.bincount(owners[is_word[codes]], minlength=len(texts)),
+            "totals": pack(totals.ravel(), np.arange(len(texts) + 1) * len(self.languages)),
+            "rare": lists(words.take(codes[is_rare]).cast(pa.string()), bounds),
+        }
+
+    def missing_ngrams(self, unseen: pa.Array) -> dict:
+        """For lists of unseen words: the keys of the n-grams that they may back off to and that are not held here."""
+        words, texts = unseen.flatten(), spans.owners_of(spans.bounds_of(unseen.value_lengths().to_numpy()))
+        pending, found = np.arange(len(words)), [(np.zeros(0, np.int64),) * 2]
+        for n in range(len(self.tables) - 1, 0, -1):
+            owners, keys = _features(words.take(pending), n)
+            is_held = self.tables[n].keys.get_indexer(keys) >= 0
+            found.append((texts[pending[owners[~is_held]]], keys[~is_held]))
+            pending = np.delete(pending, owners[is_held])
+        texts, keys = map(np.concatenate, zip(*found))
+        return {"missing": lists(keys[np.argsort(texts)], spans.bounds_of(np.bincount(texts, minlength=len(unseen))))}
+
+    def decide(self, totals: np.ndarray, n_words: np.ndarray) -> dict:
         # Words are not independent evidence, so certainty grows only with the root of their number.
         odds = 10 ** ((totals - totals.max(axis=1, keepdims=True)) / np.sqrt(np.maximum(n_words, 1))[:, None])
         best = np.where(n_words > 0, totals.argmax(axis=1), len(self.languages))
@@ -81,15 +121,15 @@ def fit_language_profiles(
 ) -> LanguageProfiles:
     """Count the words and character n-grams of all `docs` that have a `label`.
 
-    A language's profile keeps what makes up at least `min_share` of its words, or of its n-grams of one
-    length. So it has at most ``(longest_ngram + 1) / min_share`` entries however large the corpus is.
-    Rarer words are scored through their n-grams, to which they all contribute.
+    The profiles keep everything that was counted. Tasks hold what makes up at least `min_share` of some
+    language's words, or of its n-grams of one length: at most ``(longest_ngram + 1) / min_share`` keys per
+    language however large the corpus is. The rest is joined from Spark tables, so `min_share` changes no result.
     """
 
     def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "word"):
             for lang, rows in _by_language(chunk):
-                for n in range(longest_ngram + 1):
+                for n in range(1, longest_ngram + 1):
                     owners, keys = _features(rows["word"], n)
                     codes, keys = pd.factorize(keys)
                     counts = np.bincount(codes, rows["count"].to_numpy()[owners]).astype(np.int64)
@@ -98,31 +138,49 @@ def fit_language_profiles(
 
     labelled = docs.select(F.col(label).cast("string"), or_empty(text)).toDF("lang", "text").where("lang IS NOT NULL")
     words = labelled.mapInArrow(_count_words, "lang string, word string, count long")
-    words = words.groupBy("lang", "word").agg(F.sum("count").alias("count"))
-    counts = words.mapInArrow(count_features, "lang string, n long, key long, count long")
-    with workspace.scope(docs.sparkSession):
-        counts = workspace.stage(counts.groupBy("lang", "n", "key").agg(F.sum("count").alias("count")))
-        totals = workspace.stage(counts.groupBy("lang", "n").agg(F.sum("count").alias("total")))
-        shares = skew.join(counts, totals, ["lang", "n"]).selectExpr("lang", "n", "key", "count / total AS share")
-        entries = shares.where(F.col("share") >= min_share).toArrow()
-
-    languages = sorted(entries["lang"].unique().to_pylist())
-    numbers = pc.index_in(entries["lang"], pa.array(languages, pa.string())).to_numpy()
-    order, keys, share = columns(entries, "n", "key", "share")
-    gains = np.log10(share * UNSEEN_FACTOR / min_share)
-    of_length = (order == n for n in range(longest_ngram + 1))
-    tables = [FrequencyTable(keys[chosen], numbers[chosen], gains[chosen]) for chosen in of_length]
-    return LanguageProfiles(languages, tables)
+    words = workspace.stage(words.groupBy("lang", "word").agg(F.sum("count").alias("count")))
+    ngrams = words.mapInArrow(count_features, "lang string, n long, key long, count long")
+    ngrams = workspace.stage(ngrams.groupBy("lang", "n", "key").agg(F.sum("count").alias("count")))
+    words = words.withColumn("n", F.lit(0))
+    sizes = words.select("lang", "n", "count").union(ngrams.select("lang", "n", "count")).groupBy("lang", "n")
+    sizes = sizes.agg(F.sum("count").alias("total"), F.min("count").alias("least")).collect()
+    languages = sorted({size.lang for size in sizes})
+    if not languages:
+        return LanguageProfiles([], [])
+    rarest = {n: min([RARE_SHARE, *(1 / size.total for size in sizes if size.n == n)]) for _, n, _, _ in sizes}
+    totals = [
+        {"lang": lang, "n": n, "language": languages.index(lang), "total": total, "unseen": rarest[n] / UNSEEN_FACTOR}
+        for lang, n, total, _ in sizes
+    ]
+    totals = F.broadcast(docs.sparkSession.createDataFrame(pa.Table.from_pylist(totals)))
+    share = F.col("count") / F.col("total")
+    gain = F.log10(share / F.col("unseen")).cast("float")
+    words, ngrams = (counts.join(totals, ["lang", "n"]).withColumn("gain", gain) for counts in (words, ngrams))
+
+    def frequent(entries: DataFrame, key: str) -> pa.Table:
+        """The entries of all languages for the keys that are frequent in any."""
+        keys = F.broadcast(entries.where(share >= min_share).select(key))
+        return entries.join(keys, key, "semi").select("n", key, "language", "gain").toArrow()
+
+    held = frequent(words, "word")
+    tables = [FrequencyTable(_features(held["word"], 0)[1], *columns(held, "language", "gain"))]
+    held = frequent(ngrams, "key")
+    for n in range(1, longest_ngram + 1):
+        tables.append(FrequencyTable(*columns(held.filter(pc.field("n") == n), "key", "language", "gain")))
+    if all(size.least / size.total >= min_share for size in sizes):
+        return LanguageProfiles(languages, tables)
+    words, ngrams = words.select("word", "language", "gain"), ngrams.select("key", "language", "gain")
+    return LanguageProfiles(languages, tables, words, ngrams)
 
 
 def identify_language(docs: DataFrame, profiles: LanguageProfiles, text: str = "text") -> DataFrame:
-    """Add each whole text's ``lang_pred`` and a ``score`` from 0 to 1 for it; nothing is shuffled.
+    """Add each whole text's ``lang_pred`` and a ``score`` from 0 to 1 for it.
 
     A null text or one without a letter is ``und`` with a score of 0, as is every text if no language was
     learnt. A tie, as for a script that no profile has, goes to the first language in alphabetical order.
     Every row is returned, repeats too, and columns with the added names are replaced.
     """
-    return annotate(docs, or_empty(text), "lang_pred string, score double", profiles.predict, SCORING_BYTES)
+    return _with_verdicts(docs, profiles, text, "lang_pred", "score")
 
 
 def keep_identified(
@@ -131,11 +189,66 @@ def keep_identified(
     """The rows, unchanged, whose language scores above `min_score`; without any profile, all with a letter."""
     if not profiles.languages:
         return docs.where(F.col(text).rlike(r"\p{L}"))
-    score = unused_name(docs, "score")
-    scored = annotate(
-        docs, or_empty(text), f"{score} double", lambda texts: {score: profiles.predict(texts)["score"]}, SCORING_BYTES
-    )
-    return scored.where(F.col(score) > min_score).drop(score)
+    lang, score = unused_name(docs, "lang_pred"), unused_name(docs, "score")
+    return _with_verdicts(docs, profiles, text, lang, score).where(F.col(score) > min_score).drop(lang, score)
+
+
+def _with_verdicts(docs: DataFrame, profiles: LanguageProfiles, text: str, lang: str, score: str) -> DataFrame:
+    """Add the columns `lang` and `score`. Nothing is shuffled if tasks hold the whole profiles."""
+    if profiles.words is None:
+
+        def predict(texts: pa.Array) -> dict:
+            return dict(zip((lang, score), profiles.predict(texts).values()))
+
+        return annotate(docs, or_empty(text), f"{lang} string, {score} double", predict, SCORING_BYTES)
+    digest = unused_name(docs, "digest")
+    others = [quoted(name) for name in docs.columns if name.lower() not in (lang, score)]
+    keyed = docs.withColumn(digest, F.unhex(F.md5(or_empty(text))))
+    verdicts = _joined_verdicts(keyed.select(digest, or_empty(text)).toDF("digest", "text"), profiles)
+    return skew.join(keyed.select(digest, *others), verdicts.toDF(digest, lang, score), [digest], "left").drop(digest)
+
+
+def _joined_verdicts(texts: DataFrame, profiles: LanguageProfiles) -> DataFrame:
+    """The language and score for each ``digest``, joining first the rare words, then the unseen ones' rare n-grams."""
+    held = LanguageProfiles(profiles.languages, profiles.tables)
+
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in chunks(batches, "unseen", SCORING_BYTES // 32):
+            totals = unpack(rows["totals"], np.float64)[0].reshape(len(rows), -1).copy()
+            owners, (languages, gains) = flatten(rows["known"])
+            np.add.at(totals, (owners, languages), gains.astype(np.float64))
+            words = rows["unseen"].flatten().dictionary_encode()
+            scores = held.word_scores(words.dictionary, FrequencyTable(*flatten(rows["ngrams"])[1]))
+            owners = spans.owners_of(spans.bounds_of(rows["unseen"].value_lengths().to_numpy()))
+            totals += _per_text(scores, owners, words.indices.to_numpy(), len(rows))
+            yield pa.record_batch({"digest": rows["digest"]} | held.decide(totals, rows["n_words"].to_numpy()))
+
+    with workspace.scope(texts.sparkSession) as keep:
+        fields = "n_words long, totals binary, rare array<string>"
+        rows = annotate(texts, F.col("text"), fields, held.held_totals, SCORING_BYTES).drop("text")
+        rows = workspace.stage(rows.withColumn("row", F.monotonically_increasing_id()))
+
+        words = skew.join(rows.select("row", F.explode("rare").alias("word")), profiles.words, ["word"], "left")
+        is_known = F.col("gain").isNotNull()
+        known, unseen = F.when(is_known, F.struct("language", "gain")), F.when(~is_known, F.col("word"))
+        words = words.select("row", known.alias("known"), unseen.alias("unseen")).repartition("row").groupBy("row")
+        words = workspace.stage(words.agg(*(F.collect_list(name).alias(name) for name in ("known", "unseen"))))
+
+        unseen = words.select("row", "unseen").where(F.size("unseen") > 0)
+        missing = annotate(unseen, F.col("unseen"), "missing array<long>", held.missing_ngrams, SCORING_BYTES // 32)
+        missing = workspace.stage(missing.select("row", F.explode(F.array_distinct("missing")).alias("key")))
+        ngrams = skew.join(missing, profiles.ngrams, ["key"]).groupBy("row")
+        ngrams = ngrams.agg(F.collect_list(F.struct("key", "language", "gain")).alias("ngrams"))
+
+        rows = rows.drop("rare").join(words.hint("merge"), "row", "left").join(ngrams.hint("merge"), "row", "left")
+        rows = rows.withColumns({name: F.coalesce(name, F.array()) for name in ("known", "unseen", "ngrams")})
+        return keep(rows.mapInArrow(decide, "digest binary, lang_pred string, score double").dropDuplicates(["digest"]))
+
+
+def _per_text(scores: np.ndarray, owners: np.ndarray, codes: np.ndarray, n_texts: int) -> np.ndarray:
+    """For each text and language, the sum of the `scores` of the words that the `codes` number."""
+    by_language = np.ascontiguousarray(scores.T)
+    return np.column_stack([np.bincount(owners, gains[codes], n_texts) for gains in by_language]).astype(np.float64)
 
 
 def _letter_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
