@@ -68,6 +68,14 @@ def test_the_share_of_content_lines_decides(spark, labeller):
     assert rows_of(verdicts) == [(0, False, True, [2], line), (1, False, False, [0], line)]
 
 
+def test_headers_and_footers_reach_training(spark):
+    body = "\n".join(prose(random.Random(seed), 20).replace("\n", " ") for seed in range(4))
+    docs = documents(spark, [f"{MENU}\n{body}\n{MENU.upper()}", body, body, body] * 20)
+    labels = spark.createDataFrame([(n, int(n % 4 > 0)) for n in range(80)], "doc_id long, quality int")
+    judged = judge_quality(docs.where("doc_id < 2"), fit_line_labeller(docs, labels))
+    assert rows_of(judged.select("doc_id", "content_lines")) == [(0, [1, 2, 3, 4]), (1, [0, 1, 2, 3])]
+
+
 def test_without_labels_only_the_base_rules_apply(spark):
     docs = documents(spark, [(None, None), (1, MENU), (1, MENU), (2, "")])
     docs = with_clashing_columns(docs, "kept", "N_WORDS", "label", "id", "features")

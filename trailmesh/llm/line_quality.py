@@ -114,30 +114,39 @@ def fit_line_labeller(
     id_column: str = "doc_id",
     text: str = "text",
 ) -> ChainCrf:
-    """Train on a passage from each of at most `max_examples` labelled documents.
+    """Train on all lines of at most `max_examples` labelled documents.
 
     The lines of a document labelled 1 are examples of content, and those of one labelled 0 of
-    boilerplate. Passages are spliced at random, so that the field sees both kinds follow each other.
+    boilerplate. As no document shows a change of label, all are divided into short passages, and these are
+    spliced at random, so that the field sees both kinds follow each other. Each line is used once.
     Without an example of each kind, the model takes every line for content.
     """
 
-    def middle_passage(texts: pa.Array) -> dict:
+    def describe(texts: pa.Array) -> dict:
         measured = Measured(texts)
-        lengths = np.minimum(np.diff(measured.bounds), 1 + measured.counts["n_words"] % PASSAGE_LINES)
-        starts = (measured.bounds[:-1] + measured.bounds[1:] - lengths) // 2
-        features = measured.features[expand_ranges(starts, starts + lengths)[1]]
-        return {"features": pack(features.ravel(), spans.bounds_of(lengths) * len(FEATURES))}
+        return {"features": pack(measured.features.ravel(), measured.bounds * len(FEATURES))}
 
     examples = labelled_texts(docs, labels, F.col(label).cast("int") > 0, max_examples, id_column, text)
-    examples = annotate(examples, F.col("text"), "features binary", middle_passage).where(F.length("features") > 0)
-    passages = examples.select(F.xxhash64("id").alias("draw"), "label", "features").toArrow().sort_by("draw")
-    [is_content] = columns(passages, "label")
+    examples = annotate(examples, F.col("text"), "features binary", describe).where(F.length("features") > 0)
+    examples = examples.select(F.xxhash64("id").alias("draw"), "label", "features").toArrow().sort_by("draw")
+    [is_content] = columns(examples, "label")
     if is_content.all() or not is_content.any():
         return ChainCrf(np.zeros(len(FEATURES)), np.zeros((2, 2)))
-    features, bounds = unpack(passages["features"], np.float64)
+    features, bounds = unpack(examples["features"], np.float64)
     bounds = bounds // len(FEATURES)
-    spliced = np.append(bounds[:-1:SPLICED_PASSAGES], bounds[-1])
-    return ChainCrf.fit(features.reshape(-1, len(FEATURES)), np.repeat(is_content, np.diff(bounds)), spliced)
+    order, spliced = _splice(bounds)
+    features, is_content = features.reshape(-1, len(FEATURES)), np.repeat(is_content, np.diff(bounds))
+    return ChainCrf.fit(features[order], is_content[order], spliced)
+
+
+def _splice(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order of all lines of the texts with these `bounds`, passage by passage, and the bounds of its sequences."""
+    rng, n_lines = np.random.default_rng(0), bounds[-1]
+    cuts = np.cumsum(rng.integers(1, PASSAGE_LINES + 1, n_lines))
+    cuts = np.union1d(bounds, cuts[cuts < n_lines])
+    drawn = rng.permutation(len(cuts) - 1)
+    starts = spans.bounds_of(np.diff(cuts)[drawn])[:-1:SPLICED_PASSAGES]
+    return expand_ranges(cuts[drawn], cuts[drawn + 1])[1], np.append(starts, n_lines)
 
 
 def judge_quality(
