@@ -39,3 +39,10 @@ def test_visits_are_put_together_where_they_are_found(circles, crossings, shuffl
     days = [(area, tid, 86_400 * (tid % 3)) for area in range(4) for tid in range(30)]
     assert not any({"area_id", "tid"} <= columns for columns in shuffles_of(visits))
     assert rows_of(visits) == [(area, tid, at(day + 2), at(day + 6), 5, at(day + 7)) for area, tid, day in days]
+
+
+def test_visitors_are_counted_where_they_are_found(spark, circles, crossings, shuffles_of, any_limits):
+    pois = spark.createDataFrame([(7, "amenity=restaurant", lon, 0.0) for lon in (-200.0, 200.0)], schemas.POI)
+    counts = areas.count_in_areas(circles, crossings, pois)
+    assert not any("area_id" in columns and {"tid", "oid"} & columns for columns in shuffles_of(counts))
+    assert rows_of(counts) == [(area, 150, 30, 10, 1) for area in range(4)]
