@@ -46,3 +46,9 @@ def test_visitors_are_counted_where_they_are_found(spark, circles, crossings, sh
     counts = areas.count_in_areas(circles, crossings, pois)
     assert not any("area_id" in columns and {"tid", "oid"} & columns for columns in shuffles_of(counts))
     assert rows_of(counts) == [(area, 150, 30, 10, 1) for area in range(4)]
+
+
+def test_hours_are_counted_where_they_are_found(circles, crossings, shuffles_of, any_limits):
+    profiles = areas.hourly_profiles(circles, crossings)
+    assert not any("area_id" in columns and {"tid", "day"} & columns for columns in shuffles_of(profiles))
+    assert rows_of(profiles) == [(area, False, 8, 3, 10) for area in range(4)]
