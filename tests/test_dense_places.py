@@ -5,7 +5,9 @@ import re
 import pytest
 
 from tests.support import at, rows_of
-from trailmesh.analytics import areas
+from trailmesh import settings
+from trailmesh.analytics import areas, footfall
+from trailmesh.models import recommendations
 from trailmesh.sources import schemas
 
 
@@ -52,3 +54,20 @@ def test_hours_are_counted_where_they_are_found(circles, crossings, shuffles_of,
     profiles = areas.hourly_profiles(circles, crossings)
     assert not any("area_id" in columns and {"tid", "day"} & columns for columns in shuffles_of(profiles))
     assert rows_of(profiles) == [(area, False, 8, 3, 10) for area in range(4)]
+
+
+def test_more_poi_visits_get_more_tasks(spark, configure):
+    configure(settings.GROUP_ROWS, 50)
+    points = spark.range(0, 200, 1, 1).selectExpr("id AS oid", "10D AS lon", "10D AS lat")
+    sites = spark.range(0, 100, 1, 1).selectExpr("id", "id / 2 AS lon", "0D AS lat")
+    visits = footfall.poi_visits(points, sites, 100)
+    per_task = [n for _, n in rows_of(visits.groupBy("_metadata.file_name").count())]
+    assert sum(per_task) == 20_000 and max(per_task) < 1_500
+    assert settings.shuffle_partitions(visits) == 8
+
+
+def test_visits_far_down_a_ranking_do_not_lengthen_the_offers(spark):
+    pois = spark.range(1000).selectExpr("id", "1000 - id AS visitors")
+    visits = pois.where("id = 1 OR id >= 100").selectExpr("1L AS oid", "id")
+    offers = recommendations._leaders(spark.sql("SELECT 1L AS oid, 0 AS days"), visits, pois, [], 10)
+    assert rows_of(offers.select("id")) == [(poi,) for poi in range(11)]

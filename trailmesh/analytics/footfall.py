@@ -69,13 +69,24 @@ def visits_near_pois(
 def poi_visits(points: DataFrame, sites: DataFrame, radius: float) -> DataFrame:
     """The ``id`` of each of the `poi_sites` in range of a point, with the point's columns but its position.
 
-    A visit is listed once per site. Ids are attached last, so that many of them at one position do
-    not multiply the pairs.
+    The rows are distinct and computed once, in tasks that each hold a limited number of them. Ids are
+    attached last, so that many of them at one position do not multiply the pairs.
     """
     visitor = [name for name in points.columns if name not in ("lon", "lat")]
-    pairs = visits_near_pois(points, sites.drop("id").distinct(), [radius], visitor)
-    visits = workspace.stage(pairs.select(*SITE, *visitor).distinct())
-    return skew.join(visits, sites.toDF("id", *SITE), SITE).drop(*SITE)
+    places = workspace.checkpoint(sites.drop("id").distinct())
+    with settings.sized_for_pairs(points, _most_visits(points, places, radius)):
+        pairs = visits_near_pois(points, places, [radius], visitor)
+        visits = workspace.stage(pairs.select(*SITE, *visitor).distinct())
+    with settings.sized_for_pairs(visits, visits.count()):
+        return workspace.stage(skew.join(visits, sites.toDF("id", *SITE), SITE).drop(*SITE).distinct())
+
+
+def _most_visits(points: DataFrame, places: DataFrame, radius: float) -> int:
+    """An upper bound, found without pairs: each cell's visitors times the places that reach into it."""
+    size = cell_size(radius)
+    visitors = in_own_cell(points, size).drop("lon", "lat").distinct().groupBy("_cell").agg(F.count("*").alias("n"))
+    reaching = in_reachable_cells(places, radius, size).groupBy("_cell").count()
+    return visitors.join(reaching, "_cell").agg(F.sum(F.col("n") * F.col("count"))).first()[0] or 0
 
 
 def weekday_positions(fixes: DataFrame) -> DataFrame:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailmesh import study, workspace
+from trailmesh import settings, study, workspace
 from trailmesh.analytics.footfall import poi_sites, poi_visits
 from trailmesh.functions.spatial import grid_cell
 from trailmesh.functions.temporal import day_of, is_before
@@ -34,34 +34,48 @@ def recommend_pois(
 
     A POI scores by its number of visitors, and by how many days the object has spent in its district.
     The result is that of scoring every POI for every object. Yet an object reads the ranking of each
-    district that it knows, and the overall one, only `k` places further than it has visits there.
+    district that it knows, and the overall one, only about as far as it takes to find `k` new POIs there.
     """
     past = sightings(fixes).where(is_before(training_end))
     sites = poi_sites(pois)
-    visits = workspace.stage(poi_visits(past.drop("ts"), sites, radius).distinct())
-    popularity = workspace.checkpoint(visits.groupBy("id").agg(F.count("*").alias("visitors")))
-    visitors = visits.groupBy("oid").agg(F.count("*").alias("n_visited"))
+    visits = poi_visits(past.drop("ts"), sites, radius)
+    with settings.sized_for_pairs(visits, visits.count()):
+        popularity = workspace.checkpoint(visits.groupBy("id").agg(F.count("*").alias("visitors")))
+        visitors = workspace.checkpoint(visits.select("oid").distinct())
 
-    located = sites.withColumns(grid_cell(district)).select(*DISTRICT, "id").distinct()
-    located = workspace.checkpoint(located.join(popularity, "id"))
-    visited = skew.join(visits, located, ["id"]).groupBy("oid", *DISTRICT).agg(F.count("*").alias("n_visited"))
-    haunts = past.withColumns(grid_cell(district)).groupBy("oid", *DISTRICT)
-    haunts = haunts.agg(F.count_distinct(day_of()).alias("days"))
-    haunts = haunts.join(visitors, "oid", "semi").join(visited, ["oid", *DISTRICT], "left").fillna(0, "n_visited")
+        located = sites.withColumns(grid_cell(district)).select(*DISTRICT, "id").distinct()
+        located = workspace.checkpoint(located.join(popularity, "id"))
+        haunts = past.withColumns(grid_cell(district)).groupBy("oid", *DISTRICT)
+        haunts = haunts.agg(F.count_distinct(day_of()).alias("days")).join(visitors, "oid", "semi")
 
-    offers = _leaders(haunts, located, DISTRICT, k).unionByName(
-        _leaders(visitors.withColumn("days", F.lit(0)), popularity, [], k)
-    )
-    score = F.expr(f"visitors * (1 + {FAMILIARITY_WEIGHT} * ln(1 + days))")
-    offers = offers.groupBy("oid", "id").agg(F.max(score).alias("score"))
-    chosen = top_k_per_group(offers.join(visits, ["oid", "id"], "anti"), ["oid"], [F.desc("score"), "id"], k)
-    return chosen.select("oid", "place", "id")
+        offers = _leaders(haunts, visits, located, DISTRICT, k).unionByName(
+            _leaders(visitors.withColumn("days", F.lit(0)), visits, popularity, [], k)
+        )
+        score = F.expr(f"visitors * (1 + {FAMILIARITY_WEIGHT} * ln(1 + days))")
+        offers = offers.groupBy("oid", "id").agg(F.max(score).alias("score"))
+        chosen = top_k_per_group(offers.join(visits, ["oid", "id"], "anti"), ["oid"], [F.desc("score"), "id"], k)
+        return workspace.stage(chosen.select("oid", "place", "id"))
 
 
-def _leaders(readers: DataFrame, pois: DataFrame, area: list[str], k: int) -> DataFrame:
-    """The most popular ``n_visited + k`` POIs of each reader's `area`, of which at least `k` must be new to it."""
+def _leaders(readers: DataFrame, visits: DataFrame, pois: DataFrame, area: list[str], k: int) -> DataFrame:
+    """The most popular POIs of each reader's `area`, down to at least the `k`-th that is new to it."""
     ranking = workspace.checkpoint(ranked(pois, area, [F.desc("visitors"), "id"]))
+    readers = readers.join(_visited_leaders(visits, ranking, area, k), ["oid", *area], "left")
+    readers = workspace.checkpoint(readers.fillna(0, "n_visited"))
     tops = F.expr(f"explode(sequence(1, n_visited + {k}, {PAGE}))")
     pages = readers.withColumn("top", tops).repartition("oid", "top")
     wanted = pages.withColumn("rank", F.expr(f"explode(sequence(top, least(top + {PAGE - 1}, n_visited + {k})))"))
     return skew.join(wanted, ranking, [*area, "rank"]).select("oid", "id", "visitors", "days")
+
+
+def _visited_leaders(visits: DataFrame, ranking: DataFrame, area: list[str], k: int) -> DataFrame:
+    """Per object and `area`, a number ``n_visited`` such that `k` of the first ``n_visited + k`` ranks are new to it.
+
+    Visits are counted in bands of ranks that double in length. A band behind `k` new ranks is not in the way.
+    """
+    seen = skew.join(visits, ranking.select("id", *area, "rank"), ["id"])
+    bands = seen.groupBy("oid", *area, F.floor(F.log2("rank")))
+    bands = bands.agg(F.min("rank").alias("first"), F.count("*").alias("n"))
+    visited_before = F.sum("n").over(Window.partitionBy("oid", *area).orderBy("first")) - F.col("n")
+    bands = bands.withColumn("new_before", F.col("first") - 1 - visited_before).where(F.col("new_before") < k)
+    return bands.groupBy("oid", *area).agg(F.sum("n").alias("n_visited"))

@@ -6,13 +6,16 @@ Neither limit changes the result of an exact query.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
 BROADCAST_BYTES = "spark.trailmesh.broadcastBytes"
 GROUP_ROWS = "spark.trailmesh.groupRows"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+COALESCE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.enabled"
+# Pairs of ids are small, so a task takes this many groups' worth of them.
+GROUPS_PER_PAIR_TASK = 20
 
 
 def broadcast_bytes(rows: DataFrame) -> int:
@@ -34,6 +37,18 @@ def tasks_for(rows: DataFrame, n_rows: int, rows_per_task: int) -> int:
     return min(n_rows // rows_per_task + 1, shuffle_partitions(rows))
 
 
+def sized_for_pairs(rows: DataFrame, n_pairs: int) -> AbstractContextManager[None]:
+    """Shuffles that run in the block get as many tasks as `n_pairs` need, if that is more than the cores.
+
+    Spark sizes tasks by the bytes that they read, which says little about the pairs that a join makes of them.
+    """
+    tasks = n_pairs // (GROUPS_PER_PAIR_TASK * group_rows(rows)) + 1
+    if tasks <= min(rows.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(rows)):
+        return nullcontext()
+    partitions = max(tasks, shuffle_partitions(rows))
+    return temporarily(rows.sparkSession, {SHUFFLE_PARTITIONS: partitions, COALESCE_PARTITIONS: False})
+
+
 @contextmanager
 def temporarily(spark: SparkSession, overrides: Mapping[str, int | bool]) -> Iterator[None]:
     """Streams started in the block keep these settings; the session gets its own back."""
