@@ -1,13 +1,14 @@
 """Where many visitors meet many places, their pairs are neither shuffled nor heaped on one task."""
 
+import math
 import re
 
 import pytest
 
 from tests.support import at, rows_of
-from trailmesh import settings
+from trailmesh import settings, workspace
 from trailmesh.analytics import areas, footfall
-from trailmesh.models import recommendations
+from trailmesh.models import corridors, recommendations
 from trailmesh.sources import schemas
 
 
@@ -71,3 +72,21 @@ def test_visits_far_down_a_ranking_do_not_lengthen_the_offers(spark):
     visits = pois.where("id = 1 OR id >= 100").selectExpr("1L AS oid", "id")
     offers = recommendations._leaders(spark.sql("SELECT 1L AS oid, 0 AS days"), visits, pois, [], 10)
     assert rows_of(offers.select("id")) == [(poi,) for poi in range(11)]
+
+
+def test_places_along_a_road_are_not_shuffled_per_trajectory(make_fixes, shuffles_of, monkeypatch):
+    shuffles = []
+
+    def watched(compute):
+        def record(rows):
+            shuffles.extend(shuffles_of(rows))
+            return compute(rows)
+
+        return record
+
+    for name in ("stage", "checkpoint"):
+        monkeypatch.setattr(workspace, name, watched(getattr(workspace, name)))
+    fixes = make_fixes([(tid, tid, 100 * step, tid, at(10 * step)) for tid in range(5) for step in range(31)])
+    [road] = corridors.find_corridors(fixes).collect()
+    assert road.n_trajectories == 5 and math.isclose(road.length_m, 3000, abs_tol=300)
+    assert all(columns == {"node", "tid"} for columns in shuffles if {"node", "tid"} <= columns)

@@ -88,7 +88,7 @@ def simplify(paths: Timelines, tolerance: float = 25.0) -> Timelines:
         keep = douglas_peucker(*columns(points, "lon", "lat"), starts, tolerance)
         return points.select(schema.names).filter(keep)
 
-    short = map_timelines(paths.short, keys, keep_shape, schema)
+    short = map_timelines(paths.short, keys, keep_shape, schema, together=keys[:1])
     if paths.long is None:
         return Timelines(paths.keys, short)
     points = workspace.stage(paths.select("lon", "lat").numbered("number").long)

@@ -8,19 +8,20 @@ number of cells around them.
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailmesh import workspace
+from trailmesh import settings, workspace
 from trailmesh.analytics.trips import TOP_SPEED, drop_spikes, simplify
 from trailmesh.functions.spatial import distance
 from trailmesh.functions.temporal import seconds_between
 from trailmesh.operators import skew
 from trailmesh.operators.components import connected_components
-from trailmesh.operators.distance_join import distance_join
+from trailmesh.operators.distance_join import distance_self_join
 from trailmesh.operators.paths import POINT, paths_of, steps_of
 
 # Directions, with both senses alike. Each has a grid of its own, turned to lie along it.
@@ -43,13 +44,19 @@ def find_corridors(fixes: DataFrame, width: float = 150.0, min_paths: int = 3, m
     station.
     """
     passages = workspace.stage(_passages(fixes, width))
-    cells = workspace.checkpoint(passages.groupBy("node").agg(*_summary()))
+    sums = [F.sum(name).alias(name) for name in ("n", *PLACE)]
+    totals = workspace.checkpoint(passages.withColumn("n", F.lit(1)).groupBy("node").agg(*sums))
+    cells = totals.select("node", F.col("n").alias("traffic"), *_mean_place())
     abreast = _aligned(cells, 1.2 * width, width, SAME_ROAD_ANGLE).where(f"abs(along) <= {width / 2}")
     busiest = F.expr("max(struct(other_traffic, other_node AS b)) AS top")
     busiest = abreast.groupBy(F.col("node").alias("a")).agg(busiest)
-    passages = skew.join(passages, connected_components(busiest.select("a", "top.b")), ["node"])
-    passages = passages.drop("node").withColumnRenamed("component", "node")
-    stations = workspace.checkpoint(passages.groupBy("node").agg(*_summary()).where(F.col("traffic") >= min_paths))
+    merged, station = connected_components(busiest.select("a", "top.b")), F.col("component").alias("node")
+    # A station's place follows from its cells' sums, so only the ids of the passages are moved again.
+    calls = skew.join(passages.select("node", "tid"), merged, ["node"]).select(station, "tid")
+    calls = workspace.stage(calls.distinct())
+    traffic = calls.groupBy("node").agg(F.count("*").alias("traffic")).where(F.col("traffic") >= min_paths)
+    stations = totals.join(merged, "node").groupBy(station).agg(*sums).join(traffic, "node")
+    stations = workspace.checkpoint(stations.select("node", "traffic", *_mean_place()))
 
     in_line = _aligned(stations, 2.5 * width, width, BEND_ANGLE).where("node <> other_node")
     nearest = in_line.groupBy("node", F.col("along") > 0).agg(
@@ -61,7 +68,7 @@ def find_corridors(fixes: DataFrame, width: float = 150.0, min_paths: int = 3, m
     members = stations.join(neighbours.agg(F.collect_set("next").alias("next")), "node")
     members = workspace.checkpoint(members.join(connected_components(links), "node"))
 
-    users = skew.join(passages.select("node", "tid"), members.select("node", "component"), ["node"])
+    users = skew.join(calls, members.select("node", "component"), ["node"])
     users = users.groupBy("component").agg(F.count_distinct("tid").alias("n_trajectories"))
     fields = "component BIGINT, corridor_id BIGINT, peak_trajectories BIGINT, length_m DOUBLE, line STRING"
     corridors = members.groupBy("component").applyInArrow(_centre_line, fields).where(F.col("length_m") >= min_length)
@@ -76,7 +83,10 @@ def _passages(fixes: DataFrame, width: float) -> DataFrame:
     seconds = seconds_between("prev_ts", "ts")
     after_gap = (seconds > MAX_STEP_SECONDS) | (distance("prev_", "") > TOP_SPEED * seconds)
     legs = points.counting("leg", after_gap).transform(lambda rows: rows.select("tid", "leg", *POINT), "leg")
-    pieces = steps_of(simplify(legs, width / 6)).where("metres > 0")
+    corners = simplify(legs, width / 6)
+    # With a short path's corners in one task, its far more numerous marks are grouped without a shuffle.
+    by_path = corners.short.repartition(max(fixes.rdd.getNumPartitions(), settings.shuffle_partitions(fixes)), "tid")
+    pieces = steps_of(replace(corners, short=by_path)).where("metres > 0")
 
     marks = pieces.withColumn("n", F.ceil(2 * F.col("metres") / width))
     marks = marks.withColumn("mark", F.expr("explode(sequence(1, n))")).selectExpr(
@@ -91,9 +101,9 @@ def _passages(fixes: DataFrame, width: float) -> DataFrame:
     return marks.agg(*(F.avg(name).alias(name) for name in PLACE))
 
 
-def _summary() -> list[Column]:
-    """Rounded, so that the order of a summation leaves no trace."""
-    return [F.count_distinct("tid").alias("traffic"), *(F.round(F.avg(name), 4).alias(name) for name in PLACE)]
+def _mean_place() -> list[Column]:
+    """The mean of ``n`` summed places. Rounded, so that the order of a summation leaves no trace."""
+    return [F.round(F.col(name) / F.col("n"), 4).alias(name) for name in PLACE]
 
 
 def _turned(x: Column, y: Column, angle: Column) -> tuple[Column, Column]:
@@ -102,7 +112,7 @@ def _turned(x: Column, y: Column, angle: Column) -> tuple[Column, Column]:
 
 def _aligned(places: DataFrame, radius: float, width: float, degrees: float) -> DataFrame:
     """Pairs of nearby `places` that run about the same way, with the other's offset ``along`` and ``across``."""
-    pairs = distance_join(places, places, radius)
+    pairs = distance_self_join(places, radius)
     own, other = F.atan2("sin2", "cos2") / 2, F.atan2("other_sin2", "other_cos2") / 2
     along, across = _turned(F.col("other_lon") - F.col("lon"), F.col("other_lat") - F.col("lat"), own)
     pairs = pairs.where(F.abs(F.cos(own - other)) >= math.cos(math.radians(degrees)))

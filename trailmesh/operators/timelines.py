@@ -104,10 +104,12 @@ def map_timelines(
     keys: Sequence[str],
     solve: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch],
     schema: StructType | str,
+    together: Sequence[str] | None = None,
 ) -> DataFrame:
     """Call `solve` with batches of whole, short timelines and the row at which each of them starts.
 
-    One call covers many timelines, which is far cheaper than a call per group.
+    One call covers many timelines, which is far cheaper than a call per group. Rows are partitioned by
+    `together`, a part of the `keys`, if given; those that already are need no shuffle.
     """
 
     def solve_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,4 +126,4 @@ def map_timelines(
         if unfinished is not None:
             yield solve(unfinished, np.zeros(1, dtype=np.int64))
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys, "ts").mapInArrow(solve_all, schema)
+    return rows.repartition(*(together or keys)).sortWithinPartitions(*keys, "ts").mapInArrow(solve_all, schema)
