@@ -7,7 +7,9 @@ from datetime import datetime, timedelta
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trailmesh import settings
 from trailmesh.sources.tables import SCHEMAS
@@ -32,6 +34,16 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return sorted(map(tuple, frame.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+def tallied(frame: DataFrame, tally: Accumulator) -> DataFrame:
+    """The same rows, each of which adds one to `tally` whenever it is read."""
+
+    def note_row() -> bool:
+        tally.add(1)
+        return True
+
+    return frame.where(F.udf(note_row, "boolean").asNondeterministic()())
+
+
 def connect(data_dir: str, **results: DataFrame) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view of each table, and of each named Spark result."""
     database = duckdb.connect()

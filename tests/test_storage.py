@@ -6,8 +6,9 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import at, rows_of
-from trailmesh import workspace
+from tests.support import at, rows_of, tallied
+from trailmesh import settings, workspace
+from trailmesh.analytics.footfall import monthly_footfall
 from trailmesh.jobs.loading import store_by_location
 from trailmesh.jobs.maintenance import FixHistory, FootfallLedger, PoiRegister
 from trailmesh.operators.search import search_circle
@@ -70,6 +71,66 @@ def test_a_stopped_footfall_refresh_is_finished_by_its_repeat(spark, make_fixes,
     assert february and data_files(tmp_path / "counts/year=2009/month=2") == february
 
 
+def test_a_footfall_refresh_reads_each_stored_row_once(spark, make_fixes, tmp_path, monkeypatch):
+    pois = spark.createDataFrame([(1, "", 0.0, 0.0), (1, "", 9.0, 0.0), (2, "", 5.0, 0.0)], schemas.POI)
+    ledger = FootfallLedger(spark, str(tmp_path), pois)
+    ledger.create(make_fixes([(tid, 1, tid, 0, at(0)) for tid in range(20)]))
+    tally, read = spark.sparkContext.accumulator(0), StoredTable.read
+    monkeypatch.setattr(StoredTable, "read", lambda table: tallied(read(table), tally))
+    ledger.refresh(make_fixes([(0, 1, 0, 0, at(0)), (20, 1, 0, 0, at(0))]))
+    assert tally.value == 20 + 2
+    assert rows_of(ledger.current()) == [(1, 2009, 2, 20, 21), (2, 2009, 2, 20, 21)]
+
+
+def test_stored_positions_are_not_copied_to_be_counted(spark, make_fixes, tmp_path, monkeypatch, configure):
+    configure(settings.BROADCAST_BYTES, 0)
+    monkeypatch.setattr(workspace, "stage", stop)
+    ledger = FootfallLedger(spark, str(tmp_path), spark.createDataFrame([(1, "", 0.0, 0.0)], schemas.POI))
+    ledger.create(make_fixes([(1, 1, 0, 0, at(0))]))
+    assert rows_of(ledger.current()) == [(1, 2009, 2, 1, 1)]
+
+
+def test_a_footfall_refresh_recounts_only_added_positions_nearby(spark, make_fixes, tmp_path, monkeypatch):
+    pois = spark.createDataFrame([(1, "", 0.0, 0.0), (2, "", 5000.0, 0.0), (None, "", 0.0, 0.0)], schemas.POI)
+    ledger = FootfallLedger(spark, str(tmp_path), pois)
+    ledger.create(make_fixes([(1, 1, 0, 0, at(0))]))
+    ledger.refresh(make_fixes([(2, 1, 0, 0, at(0)), (3, 1, 5000, 0, at(0))]))
+    counted = []
+
+    def watched(positions, *rest):
+        counted.extend(rows_of(positions.select("tid")))
+        return monthly_footfall(positions, *rest)
+
+    monkeypatch.setattr("trailmesh.jobs.maintenance.monthly_footfall", watched)
+    ledger.refresh(make_fixes([(1, 1, 0, 0, at(0)), (4, 1, 0, 0, at(0))]))
+    assert rows_of(ledger.current()) == [(None, 2009, 2, 1, 1), (1, 2009, 2, 1, 3), (2, 2009, 2, 0, 1)]
+    assert counted == [(2,), (4,)]
+
+
+def test_a_footfall_refresh_is_exact_around_odd_late_fixes(spark, make_fixes, tmp_path, any_limits):
+    sites = [(lon, lon) for lon in range(-700, 900, 50)] + [(7, 300), (7, 5000), (7, 5000)]
+    pois = [(poi, None, float(lon), 0.0) for poi, lon in sites] + [(8, None, None, 0.0)]
+    stored = [(None, None, lon, 0, at(day)) for lon in [*range(-800, 1000, 50), 5000] for day in (0, MARCH)]
+    late = [(5, *fix[1:]) for fix in stored]
+    later = [(None, None, 200, 0, at(60)), (5, None, 200, 0, at(60)), *[(None, 1, 200, 0, at(0))] * 2]
+    nowhere = [(1, 1, None, 0, at(0)), (1, 1, float("nan"), 0, at(0)), (1, 1, 0, 0, None)]
+    ledger = FootfallLedger(spark, str(tmp_path), spark.createDataFrame(pois, schemas.POI))
+    ledger.create(make_fixes(stored + nowhere))
+    for fixes in (late, later + nowhere, []):
+        ledger.refresh(make_fixes(fixes))
+
+    def footfall(poi, month, fixes):
+        near = [fix for fix in fixes for site, lon in sites if site == poi and abs(fix[2] - lon) <= 100]
+        return len({fix[:4] for fix in near if fix[4].month == month})
+
+    assert rows_of(ledger.current()) == [
+        (poi, 2009, month, footfall(poi, month, stored), footfall(poi, month, stored + late + later))
+        for poi in sorted(dict(sites))
+        for month in (2, 3)
+    ]
+    assert ledger.positions.read().count() == len(stored + late) + 1
+
+
 def test_a_partition_lost_in_a_stopped_swap_is_restored(spark, tmp_path, monkeypatch):
     table = StoredTable(spark, str(tmp_path), "id BIGINT, part INT", ("part",))
     table.replace(spark.range(4).selectExpr("id", "int(id % 2) AS part"))

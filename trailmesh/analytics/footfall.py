refresh_poi_footfall: read the history once and recount only late fixes

Symptom: The stored positions were scanned again and again, and a refresh paired nearly all history with the POIs a second time.
Evidence: For 4.0 million input rows, 26.4 million were read in 16 scans and 97 stages, with 16.9 million pairs, 470 MB shuffled and 50.0 CPU seconds.
Fix: One scan picks the stored positions near the late fixes, and only those that came with a refresh are recounted (new columns is_added and cnt_added); positions that are already stored are not copied before a join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1109 -> 887 s, shuffle 6.78 -> 5.49 GB, spill 0.00 -> 0.00 GB, read 5.26 -> 3.30 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 453 -> 407 MB; at 6 GB of input CPU 5165 -> 4067 s, shuffle 43.00 -> 34.53 GB, spill 0.00 -> 0.00 GB, read 39.56 -> 22.53 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 445 -> 436 MB; with hot keys, at 1 GB of input CPU 1054 -> 906 s, shuffle 6.89 -> 5.62 GB, spill 0.00 -> 0.00 GB, read 5.42 -> 3.39 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 453 -> 440 MB.

@@ -37,6 +37,12 @@ def poi_sites(pois: DataFrame) -> DataFrame:
     return workspace.checkpoint(pois.where(is_located()).select("id", "lon", "lat").distinct())
 
 
+def mark_twins(sites: DataFrame) -> DataFrame:
+    """The `poi_sites` with ``has_twin``: whether their id has another site. Computed once for repeated use."""
+    repeated = workspace.checkpoint(sites.groupBy("id").agg(F.expr("count(*) > 1 AS has_twin")).where("has_twin"))
+    return workspace.checkpoint(skew.join(sites, repeated, ["id"], "left").fillna(False))
+
+
 def near_pois(points: DataFrame, sites: DataFrame, radius: float, **join_options) -> DataFrame:
     """Each point with each of the `sites` in range, whose position becomes `SITE`."""
     return distance_join(points, sites, radius, prefix="poi_", **join_options)
@@ -108,23 +114,37 @@ def busiest_poi_months(
     """
     sites = pois.select(*POI_COLUMNS).distinct().groupBy("id", "lon", "lat").agg(F.count("*").alias("variants"))
     positions = weekday_positions(fixes.where(in_years(years)))
-    counts = _monthly_counts(positions, workspace.checkpoint(sites), radius)
+    counts = _monthly_counts(positions, workspace.checkpoint(sites), radius, positions_are_costly=True)
     counts = counts.withColumn("cnt", F.expr("variants * n_points"))
     ranked = top_k_per_group(counts, ["year"], [F.desc("cnt"), "id", "month", "lon", "lat"], k)
     return ranked.select("year", "place", "month", "id", "cnt")
 
 
 def monthly_footfall(positions: DataFrame, sites: DataFrame, radius: float = study.NEARBY_METRES) -> DataFrame:
-    """Per ``id`` and month, ``cnt``: the `weekday_positions` in range of any of its `poi_sites`."""
+    """Per ``id`` and month, ``cnt``: the `weekday_positions` in range of any of its `poi_sites`.
+
+    The positions are read more than once, so pass a stored table rather than a long plan.
+    """
     # Only an id with several sites can meet a position twice, so only its pairs need to be told apart.
-    repeated = sites.groupBy("id").agg(F.expr("count(*) > 1 AS has_twin")).where("has_twin")
-    sites = workspace.checkpoint(skew.join(sites, repeated, ["id"], "left").fillna(False))
+    sites = sites if "has_twin" in sites.columns else mark_twins(sites)
     alone = _monthly_counts(positions, sites.where("NOT has_twin"), radius).select("id", *MONTH, "n_points")
     twins = near_pois(positions, sites.where("has_twin"), radius, radii_per_cell=4).select("id", *MONTHLY_POSITION)
     return alone.union(twins.distinct().groupBy("id", *MONTH).count()).withColumnRenamed("n_points", "cnt")
 
 
-def _monthly_counts(positions: DataFrame, sites: DataFrame, radius: float) -> DataFrame:
+def touched_places(positions: DataFrame, sites: DataFrame, radius: float) -> DataFrame:
+    """Per month, where `positions` call for a recount: around themselves, and at all twin sites of an id in range.
+
+    Each site of a touched id lies within `radius` of such a place. The `sites` come from `mark_twins`.
+    """
+    places, twins = positions.select(*MONTH, "lon", "lat"), sites.where("has_twin")
+    touched = workspace.checkpoint(near_pois(places, twins, radius, radii_per_cell=4).select("id", *MONTH).distinct())
+    return places.union(skew.join(twins, touched, ["id"]).select(places.columns))
+
+
+def _monthly_counts(
+    positions: DataFrame, sites: DataFrame, radius: float, positions_are_costly: bool = False
+) -> DataFrame:
     """Each distinct site with ``n_points``, for every month that has positions in range.
 
     Pairs are formed only where sites are sparse, which bounds how many one position can meet.
@@ -141,8 +161,9 @@ def _monthly_counts(positions: DataFrame, sites: DataFrame, radius: float) -> Da
         return pairs.groupBy(*sites.columns, *MONTH).agg(F.count("*").alias("n_points"))
 
     if packed.isEmpty():
-        return by_pairs(positions, sites, is_costly=True)
-    positions, packed = workspace.stage(positions), workspace.checkpoint(packed)
+        return by_pairs(positions, sites, positions_are_costly)
+    positions = workspace.stage(positions) if positions_are_costly else positions
+    packed = workspace.checkpoint(packed)
     nearby = skew.join(in_reachable_cells(positions, radius, size), packed, ["_cell"], "semi")
     nearby = workspace.stage(nearby.groupBy(nearby.columns).agg(F.count("*").alias("weight")))
     site_months = skew.join(placed, nearby.select("_cell", *MONTH).distinct(), ["_cell"]).drop("_cell")

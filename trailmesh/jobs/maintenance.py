@@ -6,11 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmesh import study, workspace
-from trailmesh.analytics.footfall import MONTH, MONTHLY_POSITION, monthly_footfall, poi_sites, weekday_positions
+from trailmesh.analytics.footfall import (
+    MONTH,
+    MONTHLY_POSITION,
+    mark_twins,
+    monthly_footfall,
+    poi_sites,
+    touched_places,
+    weekday_positions,
+)
 from trailmesh.functions.spatial import is_located
 from trailmesh.functions.temporal import day_of, year_and_month
 from trailmesh.jobs.arguments import check_paths
 from trailmesh.operators import skew
+from trailmesh.operators.distance_join import in_vicinity
 from trailmesh.sources import files, schemas
 from trailmesh.sources.stored import ChangeLog, StoredTable
 
@@ -127,14 +136,16 @@ class FootfallLedger:
     """Monthly footfall per POI id, with the positions behind it so that none is counted twice.
 
     ``cnt_before`` is the count at creation and ``cnt_after`` the current one. The POIs stay fixed.
+    Positions that came with a refresh are marked ``is_added``, and ``cnt_added`` is their part of ``cnt_after``.
+    Both are null in the rows that no refresh has changed.
     """
 
     def __init__(self, spark: SparkSession, path: str, pois: DataFrame, radius: float = study.NEARBY_METRES) -> None:
-        position = "tid BIGINT, oid BIGINT, lon DOUBLE, lat DOUBLE"
-        count = "id BIGINT, cnt_before BIGINT, cnt_after BIGINT"
+        position = "tid BIGINT, oid BIGINT, lon DOUBLE, lat DOUBLE, is_added BOOLEAN"
+        count = "id BIGINT, cnt_before BIGINT, cnt_after BIGINT, cnt_added BIGINT"
         self.positions = StoredTable(spark, f"{path}/positions", f"{position}, year INT, month INT", MONTH)
         self.counts = StoredTable(spark, f"{path}/counts", f"{count}, year INT, month INT", MONTH)
-        self.sites, self.radius = poi_sites(pois), radius
+        self.sites, self.radius = mark_twins(poi_sites(pois)), radius
 
     def create(self, fixes: DataFrame) -> None:
         self.positions.replace(weekday_positions(fixes))
@@ -144,23 +155,37 @@ class FootfallLedger:
     def refresh(self, late_fixes: DataFrame) -> None:
         """Store the positions that are new, and recount the POI-months that any of the fixes touches.
 
-        Counts come from the stored positions and are never added to. So a refresh that was stopped is
-        finished by any later one that includes its fixes. Months without a change are not rewritten.
+        Only their ``cnt_added`` can change, and it is counted afresh from the positions. So a refresh that was
+        stopped is finished by any later one that includes its fixes. Months without a change are not rewritten.
         """
         poi_month = ["id", *MONTH]
         arrived = workspace.checkpoint(weekday_positions(late_fixes))
-        known = self.positions.read_partitions_of(arrived)
-        self.positions.append(arrived.join(known, [arrived[c].eqNullSafe(known[c]) for c in MONTHLY_POSITION], "anti"))
-
-        touched = workspace.checkpoint(monthly_footfall(arrived, self.sites, self.radius).drop("cnt"))
-        sites = workspace.checkpoint(self.sites.join(touched, "id", "semi"))
-        fresh = monthly_footfall(self.positions.read_partitions_of(touched), sites, self.radius)
-        stored = self.counts.read_partitions_of(touched).withColumnRenamed("cnt_after", "cnt")
-        changed = workspace.checkpoint(fresh.join(stored, [*poi_month, "cnt"], "anti"))
-        merged = self.counts.read_partitions_of(changed).join(changed, poi_month, "full")
+        months = workspace.checkpoint(arrived.select(*MONTH).distinct())
+        added = workspace.checkpoint(self._added_around(arrived, self.positions.read_partitions_of(months)))
+        self.positions.append(added.where("is_new").drop("is_new"))
+
+        fresh = monthly_footfall(added.select(*MONTHLY_POSITION), self.sites.where("id IS NOT NULL"), self.radius)
+        merged = workspace.checkpoint(self.counts.read_partitions_of(months).join(fresh, poi_month, "full"))
+        # An untouched POI-month may have met only some of its positions. Counts never fall, so it keeps its own.
+        merged = merged.withColumn("gain", F.expr("greatest(cnt - nvl(cnt_added, 0), 0)"))
+        changed = merged.where("gain > 0").select(*MONTH).distinct()
         self.counts.replace_partitions(
-            merged.selectExpr(*poi_month, "nvl(cnt_before, 0) AS cnt_before", "nvl(cnt, cnt_after) AS cnt_after")
+            merged.join(F.broadcast(changed), list(MONTH), "semi").selectExpr(
+                *poi_month,
+                "nvl(cnt_before, 0) AS cnt_before",
+                "nvl(cnt_after, 0) + gain AS cnt_after",
+                "greatest(cnt, cnt_added) AS cnt_added",
+            )
         )
 
+    def _added_around(self, arrived: DataFrame, stored: DataFrame) -> DataFrame:
+        """The added positions that may count for a touched POI-month. Those not yet stored are marked ``is_new``."""
+        # The sites to recount lie within one radius of a touched place, so their positions lie within two.
+        known = in_vicinity(stored, touched_places(arrived, self.sites, self.radius), 2 * self.radius, MONTH)
+        known = known.selectExpr(*MONTHLY_POSITION, "nvl(is_added, false) AS is_added", "false AS is_new")
+        both = known.unionByName(arrived.selectExpr("*", "true AS is_added", "true AS is_new"))
+        marks = [F.bool_and(name).alias(name) for name in ("is_added", "is_new")]
+        return both.groupBy(*MONTHLY_POSITION).agg(*marks).where("is_added")
+
     def current(self) -> DataFrame:
         return self.counts.read().select("id", *MONTH, "cnt_before", "cnt_after")

@@ -70,6 +70,16 @@ def distance_self_join(points: DataFrame, radius: float, by: Sequence[str] = ())
     return distance_join(points, points, radius, by=by, radii_per_cell=4)
 
 
+def in_vicinity(points: DataFrame, centres: DataFrame, radius: float, by: Sequence[str] = ()) -> DataFrame:
+    """A filter by grid cell, which forms no pairs: it keeps at least the `points` within `radius` of a centre.
+
+    A centre matters only to the points that agree with it in the integer `by` columns.
+    """
+    size = cell_size(radius, 2)
+    cells = workspace.checkpoint(in_reachable_cells(centres, radius, size, *by).select("_cell").distinct())
+    return skew.join(points.withColumn("_cell", own_cell(size, *by)), cells, ["_cell"], "semi").drop("_cell")
+
+
 def cell_size(radius: float, radii_per_cell: float = 1.0) -> float:
     return max(check_radius(radius) * radii_per_cell, SMALLEST_CELL)
 
