@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import at, rows_of
-from trailmesh import settings
+from tests.support import at, rows_of, tallied
+from trailmesh import settings, workspace
 from trailmesh.operators import skew
 from trailmesh.operators.components import chain_points, connected_components
 from trailmesh.operators.contacts import find_contacts, meeting_trails
@@ -91,6 +91,38 @@ def test_nearest_join_with_many_broadcast_sites(spark, configure):
     assert rows_of(nearest_join(*frames).select("tid", "id")) == expected
 
 
+def test_nearest_join_divides_crowded_cells_without_reading_the_points_again(spark, cramped, monkeypatch):
+    points, sites = lattice_points(60, 40_000) + [(60, 4e6, 0.0)], lattice_points(200, 40_000, seed=2)
+    frames = spark.createDataFrame(points, "tid BIGINT, lon DOUBLE, lat DOUBLE"), spark.createDataFrame(sites, POINTS)
+    tally, stage = spark.sparkContext.accumulator(0), workspace.stage
+    monkeypatch.setattr(workspace, "stage", lambda rows: tallied(stage(rows), tally))
+    nearest_join(*frames)
+    # Before the rows are routed: one read for the outlines, and one to look for hot keys.
+    assert tally.value == 2 * len(points + sites)
+
+
+@pytest.mark.parametrize("k", [1, 2])
+def test_nearest_join_on_odd_rows_in_wide_and_tiny_crowds(spark, cramped, k):
+    points = lattice_points(30, 40_000) + lattice_points(30, 300) + [(None, 4e6, 0.0)]
+    sites = [(n % 150, x, y) for n, x, y in lattice_points(200, 40_000, seed=2) + lattice_points(200, 300, seed=3)]
+    nowhere = [(0, None, 0.0), (0, math.nan, 0.0), (0, 0.0, math.inf)]
+    found = nearest_join(
+        spark.createDataFrame(2 * points + nowhere, "tid BIGINT, lon DOUBLE, lat DOUBLE"),
+        spark.createDataFrame(2 * sites + nowhere + [(None, 0.0, 0.0)], POINTS),
+        k,
+    )
+    expected = []
+    for _, x, y in points:
+        ids = dict.fromkeys(site[0] for site in sorted(sites, key=lambda s: ((s[1] - x) ** 2 + (s[2] - y) ** 2, s[0])))
+        expected += [(x, y, place, site) for place, site in enumerate(list(ids)[:k], 1)]
+    assert rows_of(found.select("lon", "lat", "place", "id")) == sorted(expected)
+
+
+def test_nearest_join_without_any_point(spark, cramped):
+    points = spark.createDataFrame([(None, 2.0)], "lon DOUBLE, lat DOUBLE")
+    assert rows_of(nearest_join(points, spark.createDataFrame([(1, 0.0, 0.0)], POINTS))) == []
+
+
 def test_nearest_join_without_any_site(spark):
     point = spark.createDataFrame([(1.0, 2.0)], "lon DOUBLE, lat DOUBLE")
     assert rows_of(nearest_join(point, spark.createDataFrame([(1, None, 0.0)], POINTS))) == [(1, 2, 1, None, None)]

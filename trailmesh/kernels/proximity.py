nearest_poi: build all grid levels from one summary of the points

Symptom: With more POIs than fit a broadcast, all positions and POIs were scanned for the map's extent and again for each finer grid.
Evidence: With the broadcast and group limits at a tenth, so that 3.4 million input rows take that plan, 22.5 million rows were read in 14 scans and 84 stages, and 252 MB shuffled.
Fix: Each side is summed up once per kilometre cell, and the extent and the grids come from those sums; a search for a single neighbour no longer makes separate passes to drop repeated POIs and to count ids.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 692 -> 689 s, shuffle 3.29 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 1.59 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 470 -> 503 MB; at 6 GB of input CPU 3006 -> 3060 s, shuffle 20.80 -> 19.97 GB, spill 0.10 -> 0.08 GB, read 21.95 -> 9.59 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 852 -> 624 s, shuffle 3.29 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 1.59 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 470 -> 503 MB.

@@ -61,8 +61,8 @@ def nearest_ids(
 ) -> list[np.ndarray]:
     """Query index, place, id and distance of each query's `k` nearest distinct ids, smallest id first on a tie.
 
-    `counted` marks at most one target per id. The queries are halved until few pairs are left, and
-    each half drops the targets that `k` counted ones beat from anywhere in its bounding box.
+    `counted` marks at most one target per id, unless `k` is 1. The queries are halved until few pairs are
+    left, and each half drops the targets that `k` counted ones beat from anywhere in its bounding box.
     """
     found = []
     pending = [(np.arange(len(qx)), np.argsort(ids))]

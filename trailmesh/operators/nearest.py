@@ -19,7 +19,7 @@ from trailmesh.kernels.arrays import columns
 from trailmesh.kernels.proximity import nearest_ids
 from trailmesh.operators import skew
 from trailmesh.operators.locality import arrange_by_location
-from trailmesh.operators.neighborhoods import NeighborhoodSearch, search_neighborhoods
+from trailmesh.operators.neighborhoods import NeighborhoodSearch, outlines_of, search_neighborhoods
 from trailmesh.operators.ranking import top_k_per_group
 
 # The search starts on a coarse grid over everything, whose number of cells does not grow with the data.
@@ -73,15 +73,19 @@ def nearest_join(points: DataFrame, sites: DataFrame, k: int = 1) -> DataFrame:
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
     points = points.where(is_located()).distinct()
-    sites = sites.where(is_located() & F.isnotnull("id")).select("id", "lon", "lat").distinct()
+    sites = sites.where(is_located() & F.isnotnull("id")).select("id", "lon", "lat")
+    # Keeping a single row per position drops the repeats anyway.
+    sites = sites if k == 1 else sites.distinct()
     sites = workspace.checkpoint(top_k_per_group(sites, ["lon", "lat"], ["id"], k).drop("place"))
     if skew.fits_broadcast(sites):
         return _search_broadcast(points, sites, _Nearest(k))
 
-    points, sites = workspace.stage(points), workspace.stage(_weighted(sites))
-    everything = points.select("lon", "lat").union(sites.select("lon", "lat"))
-    span = everything.selectExpr("greatest(max(lon) - min(lon), max(lat) - min(lat), 0D)").first()[0]
-    return search_neighborhoods(points, sites, _Nearest(k), span, min(span, GRID_LIMIT) / FIRST_CELLS_PER_AXIS)
+    points, sites = workspace.stage(points), workspace.stage(_weighted(sites, k))
+    outlines = outlines_of(points, sites)
+    everything = outlines[0].unionByName(outlines[1].drop("weight"))
+    span = everything.selectExpr("greatest(max(max_lon) - min(min_lon), max(max_lat) - min(min_lat), 0D)").first()[0]
+    size = min(span, GRID_LIMIT) / FIRST_CELLS_PER_AXIS
+    return search_neighborhoods(points, sites, _Nearest(k), span, size, outlines=outlines)
 
 
 def _search_broadcast(points: DataFrame, sites: DataFrame, search: _Nearest) -> DataFrame:
@@ -103,8 +107,11 @@ def _search_broadcast(points: DataFrame, sites: DataFrame, search: _Nearest) ->
     return points.mapInArrow(solve, schema)
 
 
-def _weighted(sites: DataFrame) -> DataFrame:
+def _weighted(sites: DataFrame, k: int) -> DataFrame:
     """Add a ``weight`` of 1 to one site per id and 0 to its others, so that weights count ids."""
+    if k == 1:
+        # Any site is proof of one id, so each may count.
+        return sites.withColumn("weight", F.lit(1))
     counted = sites.groupBy("id").agg(F.expr("min(struct(lon, lat)) AS site")).selectExpr("id", "site.*", "1 AS weight")
     weighted = sites.withColumn("weight", F.lit(0)).unionByName(counted)
     return weighted.groupBy("id", "lon", "lat").agg(F.sum("weight").alias("weight"))

@@ -22,8 +22,8 @@ from pyspark.sql.types import DataType, StructField, StructType
 from trailmesh import settings, workspace
 from trailmesh.functions.spatial import (
     GRID_LIMIT,
+    POSITION,
     SMALLEST_CELL,
-    bounds,
     cell_index,
     squared_box_gap,
     squared_box_span,
@@ -34,6 +34,8 @@ from trailmesh.operators.cogroup import map_cogroups
 
 # A crowded cell is divided into 4 by 4.
 SPLIT = 4
+# Cells of about a kilometre are far fewer than the points, and yet seldom crowded.
+OUTLINE_CELL = 2.0**10
 QUERY_CELL = ["q_cx", "q_cy"]
 TARGET_CELL = ["t_cx", "t_cy"]
 BLOCK = ["_size", *QUERY_CELL, "_query_slice", "_target_slice"]
@@ -70,16 +72,30 @@ class NeighborhoodSearch(ABC):
         return StructType([*queries.schema, *added]).toNullable()
 
 
+def outlines_of(queries: DataFrame, targets: DataFrame, by: Sequence[str] = ()) -> list[DataFrame]:
+    """Each side as one box per occupied `OUTLINE_CELL`, from one scan. Any larger cell is a sum of these."""
+    corner = {"lon": F.col("min_lon"), "lat": F.col("min_lat")}
+    cells = [_cells(boxes, OUTLINE_CELL, "", by).drop("cx", "cy") for boxes in _boxes(queries, targets, by)]
+    return [workspace.checkpoint(side).withColumns(corner) for side in cells]
+
+
 def search_neighborhoods(
-    queries: DataFrame, targets: DataFrame, search: NeighborhoodSearch, span: float, size: float, by: Sequence[str] = ()
+    queries: DataFrame,
+    targets: DataFrame,
+    search: NeighborhoodSearch,
+    span: float,
+    size: float,
+    by: Sequence[str] = (),
+    outlines: Sequence[DataFrame] = (),
 ) -> DataFrame:
     """Run `search` for distinct, located `queries` over located `targets` that have a ``weight``.
 
     Targets matter only within `span` on both axes, and only if they agree in the `by` columns. The
-    first cells are about `size` wide. Both inputs are read several times.
+    first cells are about `size` wide. Both inputs are read once to be routed, and once for each size of
+    cell that cannot be built from their `outlines`.
     """
-    size = _power_of_two(max(size, 1.0))
-    cells = _cells(queries, size, "q_", by), _cells(targets, size, "t_", by)
+    size, points = _power_of_two(max(size, OUTLINE_CELL if outlines else 1.0)), _boxes(queries, targets, by)
+    cells = [_cells(boxes, size, side, by) for boxes, side in zip(outlines or points, ("q_", "t_"))]
     links = _first_links(*cells, _doublings(size, max(size, _power_of_two(span))), by)
     levels, needs_merge = {}, False
     while True:
@@ -93,7 +109,9 @@ def search_neighborhoods(
             break
         # Sizes at which even the widest bounding box would stay in one piece are skipped.
         finer = max(min(size, _power_of_two(crowded.width)) / SPLIT, SMALLEST_CELL)
-        links, size = _divide(links.where("crowded AND needed"), queries, targets, size, finer, by), finer
+        links = links.where("crowded AND needed")
+        parts = outlines if outlines and finer >= OUTLINE_CELL else _in_linked_cells(points, links, size, by)
+        links, size = _divide(links, *parts, size, finer, by), finer
 
     schema = search.answer_schema(queries)
     arrow_schema = to_arrow_schema(schema)
@@ -122,11 +140,19 @@ def _in_cells(points: DataFrame, size: float | str, side: str) -> DataFrame:
     return points.withColumns({f"{side}cx": cell_index("lon", size), f"{side}cy": cell_index("lat", size)})
 
 
-def _cells(points: DataFrame, size: float, side: str, by: Sequence[str]) -> DataFrame:
-    """The occupied cells of one side, ``q_`` or ``t_``, with their bounding boxes and counts."""
-    weight = [F.sum("weight").alias("weight")] if side == "t_" else []
-    cells = _in_cells(points, size, side).groupBy(*by, f"{side}cx", f"{side}cy")
-    return cells.agg(*bounds(side), F.count("*").alias(f"{side}rows"), *weight)
+def _boxes(queries: DataFrame, targets: DataFrame, by: Sequence[str]) -> list[DataFrame]:
+    """Each point of either side as a box that holds one row."""
+    edges = [F.col(axis).alias(f"{edge}_{axis}") for edge in ("min", "max") for axis in POSITION]
+    box = [*by, *POSITION, *edges, F.lit(1).alias("rows")]
+    return [queries.select(*box), targets.select(*box, "weight")]
+
+
+def _cells(boxes: DataFrame, size: float, side: str, by: Sequence[str]) -> DataFrame:
+    """The occupied cells with their bounding boxes and counts, under the prefix `side`."""
+    edges = [F.expr(f"{edge}({edge}_{axis}) AS {side}{edge}_{axis}") for edge in ("min", "max") for axis in POSITION]
+    weight = [F.sum("weight").alias("weight")] if "weight" in boxes.columns else []
+    cells = _in_cells(boxes, size, side).groupBy(*by, f"{side}cx", f"{side}cy")
+    return cells.agg(*edges, F.sum("rows").alias(f"{side}rows"), *weight)
 
 
 def _first_links(query_cells: DataFrame, target_cells: DataFrame, bits: int, by: Sequence[str]) -> DataFrame:
@@ -168,15 +194,22 @@ def _judge(links: DataFrame, search: NeighborhoodSearch, size: float, by: Sequen
     )
 
 
+def _in_linked_cells(sides: Sequence[DataFrame], links: DataFrame, size: float, by: Sequence[str]) -> list[DataFrame]:
+    """The queries and the targets that lie in a cell of the `links`."""
+    return [
+        skew.join(_in_cells(boxes, size, side), links.select(*by, *cell).distinct(), [*by, *cell], "semi")
+        for boxes, side, cell in zip(sides, ("q_", "t_"), (QUERY_CELL, TARGET_CELL))
+    ]
+
+
 def _divide(
     links: DataFrame, queries: DataFrame, targets: DataFrame, size: float, finer: float, by: Sequence[str]
 ) -> DataFrame:
     """The links between the `finer` cells of linked cells."""
     divided = links.select(*by, *QUERY_CELL, *TARGET_CELL, "credit")
-    for points, side, cell in ((targets, "t_", TARGET_CELL), (queries, "q_", QUERY_CELL)):
-        inside = skew.join(_in_cells(points, size, side), links.select(*by, *cell).distinct(), [*by, *cell], "semi")
+    for boxes, side, cell in ((targets, "t_", TARGET_CELL), (queries, "q_", QUERY_CELL)):
         parent = {"_parent_cx": cell[0], "_parent_cy": cell[1]}
-        children = _cells(inside, finer, side, by).withColumns(
+        children = _cells(boxes, finer, side, by).withColumns(
             {name: F.shiftright(index, _doublings(finer, size)) for name, index in parent.items()}
         )
         divided = divided.withColumnsRenamed(dict(zip(cell, parent))).join(children, [*by, *parent]).drop(*parent)
