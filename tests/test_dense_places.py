@@ -8,7 +8,9 @@ import pytest
 from tests.support import at, rows_of
 from trailmesh import settings, workspace
 from trailmesh.analytics import areas, footfall
+from trailmesh.analytics.pois import colocations
 from trailmesh.models import corridors, recommendations
+from trailmesh.operators import neighborhoods
 from trailmesh.sources import schemas
 
 
@@ -67,6 +69,37 @@ def test_more_poi_visits_get_more_tasks(spark, configure):
     assert settings.shuffle_partitions(visits) == 8
 
 
+def test_scattered_kinds_of_a_town_are_counted_in_one_block_each(spark, monkeypatch):
+    blocks, map_cogroups = [], neighborhoods.map_cogroups
+
+    def watched(queries, targets, keys, *rest):
+        blocks.extend(rows_of(queries.select(keys).distinct()))
+        return map_cogroups(queries, targets, keys, *rest)
+
+    monkeypatch.setattr(neighborhoods, "map_cogroups", watched)
+    pois = [(n, f"shop={n % 2}", 5000.0 * (n // 2 % 5), 5000.0 * (n // 10)) for n in range(50)]
+    found = colocations(spark.createDataFrame(pois, schemas.POI))
+    assert rows_of(found) == [("shop=0", "shop=1", 25, 1, 1), ("shop=1", "shop=0", 25, 1, 1)]
+    assert len(blocks) == 2
+
+
+def test_colocations_of_repeated_and_missing_ids(spark, any_limits):
+    pois = [(1, "shop=a,shop=b", 0.0, 0.0), (1, "shop=a", 50.0, 0.0), (1, "shop=a", 50.0, 0.0)]
+    pois += [(1, "shop=a", 900.0, 0.0), (2, "shop=b", 1000.0, 0.0), (3, None, 0.0, 0.0), (4, "shop=a", None, 0.0)]
+    pois += [(None, "shop=c", 5000.0, 0.0), (5, "shop=c", 7000.0, 0.0)]
+    pois += [(n, "shop=d", 32_768.0 - n % 2, 0.0) for n in range(10, 50)]
+    assert rows_of(colocations(spark.createDataFrame(pois, schemas.POI))) == [
+        ("shop=a", "shop=b", 1, 1, 0.5),
+        ("shop=b", "shop=a", 1, 0.5, 0.5),
+        ("shop=c", "shop=c", 0, 0, 0),
+        ("shop=d", "shop=d", 40, 1, 1),
+    ]
+
+
+def test_colocations_without_any_kind(spark):
+    assert rows_of(colocations(spark.createDataFrame([(1, None, 0.0, 0.0), (2, "", 0.0, 0.0)], schemas.POI))) == []
+
+
 def test_visits_far_down_a_ranking_do_not_lengthen_the_offers(spark):
     pois = spark.range(1000).selectExpr("id", "1000 - id AS visitors")
     visits = pois.where("id = 1 OR id >= 100").selectExpr("1L AS oid", "id")

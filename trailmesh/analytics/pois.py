poi_colocation: count neighbours in fewer blocks and on slimmer rows

Symptom: Most CPU time went into overhead: a Python call for each kind in each 4 km block, and joins of all places on the text of their kind.
Evidence: 153,000 POIs took 46.9 CPU seconds (JVM 20.8, Python 25.1, GC 0.7) and shuffled 101 MB; the stage that counts the blocks took 30 of 53 task seconds.
Fix: Blocks are eight times as wide and still cut up when full; places go through the count with their id and a number for their kind, so nothing is joined back, and only ids with several places are paired with themselves.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 840 -> 399 s, shuffle 1.55 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.50 GB, longest task 31 -> 7 s, peak JVM execution memory of a task 189 -> 155 MB; at 6 GB of input CPU 2918 -> 999 s, shuffle 10.27 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 3.02 GB, longest task 107 -> 15 s, peak JVM execution memory of a task 688 -> 411 MB; with hot keys, at 1 GB of input CPU 838 -> 443 s, shuffle 1.55 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.50 GB, longest task 31 -> 7 s, peak JVM execution memory of a task 189 -> 155 MB.

@@ -26,6 +26,8 @@ from trailmesh.operators.search import search_rectangle
 
 # The tag keys that say what kind of place a POI is.
 KIND_KEYS = ("amenity", "highway", "leisure", "railway", "shop", "tourism")
+# A single kind is far sparser than all POIs together, so it is searched a town rather than a district at a time.
+KIND_BLOCK_WIDENING = 8
 
 
 def find_tagged(pois: DataFrame, region: Rectangle = study.REGION, tag: str = study.RESTAURANT_TAG) -> DataFrame:
@@ -46,31 +48,49 @@ def colocations(pois: DataFrame, radius: float = study.NEARBY_METRES, keys: Sequ
     """Per ``kind`` and ``other_kind``: ``n_near``, the ids of the one that have another id of the other in range.
 
     ``share`` is their part of all ids of the kind, and ``participation`` the smaller share of the two
-    directions. No pairs of POIs are formed: a position counts the POIs of each nearby kind around it, and
+    directions. No pairs of POIs are formed: a place counts the POIs of each nearby kind around it, and
     has a neighbour of that kind if they are more than its id's own.
     """
     items = pois.where(is_located()).select("id", "lon", "lat", F.explode(F.split("tags", ",")).alias("item"))
     items = items.where(tag_key("item").isin(*keys) & (tag_value("item") != ""))
     kind = F.concat(tag_key("item"), F.lit("="), tag_value("item")).alias("kind")
-    places = workspace.stage(items.select("id", "lon", "lat", kind).distinct())
-    targets = places.selectExpr("id", "lon", "lat", "kind AS other_kind", "1L AS weight")
+    kinds, places = _number_kinds(workspace.stage(items.select("id", "lon", "lat", kind)))
+    targets = places.withColumnRenamed("kind", "other_kind")
     spot, size = ["lon", "lat", "other_kind"], cell_size(radius, 2)
 
     in_reach = workspace.checkpoint(in_reachable_cells(targets, radius, size).select("_cell", "other_kind").distinct())
-    asking = skew.join(in_own_cell(places.select("lon", "lat").distinct(), size), in_reach, ["_cell"]).drop("_cell")
-    weights = targets.groupBy(*spot).agg(F.count("*").alias("weight"))
-    around = count_within(workspace.stage(asking), workspace.stage(weights), radius, ["other_kind"])
-    around = around.where("n_points > 0")
-
-    own = distance_join(places.select("id", "lon", "lat").distinct(), targets, radius, by=["id"], radii_per_cell=4)
-    own = own.groupBy("id", *spot).agg(F.count("*").alias("n_own"))
-    near = skew.join(places, workspace.stage(around), ["lon", "lat"]).join(own, ["id", *spot], "left")
-    near = near.where("n_points > coalesce(n_own, 0)")
+    asking = workspace.stage(skew.join(in_own_cell(places, size), in_reach, ["_cell"]).drop("_cell"))
+    weights = workspace.stage(targets.groupBy(*spot).agg(F.count("*").alias("weight")))
+    around = count_within(asking, weights, radius, ["other_kind"], KIND_BLOCK_WIDENING)
+
+    # Every place counts itself among its kind. Only an id with several places can count more of its own.
+    near = workspace.stage(around.where("n_points > int(id IS NOT NULL AND kind = other_kind)"))
+    near = skew.join(near, _own_places(places, radius), ["id", *spot], "left").where("n_points > coalesce(n_own, 0)")
     near = near.groupBy("kind", "other_kind").agg(F.count_distinct("id").alias("n_near"))
-    shares = near.join(places.groupBy("kind").agg(F.count_distinct("id").alias("n_ids")), "kind")
-    shares = workspace.checkpoint(shares.selectExpr("kind", "other_kind", "n_near", "n_near / n_ids AS share"))
-    both = shares.join(shares.drop("n_near").toDF("other_kind", "kind", "reverse"), ["kind", "other_kind"])
-    return both.select(*shares.columns, F.least("share", "reverse").alias("participation"))
+    shares = workspace.checkpoint(near.join(kinds, "kind").withColumn("share", F.expr("n_near / n_ids")))
+    reverse = shares.select("other_kind", "kind", "name", "share").toDF("kind", "other_kind", "other_name", "reverse")
+    return shares.join(reverse, ["kind", "other_kind"]).selectExpr(
+        "name AS kind", "other_name AS other_kind", "n_near", "share", "least(share, reverse) AS participation"
+    )
+
+
+def _number_kinds(places: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give each ``kind`` a number, which is cheaper to shuffle and sort than its text.
+
+    Returns the kinds with their ``name`` and ``n_ids``, and the distinct `places` with numbers for kinds.
+    """
+    named = places.withColumnRenamed("kind", "name")
+    kinds = named.groupBy("name").agg(F.count_distinct("id").alias("n_ids"))
+    kinds = workspace.checkpoint(kinds.withColumn("kind", F.monotonically_increasing_id()))
+    return kinds, workspace.stage(skew.join(named, kinds, ["name"]).select(places.columns).distinct())
+
+
+def _own_places(places: DataFrame, radius: float) -> DataFrame:
+    """For the ids with several `places`, per position and ``other_kind``: ``n_own``, how many of them are in range."""
+    repeated = workspace.checkpoint(places.groupBy("id").count().where("count > 1").select("id"))
+    several = workspace.checkpoint(skew.join(places, repeated, ["id"], "semi").withColumnRenamed("kind", "other_kind"))
+    own = distance_join(several.select("id", "lon", "lat").distinct(), several, radius, by=["id"], radii_per_cell=4)
+    return workspace.checkpoint(own.groupBy(several.columns).agg(F.count("*").alias("n_own")))
 
 
 def likely_duplicates(pois: DataFrame, radius: float = 50.0) -> DataFrame:

@@ -60,12 +60,18 @@ def position_densities(points: DataFrame, radius: float, tolerance: float = 0.0)
     return _count_around(asking.unionByName(counted), radius).where("is_query").drop("weight", "is_query")
 
 
-def count_within(queries: DataFrame, targets: DataFrame, radius: float, by: Sequence[str] = ()) -> DataFrame:
+def count_within(
+    queries: DataFrame, targets: DataFrame, radius: float, by: Sequence[str] = (), widen: float = 1.0
+) -> DataFrame:
     """The distinct, located `queries` with ``n_points``: the ``weight`` of the targets in range.
 
     Only targets that agree in the `by` columns count. Made for crowds of any density.
+
+    Each block of the map costs one call to Python per `by` group. Where many groups leave few rows to a
+    call, `widen` the blocks by a factor; those that get too full are still cut up.
     """
-    return search_neighborhoods(queries, targets, _WeightWithin(check_radius(radius)), radius, _block_size(radius), by)
+    size = widen * _block_size(radius)
+    return search_neighborhoods(queries, targets, _WeightWithin(check_radius(radius)), radius, size, by)
 
 
 def _block_size(radius: float) -> float:
